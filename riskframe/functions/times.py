@@ -14,25 +14,27 @@ DAY = 24 * HOUR
 WEEK = 7 * DAY
 
 _ISO_TIME = r"\A\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}(:\d{2}(\.\d+)?)?\z"
-_SECONDS_FROM_YEAR_ZERO_TO_1970 = 719_528 * DAY
+_WHOLE_SECONDS_LENGTH = len("yyyy-MM-dd HH:mm:ss")
 
 
 def parse_timestamp(text: ColumnOrName) -> Column:
-    """Read an ISO date and time as a zone-less timestamp; anything else gives null.
-
-    A bare cast would accept a lone year and silently drop a zone offset, so the shape is checked first.
-    The usual form is recognised by its length and colons, which spares most rows the regular expression.
-    """
-    text = as_column(text)
-    usual = (F.octet_length(text) == 19) & (F.instr(text, ":") == 14) & (F.substring(text, 17, 1) == ":")
-    return F.when(usual | text.rlike(_ISO_TIME), text).try_cast("timestamp_ntz")
+    """Read an ISO date and time as a zone-less timestamp; anything else gives null."""
+    return _if_iso_time(as_column(text), as_column(text))
 
 
 def epoch_seconds(text: ColumnOrName) -> Column:
     """ISO text as whole seconds since 1970, rounded down; null if unreadable."""
-    # The difference truncates towards zero, so it is taken from an origin before every readable time.
-    year_zero = F.lit("0000-01-01 00:00:00").cast("timestamp_ntz")
-    return F.timestamp_diff("SECOND", year_zero, parse_timestamp(text)) - _SECONDS_FROM_YEAR_ZERO_TO_1970
+    # Leaving the fraction unread rounds down before 1970 too, where dividing would round up.
+    return F.unix_timestamp(_if_iso_time(as_column(text), F.substring(text, 1, _WHOLE_SECONDS_LENGTH)))
+
+
+def _if_iso_time(text: Column, part_to_read: Column) -> Column:
+    """A bare cast would accept a lone year and silently drop a zone offset, so the shape is checked first.
+
+    The usual form is recognised by its length and last colon, which spares most rows the pattern.
+    """
+    usual = (F.octet_length(text) == _WHOLE_SECONDS_LENGTH) & (F.substring(text, 17, 1) == ":")
+    return F.when(usual, text).when(text.rlike(_ISO_TIME), part_to_read).try_cast("timestamp_ntz")
 
 
 def period_number(epoch: ColumnOrName, seconds: int) -> Column:

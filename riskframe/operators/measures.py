@@ -1,10 +1,11 @@
-"""What :func:`riskframe.operators.timeline.look_back` can measure about the past.
+"""What a :class:`riskframe.operators.timeline.History` can measure about the past.
 
 A measure at time ``t`` covers ``[t - seconds, t - 1]``, or all earlier history when ``seconds`` is
 None. ``inclusive`` extends it to the second ``t`` itself. Each is worked out from running aggregates,
 which cost one step per row however many rows the covered span holds.
 """
 
+import math
 from abc import ABC, abstractmethod
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -13,8 +14,7 @@ from typing import NamedTuple, Protocol
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_NANOS_PER_UNIT = 1e9
-_LARGEST_EXACT_AMOUNT = 1e12
+_BILLION = 1e9
 
 
 class Part(NamedTuple):
@@ -70,6 +70,10 @@ class Measure(ABC):
             return total
         return total - F.zeroifnull(running.through(part, -self.seconds - 1))
 
+    def _last_time(self, running: Running, name: str, condition: Column) -> Column:
+        last = running.through(Part(name, F.when(condition, running.time), F.max), self._end)
+        return F.when(self._is_recent(running, last), last)
+
     def _is_recent(self, running: Running, time: Column) -> Column:
         return F.lit(True) if self.seconds is None else time >= running.time - self.seconds
 
@@ -102,8 +106,7 @@ class LastTime(_OfEvents):
     """The time of the latest event; null if there is none."""
 
     def evaluate(self, running: Running) -> Column:
-        last = running.through(Part(f"last_{self.where}", self._selected(running.time), F.max), self._end)
-        return F.when(self._is_recent(running, last), last)
+        return self._last_time(running, f"last_{self.where}", self.selection)
 
 
 class FirstTime(_OfEvents):
@@ -152,23 +155,30 @@ class CountValues(_OfAmounts):
 class Sum(_OfAmounts):
     """The sum of the column's non-null amounts, each taken to nine decimals; null if there are none.
 
-    Subtracting two running totals of doubles would let a large old amount blur a small recent sum. So
-    amounts are split into whole units and billionths, and both totals are exact integers. NaN, infinite
-    and absurdly large amounts are totalled apart and only reach the spans that contain one.
+    Subtracting two running totals of doubles would let a large old amount blur a small recent sum. So an
+    amount is split into billions, units and billionths, whose totals are whole numbers and subtract exactly.
+    NaN and infinities are only dated, and so reach just the spans that contain one.
     """
 
     def evaluate(self, running: Running) -> Column:
         amount = F.col(self.column).cast("double")
-        exact = F.abs(amount) < _LARGEST_EXACT_AMOUNT
-        units = F.rint(amount)
-        nanos = F.rint((amount - units) * _NANOS_PER_UNIT)
-
-        def total(name: str, condition: Column, value: Column) -> Column:
-            return self._total(running, f"{name}_{self.column}", F.when(condition, value))
-
-        regular = total("units", exact, units) + total("nanos", exact, nanos) / _NANOS_PER_UNIT
-        outsized = F.when(total("outliers", ~exact, F.lit(1)) > 0, total("outsized", ~exact, amount))
-        return F.when(self._n_amounts(running) > 0, regular + F.zeroifnull(outsized))
+        finite = F.when(F.abs(amount) < math.inf, amount)
+        billions = F.rint(finite / _BILLION)
+        rest = finite - billions * _BILLION
+        units = F.rint(rest)
+
+        def total(name: str, digits: Column) -> Column:
+            return self._total(running, f"{name}_{self.column}", digits)
+
+        def infinity(name: str, value: float) -> Column:
+            # NaN counts as both infinities, whose sum it is.
+            seen = self._last_time(running, f"{name}_{self.column}", amount.isin(value, math.nan))
+            return F.when(seen.isNotNull(), value).otherwise(0.0)
+
+        whole = total("billions", billions) * _BILLION + total("units", units)
+        fraction = total("billionths", F.rint((rest - units) * _BILLION)) / _BILLION
+        unbounded = infinity("above", math.inf) + infinity("below", -math.inf)
+        return F.when(self._n_amounts(running) > 0, whole + fraction + unbounded)
 
 
 class Mean(Sum):

@@ -1,15 +1,16 @@
 """Point-in-time history: what was known about a key at the second of each of its rows.
 
-A window partitioned by the key alone would send a busy key's whole history to one task, and Spark
-re-aggregates a sliding frame for every row. This module avoids both:
+The rows and the events that they look back on are stacked into one timeline per key. One sorted pass
+gives running aggregates, from which every measure follows. So there is a single shuffle, no pairs are
+formed, and no sliding frame is aggregated over and over.
 
-1. Events are aggregated to one row per key and second, with a partial aggregate before the shuffle.
-2. Each key's timeline is cut into blocks. A block also gets a copy of the seconds just before it that
-   its trailing spans reach, and one row that carries the totals of everything older.
-3. One sorted pass over each block gives running aggregates, from which every measure follows.
-4. The results are joined back on key and second, which spreads a busy key over all tasks.
+That pass would put a busy key's whole history into one task, so busy keys take a longer way:
 
-A window group therefore holds at most one row per second and source, whatever the data volume.
+1. Their events are aggregated to one row per second, with a partial aggregate before the shuffle.
+2. The timeline is cut into blocks. A block also gets a copy of the seconds just before it that its
+   trailing spans reach, and one row that carries the totals of everything older.
+3. The same pass runs over each block, whose size the calendar bounds whatever the data volume.
+4. The answers meet the key's rows in the main shuffle, second by second, which spreads them evenly.
 """
 
 from collections.abc import Mapping, Sequence
@@ -18,17 +19,20 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from riskframe.functions.times import WEEK, period_number
+from riskframe.functions.times import DAY, period_number
 from riskframe.functions.values import Names, any_of, as_names
 from riskframe.operators.measures import Count, Latest, Measure, Part, Sum
 from riskframe.operators.relational import named, stack
+from riskframe.operators.skew import busy_keys
 
-BLOCK_SECONDS = 2 * WEEK
+BLOCK_SECONDS = 4 * DAY
 
 _SECOND = "_second"
 _BLOCK = "_block"
 _LAST_BLOCK = "_last_block"
 _WANTED = "_wanted"
+_ANSWER = "_answer"
+_SALTS = 1024
 
 
 class Events(NamedTuple):
@@ -39,78 +43,120 @@ class Events(NamedTuple):
     measures: Mapping[str, Measure]
 
 
-class History(NamedTuple):
-    """Measures once per key and second. ``on`` names the key columns and the time column of ``frame``."""
+class History:
+    """Measures of each key's past, for the rows of the table ``base``.
 
-    frame: DataFrame
-    on: list[str]
-    measures: Mapping[str, Measure]
-
-    def attach(self, rows: DataFrame) -> DataFrame:
-        """Add the measures to the rows they were computed for, or to rows derived from those."""
-        added = {name: measure.or_default(F.col(name)) for name, measure in self.measures.items()}
-        return rows.join(self.frame, self.on, "left").select(*rows.columns, *named(added))
+    ``measures`` look at ``base`` itself, and ``others`` at further tables with the same key columns.
+    ``time`` holds whole epoch seconds. A null key or time matches nothing, on either side.
 
-
-def look_back(
-    rows: DataFrame,
-    by: Names,
-    time: str,
-    measures: Mapping[str, Measure] | None = None,
-    others: Sequence[Events] = (),
-    block_seconds: int = BLOCK_SECONDS,
-) -> DataFrame:
-    """Add to every row one column per measure of its key's history.
-
-    ``measures`` look at ``rows`` themselves, and ``others`` at further tables with the same key
-    columns. ``time`` holds whole epoch seconds. A null key or time matches nothing, on either side.
+    Creating a history runs one small job to find the busy keys. It samples all the tables, or only
+    ``sized_by`` where the others are derived from those.
     """
-    return history_by_second(rows, by, time, measures, others, block_seconds).attach(rows)
 
+    def __init__(
+        self,
+        base: DataFrame,
+        by: Names,
+        time: str,
+        measures: Mapping[str, Measure] | None = None,
+        others: Sequence[Events] = (),
+        *,
+        sized_by: Sequence[DataFrame] | None = None,
+        block_seconds: int = BLOCK_SECONDS,
+    ) -> None:
+        tables = [Events(base, time, measures or {}), *map(_without_unmeasured, others)]
+        self._base = base
+        self._keys = as_names(by)
+        self._time = time
+        self._measures = {name: measure for events in tables for name, measure in events.measures.items()}
+        self._sources = [_Source(events, self._keys, number) for number, events in enumerate(tables)]
+        self._running = {name: column for source in self._sources for name, column in source.running.items()}
+        self._values = {name: value for source in self._sources for name, value in source.values.items()}
+        self._reach = max(source.reach for source in self._sources)
+        self._block_seconds = max(block_seconds, self._reach)
+        self._is_busy = busy_keys(sized_by or [events.frame for events in tables], by)
+
+    def attach(self, rows: DataFrame | None = None) -> DataFrame:
+        """Add the measures to the base table, or to ``rows``: all of its rows with further columns."""
+        rows = self._base if rows is None else rows
+        own, *others = self._sources
+        return self._measure(own.with_parts(rows), rows.columns, others)
+
+    def attach_to_some(self, rows: DataFrame) -> DataFrame:
+        """Add the measures to some rows of the base table. The others still count as history."""
+        return self._measure(rows.withColumn(_SECOND, F.col(self._time)), rows.columns, self._sources)
+
+    def _measure(self, rows: DataFrame, columns: Sequence[str], beside: Sequence["_Source"]) -> DataFrame:
+        rows = rows.withColumn(_WANTED, F.lit(True))
+        events = [source.events() for source in beside if source.parts]
+        running, values = self._running, self._values
+        if self._is_busy is None:
+            timeline = stack([rows, *events]).withColumn(_BLOCK, F.lit(0))
+        else:
+            ordinary = [frame.where(~self._is_busy).withColumn(_BLOCK, F.lit(0)) for frame in events]
+            timeline = stack([*self._brought_together(rows, self._busy_answers()), *ordinary])
+            running = running | {_ANSWER: F.first(_ANSWER, ignorenulls=True).over(_along(self._keys))}
+            values = {
+                name: F.when(self._is_busy, F.col(_ANSWER)[name]).otherwise(value) for name, value in values.items()
+            }
+        placed = ~any_of(*[F.col(name).isNull() for name in (*self._keys, _SECOND)])
+        added = {name: measure.or_default(F.when(placed, values[name])) for name, measure in self._measures.items()}
+        return timeline.withColumns(running).where(_WANTED).select(*columns, *named(added))
+
+    def _brought_together(self, rows: DataFrame, answers: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Give a busy key's rows and answer of each second a block of their own.
+
+        Should even that second be busy, its rows are salted and each share gets a copy of the answer.
+        """
+        is_crowded = busy_keys([self._base], [*self._keys, self._time])
+        salt, last_salt = F.lit(0), F.lit(0)
+        if is_crowded is not None:
+            salt = F.when(is_crowded, F.spark_partition_id() % _SALTS).otherwise(0)
+            last_salt = F.when(is_crowded, _SALTS - 1).otherwise(0)
+        block = F.zeroifnull(self._time).cast("long") * _SALTS
+        return (
+            rows.withColumn(_BLOCK, F.when(self._is_busy, block + salt).otherwise(0)),
+            answers.withColumn(_BLOCK, F.explode(F.sequence(block, block + last_salt))),
+        )
 
-def history_by_second(
-    rows: DataFrame,
-    by: Names,
-    time: str,
-    measures: Mapping[str, Measure] | None = None,
-    others: Sequence[Events] = (),
-    block_seconds: int = BLOCK_SECONDS,
-) -> History:
-    """The measures of :func:`look_back`, once per key and second that occurs in ``rows``."""
-    keys = as_names(by)
-    tables = [Events(rows, time, measures or {}), *map(_without_unmeasured, others)]
-    all_measures = {name: measure for events in tables for name, measure in events.measures.items()}
-    sources = [_Source(events, keys, number) for number, events in enumerate(tables)]
-    reach = max(source.reach for source in sources)
-    block_seconds = max(block_seconds, reach)
-
-    timeline = stack([source.blocks(block_seconds, wanted=source is sources[0]) for source in sources])
-    if any(measure.seconds is None for measure in all_measures.values()):
-        parts = {name: part for source in sources for name, part in source.parts.items()}
-        before_all_spans = F.col(_BLOCK) * block_seconds - reach - 1
-        timeline = stack([timeline, _carried_totals(timeline, keys, parts).withColumn(_SECOND, before_all_spans)])
-
-    running = {name: column for source in sources for name, column in source.running.items()}
-    results = [result for source in sources for result in source.results]
-    frame = timeline.withColumns(running).where(_WANTED).select(*keys, F.col(_SECOND).alias(time), *results)
-    return History(frame, [*keys, time], all_measures)
+    def _busy_answers(self) -> DataFrame:
+        """The measures, as one struct, for each busy key and second of the base table."""
+        timeline = stack(
+            source.blocks(self._is_busy, self._block_seconds, wanted=source is self._sources[0])
+            for source in self._sources
+        )
+        if any(measure.seconds is None for measure in self._measures.values()):
+            timeline = stack([timeline, self._carried_totals(timeline)])
+        answer = {self._time: _SECOND, _ANSWER: F.struct(*named(self._values))}
+        return timeline.withColumns(self._running).where(_WANTED).select(*self._keys, _SECOND, *named(answer))
+
+    def _carried_totals(self, timeline: DataFrame) -> DataFrame:
+        """A first row for each block, with the parts merged over all seconds too old to be copied into it."""
+        parts = {name: part for source in self._sources for name, part in source.parts.items()}
+        is_last_copy = F.col(_BLOCK) == F.col(_LAST_BLOCK)
+        totals = {name: part.merge(F.when(is_last_copy, F.col(name))) for name, part in parts.items()}
+        earlier_blocks = Window.partitionBy(*self._keys).orderBy(_BLOCK).rowsBetween(Window.unboundedPreceding, -1)
+        carried = {name: part.merge(F.col(name)).over(earlier_blocks) for name, part in parts.items()}
+        before_all_spans = F.col(_BLOCK) * self._block_seconds - self._reach - 1
+        per_block = timeline.groupBy(*self._keys, _BLOCK).agg(*named(totals))
+        return per_block.withColumns({**carried, _SECOND: before_all_spans})
 
 
 def trailing_count(rows: DataFrame, by: Names, time: str, seconds: int, name: str) -> DataFrame:
     """Count the key's rows in ``[t - seconds, t - 1]``."""
-    return look_back(rows, by, time, {name: Count(seconds=seconds)})
+    return History(rows, by, time, {name: Count(seconds=seconds)}).attach()
 
 
 def trailing_sum(rows: DataFrame, by: Names, time: str, value: str, seconds: int, name: str) -> DataFrame:
     """Sum ``value`` over the key's rows in ``[t - seconds, t - 1]``; null if there is none."""
-    return look_back(rows, by, time, {name: Sum(value, seconds=seconds)})
+    return History(rows, by, time, {name: Sum(value, seconds=seconds)}).attach()
 
 
 def interval_count(
     left: DataFrame, right: DataFrame, by: Names, left_time: str, right_time: str, seconds: int, name: str
 ) -> DataFrame:
-    """Count for each left row the right rows of its key in ``[t - seconds, t - 1]``, forming no pairs."""
-    return look_back(left, by, left_time, others=[Events(right, right_time, {name: Count(seconds=seconds)})])
+    """Count for each left row the right rows of its key in ``[t - seconds, t - 1]``."""
+    return History(left, by, left_time, others=[Events(right, right_time, {name: Count(seconds=seconds)})]).attach()
 
 
 def asof_join(
@@ -129,7 +175,7 @@ def asof_join(
     """
     packed = right.withColumn("_row", F.struct(*named(columns)))
     latest = Events(packed, right_time, {"_match": Latest("_row", inclusive=inclusive)})
-    return look_back(left, by, left_time, others=[latest]).select(*left.columns, "_match.*")
+    return History(left, by, left_time, others=[latest]).attach().select(*left.columns, "_match.*")
 
 
 def with_previous(
@@ -138,7 +184,7 @@ def with_previous(
     """Pair each distinct event with the one just before it, if that is at most ``within`` seconds older.
 
     A key's events are ordered by ``time``, then ``columns``. The struct ``previous`` holds those fields
-    of the earlier event. Keys are cut into blocks of time, as in :func:`look_back`.
+    of the earlier event. Every key is cut into blocks of time, which overlap by ``within``.
     """
     keys, order = as_names(by), [time, *as_names(columns)]
     own_block = period_number(time, block_seconds)
@@ -159,20 +205,18 @@ class _Source:
         self._events = events
         self._keys = keys
         self._prefix = f"_{number}_"
-        block = Window.partitionBy(*keys, _BLOCK)
-        self._forwards = block.orderBy(_SECOND)
-        self._backwards = block.orderBy(F.desc(_SECOND))
+        self._forwards = _along(keys)
         self.time = F.col(_SECOND)
         self.reach = max((measure.seconds or 0 for measure in events.measures.values()), default=0)
         self.parts: dict[str, Part] = {}
         self.running: dict[str, Column] = {}
-        self.results = [measure.evaluate(self).alias(name) for name, measure in events.measures.items()]
+        self.values = {name: measure.evaluate(self) for name, measure in events.measures.items()}
 
     def through(self, part: Part, offset: int) -> Column:
         return self._register(part, f"through_{-offset}", self._forwards, offset)
 
     def onwards(self, part: Part, offset: int) -> Column:
-        return self._register(part, f"onwards_{-offset}", self._backwards, -offset)
+        return self._register(part, f"onwards_{-offset}", _along(self._keys, backwards=True), -offset)
 
     def _register(self, part: Part, frame_name: str, order: WindowSpec, frame_end: int) -> Column:
         column = self._prefix + part.name
@@ -183,34 +227,36 @@ class _Source:
             self.running[name] = part.merge(F.col(column)).over(frame)
         return F.col(name)
 
-    def blocks(self, block_seconds: int, wanted: bool) -> DataFrame:
-        """One row per key and second, in its own block and in the next if a span from there reaches it."""
-        events = self._events.frame.dropna(subset=self._keys).withColumn(_SECOND, F.col(self._events.time))
-        merged = [part.merge(part.value).alias(name) for name, part in self.parts.items()]
+    def with_parts(self, rows: DataFrame) -> DataFrame:
+        timed = rows.withColumn(_SECOND, F.col(self._events.time).cast("long"))
+        return timed.withColumns({name: part.value for name, part in self.parts.items()})
+
+    def events(self) -> DataFrame:
+        return self.with_parts(self._events.frame.dropna(subset=self._keys)).select(*self._keys, _SECOND, *self.parts)
+
+    def blocks(self, chosen: Column, block_seconds: int, wanted: bool) -> DataFrame:
+        """One row per chosen key and second, in its block and in the next if a span from there reaches it."""
+        merged = [part.merge(F.col(name)).alias(name) for name, part in self.parts.items()]
         last_block = period_number(self.time + self.reach, block_seconds)
         own_block = period_number(self.time, block_seconds)
         # A null time has no blocks, so exploding drops it. A filter would parse every time twice.
         return (
-            events.groupBy(*self._keys, _SECOND)
+            self.events()
+            .where(chosen)
+            .groupBy(*self._keys, _SECOND)
             .agg(last_block.alias(_LAST_BLOCK), *merged)
             .withColumn(_BLOCK, F.explode(F.sequence(own_block, F.col(_LAST_BLOCK))))
             .withColumn(_WANTED, F.lit(wanted) & (F.col(_BLOCK) == own_block))
         )
 
 
+def _along(keys: Sequence[str], backwards: bool = False) -> WindowSpec:
+    """A block in time order. Rows without a time come last, so that they fall into no other row's frame."""
+    order = F.desc_nulls_last if backwards else F.asc_nulls_last
+    return Window.partitionBy(*keys, _BLOCK).orderBy(order(_SECOND))
+
+
 def _without_unmeasured(events: Events) -> Events:
     """Filter out, as early as the scan, the events that none of the measures would look at."""
     measured = any_of(*[measure.selection for measure in events.measures.values()])
     return events._replace(frame=events.frame.where(measured))
-
-
-def _carried_totals(timeline: DataFrame, keys: list[str], parts: Mapping[str, Part]) -> DataFrame:
-    """For each block with wanted rows, the parts merged over all seconds too old to be copied into it."""
-    is_last_copy = F.col(_BLOCK) == F.col(_LAST_BLOCK)
-    per_block = timeline.groupBy(*keys, _BLOCK).agg(
-        F.max(_WANTED).alias(_WANTED),
-        *[part.merge(F.when(is_last_copy, F.col(name))).alias(name) for name, part in parts.items()],
-    )
-    earlier_blocks = Window.partitionBy(*keys).orderBy(_BLOCK).rowsBetween(Window.unboundedPreceding, -1)
-    carried = {name: part.merge(F.col(name)).over(earlier_blocks) for name, part in parts.items()}
-    return per_block.withColumns(carried).where(_WANTED).drop(_WANTED)

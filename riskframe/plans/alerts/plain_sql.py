@@ -1,6 +1,13 @@
 """The alert jobs' results as plain SQL."""
 
-from riskframe.plans.plain_sql import FROM_ABROAD, NEW_DEVICE, RECIPIENT_AGE, TIMED_TABLES, prior_failures, prior_transfers
+from riskframe.plans.plain_sql import (
+    FROM_ABROAD,
+    NEW_DEVICE,
+    RECIPIENT_AGE,
+    TIMED_TABLES,
+    prior_failures,
+    prior_transfers,
+)
 
 ACCOUNT_TAKEOVER_ALERTS = f"""{TIMED_TABLES}
 SELECT *
@@ -100,10 +107,10 @@ verdicts AS (
     SELECT transaction_id, bool_or(is_fraud) AS fraud FROM fraud_labels
     WHERE is_fraud IS NOT NULL GROUP BY ALL
 )
-SELECT signal_name, count(*) FILTER (fired) AS n_flagged,
+SELECT signal_name, count(*) FILTER (fired AND fraud IS NOT NULL) AS n_flagged,
        count(*) FILTER (fired AND fraud) AS n_flagged_fraud,
        n_flagged_fraud / nullif(n_flagged, 0) AS hit_rate,
        n_flagged_fraud / nullif(count(*) FILTER (fraud), 0) AS fraud_recall,
        hit_rate / nullif(avg(fraud::INT), 0) AS lift
-FROM signals JOIN verdicts USING (transaction_id) GROUP BY signal_name
+FROM signals LEFT JOIN verdicts USING (transaction_id) GROUP BY signal_name
 """

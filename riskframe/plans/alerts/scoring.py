@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskframe.functions.times import DAY
 from riskframe.functions.values import holds, names_that_hold
 from riskframe.operators.ranking import top_per_group
 from riskframe.operators.relational import fan_out
@@ -14,22 +13,21 @@ from riskframe.sources.sinks import replace_table
 from riskframe.sources.tables import PaymentTables, read_payment_tables, table_path
 
 BURST_TRANSFERS = 3
-YOUNG_RECIPIENT_SECONDS = 30 * DAY
 SIGNALS = ("burst", "failed_login", "near_threshold", "new_device", "young_recipient")
 
 
-def with_rule_signals(tables: PaymentTables, rows: DataFrame) -> DataFrame:
-    """Add the ``SIGNALS`` to some of the transfers, judged against all. One that lacks an input is false."""
+def with_rule_signals(tables: PaymentTables) -> DataFrame:
+    """The transfers with their ``SIGNALS``. A signal that lacks an input is false."""
     history = signals.sender_history(tables.transfers, ["txns_prior_1h", "failed_logins_prior_1h"], tables.login_events)
-    rows = signals.with_recipient_age(signals.with_new_device(rows, tables.transfers), tables.recipients)
+    rows = signals.with_recipient_age(signals.with_new_device(history.attach(), tables.transfers), tables.recipients)
     conditions = {
         "burst": F.col("txns_prior_1h") >= BURST_TRANSFERS,
         "failed_login": F.col("failed_logins_prior_1h") > 0,
         "near_threshold": signals.near_reporting_threshold(),
         "new_device": F.col("new_device"),
-        "young_recipient": F.col("recipient_age_seconds").between(0, YOUNG_RECIPIENT_SECONDS),
+        "young_recipient": signals.young_recipient(),
     }
-    return history.attach(rows).withColumns({name: holds(conditions[name]) for name in SIGNALS})
+    return rows.withColumns({name: holds(conditions[name]) for name in SIGNALS})
 
 
 def daily_rule_alert_queue(
@@ -41,7 +39,8 @@ def daily_rule_alert_queue(
     """
     tables = read_payment_tables(spark, data_dir)
     candidates = (
-        with_rule_signals(tables, tables.transfers.dropna(subset="created_epoch"))
+        with_rule_signals(tables)
+        .dropna(subset="created_epoch")
         .withColumn("score", sum(F.col(name).cast("int") for name in SIGNALS))
         .where(F.col("score") >= min_score)
     )
@@ -55,7 +54,7 @@ def daily_rule_alert_queue(
 def signal_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure on the labelled transfers how often each signal is right and how much of the fraud it finds."""
     tables = read_payment_tables(spark, data_dir)
-    labelled = with_rule_signals(tables, tables.transfers.join(read_labels(spark, data_dir), "transaction_id"))
+    labelled = with_rule_signals(tables).join(read_labels(spark, data_dir), "transaction_id")
     counts = fan_out(
         {
             "signal_name": F.lit(name),

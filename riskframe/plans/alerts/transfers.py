@@ -7,7 +7,7 @@ from riskframe.functions.times import DAY, MINUTE, WEEK
 from riskframe.functions.values import holds
 from riskframe.operators.measures import Count, FirstTime, Sum
 from riskframe.operators.sessions import presence_spans, sessionize
-from riskframe.operators.timeline import Events, history_by_second, look_back
+from riskframe.operators.timeline import Events, History
 from riskframe.plans.features import signals
 from riskframe.schemas import LOGIN_EVENTS, RECIPIENTS, TRANSFERS, USERS
 from riskframe.sources.scratch import materialize
@@ -21,7 +21,7 @@ def account_takeover_alerts(spark: SparkSession, data_dir: str, *, min_failures:
     failures = "failed_logins_prior_1h"
     transfers = read_table(spark, data_dir, TRANSFERS)
     history = signals.sender_history(transfers, [failures], read_table(spark, data_dir, LOGIN_EVENTS))
-    suspects = signals.with_new_device(history.attach(transfers).where(F.col(failures) >= min_failures), transfers)
+    suspects = signals.with_new_device(history.attach().where(F.col(failures) >= min_failures), transfers)
     return (
         signals.with_residence_mismatch(suspects, read_table(spark, data_dir, USERS))
         .select("transaction_id", "user_id", failures, holds("new_device").alias("new_device"), "ip_residence_mismatch")
@@ -30,15 +30,23 @@ def account_takeover_alerts(spark: SparkSession, data_dir: str, *, min_failures:
 
 
 def card_testing_bursts(
-    spark: SparkSession, data_dir: str, *, below: float = 10.0, gap: int = 5 * MINUTE, min_transfers: int = 5
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    below: float = signals.TINY_AMOUNT,
+    gap: int = 5 * MINUTE,
+    min_transfers: int = 5,
 ) -> DataFrame:
     """Find rapid runs of tiny transfers by one sender, the mark of stolen cards being tried out.
 
     A pause of more than ``gap`` seconds ends a run. Larger transfers neither extend nor break one.
     """
-    amount = F.col("send_amount")
-    values = {"n_transfers": F.lit(1), "n_failed": signals.transfer_failed().cast("int"), "total_amount": amount}
-    tiny = read_table(spark, data_dir, TRANSFERS).where((amount > 0) & (amount < below)).withColumns(values)
+    values = {
+        "n_transfers": F.lit(1),
+        "n_failed": signals.transfer_failed().cast("int"),
+        "total_amount": F.col("send_amount"),
+    }
+    tiny = read_table(spark, data_dir, TRANSFERS).where(signals.tiny_amount(below)).withColumns(values)
     runs = sessionize(tiny, "user_id", "created_epoch", gap, dict.fromkeys(values, F.sum))
     return runs.where(F.col("n_transfers") >= min_transfers)
 
@@ -63,7 +71,8 @@ def structuring_alerts(
     recipients = [Events(paid, "enters", {"entered": _SO_FAR}), Events(paid, "leaves", {"left": _SO_FAR})]
     n_recipients = (F.col("entered") - F.col("left")).alias("n_recipients")
     return (
-        look_back(near, "user_id", "created_epoch", own, recipients)
+        History(near, "user_id", "created_epoch", own, recipients, sized_by=[near])
+        .attach()
         .where(F.col("n_near") >= min_transfers)
         .select("transaction_id", "user_id", "n_near", "total_amount", n_recipients, "first_epoch")
     )
@@ -77,10 +86,14 @@ def mule_recipients(spark: SparkSession, data_dir: str, *, seconds: int = WEEK,
 
     # The number of senders only rises when one enters, so those are the only moments to look at.
     departures = Events(spans, "leaves", {"left": _SO_FAR})
-    moments = history_by_second(spans, "recipient_id", "enters", {"entered": _SO_FAR}, [departures]).frame
+    moments = History(spans, "recipient_id", "enters", {"entered": _SO_FAR}, [departures]).attach()
     senders = F.col("entered") - F.col("left")
     earliest_peak = F.min_by("enters", F.struct(-senders, "enters"))
-    peaks = moments.where(senders >= min_senders).groupBy("recipient_id")
-    peaks = peaks.agg(F.max(senders).alias("peak_senders"), earliest_peak.alias("peak_epoch")).join(totals, "recipient_id")
+    peaks = (
+        moments.where(senders >= min_senders)
+        .groupBy("recipient_id")
+        .agg(F.max(senders).alias("peak_senders"), earliest_peak.alias("peak_epoch"))
+        .join(totals, "recipient_id")
+    )
     aged = signals.with_recipient_age(peaks, read_table(spark, data_dir, RECIPIENTS), time="peak_epoch")
     return aged.withColumnRenamed("recipient_age_seconds", "age_at_peak_seconds")

@@ -1,6 +1,16 @@
 """Point-in-time fraud features, and the upkeep of their stored tables."""
 
-from riskframe.plans.features.single import amount_vs_prior_average, context_flags, distinct_senders_to_date, failed_logins_before_transfer, last_login_asof, new_device_flag, recipient_age_and_volume, seconds_since_login, user_velocity
+from riskframe.plans.features.single import (
+    amount_vs_prior_average,
+    context_flags,
+    distinct_senders_to_date,
+    failed_logins_before_transfer,
+    last_login_asof,
+    new_device_flag,
+    recipient_age_and_volume,
+    seconds_since_login,
+    user_velocity,
+)
 from riskframe.plans.features.upkeep import backfill_features, refresh_velocity_after_updates, user_profile_snapshot
 from riskframe.plans.features.view import fraud_feature_view
 

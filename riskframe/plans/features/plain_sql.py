@@ -1,6 +1,14 @@
 """The feature jobs' results as plain SQL: one correlated subquery per feature."""
 
-from riskframe.plans.plain_sql import FROM_ABROAD, MERGED_TABLES, NEW_DEVICE, RECIPIENT_AGE, TIMED_TABLES, prior_failures, prior_transfers
+from riskframe.plans.plain_sql import (
+    FROM_ABROAD,
+    MERGED_TABLES,
+    NEW_DEVICE,
+    RECIPIENT_AGE,
+    TIMED_TABLES,
+    prior_failures,
+    prior_transfers,
+)
 
 _VELOCITY = f"""
     {prior_transfers("count(*)", "user_id", 3600)} AS txns_prior_1h,

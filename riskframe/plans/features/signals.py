@@ -14,11 +14,14 @@ from riskframe.functions.times import DAY, HOUR, night_flag
 from riskframe.functions.values import near_threshold_flag, null_safe_mismatch
 from riskframe.operators.measures import Count, CountValues, LastTime, Latest, Mean, Measure, Sum
 from riskframe.operators.relational import join_summary, project
-from riskframe.operators.timeline import Events, History, asof_join, history_by_second
+from riskframe.operators.timeline import Events, History, asof_join
 
 # Transfers from this amount upwards must be reported; the margin says how far below it is "near".
 REPORTING_THRESHOLD = 1000.0
 THRESHOLD_MARGIN = 0.1
+# Stolen cards are tried out with amounts below this.
+TINY_AMOUNT = 10.0
+YOUNG_RECIPIENT_SECONDS = 30 * DAY
 
 SENDER_TRANSFERS = {
     "txns_prior_1h": Count(seconds=HOUR),
@@ -60,7 +63,7 @@ def sender_history(transfers: DataFrame, names: Sequence[str], logins: DataFrame
     if of_logins:
         attempts = logins.withColumns({"failed": login_failed(), "succeeded": login_succeeded()})
         others.append(Events(attempts, "login_epoch", of_logins))
-    return history_by_second(transfers, "user_id", "created_epoch", own, others)
+    return History(transfers, "user_id", "created_epoch", own, others)
 
 
 def recipient_history(transfers: DataFrame, names: Sequence[str]) -> History:
@@ -68,7 +71,7 @@ def recipient_history(transfers: DataFrame, names: Sequence[str]) -> History:
     own, of_first_payments = _pick(names, RECIPIENT_TRANSFERS, RECIPIENT_FIRST_PAYMENTS)
     first_payments = Events(first_seen(transfers, "recipient_id"), "first_seen_epoch", of_first_payments)
     others = [first_payments] if of_first_payments else []
-    return history_by_second(transfers, "recipient_id", "created_epoch", own, others)
+    return History(transfers, "recipient_id", "created_epoch", own, others, sized_by=[transfers])
 
 
 def first_seen(transfers: DataFrame, counterpart: str) -> DataFrame:
@@ -129,6 +132,14 @@ def near_reporting_threshold(threshold: float = REPORTING_THRESHOLD, margin: flo
     return near_threshold_flag("send_amount", threshold, margin)
 
 
+def tiny_amount(below: float = TINY_AMOUNT) -> Column:
+    return (F.col("send_amount") > 0) & (F.col("send_amount") < below)
+
+
+def young_recipient() -> Column:
+    return F.col("recipient_age_seconds").between(0, YOUNG_RECIPIENT_SECONDS)
+
+
 def context(threshold: float = REPORTING_THRESHOLD, margin: float = THRESHOLD_MARGIN) -> dict[str, Column]:
     """The flags that need nothing but the transfer itself."""
     return {

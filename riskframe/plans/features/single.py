@@ -48,7 +48,7 @@ def new_device_flag(spark: SparkSession, data_dir: str) -> DataFrame:
 def recipient_age_and_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each transfer its recipient's account age and number of transfers in the prior 30 days."""
     transfers = read_table(spark, data_dir, TRANSFERS)
-    counted = signals.recipient_history(transfers, ["recipient_txns_30d"]).attach(transfers)
+    counted = signals.recipient_history(transfers, ["recipient_txns_30d"]).attach()
     aged = signals.with_recipient_age(counted, read_table(spark, data_dir, RECIPIENTS))
     return aged.select("transaction_id", "recipient_age_seconds", "recipient_txns_30d")
 
@@ -56,7 +56,7 @@ def recipient_age_and_volume(spark: SparkSession, data_dir: str) -> DataFrame:
 def distinct_senders_to_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count exactly how many different senders had already paid each transfer's recipient."""
     transfers = read_table(spark, data_dir, TRANSFERS)
-    counted = signals.recipient_history(transfers, ["distinct_senders_to_date"]).attach(transfers)
+    counted = signals.recipient_history(transfers, ["distinct_senders_to_date"]).attach()
     return counted.select("transaction_id", "distinct_senders_to_date")
 
 
@@ -79,4 +79,4 @@ def transfers_with_sender_history(spark: SparkSession, data_dir: str, names: lis
     transfers = read_table(spark, data_dir, TRANSFERS)
     needs_logins = any(name in signals.SENDER_LOGINS for name in names)
     logins = read_table(spark, data_dir, LOGIN_EVENTS) if needs_logins else None
-    return signals.sender_history(transfers, names, logins).attach(transfers)
+    return signals.sender_history(transfers, names, logins).attach()

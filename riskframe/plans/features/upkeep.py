@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.functions.times import DAY, epoch_of
-from riskframe.functions.values import holds, null_safe_mismatch
+from riskframe.functions.values import any_of, holds, null_safe_mismatch
 from riskframe.operators.changes import around_changes, newest_versions
-from riskframe.operators.relational import project, stack
+from riskframe.operators.relational import named, project, stack
 from riskframe.plans.features import signals
 from riskframe.schemas import LOGIN_EVENTS, TRANSFER_UPDATES, TRANSFERS, USERS
 from riskframe.sources.keyed import KeyedTable
@@ -39,8 +39,8 @@ def backfill_features(
     known = read_table(spark, data_dir, TRANSFERS).where(F.col("created_epoch") < epoch_of(last_day) + DAY)
 
     rows = signals.with_new_device(known.where(F.col("created_epoch") >= epoch_of(first_day)), known)
-    rows = signals.recipient_history(known, ["distinct_senders_to_date"]).attach(rows)
-    rows = signals.sender_history(known, ["txns_prior_12h", "prior_avg"]).attach(rows)
+    rows = signals.recipient_history(known, ["distinct_senders_to_date"]).attach_to_some(rows)
+    rows = signals.sender_history(known, ["txns_prior_12h", "prior_avg"]).attach_to_some(rows)
     ratio = signals.amount_vs_prior_avg().alias("amount_vs_prior_avg")
     features = rows.select(_KEY, "txns_prior_12h", ratio, "new_device", "distinct_senders_to_date", "created_date")
 
@@ -88,15 +88,17 @@ def refresh_velocity(table: KeyedTable, feed: DataFrame) -> DataFrame:
     inputs = stack([neighbours, updates.withColumn("affected", F.lit(True))]).select(*_VELOCITY_INPUTS, "affected")
     recomputed = _with_velocity(materialize(inputs)).where("affected")
 
-    old = project(stored, {_KEY: _KEY, "old_version": "update_id", "old_count": _COUNT, "old_amount": _AMOUNT})
-    differs = null_safe_mismatch(F.struct("update_id", _COUNT, _AMOUNT), F.struct("old_version", "old_count", "old_amount"))
-    changed = materialize(recomputed.join(old, _KEY, "left").where(differs))
+    old = {"old_version": "update_id", "old_count": _COUNT, "old_amount": _AMOUNT}
+    differs = any_of(*[null_safe_mismatch(before, after) for before, after in old.items()])
+    changed = materialize(recomputed.join(stored.select(_KEY, *named(old)), _KEY, "left").where(differs))
     table.merge(changed, table.next_version())
-    return changed.select(_KEY, "old_count", F.col(_COUNT).alias("new_count"), "old_amount", F.col(_AMOUNT).alias("new_amount"))
+    return changed.select(
+        _KEY, "old_count", F.col(_COUNT).alias("new_count"), "old_amount", F.col(_AMOUNT).alias("new_amount")
+    )
 
 
 def _with_velocity(transfers: DataFrame) -> DataFrame:
-    return signals.sender_history(transfers, [_COUNT, _AMOUNT]).attach(transfers)
+    return signals.sender_history(transfers, [_COUNT, _AMOUNT]).attach()
 
 
 def user_profile_snapshot(

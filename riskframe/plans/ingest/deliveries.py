@@ -52,14 +52,16 @@ def append_batches(feed: DataFrame, path: str) -> DataFrame:
 
     table_rows = sum(sizes.values()) - sum(sizes.get(str(batch.batch_no), 0) for batch in batches)
     appended, report = [], []
+    taken = _stored_keys(overlaps, appended)
     for batch in batches:
         number = batch.batch_no
-        stored_keys = _stored_keys(overlaps, number, appended)
+        stored_keys = taken.get(number, 0)
         accepted = not (batch.null_keys or batch.repeated_keys or stored_keys)
         if accepted and str(number) not in sizes:
             rows = feed.where(F.col("batch_no") == number).select(*TRANSFERS.columns)
             sizes[str(number)] = replace_table(rows, f"{path}/delivery={number}").rows
             appended.append(number)
+            taken = _stored_keys(overlaps, appended)
             log.info("batch %d: %d rows appended", number, sizes[str(number)])
         table_rows += sizes.get(str(number), 0)
         report.append({**batch.asDict(), "stored_keys": stored_keys, "accepted": accepted, "table_rows": table_rows})
@@ -84,8 +86,9 @@ def _overlaps(keys: DataFrame, stored: DataFrame) -> DataFrame:
     return offers.join(stored.select(_KEY, "delivery"), _KEY, "left").groupBy("batches", "delivery").count()
 
 
-def _stored_keys(overlaps: DataFrame, batch_no: int, appended: list[int]) -> int:
-    stored_earlier = holds(F.col("delivery") != str(batch_no))
+def _stored_keys(overlaps: DataFrame, appended: list[int]) -> dict[int, int]:
+    """Per batch, how many of its keys other deliveries hold, now that the ``appended`` batches are stored."""
+    stored_earlier = holds(F.col("delivery") != F.col("batch_no").cast("string"))
     stored_since = F.arrays_overlap("batches", F.lit(appended).cast("array<int>"))
-    taken = overlaps.where(F.array_contains("batches", batch_no) & (stored_earlier | stored_since))
-    return taken.agg(F.zeroifnull(F.sum("count"))).first()[0]
+    taken = overlaps.withColumn("batch_no", F.explode("batches")).where(stored_earlier | stored_since)
+    return dict(taken.groupBy("batch_no").sum("count").collect())

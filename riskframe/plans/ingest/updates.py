@@ -14,8 +14,8 @@ from riskframe.operators.relational import project, stack
 from riskframe.schemas import TRANSFER_UPDATES, TRANSFERS
 from riskframe.sources.keyed import KeyedTable
 from riskframe.sources.paths import exists
-from riskframe.sources.scratch import Staged, materialize, output_folder
-from riskframe.sources.sinks import gathered, replace_dates, replace_table
+from riskframe.sources.scratch import materialize, output_folder
+from riskframe.sources.sinks import gathered, replace_dates, replace_partitions, replace_table
 from riskframe.sources.tables import read_raw, read_table, table_path
 
 _KEY = TRANSFERS.key
@@ -27,11 +27,11 @@ def upsert_transfers(spark: SparkSession, data_dir: str, output_dir: str | None
     """Merge the update feed into the stored transfers, so that each appears once, in its newest version.
 
     The merged table is written beside the old one and counts only once complete, so a stop loses
-    nothing. The feed's rows without a key go to the table ``keyless_updates``.
+    nothing. The feed's rows without a key are kept by batch in the table ``keyless_updates``.
     """
     folder = output_folder(spark, output_dir)
     feed = read_raw(spark, data_dir, TRANSFER_UPDATES)
-    replace_table(feed.where(F.col(_KEY).isNull()), table_path(folder, "keyless_updates"))
+    replace_partitions(feed.where(F.col(_KEY).isNull()), table_path(folder, "keyless_updates"), "batch_no")
 
     initial = _never_updated(read_raw(spark, data_dir, TRANSFERS))
     table = KeyedTable(spark, f"{folder}/current_transfers", initial.schema, (_KEY,))
@@ -72,10 +72,8 @@ def apply_to_dates(stored: DataFrame, feed: DataFrame, path: str) -> list[str |
     replaced = stored.join(winners, _KEY, "left_semi")
     # One row per calendar date.
     touched = [row[_DATE] for row in stack([winners, replaced]).select(_DATE).distinct().collect()]
-    # Staged first, because the new rows are computed from the very files that they replace.
-    rewritten = Staged(upsert(stored.where(is_one_of(_DATE, touched)), winners, _KEY, _VERSION))
-    replace_dates(rewritten.frame, path, _DATE, touched)
-    rewritten.discard()
+    # Reading the dates that are being replaced is safe: Spark swaps folders only after all tasks succeeded.
+    replace_dates(upsert(stored.where(is_one_of(_DATE, touched)), winners, _KEY, _VERSION), path, _DATE, touched)
     return touched
 
 

@@ -23,7 +23,9 @@ def transfer_anomaly_scores(spark: SparkSession, data_dir: str, *, one_in: int =
     moments = [F.struct(F.avg(name), F.stddev_pop(name)) for name in inputs]
     n_transfers, *usual = encoded.agg(F.count("*"), *moments).first()
 
-    squares = [((F.col(name) - mean) / spread) ** 2 for name, (mean, spread) in zip(inputs, usual, strict=True) if spread]
+    squares = [
+        ((F.col(name) - mean) / spread) ** 2 for name, (mean, spread) in zip(inputs, usual, strict=True) if spread
+    ]
     scored = encoded.select("transaction_id", F.sqrt(sum(squares, F.lit(0.0))).alias("anomaly_score"))
     ranked = global_rank(scored, [F.desc("anomaly_score"), "transaction_id"], "place")
     n_outliers = (n_transfers + one_in - 1) // one_in

@@ -10,26 +10,26 @@ from pyspark.sql import functions as F
 
 from riskframe.operators.evaluation import curve_areas
 from riskframe.operators.relational import stack
+from riskframe.operators.sampling import SEED
 from riskframe.plans.features.verdicts import labels_from
-from riskframe.plans.features.view import write_feature_table
 from riskframe.plans.models import classifier
 from riskframe.plans.models.classifier import CUTOFF, created_from
-from riskframe.schemas import FRAUD_LABELS
 from riskframe.session import side_by_side
 from riskframe.sources.scratch import output_folder
 from riskframe.sources.sinks import replace_table
-from riskframe.sources.tables import read_payment_tables, read_raw, table_path
+from riskframe.sources.tables import table_path
 
 
-def fraud_model_comparison(spark: SparkSession, data_dir: str, output_dir: str | None = None, *, cutoff: date = CUTOFF) -> DataFrame:
+def fraud_model_comparison(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, cutoff: date = CUTOFF
+) -> DataFrame:
     """Score the labelled transfers after the cutoff with a linear model, a forest and the bare amount.
 
     Each model's settings are chosen within the training rows. The areas under the three scores' ROC and
     precision-recall curves go to the table ``model_comparison``.
     """
     folder = output_folder(spark, output_dir)
-    features = classifier.with_inputs(write_feature_table(read_payment_tables(spark, data_dir), folder))
-    verdicts = read_raw(spark, data_dir, FRAUD_LABELS)
+    features, verdicts = classifier.features_and_verdicts(spark, data_dir, folder)
     searches = {
         "linear_score": _search(classifier.linear_classifier(), "regParam", [0.001, 0.03]),
         "tree_score": _search(classifier.tree_classifier(), "maxDepth", [5, 8]),
@@ -42,7 +42,8 @@ def fraud_model_comparison(spark: SparkSession, data_dir: str, output_dir: str |
     for name, model in zip(searches, models, strict=True):
         scored = classifier.with_score(scored, model, name)
     names = ["baseline_score", *searches]
-    stored = replace_table(scored.select("transaction_id", "is_fraud", *names), table_path(folder, "compared_scores")).frame
+    scores = scored.select("transaction_id", "is_fraud", *names)
+    stored = replace_table(scores, table_path(folder, "compared_scores")).frame
     areas = curve_areas(stored.unpivot("is_fraud", names, "score_name", "score"), "score_name", "is_fraud", "score")
     replace_table(areas, table_path(folder, "model_comparison"))
     return stored
@@ -51,12 +52,21 @@ def fraud_model_comparison(spark: SparkSession, data_dir: str, output_dir: str |
 def _search(estimator: Estimator, setting: str, values: list[float]) -> TrainValidationSplit:
     grid = ParamGridBuilder().addGrid(estimator.getParam(setting), values).build()
     return TrainValidationSplit(
-        estimator=estimator, estimatorParamMaps=grid, evaluator=BinaryClassificationEvaluator(), parallelism=len(grid), seed=42
+        estimator=estimator,
+        estimatorParamMaps=grid,
+        evaluator=BinaryClassificationEvaluator(),
+        parallelism=len(grid),
+        seed=SEED,
     )
 
 
 def fraud_walk_forward(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, first_month: date = date(2026, 4, 1), months: int = 3
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    first_month: date = date(2026, 4, 1),
+    months: int = 3,
 ) -> DataFrame:
     """Replay monthly retraining: score each month's labelled transfers with a model fitted at its start.
 
@@ -64,15 +74,16 @@ def fraud_walk_forward(
     precision-recall curves go to the table ``monthly_performance``.
     """
     folder = output_folder(spark, output_dir)
-    features = classifier.with_inputs(write_feature_table(read_payment_tables(spark, data_dir), folder))
-    verdicts = read_raw(spark, data_dir, FRAUD_LABELS)
+    features, verdicts = classifier.features_and_verdicts(spark, data_dir, folder)
 
     def replay(offset: int) -> DataFrame:
         start, end = _month_start(first_month, offset), _month_start(first_month, offset + 1)
         with classifier.training_set(features, verdicts, start) as training:
             model = classifier.fit(classifier.linear_classifier(), training)
         month = classifier.with_score(features.where(created_from(start) & ~created_from(end)), model)
-        return month.withColumns({"test_month": F.lit(f"{start:%Y-%m}"), "n_available": F.lit(training.rows).cast("long")})
+        return month.withColumns(
+            {"test_month": F.lit(f"{start:%Y-%m}"), "n_available": F.lit(training.rows).cast("long")}
+        )
 
     scored = stack(side_by_side(spark, replay, range(months))).join(labels_from(verdicts), "transaction_id")
     scored = scored.select("transaction_id", "test_month", "is_fraud", "n_available", "score")

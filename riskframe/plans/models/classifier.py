@@ -5,14 +5,19 @@ from datetime import date
 from pyspark.ml import Estimator, Model
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.errors import OneClassError
-from riskframe.functions.times import DAY, epoch_of
+from riskframe.functions.times import epoch_of
 from riskframe.functions.values import holds, missing_to_null
+from riskframe.operators.sampling import SEED
+from riskframe.plans.features import signals
 from riskframe.plans.features.verdicts import labels_from
+from riskframe.plans.features.view import write_feature_table
+from riskframe.schemas import FRAUD_LABELS
 from riskframe.sources.scratch import Staged
+from riskframe.sources.tables import read_payment_tables, read_raw
 
 # Models learn from what was known before this day began, and score the transfers from then on.
 CUTOFF = date(2026, 5, 1)
@@ -46,15 +51,15 @@ def model_inputs() -> dict[str, Column]:
         value = F.greatest(missing_to_null(name), F.lit(0.0))
         return F.log1p(F.least(value, F.lit(_LARGEST_MAGNITUDE)))
 
-    amount, recipient_age = F.col("send_amount"), F.col("recipient_age_seconds")
     flags = {name: F.col(name) for name in _FLAGS} | {
-        "tiny_amount": (amount > 0) & (amount < 10),
-        "young_recipient": recipient_age.between(0, 30 * DAY),
-        "unregistered_recipient": ~holds(recipient_age >= 0),
+        "tiny_amount": signals.tiny_amount(),
+        "young_recipient": signals.young_recipient(),
+        "unregistered_recipient": ~holds(F.col("recipient_age_seconds") >= 0),
         "no_prior_average": F.col("amount_vs_prior_avg").isNull(),
         "no_prior_login": F.col("seconds_since_login").isNull(),
     }
-    return {name: logarithm(name) for name in _MAGNITUDES} | {name: holds(flag).cast("double") for name, flag in flags.items()}
+    magnitudes = {name: logarithm(name) for name in _MAGNITUDES}
+    return magnitudes | {name: holds(flag).cast("double") for name, flag in flags.items()}
 
 
 def with_inputs(features: DataFrame) -> DataFrame:
@@ -62,6 +67,12 @@ def with_inputs(features: DataFrame) -> DataFrame:
     return features.withColumn("inputs", F.array(*model_inputs().values()))
 
 
+def features_and_verdicts(spark: SparkSession, data_dir: str, folder: str) -> tuple[DataFrame, DataFrame]:
+    """What every model job starts from: a fresh feature table in the folder, with inputs, and the verdicts."""
+    features = write_feature_table(read_payment_tables(spark, data_dir), folder)
+    return with_inputs(features), read_raw(spark, data_dir, FRAUD_LABELS)
+
+
 def created_from(day: date) -> Column:
     return F.col("created_epoch") >= epoch_of(day)
 
@@ -72,7 +83,9 @@ def training_set(features: DataFrame, verdicts: DataFrame, cutoff: date) -> Stag
     examples = labelled.select(_vector(), F.col("is_fraud").cast("double").alias("label"))
     staged = Staged(examples, n_fraud=F.count_if(F.col("label") == 1))
     if not 0 < staged.totals["n_fraud"] < staged.rows:
-        raise OneClassError(f"{staged.totals['n_fraud']} of the {staged.rows} transfers labelled before {cutoff} are fraud")
+        raise OneClassError(
+            f"{staged.totals['n_fraud']} of the {staged.rows} transfers labelled before {cutoff} are fraud"
+        )
     return staged
 
 
@@ -81,7 +94,7 @@ def linear_classifier() -> LogisticRegression:
 
 
 def tree_classifier() -> RandomForestClassifier:
-    return RandomForestClassifier(numTrees=30, minInstancesPerNode=3, seed=42)
+    return RandomForestClassifier(numTrees=30, minInstancesPerNode=3, seed=SEED)
 
 
 def fit(estimator: Estimator, training: Staged) -> Model:

@@ -23,17 +23,21 @@ from riskframe.sources.tables import read_payment_tables, read_raw, table_path
 QUEUE_LENGTH = 500
 MIN_SCORE = 0.5
 
+_ALERT_DETAILS = ("score", "user_id", "send_amount")
+
 
 def alert_queue(scored: DataFrame, min_score: float = MIN_SCORE, k: int = QUEUE_LENGTH) -> DataFrame:
     """The ``k`` highest scores that reach ``min_score``, numbered by ``queue_rank``."""
     return top_ranked(scored.where(F.col("score") >= min_score), [F.desc("score"), "transaction_id"], k, "queue_rank")
 
 
-def fraud_model_scores(spark: SparkSession, data_dir: str, output_dir: str | None = None, *, cutoff: date = CUTOFF) -> DataFrame:
+def fraud_model_scores(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, cutoff: date = CUTOFF
+) -> DataFrame:
     """Train a fraud classifier on the verdicts known at the cutoff, and store a score for each later transfer."""
     folder = output_folder(spark, output_dir)
-    features = write_feature_table(read_payment_tables(spark, data_dir), folder)
-    return _write_scores(features, read_raw(spark, data_dir, FRAUD_LABELS), cutoff, folder).select("transaction_id", "score")
+    features, verdicts = classifier.features_and_verdicts(spark, data_dir, folder)
+    return _write_scores(features, verdicts, cutoff, folder).select("transaction_id", "score")
 
 
 def raw_data_to_alert_queue(
@@ -57,9 +61,10 @@ def raw_data_to_alert_queue(
         return replace_table(validation_report(tables, as_of), table_path(folder, "validation_report")).frame
 
     def detect() -> DataFrame:
-        scores = _write_scores(write_feature_table(tables, folder), read_raw(spark, data_dir, FRAUD_LABELS), cutoff, folder)
-        queue = alert_queue(scores, min_score, k).select("transaction_id", "queue_rank", "score", "user_id", "send_amount")
-        return replace_table(queue, table_path(folder, "alert_queue")).frame
+        features = classifier.with_inputs(write_feature_table(tables, folder))
+        scores = _write_scores(features, read_raw(spark, data_dir, FRAUD_LABELS), cutoff, folder)
+        alerts = alert_queue(scores, min_score, k).select("transaction_id", "queue_rank", *_ALERT_DETAILS)
+        return replace_table(alerts, table_path(folder, "alert_queue")).frame
 
     # The report is for people and stops nothing, so detection need not wait for it.
     _, queue = side_by_side(spark, lambda stage: stage(), [validate, detect])
@@ -75,8 +80,8 @@ def model_alert_reasons(
     training mean to the log odds of fraud, and so multiplies the odds by ``odds_factor``.
     """
     folder = output_folder(spark, output_dir)
-    features = classifier.with_inputs(write_feature_table(read_payment_tables(spark, data_dir), folder))
-    with classifier.training_set(features, read_raw(spark, data_dir, FRAUD_LABELS), cutoff) as training:
+    features, verdicts = classifier.features_and_verdicts(spark, data_dir, folder)
+    with classifier.training_set(features, verdicts, cutoff) as training:
         model = classifier.fit(classifier.linear_classifier(), training)
         means = training.frame.select(Summarizer.mean(F.col("features"))).first()[0]
 
@@ -92,6 +97,6 @@ def model_alert_reasons(
 
 
 def _write_scores(features: DataFrame, verdicts: DataFrame, cutoff: date, folder: str) -> DataFrame:
-    scored = classifier.score_fraud(classifier.with_inputs(features), verdicts, cutoff, f"{folder}/fraud_model")
-    scores = scored.select("transaction_id", "score", "user_id", "send_amount")
+    scored = classifier.score_fraud(features, verdicts, cutoff, f"{folder}/fraud_model")
+    scores = scored.select("transaction_id", *_ALERT_DETAILS)
     return replace_table(scores, table_path(folder, "fraud_scores")).frame

@@ -1,8 +1,21 @@
 """Checking the payment tables and tracing their faults."""
 
-from riskframe.plans.quality.findings import daily_quality_trend, fx_rate_outliers, orphan_keys, time_order_violations, unexpected_categories
+from riskframe.plans.quality.findings import (
+    daily_quality_trend,
+    fx_rate_outliers,
+    orphan_keys,
+    time_order_violations,
+    unexpected_categories,
+)
 from riskframe.plans.quality.quarantine import quarantine_bad_transfers
-from riskframe.plans.quality.sections import null_profile, orphan_counts, range_violations, status_consistency, table_row_counts, value_frequencies
+from riskframe.plans.quality.sections import (
+    null_profile,
+    orphan_counts,
+    range_violations,
+    status_consistency,
+    table_row_counts,
+    value_frequencies,
+)
 from riskframe.plans.quality.validation import validate_payment_tables
 
 __all__ = [

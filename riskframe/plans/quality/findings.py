@@ -110,6 +110,7 @@ def fx_rate_outliers(spark: SparkSession, data_dir: str, *, low: float = 0.9, hi
     medians = materialize(exact_median(rated, market, "fx_rate", "median_rate"))
     return (
         rated.join(medians, market)
-        .select("transaction_id", "fx_rate", "median_rate", (F.col("fx_rate") / F.col("median_rate")).alias("rate_ratio"))
+        .select("transaction_id", "fx_rate", "median_rate")
+        .withColumn("rate_ratio", F.col("fx_rate") / F.col("median_rate"))
         .where(~F.col("rate_ratio").between(low, high))
     )

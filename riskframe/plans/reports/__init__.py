@@ -1,8 +1,20 @@
 """Exploring and profiling the payment tables."""
 
-from riskframe.plans.reports.explore import enrich_transfers, preview_tables, query_tables, sql_corridor_report, star_join_check, transfer_lookup
+from riskframe.plans.reports.explore import (
+    enrich_transfers,
+    preview_tables,
+    query_tables,
+    sql_corridor_report,
+    star_join_check,
+    transfer_lookup,
+)
 from riskframe.plans.reports.leaders import ip_mismatch_report, top_failed_logins, top_velocity
-from riskframe.plans.reports.sketches import approx_active_senders, approx_amount_quantiles, approx_column_cardinality, approx_heavy_hitters
+from riskframe.plans.reports.sketches import (
+    approx_active_senders,
+    approx_amount_quantiles,
+    approx_column_cardinality,
+    approx_heavy_hitters,
+)
 
 __all__ = [
     "approx_active_senders",

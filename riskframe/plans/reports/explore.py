@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.operators.checks import counts_side_by_side
-from riskframe.operators.relational import point_lookup, preview, project, stack
+from riskframe.operators.relational import named, point_lookup, preview, stack
 from riskframe.schemas import TRANSFERS
 from riskframe.sources.tables import PaymentTables, read_payment_tables, read_raw
 
@@ -35,7 +35,16 @@ CORRIDOR_REPORT = """
 
 def with_account_details(tables: PaymentTables) -> DataFrame:
     """The transfers whose sender and recipient are both known, each with their details."""
-    transfer = ["transaction_id", "user_id", "recipient_id", "created_ts", "send_amount", "send_currency", "payout_method", "status"]
+    transfer = [
+        "transaction_id",
+        "user_id",
+        "recipient_id",
+        "created_ts",
+        "send_amount",
+        "send_currency",
+        "payout_method",
+        "status",
+    ]
     sender = ["signup_ts", "residence_country", "birth_year", "kyc_level"]
     recipient = {
         "receive_country": "receive_country",
@@ -44,7 +53,7 @@ def with_account_details(tables: PaymentTables) -> DataFrame:
     }
     return (
         tables.transfers.join(tables.users.select("user_id", *sender), "user_id")
-        .join(project(tables.recipients, {"recipient_id": "recipient_id", **recipient}), "recipient_id")
+        .join(tables.recipients.select("recipient_id", *named(recipient)), "recipient_id")
         .select(*transfer, *sender, *recipient)
     )
 
@@ -58,7 +67,8 @@ def preview_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show a few rows of each payment table, as JSON."""
     tables = read_payment_tables(spark, data_dir).by_name()
     return stack(
-        preview(tables[name], rows).select(F.lit(name).alias("table_name"), "row") for name, rows in PREVIEW_ROWS.items()
+        preview(tables[name], rows).select(F.lit(name).alias("table_name"), "row")
+        for name, rows in PREVIEW_ROWS.items()
     )
 
 

@@ -27,7 +27,9 @@ _FOLDS = 10
 _THRESHOLD_STEP = 0.05
 # Evidence is stored in whole millionths, so that a message's sum is the same in any order.
 _EVIDENCE_UNIT = 1e-6
-_TRIAL_SCHEMA = "place int, smoothing double, max_words int, threshold double, spam_recall double, false_positive_rate double"
+_TRIAL_SCHEMA = (
+    "place int, smoothing double, max_words int, threshold double, spam_recall double, false_positive_rate double"
+)
 
 
 class Setting(NamedTuple):
@@ -41,7 +43,12 @@ SETTINGS = tuple(Setting(smoothing, max_words) for max_words in (30, 100) for sm
 
 
 def tuned_spam_classifier(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, max_false_positive_rate: float = 0.025, seed: int = SEED
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    max_false_positive_rate: float = 0.025,
+    seed: int = SEED,
 ) -> DataFrame:
     """Tune a smoothed classifier within the training messages, save it, and apply it to the held-out ones."""
     folder = f"{output_folder(spark, output_dir)}/tuned_model"
@@ -66,7 +73,8 @@ def tune(train: DataFrame, folder: str, max_false_positive_rate: float, seed: in
         trials = _trials(words, counts, max_false_positive_rate)
         best = Setting(trials[0]["smoothing"], trials[0]["max_words"])
         overall = counts.frame.groupBy("word").agg(*[F.sum(name).alias(name) for name in weights])
-        replace_table(overall.select("word", _evidence(best, counts.totals).alias("evidence")), table_path(folder, "evidence"))
+        evidence = overall.select("word", _evidence(best, counts.totals).alias("evidence"))
+        replace_table(evidence, table_path(folder, "evidence"))
     replace_table(report_frame(spark, trials, _TRIAL_SCHEMA).coalesce(1), table_path(folder, "trials"))
 
 
@@ -75,8 +83,8 @@ def classify(messages: DataFrame, folder: str) -> DataFrame:
     spark = messages.sparkSession
     best = spark.read.schema(_TRIAL_SCHEMA).parquet(table_path(folder, "trials")).where(F.col("place") == 1).first()
     evidence = spark.read.schema("word string, evidence long").parquet(table_path(folder, "evidence"))
-    scored = _scores(_words(messages), evidence, ["word"], {"evidence": best.max_words}).withColumnRenamed("evidence", "score")
-    return scored.withColumn("predicted_spam", F.col("score") >= best.threshold)
+    scored = _scores(_words(messages), evidence, ["word"], {"evidence": best.max_words})
+    return scored.withColumnRenamed("evidence", "score").withColumn("predicted_spam", F.col("score") >= best.threshold)
 
 
 def _trials(words: DataFrame, counts: Staged, max_false_positive_rate: float) -> list[dict[str, float]]:
@@ -90,9 +98,9 @@ def _trials(words: DataFrame, counts: Staged, max_false_positive_rate: float) ->
 
     sweep = threshold_sweep(scored, "setting", "spam", F.floor(F.col("score") / _THRESHOLD_STEP) * _THRESHOLD_STEP)
     affordable = sweep.where(false_positive_rate() <= max_false_positive_rate)
-    outcome = F.struct(*named({"threshold": "level", "spam_recall": recall(), "false_positive_rate": false_positive_rate()}))
-    best = top_per_group(affordable, "setting", [F.desc("tp"), "fp"], 1, "place").select("setting", outcome)
-    outcomes = {name: found.asDict() for name, found in best.collect()}
+    outcome = {"threshold": "level", "spam_recall": recall(), "false_positive_rate": false_positive_rate()}
+    best = top_per_group(affordable, "setting", [F.desc("tp"), "fp"], 1, "place")
+    outcomes = {name: found.asDict() for name, found in best.select("setting", F.struct(*named(outcome))).collect()}
 
     flag_nothing = {"threshold": sys.float_info.max, "spam_recall": 0.0, "false_positive_rate": 0.0}
     trials = [setting._asdict() | outcomes.get(name, flag_nothing) for name, setting in columns.items()]

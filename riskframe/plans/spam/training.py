@@ -60,7 +60,9 @@ def classify_message_corpus(
     path = table_path(output_folder(spark, output_dir), "held_out_predictions")
     stored = replace_table(predictions.drop("n_words", "n_known"), path).frame
     rates = _with_rates(confusion(stored, "spam", "predicted_spam")).first()
-    log.info("spam prior %s, recall %s, false-positive rate %s", model.prior(), rates.spam_recall, rates.false_positive_rate)
+    log.info(
+        "spam prior %s, recall %s, false-positive rate %s", model.prior(), rates.spam_recall, rates.false_positive_rate
+    )
     return stored
 
 

@@ -32,11 +32,15 @@ def read_csv_text(
 ) -> DataFrame:
     """The named columns of headered CSV files, as text. Empty fields and ``na_values`` are null.
 
-    All files must share one header; a different one, or a record of the wrong length, is an error.
+    All files must share one header and line ending; another, or a record of the wrong length, is an error.
     Spark cannot split a file that may have line breaks inside fields, so turn ``multi_line`` off for
     very large files that have none.
     """
     reader = spark.read.options(header=True, escape='"', enforceSchema=False, mode="FAILFAST")
+    if multi_line:
+        # Left to detect the line ending itself, the reader also rewrites the line breaks inside fields.
+        header = spark.read.text(path, lineSep="\n").first()
+        reader = reader.option("lineSep", "\r\n" if header and header.value.endswith("\r") else "\n")
     raw = reader.csv(path, encoding=encoding, multiLine=multi_line)
     absent = [name for name in columns if name not in raw.columns]
     if absent:
@@ -87,7 +91,7 @@ def labelled_records(files: DataFrame, encoding: str = MESSAGE_ENCODING) -> Data
 def records_by_header(files: DataFrame, columns: Sequence[str], multi_line: bool) -> DataFrame:
     """One row per record of each ``(file_id, content)``, with the columns found by that file's own header.
 
-    Spark's reader binds every file to the first one's header and rewrites line ends inside fields, so
+    Spark's reader binds every file to the header and the line ending of the first, so here the
     records are cut with expressions instead. The columns are text, null when empty or absent.
     ``raw_line`` is the record as written, and ``well_formed`` says that it is as long as the header.
     """

@@ -64,7 +64,9 @@ def read_payment_tables(spark: SparkSession, data_dir: str) -> PaymentTables:
     return PaymentTables(*(read_table(spark, data_dir, table) for table in PAYMENT_TABLES))
 
 
-def read_existing(spark: SparkSession, schema: StructType, path: str, partitions: Sequence[str] | None = None) -> DataFrame:
+def read_existing(
+    spark: SparkSession, schema: StructType, path: str, partitions: Sequence[str] | None = None
+) -> DataFrame:
     """A table, or only the named partition folders of it. What was never written counts as empty."""
     reader, folders = spark.read.schema(schema), [path]
     if partitions is not None:

@@ -31,49 +31,54 @@ def stream_velocity_alerts(
     """Alert on each arriving transfer whose sender had already made several within the past hour."""
     names = ["txns_prior_1h", "amount_sent_prior_1h"]
 
-    def alerts(events: DataFrame, judged: DataFrame) -> DataFrame:
-        measured = sender_history(events, names).attach(judged)
-        return measured.where(F.col("txns_prior_1h") >= min_transfers).select("transaction_id", "user_id", _TIME, *names)
+    def alerts(events: DataFrame) -> DataFrame:
+        measured = sender_history(events, names).attach()
+        raised = measured.where(F.col("affected") & (F.col("txns_prior_1h") >= min_transfers))
+        return raised.select("transaction_id", "user_id", _TIME, *names)
 
     transfers = read_stream(spark, data_dir, TRANSFERS, pace).select("user_id", _TIME, "transaction_id", "send_amount")
     return _keep_alerts(transfers, alerts, output_folder(spark, output_dir), "velocity_alerts", pace)
 
 
-def stream_failed_login_matches(spark: SparkSession, data_dir: str, output_dir: str | None = None, *, pace: Pace = CATCH_UP) -> DataFrame:
+def stream_failed_login_matches(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, pace: Pace = CATCH_UP
+) -> DataFrame:
     """Flag the transfers made within an hour after a failed login, whichever of the two arrives first."""
     names = ["failed_logins_prior_1h", "last_failure_epoch"]
     is_transfer = F.col("transaction_id").isNotNull()
 
-    def alerts(events: DataFrame, judged: DataFrame) -> DataFrame:
-        sent = judged.where(is_transfer)
-        measured = sender_history(sent, names, events.withColumnRenamed(_TIME, "login_epoch")).attach(sent)
+    def alerts(events: DataFrame) -> DataFrame:
+        sent = events.where(is_transfer & F.col("affected"))
+        measured = sender_history(sent, names, events.withColumnRenamed(_TIME, "login_epoch")).attach()
         return measured.where(F.col("failed_logins_prior_1h") > 0).select("transaction_id", "user_id", *names)
 
     transfers = read_stream(spark, data_dir, TRANSFERS, pace).select("user_id", _TIME, "transaction_id")
     failures = read_stream(spark, data_dir, LOGIN_EVENTS, pace).where(login_failed())
     failures = project(failures, {"user_id": "user_id", _TIME: "login_epoch", "login_success": "login_success"})
-    return _keep_alerts(stack([transfers, failures]), alerts, output_folder(spark, output_dir), "failed_login_matches", pace)
+    folder = output_folder(spark, output_dir)
+    return _keep_alerts(stack([transfers, failures]), alerts, folder, "failed_login_matches", pace)
 
 
 def _keep_alerts(
-    events: DataFrame, alerts: Callable[[DataFrame, DataFrame], DataFrame], folder: str, name: str, pace: Pace
+    events: DataFrame, alerts: Callable[[DataFrame], DataFrame], folder: str, name: str, pace: Pace
 ) -> DataFrame:
-    """Keep a table of ``alerts(events, judged)`` current, where ``judged`` are the events to report on.
+    """Keep a table of ``alerts(events)`` current. Only events marked ``affected`` may be reported on.
 
     More events can only raise an alert or add to it, so none ever has to be withdrawn.
     """
     spark = events.sparkSession
-    no_events = empty_frame(spark, events.schema)
-    table = KeyedTable(spark, f"{folder}/{name}", alerts(no_events, no_events).schema, ("transaction_id",))
+    all_affected = {"affected": F.lit(True)}
+    schema = alerts(empty_frame(spark, events.schema).withColumns(all_affected)).schema
+    table = KeyedTable(spark, f"{folder}/{name}", schema, ("transaction_id",))
 
     def write(batch: DataFrame, number: int) -> None:
         nearby = _store_and_recall(spark, batch, number, f"{folder}/{name}_events")
         if number == 0:
-            table.replace(alerts(nearby, nearby), number)
+            table.replace(alerts(nearby.withColumns(all_affected)), number)
             return
         arrived = nearby.where(F.col("batch") == number)
         with Staged(around_changes(nearby, arrived, "user_id", _TIME, _LOOK_BACK)) as needed:
-            table.merge(alerts(needed.frame, needed.frame.where("affected")), number)
+            table.merge(alerts(needed.frame), number)
 
     run(spark, pace, each_batch(events.dropna(subset=["user_id", _TIME]), write, folder, name))
     return table.read()
@@ -87,8 +92,12 @@ def _store_and_recall(spark: SparkSession, batch: DataFrame, number: int, path:
     dated = batch.withColumns({"day": period_number(_TIME, DAY), "batch": F.lit(number).cast("long")})
     reach = [F.collect_set(period_number(F.col(_TIME) + shift, DAY)) for shift in (-_LOOK_BACK, _LOOK_BACK)]
     observation = Observation()
-    weekly = dated.observe(observation, F.array_union(*reach).alias("days")).withColumn("week", period_number(_TIME, WEEK))
-    replace_partitions(weekly.sortWithinPartitions("week", "batch", _TIME), path, "week", "batch")
+    weekly = (
+        dated.observe(observation, F.array_union(*reach).alias("days"))
+        .withColumn("week", period_number(_TIME, WEEK))
+        .sortWithinPartitions("week", "batch", _TIME)
+    )
+    replace_partitions(weekly, path, "week", "batch")
 
     days = observation.get["days"]
     weeks = sorted({day * DAY // WEEK for day in days})

@@ -14,10 +14,21 @@ from riskframe.sources.tables import table_path
 from riskframe.streaming.runtime import CATCH_UP, Pace, each_batch, into_files, read_stream, run
 
 _KEY = TRANSFERS.key
-_STATE_SHOWN = ("update_id", "n_versions", "user_id", "recipient_id", "created_epoch", "send_amount", "status", "decline_reason")
+_STATE_SHOWN = (
+    "update_id",
+    "n_versions",
+    "user_id",
+    "recipient_id",
+    "created_epoch",
+    "send_amount",
+    "status",
+    "decline_reason",
+)
 
 
-def stream_upsert_transfers(spark: SparkSession, data_dir: str, output_dir: str | None = None, *, pace: Pace = CATCH_UP) -> DataFrame:
+def stream_upsert_transfers(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, pace: Pace = CATCH_UP
+) -> DataFrame:
     """Keep each transfer's newest version, from a feed that repeats rows and delivers them out of order.
 
     The table stores whole rows, and its main columns are returned. Rows without a key are quarantined.

@@ -15,7 +15,17 @@ from riskframe.sources.scratch import Staged, output_folder
 from riskframe.sources.tables import read_existing, table_path
 from riskframe.streaming.runtime import CATCH_UP, Pace, each_batch, into_files, read_stream, run
 
-_STORED_COLUMNS = ("user_id", "login_ts", "login_epoch", "device_id", "ip_address", "ip_country", "os", "login_success", "auth_method")
+_STORED_COLUMNS = (
+    "user_id",
+    "login_ts",
+    "login_epoch",
+    "device_id",
+    "ip_address",
+    "ip_country",
+    "os",
+    "login_success",
+    "auth_method",
+)
 _SESSION_OWNER = ["user_id", "device_id"]
 _SESSION_TOTALS = {"n_attempts": F.sum, "n_failed": F.sum, "first_success_epoch": F.min}
 _SESSION_SCHEMA = (
@@ -24,7 +34,9 @@ _SESSION_SCHEMA = (
 )
 
 
-def stream_load_logins(spark: SparkSession, data_dir: str, output_dir: str | None = None, *, pace: Pace = CATCH_UP) -> DataFrame:
+def stream_load_logins(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, pace: Pace = CATCH_UP
+) -> DataFrame:
     """Load arriving logins into a table with their epoch and IP country, each delivered row exactly once."""
     folder = output_folder(spark, output_dir)
     path = table_path(folder, "streamed_logins")
@@ -67,7 +79,9 @@ def stream_login_sessions(
     with the stored ones instead, and a late login can join two of those into one.
     """
     folder = output_folder(spark, output_dir)
-    table = KeyedTable(spark, f"{folder}/login_sessions", StructType.fromDDL(_SESSION_SCHEMA), (*_SESSION_OWNER, "start_epoch"))
+    table = KeyedTable(
+        spark, f"{folder}/login_sessions", StructType.fromDDL(_SESSION_SCHEMA), (*_SESSION_OWNER, "start_epoch")
+    )
     attempts = read_stream(spark, data_dir, LOGIN_EVENTS, pace).select(
         *_SESSION_OWNER,
         "login_epoch",

@@ -22,7 +22,12 @@ _MESSAGE_COUNTS = " "
 
 
 def stream_route_inbox(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, model_dir: str | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    model_dir: str | None = None,
+    pace: Pace = CATCH_UP,
 ) -> DataFrame:
     """Classify arriving messages, and deliver each once to ``folder=spam`` or ``folder=inbox``.
 
@@ -45,7 +50,9 @@ def stream_route_inbox(
     return read_existing(spark, StructType.fromDDL(_ROUTING_SCHEMA), path)
 
 
-def stream_word_model(spark: SparkSession, data_dir: str, output_dir: str | None = None, *, pace: Pace = CATCH_UP) -> DataFrame:
+def stream_word_model(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, pace: Pace = CATCH_UP
+) -> DataFrame:
     """Keep word counts current as labelled messages arrive, and return the model that they give.
 
     Counts of one-class words are kept too, so a word has its full history once it becomes known.

@@ -1,6 +1,13 @@
 """What each streaming job must hold once all rows have arrived, as plain SQL over the whole tables."""
 
-from riskframe.plans.plain_sql import MERGED_TABLES, OUT_OF_RANGE, STATUS_CONFLICT, TIMED_TABLES, prior_failures, prior_transfers
+from riskframe.plans.plain_sql import (
+    MERGED_TABLES,
+    OUT_OF_RANGE,
+    STATUS_CONFLICT,
+    TIMED_TABLES,
+    prior_failures,
+    prior_transfers,
+)
 from riskframe.plans.spam.plain_sql import SCORED_INBOX, trained_on
 
 STREAM_LOAD_LOGINS = f"{TIMED_TABLES} SELECT * EXCLUDE (moment, t), t AS login_epoch FROM lg"

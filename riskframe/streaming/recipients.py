@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.operators.ranking import top_per_group
-from riskframe.operators.relational import join_summary, project
+from riskframe.operators.relational import join_summary
 from riskframe.schemas import TRANSFERS
 from riskframe.sources.keyed import KeyedTable
 from riskframe.sources.scratch import Staged, output_folder
@@ -13,7 +13,9 @@ from riskframe.streaming.runtime import CATCH_UP, Pace, each_batch, read_stream,
 WATCHED_FROM_SENDERS = 5
 
 
-def stream_recipient_senders(spark: SparkSession, data_dir: str, output_dir: str | None = None, *, pace: Pace = CATCH_UP) -> DataFrame:
+def stream_recipient_senders(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, pace: Pace = CATCH_UP
+) -> DataFrame:
     """Keep a list of the recipients paid by at least five different senders, and when the fifth first paid.
 
     The state is one small row per recipient and sender, never a set, so a busy recipient is spread out.
@@ -47,4 +49,4 @@ def _watch_list(pairs: DataFrame) -> DataFrame:
     )
     earliest = top_per_group(pairs, "recipient_id", ["first_epoch"], WATCHED_FROM_SENDERS, "place")
     fifth = earliest.where(F.col("place") == WATCHED_FROM_SENDERS)
-    return totals.join(project(fifth, {"recipient_id": "recipient_id", "fifth_sender_epoch": "first_epoch"}), "recipient_id")
+    return totals.join(fifth.select("recipient_id", F.col("first_epoch").alias("fifth_sender_epoch")), "recipient_id")

@@ -32,10 +32,14 @@ CATCH_UP = Pace()
 
 def read_stream(spark: SparkSession, data_dir: str, table: Table, pace: Pace) -> DataFrame:
     """A table of the data folder as a stream of its files, with its derived columns."""
-    limit = {"maxFilesPerTrigger": pace.files_per_batch} if pace.files_per_batch else {"maxBytesPerTrigger": pace.bytes_per_batch}
+    reader = spark.readStream.schema(table.schema)
+    if pace.files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", pace.files_per_batch)
+    else:
+        reader = reader.option("maxBytesPerTrigger", pace.bytes_per_batch)
     # A stream cannot name a single file, but it can name a pattern, which matches a file or a folder.
     pattern = f"{data_dir.rstrip('/')}/{{{table.name}}}.parquet"
-    return with_derived_columns(spark.readStream.schema(table.schema).options(**limit).parquet(pattern), table)
+    return with_derived_columns(reader.parquet(pattern), table)
 
 
 def each_batch(stream: DataFrame, write: Callable[[DataFrame, int], None], folder: str, name: str) -> DataStreamWriter:

@@ -2,17 +2,20 @@
 
 import math
 import os
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from riskframe import schemas
 from riskframe.schemas import Table
+from riskframe.sources.tables import report_frame
 
 ALL_TABLES = [table for table in vars(schemas).values() if isinstance(table, Table)]
 
@@ -21,6 +24,33 @@ def sample_data(name: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
 
 
+def frame(spark: SparkSession, schema: str, rows: Iterable[Sequence]) -> DataFrame:
+    names = StructType.fromDDL(schema).fieldNames()
+    return report_frame(spark, [dict(zip(names, row, strict=True)) for row in rows], schema)
+
+
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {key: spark.conf.get(key, None) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+def final_plan(result: DataFrame) -> str:
+    """The physical plan that Spark really ran."""
+    result.collect()
+    return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
 def write_rows(folder: Path, table: Table, rows: Iterable[Mapping], part: int = 0) -> None:
     """Add one file to a table of a data folder. Columns that a row leaves out are null."""
     target = folder / f"{table.name}.parquet"
@@ -71,4 +101,6 @@ def _same_value(got: object, wanted: object) -> bool:
 
 def _sort_key(row: tuple) -> tuple:
     exact = [repr(value) if not isinstance(value, float) else "" for value in row]
-    return exact, [(math.isnan(value), 0.0 if math.isnan(value) else value) for value in row if isinstance(value, float)]
+    return exact, [
+        (math.isnan(value), 0.0 if math.isnan(value) else value) for value in row if isinstance(value, float)
+    ]
