@@ -37,6 +37,14 @@ def _if_iso_time(text: Column, part_to_read: Column) -> Column:
     return F.when(usual, text).when(text.rlike(_ISO_TIME), part_to_read).try_cast("timestamp_ntz")
 
 
+def seconds_early(moment: ColumnOrName, earliest: ColumnOrName) -> Column:
+    """By how many whole seconds a timestamp is before the earliest it should be; null if it is not.
+
+    Fractions count in the comparison, so the result can be 0.
+    """
+    return F.when(as_column(moment) < as_column(earliest), F.timestamp_diff("SECOND", moment, earliest))
+
+
 def period_number(epoch: ColumnOrName, seconds: int) -> Column:
     """Number the consecutive periods of this length, starting with 0 in 1970."""
     return F.floor(as_column(epoch) / seconds)

@@ -1,12 +1,12 @@
-"""Data-quality checks that work on any table. A count of 0 still gets its row."""
+"""Data-quality checks that work on any table."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.errors import LoadError
-from riskframe.functions.times import parse_timestamp
+from riskframe.functions.times import parse_timestamp, seconds_early
 from riskframe.operators.relational import fan_out, named, stack
 
 
@@ -30,24 +30,12 @@ def duplicate_keys(frame: DataFrame, key: str) -> DataFrame:
     return frame.groupBy(key).agg(F.count("*").alias("n")).where(F.col("n") > 1)
 
 
-def rule_counts(frame: DataFrame, rules: Mapping[str, Column]) -> DataFrame:
-    """``(check_name, n)``: how many rows meet each condition, all in one scan. Unknown does not count."""
-    counts = frame.agg(*[F.count_if(rule).alias(f"_{i}") for i, rule in enumerate(rules.values())])
-    return counts.select(fan_out({"check_name": F.lit(name), "n": f"_{i}"} for i, name in enumerate(rules)))
-
-
-def null_profile(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """``(column_name, n)``: the nulls in each column."""
-    nulls = rule_counts(frame, {name: F.col(name).isNull() for name in columns})
-    return nulls.withColumnRenamed("check_name", "column_name")
-
-
-def value_frequencies(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """``(column_name, value, n)`` for every value of the columns, as text. Null is a value."""
+def value_frequencies(frame: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+    """``(column_name, value, n)`` for every value, as text, of the columns given by label. Null is a value."""
     # Categories come in few combinations, so counting those first leaves little to unpivot.
-    combinations = frame.groupBy(*columns).agg(F.count("*").alias("_rows"))
-    values = fan_out({"column_name": F.lit(name), "value": F.col(name).cast("string")} for name in columns)
-    return combinations.select("_rows", values).groupBy("column_name", "value").agg(F.sum("_rows").alias("n"))
+    combinations = frame.groupBy(*columns.values()).agg(F.count("*").alias("_rows"))
+    cells = [{"column_name": F.lit(label), "value": F.col(name).cast("string")} for label, name in columns.items()]
+    return combinations.select("_rows", fan_out(cells)).groupBy("column_name", "value").agg(F.sum("_rows").alias("n"))
 
 
 def missing_keys(child: DataFrame, parent: DataFrame, key: str, *details: Column) -> DataFrame:
@@ -59,51 +47,25 @@ def missing_keys(child: DataFrame, parent: DataFrame, key: str, *details: Column
     return per_key.join(parent.select(key), key, "left_anti")
 
 
-def orphan_count(child: DataFrame, parent: DataFrame, key: str) -> DataFrame:
-    """``n``: the rows of ``child`` whose key is null or absent from ``parent``."""
-    return missing_keys(child, parent, key).agg(F.zeroifnull(F.sum("n_rows")).alias("n"))
-
-
-def out_of_order(frame: DataFrame, first: str, then: str) -> DataFrame:
-    """The rows whose time text ``then`` is strictly earlier than ``first``, with ``seconds_early``.
-
-    Times compare as instants, fractions included. Null and unreadable times are never out of order.
-    """
-    first_at, then_at = parse_timestamp(first), parse_timestamp(then)
-    return frame.where(then_at < first_at).withColumn("seconds_early", F.timestamp_diff("SECOND", then_at, first_at))
+def compare_with_parent(child: DataFrame, parent: DataFrame, key: str, child_time: str, parent_time: str) -> DataFrame:
+    """Add ``is_orphan``, and ``seconds_early`` for a row whose time text is before its parent's."""
+    parents = parent.select(key, F.lit(True).alias("_found"), parse_timestamp(parent_time).alias("_parent_at"))
+    findings = {"is_orphan": F.col("_found").isNull(), "seconds_early": seconds_early("_child_at", "_parent_at")}
+    joined = child.withColumn("_child_at", parse_timestamp(child_time)).join(parents, key, "left")
+    return joined.select(*child.columns, *named(findings))
 
 
-def child_before_parent(
-    child: DataFrame, parent: DataFrame, key: str, child_time: str, parent_time: str
-) -> DataFrame:
-    """The rows of ``child`` dated strictly before their parent, with ``seconds_early``."""
-    parents = parent.select(key, parse_timestamp(parent_time).alias("_parent_at"))
-    return (
-        child.withColumn("_child_at", parse_timestamp(child_time))
-        .join(parents, key)
-        .where(F.col("_child_at") < F.col("_parent_at"))
-        .select(*child.columns, F.timestamp_diff("SECOND", "_child_at", "_parent_at").alias("seconds_early"))
-    )
+def enforce_primary_keys(*keyed: tuple[DataFrame, str]) -> None:
+    """Raise :class:`LoadError`, naming every fault, if any frame's key column is ever null or repeated."""
+    faults = stack(_key_faults(frame, key) for frame, key in keyed).where(F.col("n") > 0).collect()
+    if faults:
+        raise LoadError("; ".join(f"{fault}: {n}" for fault, n in sorted(faults)))
 
 
-def primary_key_faults(frame: DataFrame, key: str) -> DataFrame:
-    """``(check_name, n)``: the rows without a key, and the keys that occur more than once."""
+def _key_faults(frame: DataFrame, key: str) -> DataFrame:
+    counts = {
+        "null": F.sum(F.when(F.col(key).isNull(), F.col("_rows"))),
+        "repeated": F.count_if(F.col(key).isNotNull() & (F.col("_rows") > 1)),
+    }
     per_key = frame.groupBy(key).agg(F.count("*").alias("_rows"))
-    faults = per_key.agg(
-        F.zeroifnull(F.sum(F.when(F.col(key).isNull(), F.col("_rows")))).alias("null"),
-        F.count_if(F.col(key).isNotNull() & (F.col("_rows") > 1)).alias("repeated"),
-    )
-    return faults.select(fan_out({"check_name": F.lit(f"{kind} {key}"), "n": kind} for kind in faults.columns))
-
-
-def raise_on_faults(faults: DataFrame) -> None:
-    """Raise :class:`LoadError` if any check in a ``(check_name, n)`` report found something."""
-    found = sorted(faults.where(F.col("n") > 0).select("check_name", "n").collect())
-    if found:
-        raise LoadError("; ".join(f"{name}: {n}" for name, n in found))
-
-
-def enforce_primary_key(frame: DataFrame, key: str) -> DataFrame:
-    """Return the frame, or raise :class:`LoadError` if its key is ever null or repeated."""
-    raise_on_faults(primary_key_faults(frame, key))
-    return frame
+    return per_key.select(fan_out({"fault": F.lit(f"{kind} {key}"), "n": n} for kind, n in counts.items()))

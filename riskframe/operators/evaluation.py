@@ -19,6 +19,11 @@ def recall() -> Column:
     return F.try_divide("tp", F.col("tp") + F.col("fn"))
 
 
+def precision() -> Column:
+    """The share of flagged rows that are positives, from :func:`confusion` counts; null if none was flagged."""
+    return F.try_divide("tp", F.col("tp") + F.col("fp"))
+
+
 def false_positive_rate() -> Column:
     """The share of negatives that were flagged, from :func:`confusion` counts; null without negatives."""
     return F.try_divide("fp", F.col("fp") + F.col("tn"))
@@ -51,7 +56,7 @@ def curve_areas(scored: DataFrame, by: Names, label: str, score: str) -> DataFra
     level = F.format_string("%.3e", F.col(score).cast("double")).cast("double")
     positives, negatives = F.col("positives").cast("double"), F.col("negatives").cast("double")
     pairs_in_order = F.sum(negatives * (F.col("tp") - positives / 2))
-    precisions = F.sum(positives * F.try_divide("tp", F.col("tp") + F.col("fp")))
+    precisions = F.sum(positives * precision())
     areas = {
         "n_positive": F.sum("positives"),
         "n_negative": F.sum("negatives"),

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from riskframe.functions.values import ColumnOrName, Names, as_names
 from riskframe.sources.scratch import materialize
+from riskframe.sources.tables import report_frame
 
 # monotonically_increasing_id() keeps the row's place within its partition in this many low bits.
 _PLACE_BITS = 33
@@ -35,9 +36,10 @@ def global_rank(frame: DataFrame, order: Sequence[ColumnOrName], name: str) -> D
     """
     place = F.monotonically_increasing_id().bitwiseAND((1 << _PLACE_BITS) - 1) + 1
     ranged = materialize(frame.orderBy(*order).withColumns({"_range": F.spark_partition_id(), name: place}))
-    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    # One row per shuffle partition.
-    sizes = ranged.groupBy("_range").count()
-    offsets = sizes.select("_range", F.zeroifnull(F.sum("count").over(earlier)).alias("_offset"))
-    ranked = ranged.join(F.broadcast(offsets), "_range")
+    # There is one range per shuffle partition, which bounds what is collected and broadcast.
+    offsets, rows_before = [], 0
+    for number, size in sorted(ranged.groupBy("_range").count().collect()):
+        offsets.append({"_range": number, "_offset": rows_before})
+        rows_before += size
+    ranked = ranged.join(F.broadcast(report_frame(frame.sparkSession, offsets, "_range int, _offset long")), "_range")
     return ranked.select(*frame.columns, (F.col("_offset") + F.col(name)).alias(name))

@@ -8,8 +8,8 @@ from pyspark.ml.tuning import ParamGridBuilder, TrainValidationSplit
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskframe.operators.evaluation import curve_areas
-from riskframe.operators.relational import stack
+from riskframe.operators.evaluation import curve_areas, false_positive_rate, precision, recall, threshold_sweep
+from riskframe.operators.relational import named, stack
 from riskframe.operators.sampling import SEED
 from riskframe.plans.features.verdicts import labels_from
 from riskframe.plans.models import classifier
@@ -60,6 +60,21 @@ def _search(estimator: Estimator, setting: str, values: list[float]) -> TrainVal
     )
 
 
+def fraud_threshold_curve(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, cutoff: date = CUTOFF, steps: int = 20
+) -> DataFrame:
+    """Show what each minimum score would catch and wrongly flag, for choosing the alert queue's.
+
+    It is judged on the labelled transfers after the cutoff. A step that flags no further one has no row.
+    """
+    folder = output_folder(spark, output_dir)
+    features, verdicts = classifier.features_and_verdicts(spark, data_dir, folder)
+    scored = classifier.score_fraud(features, verdicts, cutoff, folder).join(labels_from(verdicts), "transaction_id")
+    sweep = threshold_sweep(scored, [], "is_fraud", F.floor(F.col("score") * steps) / steps)
+    rates = {"hit_rate": precision(), "fraud_recall": recall(), "false_positive_rate": false_positive_rate()}
+    return sweep.select(F.col("level").alias("min_score"), "tp", "fp", *named(rates))
+
+
 def fraud_walk_forward(
     spark: SparkSession,
     data_dir: str,

@@ -112,8 +112,9 @@ def with_score(features: DataFrame, model: Model, name: str = "score") -> DataFr
     return scored.select(*features.columns, vector_to_array(F.col("probability"))[1].alias(name))
 
 
-def score_fraud(features: DataFrame, verdicts: DataFrame, cutoff: date, model_path: str) -> DataFrame:
+def score_fraud(features: DataFrame, verdicts: DataFrame, cutoff: date, folder: str) -> DataFrame:
     """Fit a model on what was known at the cutoff, save it, and score later transfers with the saved copy."""
+    model_path = f"{folder}/fraud_model"
     with training_set(features, verdicts, cutoff) as training:
         fit(linear_classifier(), training).write().overwrite().save(model_path)
     return with_score(features.where(created_from(cutoff)), LogisticRegressionModel.load(model_path))

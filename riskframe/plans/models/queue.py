@@ -3,7 +3,7 @@
 from datetime import date
 
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.operators.ranking import top_per_group, top_ranked
@@ -77,7 +77,8 @@ def model_alert_reasons(
     """Tell analysts which inputs raised each queued transfer's score the most, and by how much.
 
     The model is linear, so the split is exact. An input adds its weight times its distance from the
-    training mean to the log odds of fraud, and so multiplies the odds by ``odds_factor``.
+    training mean to the log odds of fraud, and so multiplies the odds by ``odds_factor``. ``value`` is the
+    feature in its own units, with 1 for a flag that is set.
     """
     folder = output_folder(spark, output_dir)
     features, verdicts = classifier.features_and_verdicts(spark, data_dir, folder)
@@ -85,10 +86,15 @@ def model_alert_reasons(
         model = classifier.fit(classifier.linear_classifier(), training)
         means = training.frame.select(Summarizer.mean(F.col("features"))).first()[0]
 
-    effects = fan_out(
-        {"feature": F.lit(name), "log_odds_added": (F.col("inputs")[i] - float(mean)) * float(weight)}
-        for i, (name, mean, weight) in enumerate(zip(classifier.model_inputs(), means, model.coefficients, strict=True))
-    )
+    def effect(place: int, name: str) -> dict[str, Column]:
+        encoded = F.col("inputs")[place]
+        return {
+            "feature": F.lit(name),
+            "value": F.col(name).cast("double") if name in features.columns else encoded,
+            "log_odds_added": (encoded - float(means[place])) * float(model.coefficients[place]),
+        }
+
+    effects = fan_out(effect(place, name) for place, name in enumerate(classifier.model_inputs()))
     queue = alert_queue(classifier.with_score(features.where(classifier.created_from(cutoff)), model))
     raising = queue.select("transaction_id", "queue_rank", "score", effects).where(F.col("log_odds_added") > 0)
     strongest = top_per_group(raising, "transaction_id", [F.desc("log_odds_added"), "feature"], reasons, "reason_rank")
@@ -97,6 +103,6 @@ def model_alert_reasons(
 
 
 def _write_scores(features: DataFrame, verdicts: DataFrame, cutoff: date, folder: str) -> DataFrame:
-    scored = classifier.score_fraud(features, verdicts, cutoff, f"{folder}/fraud_model")
+    scored = classifier.score_fraud(features, verdicts, cutoff, folder)
     scores = scored.select("transaction_id", *_ALERT_DETAILS)
     return replace_table(scores, table_path(folder, "fraud_scores")).frame

@@ -6,9 +6,8 @@ from pyspark.sql import functions as F
 from riskframe.functions.times import DAY, date_string, period_start
 from riskframe.operators import checks
 from riskframe.operators.median import exact_median
-from riskframe.operators.relational import stack
-from riskframe.plans.quality.rules import RELATIONSHIPS, Relationship
-from riskframe.plans.quality.validation import early_records
+from riskframe.operators.relational import named, stack
+from riskframe.plans.quality import rules
 from riskframe.schemas import ALLOWED_VALUES, LOGIN_EVENTS, PAYMENT_TABLES, TRANSFERS, USERS, Table
 from riskframe.sources.scratch import materialize
 from riskframe.sources.tables import read_payment_tables, read_raw, read_table, with_derived_columns
@@ -20,37 +19,43 @@ def orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the missing senders and recipients that transfers and logins name, and when they did."""
     frames = read_payment_tables(spark, data_dir).by_table()
 
-    def missing(link: Relationship) -> DataFrame:
+    def missing(link: rules.Relationship) -> DataFrame:
         span = F.min(link.child.epoch).alias("first_epoch"), F.max(link.child.epoch).alias("last_epoch")
         keys = checks.missing_keys(frames[link.child], frames[link.parent], link.parent.key, *span)
         return keys.withColumnRenamed(link.parent.key, "missing_id").select(F.lit(link.name).alias("relationship"), "*")
 
-    return stack(map(missing, RELATIONSHIPS))
+    return stack(map(missing, rules.RELATIONSHIPS))
 
 
 def time_order_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every record dated before the account that it depends on, and by how many whole seconds."""
-    early = early_records(read_payment_tables(spark, data_dir))
-    return stack(rows.select(F.lit(name).alias("check_name"), "*") for name, rows in early.items())
+    frames = read_payment_tables(spark, data_dir).by_table()
+
+    def listed(name: str, rows: DataFrame, table: Table, account: Table) -> DataFrame:
+        ids = {"check_name": F.lit(name), "row_id": table.key, "account_id": account.key}
+        return rows.where(F.col("seconds_early").isNotNull()).select(*named(ids), "seconds_early")
+
+    users = frames[USERS].withColumn("seconds_early", rules.seconds_verified_early())
+    ordered = [link for link in rules.RELATIONSHIPS if link.order_check]
+    children = [listed(link.order_check, link.compare(frames), link.child, link.parent) for link in ordered]
+    return stack([listed(rules.VERIFICATION_CHECK, users, USERS, USERS), *children])
 
 
 def unexpected_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find values that ``allowed_values`` does not list, suggesting one that differs only in case or spaces."""
     allowed = read_raw(spark, data_dir, ALLOWED_VALUES)
-    known_names = [f"{table.name}.{column}" for table in PAYMENT_TABLES for column in table.columns]
+    known_names = [table.qualified(column) for table in PAYMENT_TABLES for column in table.columns]
     names = allowed.where(F.col("column_name").isin(known_names)).select("column_name").distinct()
     listed = {row.column_name for row in names.collect()}
 
     def frequencies(table: Table) -> DataFrame:
         frame = read_raw(spark, data_dir, table)
-        columns = [column for column in table.columns if f"{table.name}.{column}" in listed]
-        counts = checks.value_frequencies(frame if columns else frame.limit(0), columns or table.columns)
-        return counts.select(
-            F.concat(F.lit(f"{table.name}."), "column_name").alias("column_name"),
-            "value",
-            F.col("n").alias("n_rows"),
-            (F.col("n") / checks.row_count(frame).scalar()).alias("row_share"),
-        )
+        columns = {table.qualified(column): column for column in table.columns}
+        checked = {name: column for name, column in columns.items() if name in listed}
+        # A table with nothing to check is not read, but still lends the result its columns.
+        counts = checks.value_frequencies(frame if checked else frame.limit(0), checked or columns)
+        share = F.col("n_rows") / checks.row_count(frame).scalar()
+        return counts.withColumnRenamed("n", "n_rows").withColumn("row_share", share)
 
     suggestions = allowed.groupBy("column_name", _loosely("allowed_value").alias("_loose"))
     return (

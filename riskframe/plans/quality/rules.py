@@ -1,17 +1,20 @@
 """What sound payment data looks like. Reports, the quarantine and the feed monitor share these rules."""
 
+from collections.abc import Mapping
 from datetime import date
 from typing import NamedTuple
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskframe.functions.times import latest_birth_year
+from riskframe.functions.times import latest_birth_year, parse_timestamp, seconds_early
+from riskframe.operators.checks import compare_with_parent
 from riskframe.schemas import LOGIN_EVENTS, RECIPIENTS, TRANSFERS, USERS, Table
 
 # The day that ages are judged on unless the caller names another. Fixed, so that a report can be repeated.
 AS_OF = date(2026, 7, 1)
 EARLIEST_BIRTH_YEAR = 1930
+VERIFICATION_CHECK = "verified_before_signup"
 
 # Columns that should always be filled.
 REQUIRED_COLUMNS = {
@@ -31,19 +34,28 @@ CATEGORICAL_COLUMNS = {
 
 
 class Relationship(NamedTuple):
-    """Rows of ``child`` name a row of ``parent`` by the parent's primary key."""
+    """Rows of ``child`` name a row of ``parent`` by the parent's primary key.
+
+    Where a child may not be older than its parent, ``order_check`` names the check for that.
+    """
 
     child: Table
     parent: Table
+    order_check: str | None = None
 
     @property
     def name(self) -> str:
-        return f"{self.child.name}.{self.parent.key}"
+        return self.child.qualified(self.parent.key)
+
+    def compare(self, frames: Mapping[Table, DataFrame]) -> DataFrame:
+        """The child's rows with ``is_orphan`` and ``seconds_early``."""
+        child, parent = self.child, self.parent
+        return compare_with_parent(frames[child], frames[parent], parent.key, child.time, parent.time)
 
 
 RELATIONSHIPS = (
-    Relationship(TRANSFERS, USERS),
-    Relationship(TRANSFERS, RECIPIENTS),
+    Relationship(TRANSFERS, USERS, "transfer_before_signup"),
+    Relationship(TRANSFERS, RECIPIENTS, "transfer_before_recipient"),
     Relationship(LOGIN_EVENTS, USERS),
 )
 
@@ -69,3 +81,8 @@ def status_faults() -> dict[str, Column]:
 
 def implausible_birth_year(as_of: date | None) -> Column:
     return ~F.col("birth_year").between(F.lit(EARLIEST_BIRTH_YEAR), latest_birth_year(as_of))
+
+
+def seconds_verified_early() -> Column:
+    """How long before signing up a user passed the identity check; null if they did not."""
+    return seconds_early(parse_timestamp("kyc_verified_ts"), parse_timestamp("signup_ts"))

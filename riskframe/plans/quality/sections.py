@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.operators import checks
-from riskframe.plans.quality import rules, validation
+from riskframe.plans.quality.rules import AS_OF
+from riskframe.plans.quality.validation import validation_report
 from riskframe.sources.tables import read_payment_tables
 
 
@@ -17,24 +18,28 @@ def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the nulls in every column that should always be filled."""
-    return validation.null_counts(read_payment_tables(spark, data_dir))
+    return _section(spark, data_dir, "nulls").drop("value")
 
 
 def value_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count every value of the categorical columns, commonest first, with null as a value."""
-    return validation.category_counts(read_payment_tables(spark, data_dir)).orderBy("subject", F.desc("n"), "value")
+    return _section(spark, data_dir, "values").orderBy("subject", F.desc("n"), "value")
 
 
 def orphan_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the transfers and logins whose sender or recipient is null or unknown."""
-    return validation.orphan_row_counts(read_payment_tables(spark, data_dir))
+    return _section(spark, data_dir, "orphans").drop("value")
 
 
-def range_violations(spark: SparkSession, data_dir: str, *, as_of: date = rules.AS_OF) -> DataFrame:
+def range_violations(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:
     """Count amounts and rates that are not positive, negative fees and implausible birth years."""
-    return validation.out_of_range_counts(read_payment_tables(spark, data_dir), as_of)
+    return _section(spark, data_dir, "range", as_of).drop("value")
 
 
 def status_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count completed transfers with a decline reason and failed ones without."""
-    return validation.status_conflict_counts(read_payment_tables(spark, data_dir))
+    return _section(spark, data_dir, "status").drop("value")
+
+
+def _section(spark: SparkSession, data_dir: str, name: str, as_of: date = AS_OF) -> DataFrame:
+    return validation_report(read_payment_tables(spark, data_dir), as_of, [name]).drop("section")

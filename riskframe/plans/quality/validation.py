@@ -1,101 +1,80 @@
 """The data-quality suite. Each section counts ``n`` per ``subject``, and none stops at a fault."""
 
+from collections.abc import Collection, Iterator, Mapping
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.operators import checks
-from riskframe.operators.relational import project, stack
+from riskframe.operators.relational import fan_out, project, stack
 from riskframe.plans.quality import rules
 from riskframe.schemas import TRANSFERS, USERS, Table
 from riskframe.sources.tables import PaymentTables, read_payment_tables
 
+SECTIONS = ("rows", "duplicates", "nulls", "orphans", "values", "range", "order", "status")
+
+# Section -> subject -> the condition that the counted rows meet.
+_Conditions = Mapping[str, Mapping[str, Column]]
+
 
 def validate_payment_tables(spark: SparkSession, data_dir: str, *, as_of: date = rules.AS_OF) -> DataFrame:
     """Run every check on the payment tables: counts, keys, nulls, links, values, ranges, order and status."""
     return validation_report(read_payment_tables(spark, data_dir), as_of)
 
 
-def validation_report(tables: PaymentTables, as_of: date | None = rules.AS_OF) -> DataFrame:
-    """``(section, subject, value, n)`` for the whole suite. Each check reads only its own columns."""
-    sections = {
-        "rows": checks.table_row_counts(tables.by_name()).withColumnRenamed("table_name", "subject"),
-        "duplicates": repeated_key_counts(tables),
-        "nulls": null_counts(tables),
-        "orphans": orphan_row_counts(tables),
-        "values": category_counts(tables),
-        "range": out_of_range_counts(tables, as_of),
-        "order": stack(_about(name, checks.row_count(rows)) for name, rows in early_records(tables).items()),
-        "status": status_conflict_counts(tables),
-    }
-    report = stack(counts.withColumn("section", F.lit(section)) for section, counts in sections.items())
-    return report.select("section", "subject", "value", "n")
-
-
-def repeated_key_counts(tables: PaymentTables) -> DataFrame:
-    return stack(
-        _about(f"{table.name}.{table.key}", checks.row_count(checks.duplicate_keys(frame, table.key)))
-        for table, frame in tables.by_table().items()
-        if table.key
-    )
-
-
-def null_counts(tables: PaymentTables) -> DataFrame:
-    return stack(
-        _qualified(table, checks.null_profile(frame, rules.REQUIRED_COLUMNS[table]))
-        for table, frame in tables.by_table().items()
-    )
-
-
-def orphan_row_counts(tables: PaymentTables) -> DataFrame:
-    frames = tables.by_table()
-    return stack(
-        _about(link.name, checks.orphan_count(frames[link.child], frames[link.parent], link.parent.key))
-        for link in rules.RELATIONSHIPS
-    )
-
-
-def category_counts(tables: PaymentTables) -> DataFrame:
-    return stack(
-        _qualified(table, checks.value_frequencies(frame, rules.CATEGORICAL_COLUMNS[table]))
-        for table, frame in tables.by_table().items()
-    )
-
-
-def out_of_range_counts(tables: PaymentTables, as_of: date | None) -> DataFrame:
-    amounts = checks.rule_counts(tables.transfers, rules.amount_faults())
-    birth_years = checks.rule_counts(tables.users, {"birth_year": rules.implausible_birth_year(as_of)})
-    return stack([_qualified(TRANSFERS, amounts), _qualified(USERS, birth_years)])
-
-
-def status_conflict_counts(tables: PaymentTables) -> DataFrame:
-    return checks.rule_counts(tables.transfers, rules.status_faults()).withColumnRenamed("check_name", "subject")
-
-
-def early_records(tables: PaymentTables) -> dict[str, DataFrame]:
-    """Per check, ``(row_id, account_id, seconds_early)`` of the records dated before their account."""
-
-    def transfers_before(accounts: DataFrame, key: str, opened: str) -> DataFrame:
-        early = checks.child_before_parent(tables.transfers, accounts, key, "created_ts", opened)
-        return listed(early, "transaction_id", key)
-
-    def listed(early: DataFrame, row_id: str, account_id: str) -> DataFrame:
-        return project(early, {"row_id": row_id, "account_id": account_id, "seconds_early": "seconds_early"})
-
-    verified_early = checks.out_of_order(tables.users, first="signup_ts", then="kyc_verified_ts")
-    return {
-        "verified_before_signup": listed(verified_early, "user_id", "user_id"),
-        "transfer_before_signup": transfers_before(tables.users, "user_id", "signup_ts"),
-        "transfer_before_recipient": transfers_before(tables.recipients, "recipient_id", "created_ts"),
+def validation_report(
+    tables: PaymentTables, as_of: date | None = rules.AS_OF, sections: Collection[str] = SECTIONS
+) -> DataFrame:
+    """``(section, subject, value, n)`` for the chosen sections. An ``as_of`` of None means today.
+
+    All checks on single rows of a table share one scan, and all checks on a relationship one join.
+    """
+    if not sections or not set(sections) <= set(SECTIONS):
+        raise ValueError(f"sections must be some of {', '.join(SECTIONS)}")
+    frames, parts = tables.by_table(), []
+    for table, frame in frames.items():
+        parts.extend(_counts(frame, _row_conditions(table, as_of), sections))
+        if "duplicates" in sections and table.key:
+            repeated = checks.duplicate_keys(frame, table.key)
+            parts.extend(_counts(repeated, {"duplicates": {table.qualified(table.key): F.lit(True)}}, sections))
+        if "values" in sections:
+            parts.append(_value_counts(frame, table))
+    for link in rules.RELATIONSHIPS:
+        conditions = {"orphans": {link.name: F.col("is_orphan")}}
+        if link.order_check:
+            conditions["order"] = {link.order_check: F.col("seconds_early").isNotNull()}
+        parts.extend(_counts(link.compare(frames), conditions, sections))
+    return stack(parts)
+
+
+def _row_conditions(table: Table, as_of: date | None) -> _Conditions:
+    conditions = {
+        "rows": {table.name: F.lit(True)},
+        "nulls": {table.qualified(name): F.col(name).isNull() for name in rules.REQUIRED_COLUMNS[table]},
     }
-
-
-def _about(subject: str, count: DataFrame) -> DataFrame:
-    return count.select(F.lit(subject).alias("subject"), "n")
-
-
-def _qualified(table: Table, counts: DataFrame) -> DataFrame:
-    """Turn the leading column of column names into the subject ``table.column``."""
-    names, *figures = counts.columns
-    return counts.select(F.concat(F.lit(f"{table.name}."), F.col(names)).alias("subject"), *figures)
+    if table is USERS:
+        conditions["range"] = {table.qualified("birth_year"): rules.implausible_birth_year(as_of)}
+        conditions["order"] = {rules.VERIFICATION_CHECK: rules.seconds_verified_early().isNotNull()}
+    if table is TRANSFERS:
+        conditions["range"] = {table.qualified(name): fault for name, fault in rules.amount_faults().items()}
+        conditions["status"] = rules.status_faults()
+    return conditions
+
+
+def _counts(frame: DataFrame, conditions: _Conditions, sections: Collection[str]) -> Iterator[DataFrame]:
+    """One aggregate for all conditions of the chosen sections, or nothing if there are none."""
+    no_value = F.lit(None).cast("string")
+    lines = [
+        {"section": F.lit(section), "subject": F.lit(subject), "value": no_value, "n": F.count_if(condition)}
+        for section in sections
+        for subject, condition in conditions.get(section, {}).items()
+    ]
+    if lines:
+        yield frame.select(fan_out(lines))
+
+
+def _value_counts(frame: DataFrame, table: Table) -> DataFrame:
+    columns = {table.qualified(name): name for name in rules.CATEGORICAL_COLUMNS[table]}
+    counts = checks.value_frequencies(frame, columns)
+    return project(counts, {"section": F.lit("values"), "subject": "column_name", "value": "value", "n": "n"})

@@ -29,8 +29,8 @@ def top_failed_logins(spark: SparkSession, data_dir: str, *, k: int = 10) -> Dat
 def ip_mismatch_report(spark: SparkSession, data_dir: str, *, k: int = 10) -> DataFrame:
     """Show whether the earliest transfers came from the IP country of their sender's last login."""
     order = [F.asc_nulls_last("created_epoch"), "transaction_id"]
-    # The order does not depend on logins, so only the logins of the chosen senders have to be shuffled.
+    # The order does not depend on logins, so only the logins of the k chosen senders have to be shuffled.
     chosen = read_table(spark, data_dir, TRANSFERS).orderBy(*order).limit(k)
     earliest = materialize(chosen.select("transaction_id", "user_id", "created_epoch", "ip_country"))
-    logins = read_table(spark, data_dir, LOGIN_EVENTS).join(earliest, "user_id", "left_semi")
+    logins = read_table(spark, data_dir, LOGIN_EVENTS).join(F.broadcast(earliest), "user_id", "left_semi")
     return with_last_login(earliest, logins).orderBy(*order).limit(k).drop("created_epoch")

@@ -29,6 +29,10 @@ class Table:
         """Name of the column that holds ``time`` as epoch seconds once the table is loaded."""
         return self.time and self.time.removesuffix("_ts") + "_epoch"
 
+    def qualified(self, column: str) -> str:
+        """The column's name in reports."""
+        return f"{self.name}.{column}"
+
 
 def _schema(**columns: T.DataType) -> T.StructType:
     return T.StructType([T.StructField(name, data_type) for name, data_type in columns.items()])

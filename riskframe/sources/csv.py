@@ -95,7 +95,8 @@ def records_by_header(files: DataFrame, columns: Sequence[str], multi_line: bool
     records are cut with expressions instead. The columns are text, null when empty or absent.
     ``raw_line`` is the record as written, and ``well_formed`` says that it is as long as the header.
     """
-    content = F.ltrim(F.col("content").cast("string"), F.lit(_BYTE_ORDER_MARK))
+    content = F.col("content").cast("string")
+    content = F.when(content.startswith(_BYTE_ORDER_MARK), F.substr(content, F.lit(2))).otherwise(content)
     records = F.regexp_extract_all(content, F.lit(_RECORD)) if multi_line else F.split(content, r"\r?\n")
     places = F.array(*[F.array_position("header", name).cast("int") - 1 for name in columns])
     values = [F.nullif(F.get("fields", F.col("places")[i]), F.lit("")).alias(name) for i, name in enumerate(columns)]

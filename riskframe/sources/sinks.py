@@ -54,9 +54,10 @@ def write_clustered(frame: DataFrame, path: str, key: str, time: str) -> Written
     """Store the frame in key order, then time order, so that a filter on the key skips most row groups.
 
     Files are cut by ranges of both columns. A busy key therefore spreads over several tasks and files,
-    where hash buckets would put all of it into one.
+    where hash buckets would put all of it into one. Rows equal in both are told apart by where they were read.
     """
-    return replace_table(frame.repartitionByRange(key, time).sortWithinPartitions(key, time), path)
+    ranges = frame.withColumn("_origin", F.spark_partition_id()).repartitionByRange(key, time, "_origin")
+    return replace_table(ranges.drop("_origin").sortWithinPartitions(key, time), path)
 
 
 def gathered(frame: DataFrame, column: str) -> DataFrame:

@@ -4,14 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.functions.times import DAY, HOUR, period_start
-from riskframe.functions.values import any_of, holds
+from riskframe.functions.values import any_of
 from riskframe.operators.relational import project, stack
 from riskframe.plans.quality import rules
 from riskframe.schemas import TRANSFER_UPDATES, TRANSFERS
 from riskframe.sources.keyed import KeyedTable
 from riskframe.sources.scratch import output_folder
 from riskframe.sources.tables import table_path
-from riskframe.streaming.runtime import CATCH_UP, Pace, each_batch, into_files, read_stream, run
+from riskframe.streaming.runtime import CATCH_UP, Pace, each_batch, into_files, once_each, read_stream, run
 
 _KEY = TRANSFERS.key
 _STATE_SHOWN = (
@@ -37,8 +37,7 @@ def stream_upsert_transfers(
     feed = read_stream(spark, data_dir, TRANSFER_UPDATES, pace)
     newest = F.max_by(F.struct(*TRANSFERS.columns, "created_epoch", "update_id"), "update_id")
     current = (
-        feed.where(F.col(_KEY).isNotNull())
-        .dropDuplicates(["update_id"])
+        once_each(feed.where(F.col(_KEY).isNotNull()), "update_id")
         .groupBy(_KEY)
         .agg(newest.alias("newest"), F.count("*").alias("n_versions"))
         .select("newest.*", "n_versions")
@@ -72,8 +71,8 @@ def stream_feed_quality(
         {"hour_epoch": period_start(delivered, HOUR), "update_id": "update_id", **faults},
     )
     deliveries = rows.select("hour_epoch", F.lit(True).alias("n_rows"))
-    updates = rows.dropDuplicates(["update_id"]).withColumn("n_updates", F.lit(True))
-    counts = [F.count_if(holds(name)).alias(name) for name in ("n_rows", "n_updates", *faults)]
+    updates = once_each(rows, "update_id").withColumn("n_updates", F.lit(True))
+    counts = [F.count_if(name).alias(name) for name in ("n_rows", "n_updates", *faults)]
     hourly = stack([deliveries, updates]).groupBy("hour_epoch").agg(*counts)
 
     table = KeyedTable(spark, f"{folder}/feed_quality", hourly.schema, ("hour_epoch",))

@@ -14,7 +14,7 @@ from riskframe.sources.paths import exists
 from riskframe.sources.scratch import Staged, output_folder
 from riskframe.sources.sinks import replace_partitions
 from riskframe.sources.tables import read_existing, table_path
-from riskframe.streaming.runtime import CATCH_UP, Pace, each_batch, read_stream, run
+from riskframe.streaming.runtime import CATCH_UP, Pace, each_batch, once_each, read_stream, run
 
 _ROUTING_SCHEMA = "message_id long, spam_score double, non_spam_score double, folder string"
 # Keys cannot be null, so the tally's row of message counts is stored under a text that is never a word.
@@ -45,7 +45,7 @@ def stream_route_inbox(
             route = {"folder": F.when(F.col("predicted_spam"), "spam").otherwise("inbox"), "batch": F.lit(number)}
             replace_partitions(messages.join(verdicts, "message_id").withColumns(route), path, *route)
 
-    unseen = read_stream(spark, data_dir, SMS_INBOX, pace).dropDuplicates(["message_id"])
+    unseen = once_each(read_stream(spark, data_dir, SMS_INBOX, pace), "message_id")
     run(spark, pace, each_batch(unseen, write, folder, "routed_messages"))
     return read_existing(spark, StructType.fromDDL(_ROUTING_SCHEMA), path)
 

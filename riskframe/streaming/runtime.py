@@ -5,6 +5,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from riskframe.schemas import Table
@@ -12,6 +13,7 @@ from riskframe.sources.tables import with_derived_columns
 
 _STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 _DISK_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_SALTS = 1024
 
 
 @dataclass(frozen=True)
@@ -42,6 +44,16 @@ def read_stream(spark: SparkSession, data_dir: str, table: Table, pace: Pace) ->
     return with_derived_columns(reader.parquet(pattern), table)
 
 
+def once_each(stream: DataFrame, key: str) -> DataFrame:
+    """Let only the first row of each key through, however late its copies come.
+
+    A stream's ``dropDuplicates`` shuffles every copy of a key to one task. A salted pass comes first, so
+    that a flood of copies is thinned out by many tasks.
+    """
+    salted = stream.withColumn("_salt", F.spark_partition_id() % _SALTS)
+    return salted.dropDuplicates([key, "_salt"]).drop("_salt").dropDuplicates([key])
+
+
 def each_batch(stream: DataFrame, write: Callable[[DataFrame, int], None], folder: str, name: str) -> DataStreamWriter:
     """Hand each micro-batch's new or changed rows to ``write``, along with the batch's number.
 

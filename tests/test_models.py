@@ -94,6 +94,16 @@ def test_walking_forward_uses_only_what_each_month_knew(spark, data_dir, tmp_pat
         assert 0.85 <= area == pytest.approx(area_under_roc(scored, "score", fraud), abs=1e-3)
 
 
+def test_the_threshold_curve_counts_the_scores_at_or_above_each_step(spark):
+    data_dir = sample_data("sf0.001")
+    fraud, scores = labels(data_dir), dict(models.fraud_model_scores(spark, data_dir).collect())
+    curve = sorted(models.fraud_threshold_curve(spark, data_dir).collect())
+    assert (curve[0].fraud_recall, curve[0].false_positive_rate) == (1.0, 1.0)
+    for row in curve:
+        flagged = [fraud[key] for key in scores.keys() & fraud.keys() if scores[key] >= row.min_score]
+        assert (row.tp, row.fp, row.hit_rate) == (sum(flagged), flagged.count(False), sum(flagged) / len(flagged))
+
+
 def test_the_queue_is_mostly_fraud_and_every_alert_has_reasons(spark, data_dir, tmp_path):
     queue = models.raw_data_to_alert_queue(spark, data_dir, str(tmp_path)).collect()
     queue.sort(key=lambda row: (-row.score, row.transaction_id))

@@ -102,9 +102,9 @@ def test_around_changes_keeps_the_affected_rows_and_their_history(spark):
 def test_a_primary_key_may_be_neither_null_nor_repeated(spark):
     keys = frame(spark, "id string", [("a",), ("a",), ("A",), ("a ",), (None,), (None,)])
     with pytest.raises(LoadError, match="null id: 2; repeated id: 1"):
-        checks.enforce_primary_key(keys, "id")
+        checks.enforce_primary_keys((keys, "id"))
     assert_same_rows(checks.duplicate_keys(keys, "id").collect(), [("a", 2), (None, 2)])
-    assert checks.enforce_primary_key(keys.dropna().distinct(), "id").count() == 3
+    checks.enforce_primary_keys((keys.dropna().distinct(), "id"))
 
 
 def test_curve_areas_match_their_definitions(spark):
