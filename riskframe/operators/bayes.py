@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from riskframe.errors import OneClassError
 from riskframe.functions.text import split_on_space, split_on_whitespace
-from riskframe.operators.relational import fan_out, named, project
+from riskframe.operators.lexicon import Lexicon
+from riskframe.operators.relational import fan_out, project
 from riskframe.sources.scratch import Staged
 from riskframe.sources.sinks import replace_table
 
@@ -25,11 +26,7 @@ _SAVED_SCHEMA = "word string, spam_count long, non_spam_count long, spam_prob do
 
 @dataclass(frozen=True)
 class WordModel:
-    """The known words with their counts and likelihoods, and the number of training messages per class.
-
-    ``words`` always reads from storage. Spark therefore knows its size and broadcasts it only when it is
-    small; otherwise it shuffles, and adaptive execution splits the commonest words.
-    """
+    """The known words with their counts and likelihoods, and the number of training messages per class."""
 
     words: DataFrame
     messages: dict[str, int]
@@ -92,7 +89,7 @@ def lookup_tokens(messages: DataFrame, model: WordModel) -> DataFrame:
     """One row per occurrence of a known word, with its place ``word_no`` among all the message's words."""
     words = F.posexplode(split_on_whitespace("text")).alias("word_no", "word")
     numbered = messages.select("message_id", words).withColumn("word_no", F.col("word_no") + 1)
-    return numbered.join(model.words, "word").select(*numbered.columns, "spam_prob", "non_spam_prob")
+    return Lexicon(model.words.select("word", _frequency(), "spam_prob", "non_spam_prob")).attach(numbered)
 
 
 def log_scores(messages: DataFrame, model: WordModel) -> DataFrame:
@@ -154,7 +151,7 @@ def cross_predict(messages: DataFrame, folds: int) -> DataFrame:
     )
     n_train = per_fold("messages", "spam") + per_fold("messages", "non_spam")
     priors = {c: F.log(per_fold("messages", c) / n_train) for c in CLASSES}
-    return _with_verdict(_score(messages, Staged(models).frame, ["word", "fold"], priors))
+    return _with_verdict(_score(messages, models, ["word", "fold"], priors))
 
 
 def in_class(label: str) -> Column:
@@ -181,15 +178,13 @@ def _require_both_classes(messages: dict[str, int]) -> None:
 
 
 def _score(messages: DataFrame, words: DataFrame, on: list[str], log_priors: dict[str, Column]) -> DataFrame:
-    carried = [name for name in messages.columns if name != "text"]
-    logs = words.select(*on, *[F.log(f"{c}_prob").alias(f"_log_{c}") for c in CLASSES])
-    scores = {f"{c}_score": F.zeroifnull(F.sum(f"_log_{c}")) + log_priors[c] for c in CLASSES}
-    return (
-        messages.select(*carried, F.explode_outer(split_on_whitespace("text")).alias("word"))
-        .join(logs, on, "left")
-        .groupBy(*carried)
-        .agg(*named({"n_words": F.count("word"), "n_known": F.count("_log_spam"), **scores}))
-    )
+    logs = Lexicon(words.select(*on, _frequency(), *[F.log(f"{c}_prob").alias(f"{c}_score") for c in CLASSES]), on)
+    totals = logs.totals(messages.withColumn("word", F.explode_outer(split_on_whitespace("text"))).drop("text"))
+    return totals.withColumns({f"{c}_score": F.col(f"{c}_score") + log_priors[c] for c in CLASSES})
+
+
+def _frequency() -> Column:
+    return (F.col("spam_count") + F.col("non_spam_count")).alias("frequency")
 
 
 def _with_verdict(scored: DataFrame) -> DataFrame:

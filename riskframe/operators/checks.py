@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from riskframe.errors import LoadError
 from riskframe.functions.times import parse_timestamp, seconds_early
-from riskframe.operators.relational import fan_out, named, stack
+from riskframe.operators.relational import fan_out, stack
 
 
 def row_count(frame: DataFrame) -> DataFrame:
@@ -19,10 +19,20 @@ def table_row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     return stack(row_count(frame).select(F.lit(name).alias("table_name"), "n") for name, frame in tables.items())
 
 
-def counts_side_by_side(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """One row with each table's row count under its name, for comparing a join with its inputs."""
-    counts = {name: F.max(F.when(F.col("table_name") == name, F.col("n"))) for name in tables}
-    return table_row_counts(tables).agg(*named(counts))
+def join_cardinality(facts: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
+    """``n``: the row count of inner-joining the facts to each dimension, given by its key column.
+
+    Facts with the same keys are counted first, so that only their combinations are joined.
+    """
+    combinations = facts.groupBy(*dimensions).agg(F.count("*").alias("_rows"))
+    for key, dimension in dimensions.items():
+        combinations = combinations.join(dimension.select(key), key)
+    return combinations.agg(F.zeroifnull(F.sum("_rows")).alias("n"))
+
+
+def in_one_row(counts: Mapping[str, DataFrame]) -> DataFrame:
+    """Put single counts ``n`` next to each other, each under its name."""
+    return stack(count.toDF(name) for name, count in counts.items()).agg(*[F.max(name).alias(name) for name in counts])
 
 
 def duplicate_keys(frame: DataFrame, key: str) -> DataFrame:
@@ -47,12 +57,12 @@ def missing_keys(child: DataFrame, parent: DataFrame, key: str, *details: Column
     return per_key.join(parent.select(key), key, "left_anti")
 
 
-def compare_with_parent(child: DataFrame, parent: DataFrame, key: str, child_time: str, parent_time: str) -> DataFrame:
-    """Add ``is_orphan``, and ``seconds_early`` for a row whose time text is before its parent's."""
-    parents = parent.select(key, F.lit(True).alias("_found"), parse_timestamp(parent_time).alias("_parent_at"))
-    findings = {"is_orphan": F.col("_found").isNull(), "seconds_early": seconds_early("_child_at", "_parent_at")}
-    joined = child.withColumn("_child_at", parse_timestamp(child_time)).join(parents, key, "left")
-    return joined.select(*child.columns, *named(findings))
+def child_before_parent(child: DataFrame, parent: DataFrame, key: str, child_time: str, parent_time: str) -> DataFrame:
+    """The rows of ``child`` whose time text is strictly before their parent's, with ``seconds_early``."""
+    parents = parent.select(key, parse_timestamp(parent_time).alias("_parent_at"))
+    joined = child.withColumn("_child_at", parse_timestamp(child_time)).join(parents, key)
+    early = seconds_early("_child_at", "_parent_at").alias("seconds_early")
+    return joined.select(*child.columns, early).dropna(subset="seconds_early")
 
 
 def enforce_primary_keys(*keyed: tuple[DataFrame, str]) -> None:

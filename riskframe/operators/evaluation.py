@@ -7,11 +7,15 @@ from riskframe.functions.values import ColumnOrName, Names, as_column, as_names
 from riskframe.operators.relational import named
 
 
-def confusion(predictions: DataFrame, label: ColumnOrName, predicted: ColumnOrName, by: Names = ()) -> DataFrame:
-    """The counts ``tp``, ``fn``, ``fp`` and ``tn``, overall or per group."""
+def confusion(
+    predictions: DataFrame, label: ColumnOrName, predicted: ColumnOrName, by: Names = (), weight: str | None = None
+) -> DataFrame:
+    """The counts ``tp``, ``fn``, ``fp`` and ``tn``, overall or per group. A row counts ``weight`` times."""
     actual, flagged = as_column(label), as_column(predicted)
     cells = {"tp": actual & flagged, "fn": actual & ~flagged, "fp": ~actual & flagged, "tn": ~actual & ~flagged}
-    return predictions.groupBy(*as_names(by)).agg(*[F.count_if(cell).alias(name) for name, cell in cells.items()])
+    rows = F.col(weight) if weight else F.lit(1)
+    counts = {name: F.zeroifnull(F.sum(F.when(cell, rows))) for name, cell in cells.items()}
+    return predictions.groupBy(*as_names(by)).agg(*named(counts))
 
 
 def recall() -> Column:

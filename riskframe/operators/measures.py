@@ -50,9 +50,9 @@ class Measure(ABC):
     def evaluate(self, running: Running) -> Column:
         """The measure's value for the current row."""
 
-    def or_default(self, value: Column) -> Column:
-        """The value to report, also for a row whose null key or time gives it no history."""
-        return value
+    def report(self, value: Column, has_time: Column) -> Column:
+        """The final value. A row without a time has no history, and one without a key already has null."""
+        return F.when(has_time, value)
 
     @property
     def selection(self) -> Column:
@@ -98,8 +98,8 @@ class Count(_OfEvents):
     def evaluate(self, running: Running) -> Column:
         return self._total(running, f"count_{self.where}", self._selected(F.lit(1)))
 
-    def or_default(self, value: Column) -> Column:
-        return F.zeroifnull(value)
+    def report(self, value: Column, has_time: Column) -> Column:
+        return F.zeroifnull(super().report(value, has_time))
 
 
 class LastTime(_OfEvents):
@@ -110,13 +110,11 @@ class LastTime(_OfEvents):
 
 
 class FirstTime(_OfEvents):
-    """The time of the earliest event in a span of limited length; null if there is none."""
+    """The time of the earliest event; null if there is none."""
 
     def evaluate(self, running: Running) -> Column:
-        if self.seconds is None:
-            raise ValueError("FirstTime needs a span; the first event ever is a plain grouped minimum")
         part = Part(f"first_{self.where}", self._selected(running.time), F.min)
-        first = running.onwards(part, -self.seconds)
+        first = running.onwards(part, -self.seconds) if self.seconds else running.through(part, self._end)
         return F.when(first <= running.time + self._end, first)
 
 
@@ -132,6 +130,19 @@ class Latest(Measure):
         return F.when(self._is_recent(running, latest["time"]), latest["value"])
 
 
+@dataclass(frozen=True)
+class Attribute(Measure):
+    """A column of a timeless table with one row per key. It does a left join's work without its shuffle."""
+
+    column: str
+
+    def evaluate(self, running: Running) -> Column:
+        return running.through(Part(f"attribute_{self.column}", F.col(self.column), F.max), self._end)
+
+    def report(self, value: Column, has_time: Column) -> Column:
+        return value
+
+
 @dataclass(frozen=True)
 class _OfAmounts(Measure):
     """A measure of a number column's non-null values."""
@@ -148,8 +159,8 @@ class CountValues(_OfAmounts):
     def evaluate(self, running: Running) -> Column:
         return self._n_amounts(running)
 
-    def or_default(self, value: Column) -> Column:
-        return F.zeroifnull(value)
+    def report(self, value: Column, has_time: Column) -> Column:
+        return F.zeroifnull(super().report(value, has_time))
 
 
 class Sum(_OfAmounts):

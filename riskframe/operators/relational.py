@@ -40,6 +40,12 @@ def fan_out(rows: Iterable[Mapping[str, ColumnOrName]]) -> Column:
     return F.inline(F.array(*[F.struct(*named(row)) for row in rows]))
 
 
+def spread_out(frame: DataFrame, key: str) -> DataFrame:
+    """Share a small input among all cores before costly work on each row. A large one is not moved."""
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    return frame.repartition(cores, key) if 2 * frame.rdd.getNumPartitions() <= cores else frame
+
+
 def join_summary(rows: DataFrame, summary: DataFrame, by: Names, how: str = "inner") -> DataFrame:
     """Join rows to a frame that was just aggregated by the same key, leaving busy keys splittable.
 

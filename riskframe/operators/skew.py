@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.functions.values import Names, as_names
@@ -11,24 +11,36 @@ from riskframe.operators.relational import stack
 BUSY_ROWS_SETTING = "spark.riskframe.busyKeyRows"
 
 # A key below this size costs its task less than the extra stages for splitting it would.
-_DEFAULT_BUSY_ROWS = 30_000
+_MIN_BUSY_ROWS = 30_000
 _MAX_BUSY_KEYS = 10_000
-# The sample is sized to hold this many rows of a key that is just busy, which estimates it to 6%.
+# The sample is sized to hold this many rows of the smallest busy key, which estimates it to 6%.
 _EXPECTED_HITS = 300
 
 
 def busy_keys(frames: Sequence[DataFrame], by: Names) -> Column | None:
     """A condition that holds for the rows of the frames' busy keys, or None if they have none.
 
+    A key is busy when it would fill a shuffle partition of average size by itself, or when it has as many
+    rows as ``spark.riskframe.busyKeyRows``, if that is set. At most the 10,000 busiest keys are named, as
+    8-byte hashes; no other key can then hold over a 10,000th of the rows.
+
     Sizes are estimated from a sample of the key columns. The answer only chooses between two exact ways
-    of computing, so a wrong estimate can cost time but never changes a result. At most the 10,000 busiest
-    keys are named, as 8-byte hashes; no other key can then hold over a 10,000th of the rows.
+    of computing, so a wrong estimate can cost time but never changes a result.
     """
-    keys = as_names(by)
-    busy_rows = int(frames[0].sparkSession.conf.get(BUSY_ROWS_SETTING, str(_DEFAULT_BUSY_ROWS)))
-    fraction = min(1.0, _EXPECTED_HITS / busy_rows)
+    keys, spark = as_names(by), frames[0].sparkSession
+    configured = spark.conf.get(BUSY_ROWS_SETTING, None)
+    min_rows = int(configured or _MIN_BUSY_ROWS)
+    fraction = min(1.0, _EXPECTED_HITS / min_rows)
     key_hash = F.xxhash64(*[F.col(key).cast("string") for key in keys])
-    sizes = stack(frame.select(*keys).sample(fraction, seed=0) for frame in frames).groupBy(key_hash).count()
-    busiest = sizes.where(F.col("count") >= busy_rows * fraction).orderBy(F.desc("count")).limit(_MAX_BUSY_KEYS)
-    hashes = [row[0] for row in busiest.collect()]
-    return key_hash.isin(hashes) if hashes else None
+
+    sample = stack(frame.select(*keys).sample(fraction, seed=0) for frame in frames)
+    large = sample.select(key_hash.alias("hash")).rollup("hash").count().where(F.col("count") >= min_rows * fraction)
+    hits = dict(large.orderBy(F.desc("count")).limit(_MAX_BUSY_KEYS + 1).collect())
+    all_hits = hits.pop(None, 0)
+    busy = [found for found, n in hits.items() if configured or n * _shuffle_partitions(spark) >= all_hits]
+    return key_hash.isin(busy) if busy else None
+
+
+def _shuffle_partitions(spark: SparkSession) -> int:
+    adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(adaptive or spark.conf.get("spark.sql.shuffle.partitions"))

@@ -33,13 +33,18 @@ _LAST_BLOCK = "_last_block"
 _WANTED = "_wanted"
 _ANSWER = "_answer"
 _SALTS = 1024
+# Where timeless tables go on the timeline, and rows whose time is null: before and after all real times.
+_ALWAYS, _NEVER = -(10**14), 10**14
 
 
 class Events(NamedTuple):
-    """A table of events, its column of epoch seconds, and what to measure about it by output name."""
+    """A table, its column of epoch seconds, and what to measure about it by output name.
+
+    The rows of a table without a time column count as having always been there.
+    """
 
     frame: DataFrame
-    time: str
+    time: str | None
     measures: Mapping[str, Measure]
 
 
@@ -84,7 +89,7 @@ class History:
 
     def attach_to_some(self, rows: DataFrame) -> DataFrame:
         """Add the measures to some rows of the base table. The others still count as history."""
-        return self._measure(rows.withColumn(_SECOND, F.col(self._time)), rows.columns, self._sources)
+        return self._measure(rows.withColumn(_SECOND, _second_of(self._time)), rows.columns, self._sources)
 
     def _measure(self, rows: DataFrame, columns: Sequence[str], beside: Sequence["_Source"]) -> DataFrame:
         rows = rows.withColumn(_WANTED, F.lit(True))
@@ -99,8 +104,8 @@ class History:
             values = {
                 name: F.when(self._is_busy, F.col(_ANSWER)[name]).otherwise(value) for name, value in values.items()
             }
-        placed = ~any_of(*[F.col(name).isNull() for name in (*self._keys, _SECOND)])
-        added = {name: measure.or_default(F.when(placed, values[name])) for name, measure in self._measures.items()}
+        has_key, has_time = ~any_of(*map(F.isnull, self._keys)), F.col(_SECOND) != _NEVER
+        added = {name: self._measures[name].report(F.when(has_key, values[name]), has_time) for name in values}
         return timeline.withColumns(running).where(_WANTED).select(*columns, *named(added))
 
     def _brought_together(self, rows: DataFrame, answers: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -108,12 +113,12 @@ class History:
 
         Should even that second be busy, its rows are salted and each share gets a copy of the answer.
         """
-        is_crowded = busy_keys([self._base], [*self._keys, self._time])
+        is_crowded = busy_keys([self._base.withColumn(_SECOND, _second_of(self._time))], [*self._keys, _SECOND])
         salt, last_salt = F.lit(0), F.lit(0)
         if is_crowded is not None:
             salt = F.when(is_crowded, F.spark_partition_id() % _SALTS).otherwise(0)
             last_salt = F.when(is_crowded, _SALTS - 1).otherwise(0)
-        block = F.zeroifnull(self._time).cast("long") * _SALTS
+        block = F.col(_SECOND) * _SALTS
         return (
             rows.withColumn(_BLOCK, F.when(self._is_busy, block + salt).otherwise(0)),
             answers.withColumn(_BLOCK, F.explode(F.sequence(block, block + last_salt))),
@@ -127,8 +132,8 @@ class History:
         )
         if any(measure.seconds is None for measure in self._measures.values()):
             timeline = stack([timeline, self._carried_totals(timeline)])
-        answer = {self._time: _SECOND, _ANSWER: F.struct(*named(self._values))}
-        return timeline.withColumns(self._running).where(_WANTED).select(*self._keys, _SECOND, *named(answer))
+        answer = F.struct(*named(self._values)).alias(_ANSWER)
+        return timeline.withColumns(self._running).where(_WANTED).select(*self._keys, _SECOND, answer)
 
     def _carried_totals(self, timeline: DataFrame) -> DataFrame:
         """A first row for each block, with the parts merged over all seconds too old to be copied into it."""
@@ -228,7 +233,7 @@ class _Source:
         return F.col(name)
 
     def with_parts(self, rows: DataFrame) -> DataFrame:
-        timed = rows.withColumn(_SECOND, F.col(self._events.time).cast("long"))
+        timed = rows.withColumn(_SECOND, _second_of(self._events.time))
         return timed.withColumns({name: part.value for name, part in self.parts.items()})
 
     def events(self) -> DataFrame:
@@ -239,7 +244,6 @@ class _Source:
         merged = [part.merge(F.col(name)).alias(name) for name, part in self.parts.items()]
         last_block = period_number(self.time + self.reach, block_seconds)
         own_block = period_number(self.time, block_seconds)
-        # A null time has no blocks, so exploding drops it. A filter would parse every time twice.
         return (
             self.events()
             .where(chosen)
@@ -250,10 +254,12 @@ class _Source:
         )
 
 
+def _second_of(time: str | None) -> Column:
+    return F.lit(_ALWAYS) if time is None else F.coalesce(time, F.lit(_NEVER))
+
+
 def _along(keys: Sequence[str], backwards: bool = False) -> WindowSpec:
-    """A block in time order. Rows without a time come last, so that they fall into no other row's frame."""
-    order = F.desc_nulls_last if backwards else F.asc_nulls_last
-    return Window.partitionBy(*keys, _BLOCK).orderBy(order(_SECOND))
+    return Window.partitionBy(*keys, _BLOCK).orderBy(F.desc(_SECOND) if backwards else _SECOND)
 
 
 def _without_unmeasured(events: Events) -> Events:

@@ -74,7 +74,7 @@ QUALIFY from_country <> to_country AND to_epoch - from_epoch <= 3600
 
 # `signals` has five rows per transfer, saying whether each signal fired.
 _SIGNALS = f"""{TIMED_TABLES},
-judged AS (
+tested AS (
     SELECT transaction_id, created_date, send_amount, [
         {prior_transfers("count(*)", "user_id", 3600)} >= 3,
         {prior_failures(3600)} > 0,
@@ -87,7 +87,7 @@ judged AS (
 signals AS (
     SELECT *, unnest(outcomes) AS fired,
            unnest(['burst', 'failed_login', 'near_threshold', 'new_device', 'young_recipient']) AS signal_name
-    FROM judged
+    FROM tested
 )"""
 
 DAILY_RULE_ALERT_QUEUE = f"""{_SIGNALS},

@@ -61,7 +61,7 @@ def structuring_alerts(
 ) -> DataFrame:
     """Flag senders who split a large sum into several transfers just under the reporting threshold.
 
-    Each such transfer is judged with the sender's others in the ``seconds`` up to and including its own.
+    Each such transfer is counted with the sender's others in the ``seconds`` up to and including its own.
     """
     near = read_table(spark, data_dir, TRANSFERS).where(signals.near_reporting_threshold(threshold))
     near = materialize(near.select("transaction_id", "user_id", "recipient_id", "created_epoch", "send_amount"))

@@ -11,9 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.functions.times import DAY, HOUR, night_flag
-from riskframe.functions.values import near_threshold_flag, null_safe_mismatch
-from riskframe.operators.measures import Count, CountValues, LastTime, Latest, Mean, Measure, Sum
-from riskframe.operators.relational import join_summary, project
+from riskframe.functions.values import any_of, holds, near_threshold_flag, null_safe_mismatch
+from riskframe.operators.measures import Attribute, Count, CountValues, LastTime, Latest, Mean, Measure, Sum
+from riskframe.operators.relational import project
 from riskframe.operators.timeline import Events, History, asof_join
 
 # Transfers from this amount upwards must be reported; the margin says how far below it is "near".
@@ -39,8 +39,10 @@ SENDER_LOGINS = {
     "last_success_epoch": LastTime(where="succeeded", inclusive=True),
     "last_login_ip_country": Latest("ip_country", inclusive=True),
 }
+SENDER_ACCOUNT = {"residence_country": Attribute("residence_country")}
 RECIPIENT_TRANSFERS = {"recipient_txns_30d": Count(seconds=30 * DAY)}
-RECIPIENT_FIRST_PAYMENTS = {"distinct_senders_to_date": Count()}
+RECIPIENT_SENDERS = {"distinct_senders_to_date": Count()}
+RECIPIENT_ACCOUNT = {"recipient_created_epoch": Attribute("created_epoch")}
 
 
 def login_failed() -> Column:
@@ -56,21 +58,28 @@ def transfer_failed() -> Column:
     return F.col("status").eqNullSafe("failed")
 
 
-def sender_history(transfers: DataFrame, names: Sequence[str], logins: DataFrame | None = None) -> History:
-    """The named measures of each sender's transfers and logins, all from one timeline."""
-    own, of_logins = _pick(names, SENDER_TRANSFERS, SENDER_LOGINS if logins is not None else {})
+def sender_history(
+    transfers: DataFrame, names: Sequence[str], logins: DataFrame | None = None, users: DataFrame | None = None
+) -> History:
+    """The named measures of each sender's transfers, logins and account, all from one timeline."""
+    own, of_logins, of_account = _pick(names, SENDER_TRANSFERS, SENDER_LOGINS, SENDER_ACCOUNT)
     others = []
     if of_logins:
         attempts = logins.withColumns({"failed": login_failed(), "succeeded": login_succeeded()})
         others.append(Events(attempts, "login_epoch", of_logins))
+    if of_account:
+        others.append(Events(users, None, of_account))
     return History(transfers, "user_id", "created_epoch", own, others)
 
 
-def recipient_history(transfers: DataFrame, names: Sequence[str]) -> History:
-    """The named measures of what each recipient was paid. A sender counts from their first payment on."""
-    own, of_first_payments = _pick(names, RECIPIENT_TRANSFERS, RECIPIENT_FIRST_PAYMENTS)
-    first_payments = Events(first_seen(transfers, "recipient_id"), "first_seen_epoch", of_first_payments)
-    others = [first_payments] if of_first_payments else []
+def recipient_history(transfers: DataFrame, names: Sequence[str], recipients: DataFrame | None = None) -> History:
+    """The named measures of each recipient's payments and account. A sender counts from their first payment."""
+    own, of_senders, of_account = _pick(names, RECIPIENT_TRANSFERS, RECIPIENT_SENDERS, RECIPIENT_ACCOUNT)
+    others = []
+    if of_senders:
+        others.append(Events(first_seen(transfers, "recipient_id"), "first_seen_epoch", of_senders))
+    if of_account:
+        others.append(Events(recipients, None, of_account))
     return History(transfers, "recipient_id", "created_epoch", own, others, sized_by=[transfers])
 
 
@@ -81,13 +90,12 @@ def first_seen(transfers: DataFrame, counterpart: str) -> DataFrame:
 
 
 def with_new_device(rows: DataFrame, transfers: DataFrame) -> DataFrame:
-    """Add when the sender first sent from this device, and whether that is now. Null if an input is."""
-    time = F.col("created_epoch")
-    return (
-        join_summary(rows, first_seen(transfers, "device_id"), ["user_id", "device_id"], "left")
-        .withColumn("first_seen_epoch", F.when(time.isNotNull(), F.col("first_seen_epoch")))
-        .withColumn("new_device", time == F.col("first_seen_epoch"))
-    )
+    """Add whether the sender had never sent from this device before. Null if an input is."""
+    # Only rows of a first second have to match, so the time joins too and spreads a busy device out.
+    moment = ["user_id", "device_id", "created_epoch"]
+    firsts = first_seen(transfers, "device_id").toDF(*moment).withColumn("new_device", F.lit(True))
+    complete = ~any_of(*map(F.isnull, moment))
+    return rows.join(firsts, moment, "left").withColumn("new_device", F.when(complete, holds("new_device")))
 
 
 def with_last_login(transfers: DataFrame, logins: DataFrame) -> DataFrame:
@@ -105,14 +113,13 @@ def with_last_login(transfers: DataFrame, logins: DataFrame) -> DataFrame:
 def with_residence_mismatch(rows: DataFrame, users: DataFrame) -> DataFrame:
     """Add whether the IP country differs from the sender's country. An unknown sender has none."""
     joined = rows.join(users.select("user_id", "residence_country"), "user_id", "left")
-    mismatch = null_safe_mismatch("ip_country", "residence_country")
-    return joined.select(*rows.columns, mismatch.alias("ip_residence_mismatch"))
+    return joined.select(*rows.columns, ip_residence_mismatch().alias("ip_residence_mismatch"))
 
 
 def with_recipient_age(rows: DataFrame, recipients: DataFrame, time: str = "created_epoch") -> DataFrame:
     """Add the recipient account's age. It is negative for an account registered only afterwards."""
-    opened = project(recipients, {"recipient_id": "recipient_id", "_opened": "created_epoch"})
-    age = (F.col(time) - F.col("_opened")).alias("recipient_age_seconds")
+    opened = project(recipients, {"recipient_id": "recipient_id", "recipient_created_epoch": "created_epoch"})
+    age = recipient_age(time).alias("recipient_age_seconds")
     return rows.join(opened, "recipient_id", "left").select(*rows.columns, age)
 
 
@@ -124,6 +131,14 @@ def since_last_success() -> Column:
     return F.col("created_epoch") - F.col("last_success_epoch")
 
 
+def recipient_age(time: str = "created_epoch") -> Column:
+    return F.col(time) - F.col("recipient_created_epoch")
+
+
+def ip_residence_mismatch() -> Column:
+    return null_safe_mismatch("ip_country", "residence_country")
+
+
 def ip_login_mismatch() -> Column:
     return null_safe_mismatch("ip_country", "last_login_ip_country")
 
@@ -152,5 +167,5 @@ def context(threshold: float = REPORTING_THRESHOLD, margin: float = THRESHOLD_MA
 def _pick(names: Sequence[str], *catalogues: Mapping[str, Measure]) -> list[dict[str, Measure]]:
     unknown = set(names).difference(*catalogues)
     if unknown:
-        raise ValueError(f"no such measure of the given tables: {', '.join(sorted(unknown))}")
+        raise ValueError(f"no such measure: {', '.join(sorted(unknown))}")
     return [{name: catalogue[name] for name in names if name in catalogue} for catalogue in catalogues]

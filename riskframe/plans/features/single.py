@@ -1,7 +1,10 @@
 """Jobs that compute one group of features for every transfer. See ``signals`` for the conventions."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from riskframe.operators.measures import FirstTime
+from riskframe.operators.timeline import History
 from riskframe.plans.features import signals
 from riskframe.schemas import LOGIN_EVENTS, RECIPIENTS, TRANSFERS, USERS
 from riskframe.sources.tables import read_table
@@ -40,17 +43,20 @@ def last_login_asof(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def new_device_flag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag the transfers made from a device that their sender had never sent from."""
+    """Flag the transfers made from a device that their sender had never sent from, and date its first use."""
     transfers = read_table(spark, data_dir, TRANSFERS)
-    return signals.with_new_device(transfers, transfers).select("transaction_id", "first_seen_epoch", "new_device")
+    first_use = {"first_seen_epoch": FirstTime(inclusive=True)}
+    dated = History(transfers, ["user_id", "device_id"], "created_epoch", first_use).attach()
+    is_new = F.col("created_epoch") == F.col("first_seen_epoch")
+    return dated.select("transaction_id", "first_seen_epoch", is_new.alias("new_device"))
 
 
 def recipient_age_and_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each transfer its recipient's account age and number of transfers in the prior 30 days."""
-    transfers = read_table(spark, data_dir, TRANSFERS)
-    counted = signals.recipient_history(transfers, ["recipient_txns_30d"]).attach()
-    aged = signals.with_recipient_age(counted, read_table(spark, data_dir, RECIPIENTS))
-    return aged.select("transaction_id", "recipient_age_seconds", "recipient_txns_30d")
+    transfers, recipients = read_table(spark, data_dir, TRANSFERS), read_table(spark, data_dir, RECIPIENTS)
+    history = signals.recipient_history(transfers, ["recipient_created_epoch", "recipient_txns_30d"], recipients)
+    age = signals.recipient_age().alias("recipient_age_seconds")
+    return history.attach().select("transaction_id", age, "recipient_txns_30d")
 
 
 def distinct_senders_to_date(spark: SparkSession, data_dir: str) -> DataFrame:

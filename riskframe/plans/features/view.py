@@ -3,13 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from riskframe.errors import DataError
+from riskframe.operators.checks import enforce_primary_keys
 from riskframe.plans.features import signals
+from riskframe.schemas import RECIPIENTS, USERS
 from riskframe.sources.scratch import output_folder
 from riskframe.sources.sinks import replace_table
 from riskframe.sources.tables import PaymentTables, read_payment_tables, table_path
 
 _SENDER_COUNTS = ("txns_prior_1h", "txns_prior_12h", "amount_sent_prior_1h", "amount_sent_prior_12h")
 _FAILURE_COUNTS = ("failed_logins_prior_1h", "failed_logins_prior_12h")
+_SENDER_FACTS = ("prior_avg", "last_success_epoch", "last_login_ip_country", "residence_country")
 _RECIPIENT_COUNTS = ("recipient_txns_30d", "distinct_senders_to_date")
 
 FEATURES = (
@@ -34,31 +37,33 @@ TRANSFER_DETAILS = ("user_id", "created_epoch", "send_amount")
 def feature_view(tables: PaymentTables) -> DataFrame:
     """One row per transfer with its ``TRANSFER_DETAILS`` and ``FEATURES``.
 
-    All measures of a sender share one timeline, and all measures of a recipient another.
+    The transfers are shuffled three times: by device, by recipient and by sender. The step that adds the
+    most columns comes last, so they stay narrow on the way.
     """
-    transfers = tables.transfers
-    of_sender = [*_SENDER_COUNTS, "prior_avg", *_FAILURE_COUNTS, "last_success_epoch", "last_login_ip_country"]
+    users, recipients, logins, transfers = tables
+    of_recipient = [*_RECIPIENT_COUNTS, "recipient_created_epoch"]
+    of_sender = [*_SENDER_COUNTS, *_FAILURE_COUNTS, *_SENDER_FACTS]
 
-    # The joins that add least come first, which keeps the rows narrow through most of the shuffles.
     rows = signals.with_new_device(transfers.withColumns(signals.context()), transfers)
-    rows = signals.with_residence_mismatch(rows, tables.users)
-    rows = signals.with_recipient_age(rows, tables.recipients)
-    rows = signals.recipient_history(transfers, _RECIPIENT_COUNTS).attach(rows)
-    rows = signals.sender_history(transfers, of_sender, tables.login_events).attach(rows)
+    rows = signals.recipient_history(transfers, of_recipient, recipients).attach(rows)
+    rows = signals.sender_history(transfers, of_sender, logins, users).attach(rows)
     derived = {
         "amount_vs_prior_avg": signals.amount_vs_prior_avg(),
         "seconds_since_login": signals.since_last_success(),
         "ip_login_mismatch": signals.ip_login_mismatch(),
+        "ip_residence_mismatch": signals.ip_residence_mismatch(),
+        "recipient_age_seconds": signals.recipient_age(),
     }
     return rows.withColumns(derived).select("transaction_id", *TRANSFER_DETAILS, *FEATURES)
 
 
 def write_feature_table(tables: PaymentTables, folder: str) -> DataFrame:
     """Replace the stored feature table, check that it has one row per transfer, and read it back."""
+    # A repeated account would leave it open whose country or age applies.
+    enforce_primary_keys((tables.users, USERS.key), (tables.recipients, RECIPIENTS.key))
     stored = replace_table(feature_view(tables), table_path(folder, "features"))
-    # Every join keeps all transfers, so equal counts mean that none was multiplied.
     if stored.rows != (expected := tables.transfers.count()):
-        raise DataError(f"{expected} transfers became {stored.rows} feature rows; an account id must be repeated")
+        raise DataError(f"{expected} transfers became {stored.rows} feature rows")
     return stored.frame
 
 

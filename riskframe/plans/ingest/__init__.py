@@ -1,7 +1,7 @@
 """Getting data in, keeping it current, and publishing it."""
 
 from riskframe.plans.ingest.deliveries import append_transfer_batches
-from riskframe.plans.ingest.files import read_message_files, read_transfer_files
+from riskframe.plans.ingest.files import load_message_exports, read_message_files, read_transfer_files
 from riskframe.plans.ingest.load import load_csv_exports
 from riskframe.plans.ingest.publish import load_into_database, write_entity_timelines
 from riskframe.plans.ingest.updates import duplicate_transfer_keys, rewrite_changed_days, upsert_transfers
@@ -11,6 +11,7 @@ __all__ = [
     "duplicate_transfer_keys",
     "load_csv_exports",
     "load_into_database",
+    "load_message_exports",
     "read_message_files",
     "read_transfer_files",
     "rewrite_changed_days",

@@ -4,10 +4,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
+from riskframe.functions.text import binarize_label
 from riskframe.functions.times import parse_timestamp
 from riskframe.functions.values import any_of
-from riskframe.schemas import SMS_FILES, TRANSFER_FILES, TRANSFERS, Table
-from riskframe.sources.csv import MESSAGE_ENCODING, MISSING_NUMBER, labelled_records, records_by_header, typed_value
+from riskframe.operators.ranking import global_rank
+from riskframe.operators.relational import project, spread_out
+from riskframe.schemas import SMS_FILES, SMS_MESSAGES, TRANSFER_FILES, TRANSFERS, Table
+from riskframe.sources.csv import (
+    MESSAGE_ENCODING,
+    MISSING_NUMBER,
+    labelled_records,
+    read_whole_files,
+    records_by_header,
+    typed_value,
+)
 from riskframe.sources.scratch import output_folder
 from riskframe.sources.sinks import replace_table
 from riskframe.sources.tables import read_raw, table_path
@@ -46,7 +56,7 @@ def read_transfer_files(spark: SparkSession, data_dir: str, output_dir: str | No
 
     One pass writes the typed table ``outcome=accepted`` and the quarantine ``outcome=refused``.
     """
-    records = screen_records(read_raw(spark, data_dir, TRANSFER_FILES), TRANSFERS)
+    records = screen_records(spread_out(read_raw(spark, data_dir, TRANSFER_FILES), "file_id"), TRANSFERS)
     outcome = F.when(F.col("problem").isNull(), "accepted").otherwise("refused")
     path = table_path(output_folder(spark, output_dir), "transfer_records")
     return replace_table(records.withColumn("outcome", outcome), path, "outcome").frame.drop("outcome", "raw_line")
@@ -56,5 +66,18 @@ def read_message_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, encoding: str = MESSAGE_ENCODING
 ) -> DataFrame:
     """Read files of labelled messages into a table, keeping quotes, accents and line breaks intact."""
-    messages = labelled_records(read_raw(spark, data_dir, SMS_FILES), encoding)
+    records = labelled_records(spread_out(read_raw(spark, data_dir, SMS_FILES), "file_id"), encoding)
+    messages = project(records, {"file_id": "file_id", "spam": binarize_label("v1"), "text": "v2"})
     return replace_table(messages, table_path(output_folder(spark, output_dir), "file_messages")).frame
+
+
+def load_message_exports(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, encoding: str = MESSAGE_ENCODING
+) -> DataFrame:
+    """Load the CSV files of labelled messages in ``data_dir`` as the table that the spam jobs train on.
+
+    The files have no ids, so messages are numbered in the order of their files and lines.
+    """
+    records = labelled_records(read_whole_files(spark, data_dir), encoding).drop("raw_line")
+    messages = global_rank(records, ["file_id", "record_no"], "message_id").select(*SMS_MESSAGES.columns)
+    return replace_table(messages, table_path(output_folder(spark, output_dir), SMS_MESSAGES.name)).frame

@@ -1,5 +1,6 @@
 """Finding out how fraud models would have done, using only what was known at the time."""
 
+import logging
 from datetime import date
 
 from pyspark.ml import Estimator
@@ -8,6 +9,7 @@ from pyspark.ml.tuning import ParamGridBuilder, TrainValidationSplit
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskframe.errors import OneClassError
 from riskframe.operators.evaluation import curve_areas, false_positive_rate, precision, recall, threshold_sweep
 from riskframe.operators.relational import named, stack
 from riskframe.operators.sampling import SEED
@@ -19,6 +21,8 @@ from riskframe.sources.scratch import output_folder
 from riskframe.sources.sinks import replace_table
 from riskframe.sources.tables import table_path
 
+log = logging.getLogger(__name__)
+
 
 def fraud_model_comparison(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, cutoff: date = CUTOFF
@@ -65,7 +69,7 @@ def fraud_threshold_curve(
 ) -> DataFrame:
     """Show what each minimum score would catch and wrongly flag, for choosing the alert queue's.
 
-    It is judged on the labelled transfers after the cutoff. A step that flags no further one has no row.
+    It is measured on the labelled transfers after the cutoff. A step that flags no further one has no row.
     """
     folder = output_folder(spark, output_dir)
     features, verdicts = classifier.features_and_verdicts(spark, data_dir, folder)
@@ -85,17 +89,22 @@ def fraud_walk_forward(
 ) -> DataFrame:
     """Replay monthly retraining: score each month's labelled transfers with a model fitted at its start.
 
-    ``n_available`` is the size of that model's training set. Each month's areas under the ROC and
-    precision-recall curves go to the table ``monthly_performance``.
+    ``n_available`` is the size of that model's training set. A month that began before both classes
+    had been seen gives all its transfers one score. Each month's areas under the ROC and precision-recall
+    curves go to the table ``monthly_performance``.
     """
     folder = output_folder(spark, output_dir)
     features, verdicts = classifier.features_and_verdicts(spark, data_dir, folder)
 
     def replay(offset: int) -> DataFrame:
         start, end = _month_start(first_month, offset), _month_start(first_month, offset + 1)
+        month = features.where(created_from(start) & ~created_from(end))
         with classifier.training_set(features, verdicts, start) as training:
-            model = classifier.fit(classifier.linear_classifier(), training)
-        month = classifier.with_score(features.where(created_from(start) & ~created_from(end)), model)
+            try:
+                month = classifier.with_score(month, classifier.fit(classifier.linear_classifier(), training))
+            except OneClassError as error:
+                log.warning("no model for %s: %s", start, error)
+                month = month.withColumn("score", F.lit(1.0 if training.totals["n_fraud"] else 0.0))
         return month.withColumns(
             {"test_month": F.lit(f"{start:%Y-%m}"), "n_available": F.lit(training.rows).cast("long")}
         )

@@ -81,12 +81,7 @@ def training_set(features: DataFrame, verdicts: DataFrame, cutoff: date) -> Stag
     """The transfers made before the cutoff, labelled by the verdicts given before it."""
     labelled = features.where(~created_from(cutoff)).join(labels_from(verdicts, cutoff), "transaction_id")
     examples = labelled.select(_vector(), F.col("is_fraud").cast("double").alias("label"))
-    staged = Staged(examples, n_fraud=F.count_if(F.col("label") == 1))
-    if not 0 < staged.totals["n_fraud"] < staged.rows:
-        raise OneClassError(
-            f"{staged.totals['n_fraud']} of the {staged.rows} transfers labelled before {cutoff} are fraud"
-        )
-    return staged
+    return Staged(examples, n_fraud=F.count_if(F.col("label") == 1))
 
 
 def linear_classifier() -> LogisticRegression:
@@ -98,11 +93,11 @@ def tree_classifier() -> RandomForestClassifier:
 
 
 def fit(estimator: Estimator, training: Staged) -> Model:
-    """Fit in a session of its own.
-
-    A fitted model keeps its training session and takes it along into scoring tasks, and Spark 4.1 cannot
-    serialise a session that has ever observed metrics.
-    """
+    """Fit a model to a :func:`training_set`, which must hold both classes."""
+    if not 0 < training.totals["n_fraud"] < training.rows:
+        raise OneClassError(f"{training.totals['n_fraud']} of the {training.rows} training transfers are fraud")
+    # A fitted model takes its training session along into scoring tasks, and Spark 4.1 cannot serialise a
+    # session that has ever observed metrics. So training gets a session of its own.
     return estimator.fit(training.read_with(training.frame.sparkSession.newSession()))
 
 

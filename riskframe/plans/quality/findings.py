@@ -21,8 +21,8 @@ def orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def missing(link: rules.Relationship) -> DataFrame:
         span = F.min(link.child.epoch).alias("first_epoch"), F.max(link.child.epoch).alias("last_epoch")
-        keys = checks.missing_keys(frames[link.child], frames[link.parent], link.parent.key, *span)
-        return keys.withColumnRenamed(link.parent.key, "missing_id").select(F.lit(link.name).alias("relationship"), "*")
+        keys = link.missing_keys(frames, *span).withColumnRenamed(link.parent.key, "missing_id")
+        return keys.select(F.lit(link.name).alias("relationship"), "*")
 
     return stack(map(missing, rules.RELATIONSHIPS))
 
@@ -33,11 +33,11 @@ def time_order_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def listed(name: str, rows: DataFrame, table: Table, account: Table) -> DataFrame:
         ids = {"check_name": F.lit(name), "row_id": table.key, "account_id": account.key}
-        return rows.where(F.col("seconds_early").isNotNull()).select(*named(ids), "seconds_early")
+        return rows.select(*named(ids), "seconds_early")
 
-    users = frames[USERS].withColumn("seconds_early", rules.seconds_verified_early())
+    users = frames[USERS].withColumn("seconds_early", rules.seconds_verified_early()).dropna(subset="seconds_early")
     ordered = [link for link in rules.RELATIONSHIPS if link.order_check]
-    children = [listed(link.order_check, link.compare(frames), link.child, link.parent) for link in ordered]
+    children = [listed(link.order_check, link.early_children(frames), link.child, link.parent) for link in ordered]
     return stack([listed(rules.VERIFICATION_CHECK, users, USERS, USERS), *children])
 
 

@@ -8,10 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.functions.times import latest_birth_year, parse_timestamp, seconds_early
-from riskframe.operators.checks import compare_with_parent
+from riskframe.operators import checks
 from riskframe.schemas import LOGIN_EVENTS, RECIPIENTS, TRANSFERS, USERS, Table
 
-# The day that ages are judged on unless the caller names another. Fixed, so that a report can be repeated.
+# The day that ages are taken on unless the caller names another. Fixed, so that a report can be repeated.
 AS_OF = date(2026, 7, 1)
 EARLIEST_BIRTH_YEAR = 1930
 VERIFICATION_CHECK = "verified_before_signup"
@@ -47,10 +47,12 @@ class Relationship(NamedTuple):
     def name(self) -> str:
         return self.child.qualified(self.parent.key)
 
-    def compare(self, frames: Mapping[Table, DataFrame]) -> DataFrame:
-        """The child's rows with ``is_orphan`` and ``seconds_early``."""
+    def missing_keys(self, frames: Mapping[Table, DataFrame], *details: Column) -> DataFrame:
+        return checks.missing_keys(frames[self.child], frames[self.parent], self.parent.key, *details)
+
+    def early_children(self, frames: Mapping[Table, DataFrame]) -> DataFrame:
         child, parent = self.child, self.parent
-        return compare_with_parent(frames[child], frames[parent], parent.key, child.time, parent.time)
+        return checks.child_before_parent(frames[child], frames[parent], parent.key, child.time, parent.time)
 
 
 RELATIONSHIPS = (

@@ -1,6 +1,6 @@
 """The data-quality suite. Each section counts ``n`` per ``subject``, and none stops at a fault."""
 
-from collections.abc import Collection, Iterator, Mapping
+from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,9 +14,6 @@ from riskframe.sources.tables import PaymentTables, read_payment_tables
 
 SECTIONS = ("rows", "duplicates", "nulls", "orphans", "values", "range", "order", "status")
 
-# Section -> subject -> the condition that the counted rows meet.
-_Conditions = Mapping[str, Mapping[str, Column]]
-
 
 def validate_payment_tables(spark: SparkSession, data_dir: str, *, as_of: date = rules.AS_OF) -> DataFrame:
     """Run every check on the payment tables: counts, keys, nulls, links, values, ranges, order and status."""
@@ -28,27 +25,36 @@ def validation_report(
 ) -> DataFrame:
     """``(section, subject, value, n)`` for the chosen sections. An ``as_of`` of None means today.
 
-    All checks on single rows of a table share one scan, and all checks on a relationship one join.
+    All checks on single rows of a table share one scan.
     """
     if not sections or not set(sections) <= set(SECTIONS):
         raise ValueError(f"sections must be some of {', '.join(SECTIONS)}")
     frames, parts = tables.by_table(), []
     for table, frame in frames.items():
-        parts.extend(_counts(frame, _row_conditions(table, as_of), sections))
+        lines = [
+            _line(section, subject, F.count_if(condition))
+            for section, conditions in _row_conditions(table, as_of).items()
+            for subject, condition in conditions.items()
+            if section in sections
+        ]
+        if lines:
+            parts.append(frame.select(fan_out(lines)))
         if "duplicates" in sections and table.key:
             repeated = checks.duplicate_keys(frame, table.key)
-            parts.extend(_counts(repeated, {"duplicates": {table.qualified(table.key): F.lit(True)}}, sections))
+            parts.append(project(repeated, _line("duplicates", table.qualified(table.key), F.count("*"))))
         if "values" in sections:
             parts.append(_value_counts(frame, table))
     for link in rules.RELATIONSHIPS:
-        conditions = {"orphans": {link.name: F.col("is_orphan")}}
-        if link.order_check:
-            conditions["order"] = {link.order_check: F.col("seconds_early").isNotNull()}
-        parts.extend(_counts(link.compare(frames), conditions, sections))
+        if "orphans" in sections:
+            orphans = F.zeroifnull(F.sum("n_rows"))
+            parts.append(project(link.missing_keys(frames), _line("orphans", link.name, orphans)))
+        if "order" in sections and link.order_check:
+            parts.append(project(link.early_children(frames), _line("order", link.order_check, F.count("*"))))
     return stack(parts)
 
 
-def _row_conditions(table: Table, as_of: date | None) -> _Conditions:
+def _row_conditions(table: Table, as_of: date | None) -> dict[str, dict[str, Column]]:
+    """Per section and subject, the condition that the counted rows meet."""
     conditions = {
         "rows": {table.name: F.lit(True)},
         "nulls": {table.qualified(name): F.col(name).isNull() for name in rules.REQUIRED_COLUMNS[table]},
@@ -62,16 +68,8 @@ def _row_conditions(table: Table, as_of: date | None) -> _Conditions:
     return conditions
 
 
-def _counts(frame: DataFrame, conditions: _Conditions, sections: Collection[str]) -> Iterator[DataFrame]:
-    """One aggregate for all conditions of the chosen sections, or nothing if there are none."""
-    no_value = F.lit(None).cast("string")
-    lines = [
-        {"section": F.lit(section), "subject": F.lit(subject), "value": no_value, "n": F.count_if(condition)}
-        for section in sections
-        for subject, condition in conditions.get(section, {}).items()
-    ]
-    if lines:
-        yield frame.select(fan_out(lines))
+def _line(section: str, subject: str, count: Column) -> dict[str, Column]:
+    return {"section": F.lit(section), "subject": F.lit(subject), "value": F.lit(None).cast("string"), "n": count}
 
 
 def _value_counts(frame: DataFrame, table: Table) -> DataFrame:

@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskframe.operators.checks import counts_side_by_side
+from riskframe.operators.checks import in_one_row, join_cardinality, row_count
 from riskframe.operators.relational import named, point_lookup, preview, stack
 from riskframe.schemas import TRANSFERS
 from riskframe.sources.tables import PaymentTables, read_payment_tables, read_raw
@@ -77,13 +77,14 @@ def star_join_check(spark: SparkSession, data_dir: str) -> DataFrame:
     for table_name, row in preview_tables(spark, data_dir).collect():
         log.info("%s: %s", table_name, row)
     tables = read_payment_tables(spark, data_dir)
-    counts = counts_side_by_side(
+    accounts = {"user_id": tables.users, "recipient_id": tables.recipients}
+    counts = in_one_row(
         {
-            "n_users": tables.users,
-            "n_recipients": tables.recipients,
-            "n_logins": tables.login_events,
-            "n_transfers": tables.transfers,
-            "n_joined": with_account_details(tables),
+            "n_users": row_count(tables.users),
+            "n_recipients": row_count(tables.recipients),
+            "n_logins": row_count(tables.login_events),
+            "n_transfers": row_count(tables.transfers),
+            "n_joined": join_cardinality(tables.transfers, accounts),
         }
     )
     return counts.withColumn("counts_match", F.col("n_joined") == F.col("n_transfers"))
@@ -100,9 +101,9 @@ def query_tables(spark: SparkSession, data_dir: str, *, sql: str) -> DataFrame:
 
     ``transactions`` is another name for ``transfers``.
     """
-    tables = read_payment_tables(spark, data_dir)
-    for name, frame in {**tables.by_name(), "transactions": tables.transfers}.items():
-        frame.createOrReplaceTempView(name)
+    for table, frame in read_payment_tables(spark, data_dir).by_table().items():
+        for name in filter(None, (table.name, table.alias)):
+            frame.createOrReplaceTempView(name)
     return spark.sql(sql)
 
 

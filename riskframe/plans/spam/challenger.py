@@ -15,6 +15,7 @@ from riskframe.errors import OneClassError
 from riskframe.functions.text import split_on_whitespace
 from riskframe.operators.bayes import CLASSES, in_class
 from riskframe.operators.evaluation import false_positive_rate, recall, threshold_sweep
+from riskframe.operators.lexicon import Lexicon
 from riskframe.operators.ranking import top_per_group
 from riskframe.operators.relational import fan_out, named
 from riskframe.operators.sampling import SEED, fold_number
@@ -23,10 +24,13 @@ from riskframe.sources.scratch import Staged, materialize, output_folder
 from riskframe.sources.sinks import replace_table
 from riskframe.sources.tables import report_frame, table_path
 
+_SMOOTHING = (2.0, 6.0, 18.0)
+_MAX_WORDS = (30, 100)
 _FOLDS = 10
 _THRESHOLD_STEP = 0.05
 # Evidence is stored in whole millionths, so that a message's sum is the same in any order.
 _EVIDENCE_UNIT = 1e-6
+_EVIDENCE_SCHEMA = "word string, frequency long, evidence long"
 _TRIAL_SCHEMA = (
     "place int, smoothing double, max_words int, threshold double, spam_recall double, false_positive_rate double"
 )
@@ -39,7 +43,7 @@ class Setting(NamedTuple):
     max_words: int
 
 
-SETTINGS = tuple(Setting(smoothing, max_words) for max_words in (30, 100) for smoothing in (2.0, 6.0, 18.0))
+SETTINGS = tuple(Setting(smoothing, max_words) for max_words in _MAX_WORDS for smoothing in _SMOOTHING)
 
 
 def tuned_spam_classifier(
@@ -64,16 +68,16 @@ def tune(train: DataFrame, folder: str, max_false_positive_rate: float, seed: in
     weights = {
         f"{label}_{max_words}": F.sum(F.when(in_class(label), _word_weight(max_words)).otherwise(0.0))
         for label in CLASSES
-        for _, max_words in SETTINGS
+        for max_words in _MAX_WORDS
     }
-    per_fold = words.where(F.col("word").isNotNull()).groupBy("word", "fold").agg(*named(weights))
+    per_fold = words.dropna(subset="word").groupBy("word", "fold").agg(*named(weights), F.count("*").alias("frequency"))
     with Staged(per_fold, **{name: F.sum(name) for name in weights}) as counts:
         if not all(counts.totals.values()):
             raise OneClassError("training needs words from messages of both classes")
         trials = _trials(words, counts, max_false_positive_rate)
         best = Setting(trials[0]["smoothing"], trials[0]["max_words"])
-        overall = counts.frame.groupBy("word").agg(*[F.sum(name).alias(name) for name in weights])
-        evidence = overall.select("word", _evidence(best, counts.totals).alias("evidence"))
+        overall = counts.frame.groupBy("word").agg(*[F.sum(name).alias(name) for name in (*weights, "frequency")])
+        evidence = overall.select("word", "frequency", _evidence(best, counts.totals).alias("evidence"))
         replace_table(evidence, table_path(folder, "evidence"))
     replace_table(report_frame(spark, trials, _TRIAL_SCHEMA).coalesce(1), table_path(folder, "trials"))
 
@@ -82,7 +86,7 @@ def classify(messages: DataFrame, folder: str) -> DataFrame:
     """Replace ``text`` by the ``score`` and verdict of the model saved in the folder."""
     spark = messages.sparkSession
     best = spark.read.schema(_TRIAL_SCHEMA).parquet(table_path(folder, "trials")).where(F.col("place") == 1).first()
-    evidence = spark.read.schema("word string, evidence long").parquet(table_path(folder, "evidence"))
+    evidence = spark.read.schema(_EVIDENCE_SCHEMA).parquet(table_path(folder, "evidence"))
     scored = _scores(_words(messages), evidence, ["word"], {"evidence": best.max_words})
     return scored.withColumnRenamed("evidence", "score").withColumn("predicted_spam", F.col("score") >= best.threshold)
 
@@ -92,7 +96,7 @@ def _trials(words: DataFrame, counts: Staged, max_false_positive_rate: float) ->
     other_folds = {name: F.sum(name).over(Window.partitionBy("word")) - F.col(name) for name in counts.totals}
     columns = {f"setting_{number}": setting for number, setting in enumerate(SETTINGS)}
     evidence = [_evidence(setting, counts.totals).alias(name) for name, setting in columns.items()]
-    evidence = materialize(counts.frame.withColumns(other_folds).select("word", "fold", *evidence))
+    evidence = materialize(counts.frame.withColumns(other_folds).select("word", "fold", "frequency", *evidence))
     scored = _scores(words, evidence, ["word", "fold"], {name: setting.max_words for name, setting in columns.items()})
     scored = scored.select("spam", fan_out({"setting": F.lit(name), "score": name} for name in columns))
 
@@ -127,5 +131,5 @@ def _evidence(setting: Setting, totals: dict[str, float]) -> Column:
 
 def _scores(words: DataFrame, evidence: DataFrame, on: list[str], max_words: dict[str, int]) -> DataFrame:
     """Per message, the weighted sum of each column of evidence named in ``max_words``."""
-    sums = {name: F.zeroifnull(F.sum(name)) * _EVIDENCE_UNIT * _word_weight(limit) for name, limit in max_words.items()}
-    return words.join(evidence, on, "left").groupBy(*words.drop("word").columns).agg(*named(sums)).drop("n_words")
+    scores = {name: F.col(name) * _EVIDENCE_UNIT * _word_weight(limit) for name, limit in max_words.items()}
+    return Lexicon(evidence, on).totals(words.drop("n_words")).withColumns(scores).drop("n_words", "n_known")

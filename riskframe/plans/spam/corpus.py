@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from riskframe.functions.text import binarize_label, normalize_text, split_on_space, split_on_whitespace
 from riskframe.operators import bayes
 from riskframe.operators.ranking import top_per_group
-from riskframe.operators.relational import project
+from riskframe.operators.relational import project, spread_out
 from riskframe.operators.sampling import SEED, TRAIN_FRACTION, shuffle, shuffle_order, split_exactly, train_size
 from riskframe.schemas import SMS_MESSAGES
 from riskframe.sources.tables import read_raw
@@ -18,12 +18,17 @@ def cleaned(raw: DataFrame) -> DataFrame:
 
 
 def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleaned(read_raw(spark, data_dir, SMS_MESSAGES))
+    return cleaned(spread_out(read_raw(spark, data_dir, SMS_MESSAGES), "message_id"))
 
 
-def read_split(spark: SparkSession, data_dir: str, seed: int = SEED) -> tuple[DataFrame, DataFrame]:
+def split_corpus(raw: DataFrame, seed: int = SEED, fraction: float = TRAIN_FRACTION) -> tuple[DataFrame, DataFrame]:
     """The cleaned training messages and the held-out ones."""
-    return split_exactly(read_messages(spark, data_dir), "message_id", seed=seed)
+    train, held_out = split_exactly(raw, "message_id", fraction, seed)
+    return cleaned(spread_out(train, "message_id")), cleaned(spread_out(held_out, "message_id"))
+
+
+def read_split(spark: SparkSession, data_dir: str, seed: int = SEED) -> tuple[DataFrame, DataFrame]:
+    return split_corpus(read_raw(spark, data_dir, SMS_MESSAGES), seed)
 
 
 def clean_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,15 +41,16 @@ def train_test_split(
     spark: SparkSession, data_dir: str, *, fraction: float = TRAIN_FRACTION, seed: int = SEED
 ) -> DataFrame:
     """Shuffle the messages repeatably, and assign exactly the first ``fraction`` of them to training."""
-    ids = read_messages(spark, data_dir).select("message_id")
+    ids = read_raw(spark, data_dir, SMS_MESSAGES).select("message_id")
     trains = F.col("shuffle_rank") <= train_size(ids.count(), fraction)
     return shuffle(ids, "message_id", seed).withColumn("split_name", F.when(trains, "train").otherwise("test"))
 
 
 def class_examples(spark: SparkSession, data_dir: str, *, n: int = 5, seed: int = SEED) -> DataFrame:
     """Draw a few random cleaned messages from each class for a person to read."""
-    drawn = top_per_group(read_messages(spark, data_dir), "spam", shuffle_order("message_id", seed), n, "example_rank")
-    return drawn.select("spam", "example_rank", "message_id", "text")
+    labelled = read_raw(spark, data_dir, SMS_MESSAGES).withColumn("spam", binarize_label("v1"))
+    drawn = top_per_group(labelled, "spam", shuffle_order("message_id", seed), n, "example_rank")
+    return drawn.select("spam", "example_rank", "message_id", normalize_text("v2").alias("text"))
 
 
 def class_word_counts(spark: SparkSession, data_dir: str, *, seed: int = SEED) -> DataFrame:

@@ -2,16 +2,15 @@
 
 import logging
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.operators import bayes
 from riskframe.operators.bayes import WordModel
 from riskframe.operators.evaluation import confusion, false_positive_rate, recall
 from riskframe.operators.ranking import top_per_group
-from riskframe.operators.relational import fan_out
-from riskframe.operators.sampling import SEED, TRAIN_FRACTION, fold_number, split_exactly
-from riskframe.plans.spam.corpus import cleaned, read_messages, read_split
+from riskframe.operators.sampling import SEED, TRAIN_FRACTION, fold_number
+from riskframe.plans.spam.corpus import read_messages, read_split, split_corpus
 from riskframe.schemas import SMS_MESSAGES
 from riskframe.sources.scratch import output_folder
 from riskframe.sources.sinks import replace_table
@@ -22,7 +21,7 @@ log = logging.getLogger(__name__)
 
 def classify_corpus(raw: DataFrame, seed: int = SEED, fraction: float = TRAIN_FRACTION) -> tuple[WordModel, DataFrame]:
     """Clean, shuffle and split raw labelled messages, fit the model, and predict the held-out messages."""
-    train, held_out = split_exactly(cleaned(raw), "message_id", fraction, seed)
+    train, held_out = split_corpus(raw, seed, fraction)
     model = bayes.fit(train)
     return model, bayes.predict(held_out, model)
 
@@ -83,15 +82,11 @@ def spam_threshold_curve(spark: SparkSession, data_dir: str, *, max_margin: int
     """Show how caught spam trades against blocked messages when spam must win by a whole-number margin."""
     _, predictions = classify_corpus(read_raw(spark, data_dir, SMS_MESSAGES), seed)
     lead = F.floor(F.col("spam_score") - F.col("non_spam_score"))
+    # Messages are counted per lead first, so only those few counts are repeated for every margin.
     leads = predictions.groupBy("spam", lead.alias("lead")).count()
-
-    def cells(margin: int) -> dict[str, Column]:
-        spam, flagged = F.col("spam"), F.col("lead") >= margin
-        masks = {"tp": spam & flagged, "fp": ~spam & flagged, "fn": spam & ~flagged, "tn": ~spam & ~flagged}
-        return {name: F.zeroifnull(F.sum(F.when(mask, F.col("count")))) for name, mask in masks.items()}
-
-    margins = fan_out({"margin": F.lit(margin), **cells(margin)} for margin in range(-max_margin, max_margin + 1))
-    return _with_rates(leads.select(margins)).drop("fn", "tn")
+    tried = leads.withColumn("margin", F.explode(F.sequence(F.lit(-max_margin), F.lit(max_margin))))
+    counts = confusion(tried, "spam", F.col("lead") >= F.col("margin"), by="margin", weight="count")
+    return _with_rates(counts).drop("fn", "tn")
 
 
 def most_telling_words(

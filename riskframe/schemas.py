@@ -13,12 +13,16 @@ _INSTANT = T.TimestampType()
 
 @dataclass(frozen=True)
 class Table:
-    """An input table: its columns, its primary key and the ISO text column that dates its rows."""
+    """An input table: its columns, its primary key and the ISO text column that dates its rows.
+
+    ``alias`` is another name under which exports and SQL may refer to it.
+    """
 
     name: str
     schema: T.StructType
     key: str | None = None
     time: str | None = None
+    alias: str | None = None
 
     @property
     def columns(self) -> list[str]:
@@ -93,7 +97,9 @@ LOGIN_EVENTS = Table(
     ),
     time="login_ts",
 )
-TRANSFERS = Table("transfers", _schema(**_TRANSFER_COLUMNS), key="transaction_id", time="created_ts")
+TRANSFERS = Table(
+    "transfers", _schema(**_TRANSFER_COLUMNS), key="transaction_id", time="created_ts", alias="transactions"
+)
 PAYMENT_TABLES = (USERS, RECIPIENTS, LOGIN_EVENTS, TRANSFERS)
 
 TRANSFER_UPDATES = Table(

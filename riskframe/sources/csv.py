@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import FractionalType, IntegralType, StringType, StructField, StructType
 
 from riskframe.errors import LoadError
-from riskframe.functions.text import binarize_label
 from riskframe.functions.values import missing_to_null
 
 MESSAGE_ENCODING = "ISO-8859-1"
@@ -71,21 +70,14 @@ def read_csv(spark: SparkSession, path: str, schema: StructType, **options: obje
     return read_csv_text(spark, path, schema.fieldNames(), **options).select(*map(checked, schema))
 
 
-def read_labelled_text(spark: SparkSession, path: str, encoding: str = MESSAGE_ENCODING) -> DataFrame:
-    """``(spam, text)`` from message files with the label in ``v1`` and the text in ``v2``."""
-    return labelled_records(read_whole_files(spark, path), encoding).drop("file_id")
-
-
 def read_whole_files(spark: SparkSession, path: str) -> DataFrame:
     """``(file_id, content)``: each file's path and bytes, for drops of many files of modest size."""
     return spark.read.format("binaryFile").load(path).select(F.col("path").alias("file_id"), "content")
 
 
 def labelled_records(files: DataFrame, encoding: str = MESSAGE_ENCODING) -> DataFrame:
-    """``(file_id, spam, text)`` from ``(file_id, content)``, where content is a message file's bytes."""
-    decoded = files.withColumn("content", F.decode("content", encoding))
-    records = records_by_header(decoded, ["v1", "v2"], multi_line=True)
-    return records.select("file_id", binarize_label("v1").alias("spam"), F.col("v2").alias("text"))
+    """The :func:`records_by_header` of message files, with the label in ``v1`` and the text in ``v2``."""
+    return records_by_header(files.withColumn("content", F.decode("content", encoding)), ["v1", "v2"], multi_line=True)
 
 
 def records_by_header(files: DataFrame, columns: Sequence[str], multi_line: bool) -> DataFrame:
@@ -93,7 +85,8 @@ def records_by_header(files: DataFrame, columns: Sequence[str], multi_line: bool
 
     Spark's reader binds every file to the header and the line ending of the first, so here the
     records are cut with expressions instead. The columns are text, null when empty or absent.
-    ``raw_line`` is the record as written, and ``well_formed`` says that it is as long as the header.
+    ``record_no`` is the record's place in its file, ``raw_line`` its text as written, and ``well_formed``
+    says that it is as long as the header.
     """
     content = F.col("content").cast("string")
     content = F.when(content.startswith(_BYTE_ORDER_MARK), F.substr(content, F.lit(2))).otherwise(content)
@@ -104,9 +97,9 @@ def records_by_header(files: DataFrame, columns: Sequence[str], multi_line: bool
         files.select("file_id", F.array_remove(records, "").alias("records"))
         .withColumn("header", _fields(F.get("records", 0)))
         .select("file_id", "records", places.alias("places"), F.size("header").alias("width"))
-        .withColumn("raw_line", F.explode(F.slice("records", 2, F.size("records"))))
+        .select("*", F.posexplode(F.slice("records", 2, F.size("records"))).alias("record_no", "raw_line"))
         .withColumn("fields", _fields(F.col("raw_line")))
-        .select("file_id", "raw_line", (F.size("fields") == F.col("width")).alias("well_formed"), *values)
+        .select("file_id", "record_no", "raw_line", (F.size("fields") == F.col("width")).alias("well_formed"), *values)
     )
 
 

@@ -1,12 +1,12 @@
 """Streaming jobs on the login log."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from riskframe.functions.times import HOUR, MINUTE, period_start
+from riskframe.functions.times import HOUR, MINUTE, period_number
 from riskframe.functions.values import holds
-from riskframe.operators.relational import stack
+from riskframe.operators.relational import fan_out, stack
 from riskframe.operators.sessions import merge_sessions, sessionize
 from riskframe.plans.features.signals import login_failed, login_succeeded
 from riskframe.schemas import LOGIN_EVENTS
@@ -50,18 +50,27 @@ def stream_failed_login_windows(
 ) -> DataFrame:
     """Watch for users with repeated failures in one-hour windows that start every quarter of an hour."""
     folder = output_folder(spark, output_dir)
-    slide = 15 * MINUTE
-    latest_start = period_start("login_epoch", slide)
+    offsets = range(0, HOUR, 15 * MINUTE)
+
+    def window(offset: int) -> dict[str, Column]:
+        start = F.col("hour") * HOUR + offset
+        inside = F.col("login_epoch").between(start, start + HOUR - 1)
+        return {
+            "window_start": start,
+            "n_attempts": F.count_if(inside),
+            "n_failed": F.count_if(inside & login_failed()),
+            "n_succeeded": F.count_if(inside & login_succeeded()),
+        }
+
+    # The windows that start in the same hour share a row of state, so a login updates two rows, not four.
+    hours = F.sequence(period_number(F.col("login_epoch") - offsets[-1], HOUR), period_number("login_epoch", HOUR))
     windows = (
         read_stream(spark, data_dir, LOGIN_EVENTS, pace)
         .where(F.col("user_id").isNotNull())
-        .withColumn("window_start", F.explode(F.sequence(latest_start - HOUR + slide, latest_start, F.lit(slide))))
-        .groupBy("user_id", "window_start")
-        .agg(
-            F.count("*").alias("n_attempts"),
-            F.count_if(login_failed()).alias("n_failed"),
-            F.count_if(login_succeeded()).alias("n_succeeded"),
-        )
+        .withColumn("hour", F.explode(hours))
+        .groupBy("user_id", "hour")
+        .agg(fan_out(map(window, offsets)))
+        .drop("hour")
     )
     # Counts only grow, so a window that was written once never has to be withdrawn.
     suspicious = windows.where(F.col("n_failed") >= min_failures)

@@ -13,7 +13,7 @@ from riskframe.errors import LoadError
 from riskframe.plans import ingest
 from riskframe.plans.ingest.load import ingest_payments
 from riskframe.schemas import PAYMENT_TABLES, TRANSFERS
-from riskframe.sources.csv import read_csv, read_labelled_text
+from riskframe.sources.csv import read_csv
 from tests import awkward_data
 from tests.support import assert_same_rows, read_rows, sample_data, write_tables
 
@@ -46,7 +46,9 @@ def test_a_load_derives_columns_and_replaces_earlier_contents(spark, tmp_path):
     destination = str(tmp_path / "loaded")
     ingest_payments(spark, export(tmp_path / "old", {"users": [{"user_id": "gone"}]}), destination)
     transfer = {"transaction_id": "T", "created_ts": "2026-01-01T05:00:00.9", "ip_address": "NA.1", "fx_rate": "NaN"}
-    report = ingest.load_csv_exports(spark, export(tmp_path / "new", {"transfers": [transfer]}), destination)
+    source = export(tmp_path / "new", {"transfers": [transfer]})
+    Path(source, "transfers.csv").rename(Path(source, "transactions.csv"))
+    report = ingest.load_csv_exports(spark, source, destination)
     assert dict(report.collect()) == {"users": 0, "recipients": 0, "login_events": 0, "transfers": 1}
     [stored] = read_rows(destination, "transfers")
     derived = [stored[name] for name in ("created_epoch", "created_date", "created_hour", "ip_country", "fx_rate")]
@@ -147,6 +149,10 @@ def test_message_files(spark, tmp_path):
     assert_same_rows(ingest.read_message_files(spark, write_tables(tmp_path, sms_files=files)).collect(), expected)
 
 
-def test_labelled_text_is_read_from_real_files(spark, tmp_path):
-    (tmp_path / "messages.csv").write_bytes('v1,v2,,,\nspam,"£5,\nnow",,,\n'.encode("latin-1"))
-    assert_same_rows(read_labelled_text(spark, str(tmp_path)).collect(), [(True, "£5,\nnow")])
+def test_message_exports_become_a_numbered_table(spark, tmp_path):
+    (tmp_path / "csv").mkdir()
+    (tmp_path / "csv/a.csv").write_bytes('v1,v2,,,\nspam,"£5,\nnow",,,\nham,ok,,,\n'.encode("latin-1"))
+    (tmp_path / "csv/b.csv").write_bytes(b"v2,v1\r\nok,ham")
+    ingest.load_message_exports(spark, str(tmp_path / "csv"), str(tmp_path))
+    stored = [row.values() for row in read_rows(str(tmp_path), "sms_messages")]
+    assert_same_rows(stored, [(1, "spam", "£5,\nnow"), (2, "ham", "ok"), (3, "ham", "ok")])

@@ -1,8 +1,8 @@
-"""The fraud models, judged on transfers that they never saw."""
+"""The fraud models, measured on transfers that they never saw."""
 
 import math
 from collections import defaultdict
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 
 import pandas as pd
 import pytest
@@ -36,9 +36,9 @@ def dates(data_dir):
 
 
 def area_under_roc(rows, score, fraud):
-    judged = pd.DataFrame([(row[score], fraud[row.transaction_id]) for row in rows if row.transaction_id in fraud])
-    ranks, n_fraud = judged[0].rank(), judged[1].sum()
-    return (ranks[judged[1]].sum() - n_fraud * (n_fraud + 1) / 2) / n_fraud / (len(judged) - n_fraud)
+    labelled = pd.DataFrame([(row[score], fraud[row.transaction_id]) for row in rows if row.transaction_id in fraud])
+    ranks, n_fraud = labelled[0].rank(), labelled[1].sum()
+    return (ranks[labelled[1]].sum() - n_fraud * (n_fraud + 1) / 2) / n_fraud / (len(labelled) - n_fraud)
 
 
 def test_scores_cover_every_later_transfer_and_separate_fraud(spark, data_dir):
@@ -94,6 +94,11 @@ def test_walking_forward_uses_only_what_each_month_knew(spark, data_dir, tmp_pat
         assert 0.85 <= area == pytest.approx(area_under_roc(scored, "score", fraud), abs=1e-3)
 
 
+def test_a_month_with_nothing_to_learn_from_still_has_its_rows(spark):
+    rows = models.fraud_walk_forward(spark, sample_data("sf0.001"), first_month=date(2026, 1, 1), months=1).collect()
+    assert {(row.n_available, row.score) for row in rows} == {(0, 0.0)}
+
+
 def test_the_threshold_curve_counts_the_scores_at_or_above_each_step(spark):
     data_dir = sample_data("sf0.001")
     fraud, scores = labels(data_dir), dict(models.fraud_model_scores(spark, data_dir).collect())
@@ -110,8 +115,8 @@ def test_the_queue_is_mostly_fraud_and_every_alert_has_reasons(spark, data_dir,
     assert [row.queue_rank for row in queue] == list(range(1, len(queue) + 1))
     assert queue[-1].score >= 0.5
     fraud = labels(data_dir)
-    judged = [fraud[row.transaction_id] for row in queue if row.transaction_id in fraud]
-    assert sum(judged) >= max(15, 0.5 * len(judged))
+    labelled = [fraud[row.transaction_id] for row in queue if row.transaction_id in fraud]
+    assert sum(labelled) >= max(15, 0.5 * len(labelled))
     stored = {"tables", "validation_report", "features", "fraud_model", "fraud_scores", "alert_queue"}
     assert {path.stem for path in tmp_path.iterdir()} == stored
 

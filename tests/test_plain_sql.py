@@ -4,6 +4,7 @@ import importlib
 
 import pytest
 
+from riskframe.operators.lexicon import BROADCAST_BYTES_SETTING
 from riskframe.operators.skew import BUSY_ROWS_SETTING
 from riskframe.plans import alerts, features, ingest, network, quality, reports, spam
 from tests.support import assert_matches_sql, sample_data, settings
@@ -27,6 +28,7 @@ def test_on_sample_data(spark, job, sql):
 
 
 @pytest.mark.parametrize(("job", "sql"), STATED_JOBS)
-def test_on_awkward_data_with_busy_keys_in_another_time_zone(spark, awkward, job, sql):
-    with settings(spark, {BUSY_ROWS_SETTING: 100, "spark.sql.session.timeZone": "Pacific/Chatham"}):
+def test_on_awkward_data_as_if_large_and_in_another_time_zone(spark, awkward, job, sql):
+    as_if_large = {BUSY_ROWS_SETTING: 100, BROADCAST_BYTES_SETTING: 250}
+    with settings(spark, {**as_if_large, "spark.sql.session.timeZone": "Pacific/Chatham"}):
         assert_matches_sql(job(spark, awkward), awkward, sql)

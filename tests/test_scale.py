@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from riskframe.functions.times import DAY, HOUR
 from riskframe.operators import bayes
+from riskframe.operators.lexicon import BROADCAST_BYTES_SETTING
 from riskframe.operators.measures import Count, Sum
 from riskframe.operators.ranking import top_per_group
 from riskframe.operators.relational import join_summary
@@ -53,9 +54,11 @@ def test_a_join_to_a_summary_splits_the_busy_key(skewed):
     )
 
 
-def test_scoring_splits_the_commonest_word_when_the_model_is_too_large_to_broadcast(skewed):
+def test_a_busy_word_outside_the_broadcast_part_of_a_model_is_split(spark, skewed):
     messages = skewed.selectExpr("id AS message_id", "id % 7 = 0 AS spam", "string(key) AS text")
-    assert "skew=true" in final_plan(bayes.predict(messages, bayes.fit(messages)).groupBy("predicted_spam").count())
+    with settings(spark, {BROADCAST_BYTES_SETTING: 0}):
+        predictions = bayes.predict(messages, bayes.fit(messages))
+    assert "skew=true" in final_plan(predictions.groupBy("predicted_spam").count())
 
 
 def test_top_rows_are_chosen_before_the_shuffle(skewed):

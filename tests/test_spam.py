@@ -8,9 +8,10 @@ import pytest
 
 from riskframe.errors import OneClassError
 from riskframe.operators import bayes
+from riskframe.operators.lexicon import BROADCAST_BYTES_SETTING
 from riskframe.plans import spam
 from riskframe.plans.spam.corpus import cleaned
-from tests.support import assert_same_rows, frame, read_rows, sample_data, write_tables
+from tests.support import assert_same_rows, frame, read_rows, sample_data, settings, write_tables
 
 TRAINING = [
     ("spam", "WIN cash now!"),
@@ -87,6 +88,12 @@ def test_the_tuned_classifier_on_held_out_messages(spark, sample, min_recall, ma
     assert all(len(found) == 1 and math.isfinite(min(found)) for found in scores.values())
 
 
+def test_tuned_scores_do_not_depend_on_how_much_of_the_model_is_broadcast(spark, awkward):
+    whole = sorted(spam.tuned_spam_classifier(spark, awkward).collect())
+    with settings(spark, {BROADCAST_BYTES_SETTING: 300}):
+        assert sorted(spam.tuned_spam_classifier(spark, awkward).collect()) == whole
+
+
 def test_held_out_labels_never_shape_the_tuned_classifier(spark, awkward, tmp_path):
     first = spam.tuned_spam_classifier(spark, awkward).drop("spam").collect()
     held_out = {row.message_id for row in first}

@@ -1,5 +1,6 @@
 """Streaming jobs end with the batch answer, however rows arrive and wherever a job stops."""
 
+import os
 from pathlib import Path
 from random import Random
 
@@ -53,6 +54,14 @@ def test_a_table_that_is_a_single_file_streams_too(spark):
     assert_matches_sql(streaming.stream_load_logins(spark, data_dir), data_dir, plain_sql.STREAM_LOAD_LOGINS)
 
 
+def test_a_file_with_an_old_modification_time_is_not_skipped(spark, tmp_path):
+    data, output = write_tables(tmp_path / "data", login_events=[{"user_id": "U"}]), str(tmp_path / "out")
+    streaming.stream_load_logins(spark, data, output)
+    write_rows(Path(data), LOGIN_EVENTS, [{"user_id": "U"}], part=1)
+    os.utime(f"{data}/login_events.parquet/1.parquet", (10**9, 10**9))
+    assert streaming.stream_load_logins(spark, data, output).count() == 2
+
+
 def test_a_late_login_bridges_two_stored_sessions(spark, tmp_path):
     def login(minute: int, success: int) -> dict:
         return {"user_id": "U", "device_id": "d", "login_ts": f"1970-01-01 00:{minute}:00", "login_success": success}

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskframe.operators import timeline
-from riskframe.operators.measures import Count, CountValues, FirstTime, LastTime, Latest, Mean, Sum
+from riskframe.operators.measures import Attribute, Count, CountValues, FirstTime, LastTime, Latest, Mean, Sum
 from riskframe.operators.skew import BUSY_ROWS_SETTING, busy_keys
 from riskframe.operators.timeline import Events, History
 from tests.support import assert_same_rows, frame, settings
@@ -48,6 +48,7 @@ def test_every_measure_matches_brute_force(spark, any_way):
         "total": Sum("v", seconds=6),
         "mean": Mean("v"),
         "first": FirstTime(seconds=6),
+        "first_ever": FirstTime(),
     }
     of_others = {
         "flagged": Count(where="flag", seconds=2),
@@ -67,6 +68,7 @@ def test_every_measure_matches_brute_force(spark, any_way):
             sum(recent) if recent else None,
             sum(ever) / len(ever) if ever else None,
             min((event[2] for event in covered(rows, row, 6)), default=None),
+            min((event[2] for event in covered(rows, row)), default=None),
             sum(bool(event[4]) for event in covered(others, row, 2)),
             max((event[2] for event in covered(others, row, inclusive=True) if event[4]), default=None),
             max((event[2] for event in covered(others, row, 4)), default=None),
@@ -113,6 +115,13 @@ def test_asof_join_can_exclude_the_same_second(spark):
     assert_same_rows(joined.collect(), [(1, 1, None), (1, 2, 1)])
 
 
+def test_attributes_reach_every_row_of_their_key_even_without_a_time(spark, any_way):
+    rows, names = random_rows(3, 200), {"hot": "H", "a": None, "": "blank", None: "nobody", "unused": "U"}
+    accounts = Events(frame(spark, "key string, name string", names.items()), None, {"name": Attribute("name")})
+    named = History(frame(spark, SCHEMA, rows), "key", "t", others=[accounts]).attach()
+    assert_same_rows(named.collect(), [(*row, None if row[1] is None else names.get(row[1])) for row in rows])
+
+
 def test_previous_events_are_found_across_blocks(spark):
     rows = frame(
         spark, "key int, t long, c string", [(1, 9, "b"), (1, 9, "a"), (1, 9, "a"), (1, 12, "c"), (1, 16, "d")]
