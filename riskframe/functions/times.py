@@ -73,8 +73,8 @@ def night_flag(hour: ColumnOrName, start: int = 0, end: int = 6) -> Column:
     return (hour >= start) & (hour < end)
 
 
-def latest_birth_year(as_of: date | None = None, min_age: int = 13) -> Column:
-    """The last birth year old enough to hold an account on ``as_of``, by default today."""
+def latest_birth_year(as_of: date | None, min_age: int) -> Column:
+    """The last birth year old enough to hold an account on ``as_of``, or today if that is None."""
     return F.year(F.current_date() if as_of is None else F.lit(as_of)) - min_age
 
 

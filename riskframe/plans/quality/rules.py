@@ -13,7 +13,10 @@ from riskframe.schemas import LOGIN_EVENTS, RECIPIENTS, TRANSFERS, USERS, Table
 
 # The day that ages are taken on unless the caller names another. Fixed, so that a report can be repeated.
 AS_OF = date(2026, 7, 1)
+# A plausible customer was born in this year or later, and is at least this many years old.
 EARLIEST_BIRTH_YEAR = 1930
+MIN_AGE = 13
+
 VERIFICATION_CHECK = "verified_before_signup"
 
 # Columns that should always be filled.
@@ -82,7 +85,7 @@ def status_faults() -> dict[str, Column]:
 
 
 def implausible_birth_year(as_of: date | None) -> Column:
-    return ~F.col("birth_year").between(F.lit(EARLIEST_BIRTH_YEAR), latest_birth_year(as_of))
+    return ~F.col("birth_year").between(F.lit(EARLIEST_BIRTH_YEAR), latest_birth_year(as_of, MIN_AGE))
 
 
 def seconds_verified_early() -> Column:

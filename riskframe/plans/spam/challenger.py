@@ -79,7 +79,7 @@ def tune(train: DataFrame, folder: str, max_false_positive_rate: float, seed: in
         overall = counts.frame.groupBy("word").agg(*[F.sum(name).alias(name) for name in (*weights, "frequency")])
         evidence = overall.select("word", "frequency", _evidence(best, counts.totals).alias("evidence"))
         replace_table(evidence, table_path(folder, "evidence"))
-    replace_table(report_frame(spark, trials, _TRIAL_SCHEMA).coalesce(1), table_path(folder, "trials"))
+    replace_table(report_frame(spark, trials, _TRIAL_SCHEMA), table_path(folder, "trials"))
 
 
 def classify(messages: DataFrame, folder: str) -> DataFrame:

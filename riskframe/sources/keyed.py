@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from riskframe.sources.paths import finished_writes
+from riskframe.sources.paths import finished_writes, size_in_bytes
 from riskframe.sources.tables import empty_frame
 
 _DELETED = "_deleted"
+# However small the changes are, listing more folders than this would slow every read.
+_MAX_CHANGE_FOLDERS = 1024
 
 
 @dataclass(frozen=True)
@@ -17,9 +19,11 @@ class KeyedTable:
     """A table with one row per non-null key, stored as a snapshot and the changes made since.
 
     Every write has a version number and goes to a folder of its own, which readers ignore until it is
-    complete. Writing a version again replaces it, so a job that resumes applies nothing twice. Every
-    ``changes_per_snapshot`` merges a new snapshot is written, which keeps reads short. Superseded
-    folders are left to the storage's retention policy.
+    complete. Writing a version again replaces it, so a job that resumes applies nothing twice.
+
+    After every ``changes_per_snapshot`` merges, a new snapshot is written if the changes have grown to a
+    quarter of the old one. That keeps reads short, and the cost of rewriting in proportion to what changed.
+    Superseded folders are left to the storage's retention policy.
     """
 
     spark: SparkSession
@@ -55,9 +59,16 @@ class KeyedTable:
             deletions = deleted_keys.select(*self.key, F.lit(True).alias(_DELETED))
             change = change.unionByName(deletions, allowMissingColumns=True)
         change.write.parquet(f"{self.path}/change={version}", "overwrite")
-        if len(changes) + 1 >= self.changes_per_snapshot:
+        if self._snapshot_is_due(snapshot, [*changes, version]):
             self.replace(self._apply(self.read(before=version), self._read_changes([version])), version)
 
+    def _snapshot_is_due(self, snapshot: int, changes: list[int]) -> bool:
+        if len(changes) % self.changes_per_snapshot:
+            return False
+        changed = sum(size_in_bytes(self.spark, f"{self.path}/change={version}") for version in changes)
+        stored = size_in_bytes(self.spark, f"{self.path}/snapshot={snapshot}")
+        return 4 * changed >= stored or len(changes) >= _MAX_CHANGE_FOLDERS
+
     def _versions(self, kind: str, before: int | None = None) -> list[int]:
         versions = sorted(map(int, finished_writes(self.spark, self.path, kind)))
         return [version for version in versions if before is None or version < before]

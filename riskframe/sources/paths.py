@@ -15,6 +15,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(java_path)
 
 
+def size_in_bytes(spark: SparkSession, path: str) -> int:
+    file_system, java_path = hadoop_path(spark, path)
+    return file_system.getContentSummary(java_path).getLength()
+
+
 def finished_writes(spark: SparkSession, folder: str, name: str) -> set[str]:
     """The values for which a write to ``folder/name=value`` ran to its end.
 

@@ -11,8 +11,14 @@ from pyspark.sql.streaming import DataStreamWriter
 from riskframe.schemas import Table
 from riskframe.sources.tables import with_derived_columns
 
-_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-_DISK_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STATE_SETTINGS = {
+    # State that never expires outgrows the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    # Counting the rows of state costs a lookup before every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 _SALTS = 1024
 
 
@@ -73,7 +79,7 @@ def run(spark: SparkSession, pace: Pace, *writers: DataStreamWriter) -> None:
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     running = []
     try:
-        with _state_on_disk(spark):
+        with _state_defaults(spark):
             running.extend(writer.trigger(**trigger).start() for writer in writers)
         while running:
             running = [query for query in running if not query.awaitTermination(1)]
@@ -87,16 +93,13 @@ def _resumable(stream: DataFrame, folder: str, name: str) -> DataStreamWriter:
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Start queries with RocksDB state, as state that never expires outgrows the heap.
-
-    A state store that the session names itself is respected.
-    """
-    if spark.conf.get(_STATE_STORE_SETTING, None):
-        yield
-        return
-    spark.conf.set(_STATE_STORE_SETTING, _DISK_STATE_STORE)
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
+    """Apply the state settings that the session leaves open. A query keeps those that it started with."""
+    unset = [key for key in _STATE_SETTINGS if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, _STATE_SETTINGS[key])
     try:
         yield
     finally:
-        spark.conf.unset(_STATE_STORE_SETTING)
+        for key in unset:
+            spark.conf.unset(key)

@@ -58,8 +58,8 @@ def test_night_may_wrap_around_midnight(spark):
 
 
 def test_latest_birth_year(spark):
-    assert evaluate(spark, times.latest_birth_year(date(2026, 7, 1)), [""]) == [2013]
-    assert evaluate(spark, times.latest_birth_year(), [""]) == [datetime.now(UTC).year - 13]
+    assert evaluate(spark, times.latest_birth_year(date(2026, 7, 1), 13), [""]) == [2013]
+    assert evaluate(spark, times.latest_birth_year(None, 13), [""]) == [datetime.now(UTC).year - 13]
 
 
 def test_epoch_of_python_values():

@@ -8,13 +8,14 @@ from riskframe.operators import bayes
 from riskframe.operators.lexicon import BROADCAST_BYTES_SETTING
 from riskframe.operators.measures import Count, Sum
 from riskframe.operators.ranking import top_per_group
-from riskframe.operators.relational import join_summary
+from riskframe.operators.relational import join_summary, project
 from riskframe.operators.skew import BUSY_ROWS_SETTING
 from riskframe.operators.timeline import History
-from riskframe.plans import features, reports
+from riskframe.plans import features, quality, reports
 from riskframe.plans.features.view import feature_view
+from riskframe.schemas import LOGIN_EVENTS
 from riskframe.sources.tables import read_payment_tables
-from tests.support import final_plan, settings
+from tests.support import final_plan, settings, write_rows
 
 # Nothing is small enough to broadcast, and a few kilobytes count as a large partition.
 AS_IF_HUGE = {
@@ -54,6 +55,37 @@ def test_a_join_to_a_summary_splits_the_busy_key(skewed):
     )
 
 
+@pytest.fixture(scope="module")
+def skewed_tables(spark, tmp_path_factory):
+    """A data folder in which one sender and one recipient each have a third of the transfers."""
+    folder, n = tmp_path_factory.mktemp("skewed"), F.col("id")
+    time = F.timestamp_seconds(F.pmod(F.hash(n), F.lit(100 * DAY))).cast("string")
+    accounts = spark.range(5000)
+    accounts.select(n.cast("string").alias("user_id"), time.alias("signup_ts")).write.parquet(f"{folder}/users.parquet")
+    recipients = accounts.select(n.cast("string").alias("recipient_id"), time.alias("created_ts"))
+    recipients.write.parquet(f"{folder}/recipients.parquet")
+    transfers = {
+        "transaction_id": n.cast("string"),
+        "user_id": F.when(n % 3 == 0, 0).otherwise(n % 5000).cast("string"),
+        "recipient_id": F.when(n % 3 == 1, 0).otherwise(n % 5000).cast("string"),
+        "created_ts": time,
+    }
+    project(spark.range(N_ROWS, numPartitions=16), transfers).write.parquet(f"{folder}/transfers.parquet")
+    write_rows(folder, LOGIN_EVENTS, [])
+    return str(folder)
+
+
+@pytest.mark.parametrize(
+    "job",
+    [reports.enrich_transfers, reports.sql_corridor_report, features.context_flags, quality.time_order_violations],
+)
+def test_every_join_to_the_accounts_splits_the_busy_one(spark, skewed_tables, job):
+    with settings(spark, {**AS_IF_HUGE, "spark.sql.files.minPartitionNum": 16}):
+        joins = [line for line in final_plan(job(spark, skewed_tables)).splitlines() if "Join" in line]
+    assert joins
+    assert all("skew=true" in join for join in joins)
+
+
 def test_a_busy_word_outside_the_broadcast_part_of_a_model_is_split(spark, skewed):
     messages = skewed.selectExpr("id AS message_id", "id % 7 = 0 AS spam", "string(key) AS text")
     with settings(spark, {BROADCAST_BYTES_SETTING: 0}):

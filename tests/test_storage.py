@@ -59,6 +59,14 @@ def test_merges_can_be_repeated_across_snapshots(spark, tmp_path, keyed):
     assert_same_rows(keyed.read(before=3).collect(), [(1, 0), (2, 0), (100, 2)])
 
 
+def test_small_changes_do_not_rewrite_a_large_table(spark, tmp_path, keyed):
+    keyed.replace(spark.range(50_000).selectExpr("int(id) AS key", "hash(id) AS v"), 0)
+    for version in range(1, 4):
+        keyed.merge(frame(spark, "key int, v int", [(7, version)]), version)
+    assert [path.name for path in tmp_path.glob("snapshot=*")] == ["snapshot=0"]
+    assert_same_rows(keyed.read().where("key = 7").collect(), [(7, 3)])
+
+
 def test_an_interrupted_merge_is_invisible(spark, tmp_path, keyed):
     for version in range(2):
         keyed.merge(frame(spark, "key int, v int", [(1, version)]), version)

@@ -91,6 +91,13 @@ def test_feed_rows_without_a_key_are_quarantined(spark, awkward, tmp_path):
     assert_same_rows(stored.select("update_id").collect(), [(row["update_id"],) for row in keyless])
 
 
+def test_state_is_kept_on_disk_without_changing_the_session(spark, awkward, tmp_path):
+    before = spark.conf.getAll
+    streaming.stream_failed_login_windows(spark, awkward, str(tmp_path))
+    assert "RocksDBStateStoreProvider" in (tmp_path / "checkpoints/failed_login_windows/offsets/0").read_text()
+    assert spark.conf.getAll == before
+
+
 def test_one_failing_query_stops_the_others(spark, awkward, tmp_path):
     def fail(batch, number):
         raise OSError("the storage is gone")
