@@ -14,17 +14,22 @@ def newest_versions(updates: DataFrame, key: str, version: str) -> DataFrame:
     return updates.where(F.col(key).isNotNull()).groupBy(key).agg(newest).select("_row.*")
 
 
+def not_yet_applied(updates: DataFrame, stored: DataFrame, key: str, version: str) -> DataFrame:
+    """The updates that are newer than what is stored for their key. A null version is the oldest."""
+    return _unless_outranked(updates, stored, key, version, ties_lose=True)
+
+
 def upsert(stored: DataFrame, updates: DataFrame, key: str, version: str) -> DataFrame:
-    """Merge two frames with unique keys, keeping each key's higher version. A null version is the oldest."""
+    """Merge two frames with unique keys, keeping each key's higher version."""
+    added = not_yet_applied(updates.select(*stored.columns), stored, key, version)
+    return _unless_outranked(stored, updates, key, version, ties_lose=False).unionByName(added)
 
-    def unless_outranked(rows: DataFrame, rivals: DataFrame, ties_lose: bool) -> DataFrame:
-        rivals = project(rivals, {"_key": key, "_version": version}).where(F.col("_version").isNotNull())
-        own, rival = F.col(version), F.col("_version")
-        outranked = own.isNull() | ((own <= rival) if ties_lose else (own < rival))
-        return rows.join(rivals, (F.col(key) == F.col("_key")) & outranked, "left_anti")
 
-    added = unless_outranked(updates.select(*stored.columns), stored, ties_lose=True)
-    return unless_outranked(stored, updates, ties_lose=False).unionByName(added)
+def _unless_outranked(rows: DataFrame, rivals: DataFrame, key: str, version: str, ties_lose: bool) -> DataFrame:
+    own, rival = F.col(version), F.col("_version")
+    rivals = project(rivals, {"_key": key, "_version": version}).where(rival.isNotNull())
+    outranked = own.isNull() | ((own <= rival) if ties_lose else (own < rival))
+    return rows.join(rivals, (F.col(key) == F.col("_key")) & outranked, "left_anti")
 
 
 def around_changes(rows: DataFrame, changes: DataFrame, by: Names, time: str, seconds: int) -> DataFrame:

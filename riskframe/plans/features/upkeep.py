@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from riskframe.functions.times import DAY, epoch_of
 from riskframe.functions.values import any_of, holds, null_safe_mismatch
-from riskframe.operators.changes import around_changes, newest_versions
-from riskframe.operators.relational import named, project, stack
+from riskframe.operators.changes import around_changes, newest_versions, not_yet_applied
+from riskframe.operators.relational import named, stack
 from riskframe.plans.features import signals
 from riskframe.schemas import LOGIN_EVENTS, TRANSFER_UPDATES, TRANSFERS, USERS
 from riskframe.sources.keyed import KeyedTable
@@ -77,10 +77,8 @@ def refresh_velocity(table: KeyedTable, feed: DataFrame) -> DataFrame:
     stretches of those senders are recomputed, from the inputs that the table stores beside its results.
     """
     stored = table.read()
-    applied = project(stored.dropna(subset="update_id"), {"_key": _KEY, "_applied": "update_id"})
-    already_applied = (F.col(_KEY) == F.col("_key")) & (F.col("update_id") <= F.col("_applied"))
     newest = newest_versions(feed.select(*_VELOCITY_INPUTS), _KEY, "update_id")
-    updates = materialize(newest.join(applied, already_applied, "left_anti"))
+    updates = materialize(not_yet_applied(newest, stored, _KEY, "update_id"))
 
     places = stack([updates, stored.join(updates, _KEY, "left_semi")])
     span = signals.SENDER_TRANSFERS[_COUNT].seconds

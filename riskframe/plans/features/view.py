@@ -67,6 +67,10 @@ def write_feature_table(tables: PaymentTables, folder: str) -> DataFrame:
     return stored.frame
 
 
+def read_feature_table(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.parquet(table_path(folder, "features"))
+
+
 def fraud_feature_view(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the point-in-time amount, velocity, device, login, recipient and context features."""
     features = write_feature_table(read_payment_tables(spark, data_dir), output_folder(spark, output_dir))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.functions.values import is_one_of
-from riskframe.operators.changes import newest_versions, upsert
+from riskframe.operators.changes import newest_versions, not_yet_applied, upsert
 from riskframe.operators.checks import duplicate_keys
 from riskframe.operators.relational import project, stack
 from riskframe.schemas import TRANSFER_UPDATES, TRANSFERS
@@ -26,8 +26,8 @@ _DATE = "created_date"
 def upsert_transfers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge the update feed into the stored transfers, so that each appears once, in its newest version.
 
-    The merged table is written beside the old one and counts only once complete, so a stop loses
-    nothing. The feed's rows without a key are kept by batch in the table ``keyless_updates``.
+    The first run writes the whole table, and later ones only the rows that change. A write counts only once
+    complete, so a stop loses nothing. Rows without a key are kept by batch in the table ``keyless_updates``.
     """
     folder = output_folder(spark, output_dir)
     feed = read_raw(spark, data_dir, TRANSFER_UPDATES)
@@ -35,9 +35,12 @@ def upsert_transfers(spark: SparkSession, data_dir: str, output_dir: str | None
 
     initial = _never_updated(read_raw(spark, data_dir, TRANSFERS))
     table = KeyedTable(spark, f"{folder}/current_transfers", initial.schema, (_KEY,))
+    winners = materialize(newest_versions(feed, _KEY, _VERSION))
     version = table.next_version()
-    stored = table.read() if version else initial
-    table.replace(upsert(stored, materialize(newest_versions(feed, _KEY, _VERSION)), _KEY, _VERSION), version)
+    if version == 0:
+        table.replace(upsert(initial, winners, _KEY, _VERSION), version)
+    else:
+        table.merge(not_yet_applied(winners, table.read(), _KEY, _VERSION), version)
     return table.read()
 
 

@@ -25,7 +25,12 @@ log = logging.getLogger(__name__)
 
 
 def fraud_model_comparison(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, cutoff: date = CUTOFF
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    features_dir: str | None = None,
+    cutoff: date = CUTOFF,
 ) -> DataFrame:
     """Score the labelled transfers after the cutoff with a linear model, a forest and the bare amount.
 
@@ -33,7 +38,7 @@ def fraud_model_comparison(
     precision-recall curves go to the table ``model_comparison``.
     """
     folder = output_folder(spark, output_dir)
-    features, verdicts = classifier.features_and_verdicts(spark, data_dir, folder)
+    features, verdicts = classifier.features_and_verdicts(spark, data_dir, folder, features_dir)
     searches = {
         "linear_score": _search(classifier.linear_classifier(), "regParam", [0.001, 0.03]),
         "tree_score": _search(classifier.tree_classifier(), "maxDepth", [5, 8]),
@@ -65,14 +70,20 @@ def _search(estimator: Estimator, setting: str, values: list[float]) -> TrainVal
 
 
 def fraud_threshold_curve(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, cutoff: date = CUTOFF, steps: int = 20
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    features_dir: str | None = None,
+    cutoff: date = CUTOFF,
+    steps: int = 20,
 ) -> DataFrame:
     """Show what each minimum score would catch and wrongly flag, for choosing the alert queue's.
 
     It is measured on the labelled transfers after the cutoff. A step that flags no further one has no row.
     """
     folder = output_folder(spark, output_dir)
-    features, verdicts = classifier.features_and_verdicts(spark, data_dir, folder)
+    features, verdicts = classifier.features_and_verdicts(spark, data_dir, folder, features_dir)
     scored = classifier.score_fraud(features, verdicts, cutoff, folder).join(labels_from(verdicts), "transaction_id")
     sweep = threshold_sweep(scored, [], "is_fraud", F.floor(F.col("score") * steps) / steps)
     rates = {"hit_rate": precision(), "fraud_recall": recall(), "false_positive_rate": false_positive_rate()}
@@ -84,6 +95,7 @@ def fraud_walk_forward(
     data_dir: str,
     output_dir: str | None = None,
     *,
+    features_dir: str | None = None,
     first_month: date = date(2026, 4, 1),
     months: int = 3,
 ) -> DataFrame:
@@ -94,7 +106,7 @@ def fraud_walk_forward(
     curves go to the table ``monthly_performance``.
     """
     folder = output_folder(spark, output_dir)
-    features, verdicts = classifier.features_and_verdicts(spark, data_dir, folder)
+    features, verdicts = classifier.features_and_verdicts(spark, data_dir, folder, features_dir)
 
     def replay(offset: int) -> DataFrame:
         start, end = _month_start(first_month, offset), _month_start(first_month, offset + 1)

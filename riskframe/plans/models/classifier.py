@@ -14,7 +14,7 @@ from riskframe.functions.values import holds, missing_to_null
 from riskframe.operators.sampling import SEED
 from riskframe.plans.features import signals
 from riskframe.plans.features.verdicts import labels_from
-from riskframe.plans.features.view import write_feature_table
+from riskframe.plans.features.view import read_feature_table, write_feature_table
 from riskframe.schemas import FRAUD_LABELS
 from riskframe.sources.scratch import Staged
 from riskframe.sources.tables import read_payment_tables, read_raw
@@ -67,9 +67,18 @@ def with_inputs(features: DataFrame) -> DataFrame:
     return features.withColumn("inputs", F.array(*model_inputs().values()))
 
 
-def features_and_verdicts(spark: SparkSession, data_dir: str, folder: str) -> tuple[DataFrame, DataFrame]:
-    """What every model job starts from: a fresh feature table in the folder, with inputs, and the verdicts."""
-    features = write_feature_table(read_payment_tables(spark, data_dir), folder)
+def features_and_verdicts(
+    spark: SparkSession, data_dir: str, folder: str, features_dir: str | None
+) -> tuple[DataFrame, DataFrame]:
+    """What every model job starts from: the feature table with its inputs, and the verdicts.
+
+    ``features_dir`` is the output folder of an earlier job that stored the features. Without it they are
+    built afresh in ``folder``, which is most of a model job's work.
+    """
+    if features_dir:
+        features = read_feature_table(spark, features_dir)
+    else:
+        features = write_feature_table(read_payment_tables(spark, data_dir), folder)
     return with_inputs(features), read_raw(spark, data_dir, FRAUD_LABELS)
 
 

@@ -32,11 +32,16 @@ def alert_queue(scored: DataFrame, min_score: float = MIN_SCORE, k: int = QUEUE_
 
 
 def fraud_model_scores(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, cutoff: date = CUTOFF
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    features_dir: str | None = None,
+    cutoff: date = CUTOFF,
 ) -> DataFrame:
     """Train a fraud classifier on the verdicts known at the cutoff, and store a score for each later transfer."""
     folder = output_folder(spark, output_dir)
-    features, verdicts = classifier.features_and_verdicts(spark, data_dir, folder)
+    features, verdicts = classifier.features_and_verdicts(spark, data_dir, folder, features_dir)
     return _write_scores(features, verdicts, cutoff, folder).select("transaction_id", "score")
 
 
@@ -72,7 +77,13 @@ def raw_data_to_alert_queue(
 
 
 def model_alert_reasons(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, cutoff: date = CUTOFF, reasons: int = 3
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    features_dir: str | None = None,
+    cutoff: date = CUTOFF,
+    reasons: int = 3,
 ) -> DataFrame:
     """Tell analysts which inputs raised each queued transfer's score the most, and by how much.
 
@@ -81,7 +92,7 @@ def model_alert_reasons(
     feature in its own units, with 1 for a flag that is set.
     """
     folder = output_folder(spark, output_dir)
-    features, verdicts = classifier.features_and_verdicts(spark, data_dir, folder)
+    features, verdicts = classifier.features_and_verdicts(spark, data_dir, folder, features_dir)
     with classifier.training_set(features, verdicts, cutoff) as training:
         model = classifier.fit(classifier.linear_classifier(), training)
         means = training.frame.select(Summarizer.mean(F.col("features"))).first()[0]

@@ -68,9 +68,8 @@ def test_epoch_of_python_values():
 
 
 def test_ip_country(spark):
-    assert evaluate(
-        spark, values.ip_country("x"), ["GB.1.2", "na.1", "::1", ".1", None]
-    ) == ["GB", "na", "::1", "", None]
+    addresses = ["GB.1.2", "na.1", "::1", ".1", None]
+    assert evaluate(spark, values.ip_country("x"), addresses) == ["GB", "na", "::1", "", None]
 
 
 def test_null_safe_mismatch(spark):
@@ -107,6 +106,5 @@ def test_training_words_keep_empty_words_and_tabs(spark):
 
 def test_scoring_words_split_where_python_does(spark):
     every_character = "x".join(chr(point) for point in range(0xD800)) + chr(sys.maxunicode)
-    assert evaluate(
-        spark, text.split_on_whitespace("x"), [every_character, " ", None]
-    ) == [every_character.split(), [], []]
+    words = evaluate(spark, text.split_on_whitespace("x"), [every_character, " ", None])
+    assert words == [every_character.split(), [], []]

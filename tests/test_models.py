@@ -8,7 +8,7 @@ import pandas as pd
 import pytest
 
 from riskframe.errors import LoadError, OneClassError
-from riskframe.plans import models
+from riskframe.plans import features, models
 from riskframe.plans.models.classifier import model_inputs
 from tests.support import assert_same_rows, read_rows, sample_data, write_tables
 
@@ -20,6 +20,13 @@ def data_dir():
     return sample_data("sf0.01")
 
 
+@pytest.fixture(scope="module")
+def features_dir(spark, data_dir, tmp_path_factory):
+    folder = str(tmp_path_factory.mktemp("features"))
+    features.fraud_feature_view(spark, data_dir, folder)
+    return folder
+
+
 def labels(data_dir, known_before=None):
     verdicts = defaultdict(bool)
     for row in read_rows(data_dir, "fraud_labels"):
@@ -68,8 +75,9 @@ def test_training_needs_both_classes(spark, empty):
         models.fraud_model_scores(spark, empty)
 
 
-def test_both_models_beat_the_amount(spark, data_dir, tmp_path):
-    rows, fraud = models.fraud_model_comparison(spark, data_dir, str(tmp_path)).collect(), labels(data_dir)
+def test_both_models_beat_the_amount(spark, data_dir, features_dir, tmp_path):
+    rows = models.fraud_model_comparison(spark, data_dir, str(tmp_path), features_dir=features_dir).collect()
+    fraud = labels(data_dir)
     later = [(key, fraud[key]) for key, day in dates(data_dir).items() if day >= CUTOFF and key in fraud]
     assert_same_rows([row[:2] for row in rows], later)
     areas = {name: area_under_roc(rows, name, fraud) for name in ("baseline_score", "linear_score", "tree_score")}
@@ -78,10 +86,9 @@ def test_both_models_beat_the_amount(spark, data_dir, tmp_path):
     assert written == pytest.approx(areas, abs=1e-3)
 
 
-def test_walking_forward_uses_only_what_each_month_knew(spark, data_dir, tmp_path):
-    rows, fraud, days = models.fraud_walk_forward(spark, data_dir, str(tmp_path)).collect(), labels(data_dir), dates(
-        data_dir
-    )
+def test_walking_forward_uses_only_what_each_month_knew(spark, data_dir, features_dir, tmp_path):
+    rows = models.fraud_walk_forward(spark, data_dir, str(tmp_path), features_dir=features_dir).collect()
+    fraud, days = labels(data_dir), dates(data_dir)
     written = {row["test_month"]: row["area_under_roc"] for row in read_rows(str(tmp_path), "monthly_performance")}
     assert sorted(written) == ["2026-04", "2026-05", "2026-06"]
     for month, area in written.items():

@@ -31,9 +31,8 @@ def test_a_long_session_absorbs_those_within_it(spark):
 def test_presence_spans_give_the_sliding_distinct_count(spark):
     random = Random(3)
     events = [(1, random.randrange(6), random.randrange(100)) for _ in range(60)]
-    spans = sessions.presence_spans(
-        frame(spark, "key int, member int, t long", events), "key", "member", "t", 7
-    ).collect()
+    table = frame(spark, "key int, member int, t long", events)
+    spans = sessions.presence_spans(table, "key", "member", "t", 7).collect()
     for now in range(110):
         present = sum(span.enters <= now for span in spans) - sum(span.leaves <= now for span in spans)
         assert present == len({member for _, member, t in events if now - 7 <= t <= now})

@@ -47,9 +47,8 @@ def test_scores_by_hand(spark):
 
 
 def test_a_tie_is_spam(spark):
-    assert bayes.predict(
-        messages(spark, [("ham", "!!!")]), bayes.fit(messages(spark, TRAINING[:4]))
-    ).first().predicted_spam
+    balanced = bayes.fit(messages(spark, TRAINING[:4]))
+    assert bayes.predict(messages(spark, [("ham", "!!!")]), balanced).first().predicted_spam
 
 
 def test_a_saved_model_keeps_its_prior_even_without_known_words(spark, tmp_path):
