@@ -20,6 +20,16 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(java_path).getLength()
 
 
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write one small file."""
+    file_system, java_path = hadoop_path(spark, path)
+    stream = file_system.create(java_path)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
+
+
 def finished_writes(spark: SparkSession, folder: str, name: str) -> set[str]:
     """The values for which a write to ``folder/name=value`` ran to its end.
 

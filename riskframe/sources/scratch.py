@@ -45,16 +45,24 @@ class Staged:
 
     ``frame`` reads it back and ``rows`` is its row count. Aggregates passed by keyword are computed
     during the write, without a second pass, and kept in ``totals``. They also see the rows that the
-    condition ``keep`` leaves unwritten.
+    condition ``keep`` leaves unwritten. ``partition_by`` and ``compression`` go to the Parquet writer.
     """
 
-    def __init__(self, frame: DataFrame, keep: Column | None = None, **totals: Column) -> None:
+    def __init__(
+        self,
+        frame: DataFrame,
+        keep: Column | None = None,
+        partition_by: str | None = None,
+        compression: str | None = None,
+        **totals: Column,
+    ) -> None:
         spark = frame.sparkSession
         self._folder = scratch_folder(spark)
         observation = Observation()
         keep = F.lit(True) if keep is None else keep
         aggregates = [F.count_if(keep).alias("_rows"), *(total.alias(name) for name, total in totals.items())]
-        frame.observe(observation, *aggregates).where(keep).write.parquet(f"{self._folder}/rows")
+        writer = frame.observe(observation, *aggregates).where(keep).write
+        writer.parquet(f"{self._folder}/rows", partitionBy=partition_by, compression=compression)
         self.totals: dict[str, Any] = dict(observation.get)
         self.rows: int = self.totals.pop("_rows")
         self._schema = frame.schema
