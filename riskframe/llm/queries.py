@@ -3,7 +3,18 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskframe.llm import exact_dedup, language, packing, simhash, token_counts, token_files
+from riskframe.llm import (
+    bpe,
+    exact_dedup,
+    extraction,
+    language,
+    lm_scoring,
+    neighbours,
+    packing,
+    simhash,
+    token_counts,
+    token_files,
+)
 from riskframe.llm.tokenizer_files import tokenizer_path
 from riskframe.sources.scratch import output_folder
 from riskframe.sources.tables import table_path
@@ -34,6 +45,13 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's probability under a model that never saw the seventh that is ``held_out``."""
+    held_out = in_fold(2, 7)
+    scores = lm_scoring.score_documents(read_documents(spark, data_dir), train_on=~held_out)
+    return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
+
+
 def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Where every piece of every document goes in sequences of 2,048 tokens."""
     return packing_layout(read_documents(spark, data_dir), tokenizer_dir)
@@ -63,6 +81,29 @@ def document_token_counts(
     return counts.withColumn("over_limit", F.col("n_tokens") > limit)
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page, and its length in code points."""
+    texts = extraction.extract_main_text(spark.read.parquet(table_path(data_dir, "pages")))
+    return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"), "n_template_blocks")
+
+
+def byte_pair_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Encode every document and decode it again, and report the SHA-256 of the ids and of the decoded bytes."""
+    ranks = tokenizer_path(BYTE_RANKS, tokenizer_dir)
+    return bpe.encode_documents(read_documents(spark, data_dir), ranks).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.btrim(F.to_json("ids"), F.lit("[]")), 256).alias("ids_sha256"),
+        F.sha2(bpe.decode(F.col("ids"), ranks), 256).alias("decoded_sha256"),
+    )
+
+
 def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, which of its exact copies stays, and the SHA-256 of its text without white space."""
     return exact_dedup.exact_duplicates(read_documents(spark, data_dir), text_sha256=F.sha2("content", 256))
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest rows found, among all rows, for every row whose id is divisible by 100."""
+    embeddings = spark.read.parquet(table_path(data_dir, "embeddings"))
+    return neighbours.nearest_neighbours(embeddings, is_query=F.col("vec_id") % 100 == 0)
