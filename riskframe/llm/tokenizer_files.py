@@ -15,6 +15,8 @@ from riskframe.llm.words import ByChunk, Words, map_strings
 
 _LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))
 _PLAIN_WORD = re.compile(f" ?[{_LATIN_LETTERS}]+")
+# No chunk ends within a string of this form, or within the white space before it.
+_MARKER = re.compile(r"[<\[][^\s.,]+")
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -46,8 +48,9 @@ class PreTokenizer:
         added = self.tokenizer.get_added_tokens_decoder()
         normalizes = self.tokenizer.normalizer is not None
         for token in added.values():
-            if token.single_word or token.lstrip or token.rstrip or (token.normalized and normalizes):
-                raise ValueError(f"the added token {token.content} of {path} must match literally")
+            in_context = token.single_word or token.lstrip or token.rstrip or (token.normalized and normalizes)
+            if in_context or not _MARKER.fullmatch(token.content):
+                raise ValueError(f"the added token {token.content} of {path} must be a literal marker such as <|end|>")
         self._added_ids = {token.content: token_id for token_id, token in added.items()}
         longest_first = "|".join(map(re.escape, sorted(self._added_ids, key=len, reverse=True)))
         self._added = re.compile(f"({longest_first or '(?!)'})")

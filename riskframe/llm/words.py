@@ -11,7 +11,8 @@ from riskframe.llm.ragged import Ragged, bounds_of, list_bounds
 
 _ASCII_SPACE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
 # In UTF-8, every white-space character beyond ASCII starts with one of these four bytes.
-_MAY_START_SPACE = _ASCII_SPACE | np.isin(np.arange(256), [0xC2, 0xE1, 0xE2, 0xE3])
+_WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
+_STARTS_WORD = np.array([byte not in _WIDE_SPACE_LEADS if byte > 127 else chr(byte).isalnum() for byte in range(256)])
 _ASCII_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
 
 # Every kind of cut that ``split_chunks`` makes, in the surroundings that split patterns tell apart.
@@ -67,7 +68,7 @@ def split_chunks(texts: pa.Array) -> Words:
     data, edges = Ragged.from_binary(texts)
     cuts = np.zeros(len(data) + 1, bool)
     spaces = np.flatnonzero(data[:-1] <= ord(" "))
-    cuts[spaces] = _ASCII_SPACE[data[spaces]] & ~_MAY_START_SPACE[data[spaces + 1]]
+    cuts[spaces] = _ASCII_SPACE[data[spaces]] & _STARTS_WORD[data[spaces + 1]]
     cuts[edges[edges > 0] - 1] = False
     marks = np.flatnonzero((data == ord(".")) | (data == ord(",")))
     cuts[marks] = _ASCII_LETTER[data[marks - 1]]
