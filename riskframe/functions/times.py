@@ -13,28 +13,29 @@ HOUR = 60 * MINUTE
 DAY = 24 * HOUR
 WEEK = 7 * DAY
 
-_ISO_TIME = r"\A\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}(:\d{2}(\.\d+)?)?\z"
+_DATE = r"\A\d{4}-\d\d-\d\d"
+_TIME_OF_DAY = r"(?:[ T]\d\d:\d\d(?::\d\d(?:\.\d++)?+)?+)"
 _WHOLE_SECONDS_LENGTH = len("yyyy-MM-dd HH:mm:ss")
 
 
-def parse_timestamp(text: ColumnOrName) -> Column:
-    """Read an ISO date and time as a zone-less timestamp; anything else gives null."""
-    return _if_iso_time(as_column(text), as_column(text))
+def parse_timestamp(text: ColumnOrName, bare_date: bool = True) -> Column:
+    """Read an ISO date and time as a zone-less timestamp; anything else gives null.
+
+    A date alone means midnight, unless ``bare_date`` is false.
+    """
+    return _if_iso_time(as_column(text), as_column(text), bare_date)
 
 
 def epoch_seconds(text: ColumnOrName) -> Column:
-    """ISO text as whole seconds since 1970, rounded down; null if unreadable."""
+    """ISO text as whole seconds since 1970, rounded down; null if unreadable. A date alone means midnight."""
     # Leaving the fraction unread rounds down before 1970 too, where dividing would round up.
-    return F.unix_timestamp(_if_iso_time(as_column(text), F.substring(text, 1, _WHOLE_SECONDS_LENGTH)))
+    return F.unix_timestamp(_if_iso_time(as_column(text), F.substring(text, 1, _WHOLE_SECONDS_LENGTH), bare_date=True))
 
 
-def _if_iso_time(text: Column, part_to_read: Column) -> Column:
-    """A bare cast would accept a lone year and silently drop a zone offset, so the shape is checked first.
-
-    The usual form is recognised by its length and last colon, which spares most rows the pattern.
-    """
-    usual = (F.octet_length(text) == _WHOLE_SECONDS_LENGTH) & (F.substring(text, 17, 1) == ":")
-    return F.when(usual, text).when(text.rlike(_ISO_TIME), part_to_read).try_cast("timestamp_ntz")
+def _if_iso_time(text: Column, part_to_read: Column, bare_date: bool) -> Column:
+    """A bare cast would accept a lone year and silently drop a zone offset, so the shape is checked first."""
+    shape = rf"{_DATE}{_TIME_OF_DAY}{'?+' if bare_date else ''}\z"
+    return F.when(text.rlike(shape), part_to_read).try_cast("timestamp_ntz")
 
 
 def seconds_early(moment: ColumnOrName, earliest: ColumnOrName) -> Column:

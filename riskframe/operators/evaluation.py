@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskframe.functions.values import ColumnOrName, Names, as_column, as_names
+from riskframe.operators.ranking import running_totals
 from riskframe.operators.relational import named
 
 
@@ -40,9 +41,7 @@ def threshold_sweep(scored: DataFrame, by: Names, label: str, level: Column) ->
     window sees one row per level. ``positives`` and ``negatives`` count the rows exactly at the level.
     """
     keys = as_names(by)
-    levels = scored.groupBy(*keys, level.alias("level")).agg(
-        F.count_if(label).alias("positives"), F.count_if(~F.col(label)).alias("negatives")
-    )
+    levels = _count_per_level(scored, keys, label, level)
     flagged = Window.partitionBy(*keys).orderBy(F.desc("level"))
     whole = flagged.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     tp, fp = F.sum("positives").over(flagged), F.sum("negatives").over(flagged)
@@ -54,10 +53,10 @@ def threshold_sweep(scored: DataFrame, by: Names, label: str, level: Column) ->
 def curve_areas(scored: DataFrame, by: Names, label: str, score: str) -> DataFrame:
     """Per group, the areas under the ROC and precision-recall curves, with ties counting half.
 
-    Scores that agree in their first four significant digits are tied, which bounds the number of
-    points on a curve whatever the scores' range. The precision-recall area is the average precision.
+    Every distinct score is a point on the curves. The precision-recall area is the average precision.
     """
-    level = F.format_string("%.3e", F.col(score).cast("double")).cast("double")
+    levels = _count_per_level(scored, as_names(by), label, F.col(score))
+    points = running_totals(levels, by, [F.desc("level")], tp="positives", fp="negatives")
     positives, negatives = F.col("positives").cast("double"), F.col("negatives").cast("double")
     pairs_in_order = F.sum(negatives * (F.col("tp") - positives / 2))
     precisions = F.sum(positives * precision())
@@ -67,4 +66,10 @@ def curve_areas(scored: DataFrame, by: Names, label: str, score: str) -> DataFra
         "area_under_roc": F.try_divide(pairs_in_order, F.sum(positives) * F.sum(negatives)),
         "area_under_pr": F.try_divide(precisions, F.sum(positives)),
     }
-    return threshold_sweep(scored, by, label, level).groupBy(*as_names(by)).agg(*named(areas))
+    return points.groupBy(*as_names(by)).agg(*named(areas))
+
+
+def _count_per_level(scored: DataFrame, keys: list[str], label: str, level: Column) -> DataFrame:
+    return scored.groupBy(*keys, level.alias("level")).agg(
+        F.count_if(label).alias("positives"), F.count_if(~F.col(label)).alias("negatives")
+    )

@@ -5,7 +5,6 @@ None. ``inclusive`` extends it to the second ``t`` itself. Each is worked out fr
 which cost one step per row however many rows the covered span holds.
 """
 
-import math
 from abc import ABC, abstractmethod
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -14,8 +13,6 @@ from typing import NamedTuple, Protocol
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_BILLION = 1e9
-
 
 class Part(NamedTuple):
     """A value per event and the aggregate that merges such values. Equal names share their work."""
@@ -36,6 +33,12 @@ class Running(Protocol):
     def onwards(self, part: Part, offset: int) -> Column:
         """The part merged over the events from the offset to at least the current row."""
 
+    def this_period(self, part: Part, seconds: int, offset: int) -> Column:
+        """With time cut into periods of ``seconds``: the part merged from this period's start through the offset."""
+
+    def last_period(self, part: Part, seconds: int) -> Column:
+        """The part merged over those events of the period before that are at most ``seconds`` old."""
+
 
 @dataclass(frozen=True, kw_only=True)
 class Measure(ABC):
@@ -63,7 +66,8 @@ class Measure(ABC):
     def _end(self) -> int:
         return 0 if self.inclusive else -1
 
-    def _total(self, running: Running, name: str, value: Column) -> Column:
+    def _count(self, running: Running, name: str, value: Column) -> Column:
+        """Whole numbers subtract exactly, so a span's count is the difference of two running counts."""
         part = Part(name, value, F.sum)
         total = F.zeroifnull(running.through(part, self._end))
         if self.seconds is None:
@@ -96,7 +100,7 @@ class Count(_OfEvents):
     """The number of events; 0 if there are none."""
 
     def evaluate(self, running: Running) -> Column:
-        return self._total(running, f"count_{self.where}", self._selected(F.lit(1)))
+        return self._count(running, f"count_{self.where}", self._selected(F.lit(1)))
 
     def report(self, value: Column, has_time: Column) -> Column:
         return F.zeroifnull(super().report(value, has_time))
@@ -150,7 +154,7 @@ class _OfAmounts(Measure):
     column: str
 
     def _n_amounts(self, running: Running) -> Column:
-        return self._total(running, f"filled_{self.column}", F.col(self.column).isNotNull().cast("int"))
+        return self._count(running, f"filled_{self.column}", F.col(self.column).isNotNull().cast("int"))
 
 
 class CountValues(_OfAmounts):
@@ -164,32 +168,19 @@ class CountValues(_OfAmounts):
 
 
 class Sum(_OfAmounts):
-    """The sum of the column's non-null amounts, each taken to nine decimals; null if there are none.
+    """The sum of the column's non-null amounts; null if there are none.
 
-    Subtracting two running totals of doubles would let a large old amount blur a small recent sum. So an
-    amount is split into billions, units and billionths, whose totals are whole numbers and subtract exactly.
-    NaN and infinities are only dated, and so reach just the spans that contain one.
+    Amounts are only ever added, so none outside a span can blur its sum, however large. With time cut into
+    periods as long as the span, a span is the end of one period and the beginning of the next.
     """
 
     def evaluate(self, running: Running) -> Column:
-        amount = F.col(self.column).cast("double")
-        finite = F.when(F.abs(amount) < math.inf, amount)
-        billions = F.rint(finite / _BILLION)
-        rest = finite - billions * _BILLION
-        units = F.rint(rest)
-
-        def total(name: str, digits: Column) -> Column:
-            return self._total(running, f"{name}_{self.column}", digits)
-
-        def infinity(name: str, value: float) -> Column:
-            # NaN counts as both infinities, whose sum it is.
-            seen = self._last_time(running, f"{name}_{self.column}", amount.isin(value, math.nan))
-            return F.when(seen.isNotNull(), value).otherwise(0.0)
-
-        whole = total("billions", billions) * _BILLION + total("units", units)
-        fraction = total("billionths", F.rint((rest - units) * _BILLION)) / _BILLION
-        unbounded = infinity("above", math.inf) + infinity("below", -math.inf)
-        return F.when(self._n_amounts(running) > 0, whole + fraction + unbounded)
+        amounts = Part(f"sum_{self.column}", F.col(self.column).cast("double"), F.sum)
+        if self.seconds is None:
+            return running.through(amounts, self._end)
+        earlier = running.last_period(amounts, self.seconds)
+        later = running.this_period(amounts, self.seconds, self._end)
+        return F.coalesce(earlier + later, earlier, later)
 
 
 class Mean(Sum):

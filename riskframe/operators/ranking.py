@@ -1,8 +1,8 @@
-"""Top-k reports, and exact ranks over a whole table without sorting it in one task."""
+"""Top-k reports, and exact ranks and running totals without sorting a whole table or group in one task."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskframe.functions.values import ColumnOrName, Names, as_names
@@ -43,3 +43,23 @@ def global_rank(frame: DataFrame, order: Sequence[ColumnOrName], name: str) -> D
         rows_before += size
     ranked = ranged.join(F.broadcast(report_frame(frame.sparkSession, offsets, "_range int, _offset long")), "_range")
     return ranked.select(*frame.columns, (F.col("_offset") + F.col(name)).alias(name))
+
+
+def running_totals(frame: DataFrame, by: Names, order: Sequence[ColumnOrName], **amounts: str) -> DataFrame:
+    """Add under each name the sum of a column over the group's rows up to this one, ties included.
+
+    The rows are cut into ranges and written once, so a group of any size is spread over many tasks. A total
+    is the running sum within the row's range plus the sums of the group's earlier ranges. Null is a key.
+    """
+    keys = as_names(by)
+    cut = {"_group": F.struct(F.lit(0), *keys), "_range": F.spark_partition_id()}
+    ranged = materialize(frame.repartitionByRange(*keys, *order).withColumns(cut))
+    # This window holds one row per range of a group.
+    earlier_ranges = Window.partitionBy("_group").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = ranged.groupBy(*cut).agg(*[F.sum(column).alias(f"_{name}") for name, column in amounts.items()])
+    offsets = offsets.withColumns({f"_{name}": F.sum(f"_{name}").over(earlier_ranges) for name in amounts})
+
+    def total(name: str) -> Column:
+        return F.zeroifnull(f"_{name}") + F.sum(amounts[name]).over(Window.partitionBy(*cut).orderBy(*order))
+
+    return ranged.join(offsets, list(cut)).select(*frame.columns, *[total(name).alias(name) for name in amounts])

@@ -1,6 +1,7 @@
 """Finding the keys that hold too many rows for one task."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,28 +18,38 @@ _MAX_BUSY_KEYS = 10_000
 _EXPECTED_HITS = 300
 
 
-def busy_keys(frames: Sequence[DataFrame], by: Names) -> Column | None:
-    """A condition that holds for the rows of the frames' busy keys, or None if they have none.
+class Busy(NamedTuple):
+    """Conditions that hold for the rows of busy keys, and of their busy moments. None where there are none."""
+
+    keys: Column | None
+    moments: Column | None
+
+
+def find_busy(rows: DataFrame, by: Names, time: str, further: Sequence[DataFrame] = ()) -> Busy:
+    """In one pass, the keys that are busy in all the frames together, and the times at which one is in ``rows``.
 
     A key is busy when it would fill a shuffle partition of average size by itself, or when it has as many
-    rows as ``spark.riskframe.busyKeyRows``, if that is set. At most the 10,000 busiest keys are named, as
-    8-byte hashes; no other key can then hold over a 10,000th of the rows.
+    rows as ``spark.riskframe.busyKeyRows``, if that is set. At most the 10,000 busiest are named, as
+    8-byte hashes; no other can then hold over a 5,000th of the rows.
 
     Sizes are estimated from a sample of the key columns. The answer only chooses between two exact ways
     of computing, so a wrong estimate can cost time but never changes a result.
     """
-    keys, spark = as_names(by), frames[0].sparkSession
+    spark = rows.sparkSession
     configured = spark.conf.get(BUSY_ROWS_SETTING, None)
     min_rows = int(configured or _MIN_BUSY_ROWS)
     fraction = min(1.0, _EXPECTED_HITS / min_rows)
-    key_hash = F.xxhash64(*[F.col(key).cast("string") for key in keys])
-
-    sample = stack(frame.select(*keys).sample(fraction, seed=0) for frame in frames)
-    large = sample.select(key_hash.alias("hash")).rollup("hash").count().where(F.col("count") >= min_rows * fraction)
-    hits = dict(large.orderBy(F.desc("count")).limit(_MAX_BUSY_KEYS + 1).collect())
-    all_hits = hits.pop(None, 0)
-    busy = [found for found, n in hits.items() if configured or n * _shuffle_partitions(spark) >= all_hits]
-    return key_hash.isin(busy) if busy else None
+    key_hash = F.xxhash64(*[F.col(key).cast("string") for key in as_names(by)])
+    moment_hash = F.xxhash64(key_hash, time)
+
+    own = rows.sample(fraction, seed=0).select(key_hash.alias("key"), moment_hash.alias("moment"))
+    sample = stack([own, *(frame.sample(fraction, seed=0).select(key_hash.alias("key")) for frame in further)])
+    sizes = sample.rollup("key", "moment").agg(F.count("*").alias("hits"), F.grouping("moment").alias("all_moments"))
+    large = sizes.where(F.col("hits") >= min_rows * fraction).orderBy(F.desc("hits")).limit(_MAX_BUSY_KEYS + 1).collect()
+    busy = [row for row in large if configured or row.hits * _shuffle_partitions(spark) >= large[0].hits]
+    keys = [row.key for row in busy if row.all_moments and row.key is not None]
+    moments = [row.moment for row in busy if row.moment is not None]
+    return Busy(key_hash.isin(keys) if keys else None, moment_hash.isin(moments) if moments else None)
 
 
 def _shuffle_partitions(spark: SparkSession) -> int:

@@ -1,15 +1,15 @@
 """Point-in-time history: what was known about a key at the second of each of its rows.
 
-The rows and the events that they look back on are stacked into one timeline per key. One sorted pass
-gives running aggregates, from which every measure follows. So there is a single shuffle, no pairs are
+The rows and the events that they look back on are stacked into one timeline per key. Sorted passes over it
+give running aggregates, from which every measure follows. So there is a single shuffle, no pairs are
 formed, and no sliding frame is aggregated over and over.
 
-That pass would put a busy key's whole history into one task, so busy keys take a longer way:
+Those passes would put a busy key's whole history into one task, so busy keys take a longer way:
 
 1. Their events are aggregated to one row per second, with a partial aggregate before the shuffle.
 2. The timeline is cut into blocks. A block also gets a copy of the seconds just before it that its
    trailing spans reach, and one row that carries the totals of everything older.
-3. The same pass runs over each block, whose size the calendar bounds whatever the data volume.
+3. The same passes run over each block, whose size the calendar bounds whatever the data volume.
 4. The answers meet the key's rows in the main shuffle, second by second, which spreads them evenly.
 """
 
@@ -23,7 +23,7 @@ from riskframe.functions.times import DAY, period_number
 from riskframe.functions.values import Names, any_of, as_names
 from riskframe.operators.measures import Count, Latest, Measure, Part, Sum
 from riskframe.operators.relational import named, stack
-from riskframe.operators.skew import busy_keys
+from riskframe.operators.skew import find_busy
 
 BLOCK_SECONDS = 4 * DAY
 
@@ -54,7 +54,7 @@ class History:
     ``measures`` look at ``base`` itself, and ``others`` at further tables with the same key columns.
     ``time`` holds whole epoch seconds. A null key or time matches nothing, on either side.
 
-    Creating a history runs one small job to find the busy keys. It samples all the tables, or only
+    Creating a history runs one small job to find the busy keys and seconds. It samples all the tables, or only
     ``sized_by`` where the others are derived from those.
     """
 
@@ -75,11 +75,13 @@ class History:
         self._time = time
         self._measures = {name: measure for events in tables for name, measure in events.measures.items()}
         self._sources = [_Source(events, self._keys, number) for number, events in enumerate(tables)]
+        self._suffixes = {name: column for source in self._sources for name, column in source.suffixes.items()}
         self._running = {name: column for source in self._sources for name, column in source.running.items()}
         self._values = {name: value for source in self._sources for name, value in source.values.items()}
         self._reach = max(source.reach for source in self._sources)
         self._block_seconds = max(block_seconds, self._reach)
-        self._is_busy = busy_keys(sized_by or [events.frame for events in tables], by)
+        further = [frame for frame in sized_by or [events.frame for events in tables] if frame is not base]
+        self._is_busy, self._is_crowded = find_busy(base.withColumn(_SECOND, _second_of(time)), by, _SECOND, further)
 
     def attach(self, rows: DataFrame | None = None) -> DataFrame:
         """Add the measures to the base table, or to ``rows``: all of its rows with further columns."""
@@ -106,18 +108,17 @@ class History:
             }
         has_key, has_time = ~any_of(*map(F.isnull, self._keys)), F.col(_SECOND) != _NEVER
         added = {name: self._measures[name].report(F.when(has_key, values[name]), has_time) for name in values}
-        return timeline.withColumns(running).where(_WANTED).select(*columns, *named(added))
+        return timeline.withColumns(self._suffixes).withColumns(running).where(_WANTED).select(*columns, *named(added))
 
     def _brought_together(self, rows: DataFrame, answers: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Give a busy key's rows and answer of each second a block of their own.
 
         Should even that second be busy, its rows are salted and each share gets a copy of the answer.
         """
-        is_crowded = busy_keys([self._base.withColumn(_SECOND, _second_of(self._time))], [*self._keys, _SECOND])
         salt, last_salt = F.lit(0), F.lit(0)
-        if is_crowded is not None:
-            salt = F.when(is_crowded, F.spark_partition_id() % _SALTS).otherwise(0)
-            last_salt = F.when(is_crowded, _SALTS - 1).otherwise(0)
+        if self._is_crowded is not None:
+            salt = F.when(self._is_crowded, F.spark_partition_id() % _SALTS).otherwise(0)
+            last_salt = F.when(self._is_crowded, _SALTS - 1).otherwise(0)
         block = F.col(_SECOND) * _SALTS
         return (
             rows.withColumn(_BLOCK, F.when(self._is_busy, block + salt).otherwise(0)),
@@ -133,7 +134,8 @@ class History:
         if any(measure.seconds is None for measure in self._measures.values()):
             timeline = stack([timeline, self._carried_totals(timeline)])
         answer = F.struct(*named(self._values)).alias(_ANSWER)
-        return timeline.withColumns(self._running).where(_WANTED).select(*self._keys, _SECOND, answer)
+        measured = timeline.withColumns(self._suffixes).withColumns(self._running)
+        return measured.where(_WANTED).select(*self._keys, _SECOND, answer)
 
     def _carried_totals(self, timeline: DataFrame) -> DataFrame:
         """A first row for each block, with the parts merged over all seconds too old to be copied into it."""
@@ -214,6 +216,7 @@ class _Source:
         self.time = F.col(_SECOND)
         self.reach = max((measure.seconds or 0 for measure in events.measures.values()), default=0)
         self.parts: dict[str, Part] = {}
+        self.suffixes: dict[str, Column] = {}
         self.running: dict[str, Column] = {}
         self.values = {name: measure.evaluate(self) for name, measure in events.measures.items()}
 
@@ -223,6 +226,19 @@ class _Source:
     def onwards(self, part: Part, offset: int) -> Column:
         return self._register(part, f"onwards_{-offset}", _along(self._keys, backwards=True), -offset)
 
+    def this_period(self, part: Part, seconds: int, offset: int) -> Column:
+        return self._register(part, f"period_{seconds}_{-offset}", _along(self._keys, period=seconds), offset)
+
+    def last_period(self, part: Part, seconds: int) -> Column:
+        """Every row first learns the rest of its own period. A row then asks the oldest row within its reach."""
+        column = self._prefix + part.name
+        rest, oldest = f"{column}_rest_{seconds}", f"_oldest_{seconds}"
+        self.parts[column] = part
+        self.suffixes[rest] = part.merge(F.col(column)).over(_along(self._keys, backwards=True, period=seconds))
+        reach = _along(self._keys, backwards=True).rangeBetween(Window.unboundedPreceding, seconds)
+        self.running |= {oldest: F.last(_SECOND).over(reach), f"{oldest}{rest}": F.last(rest).over(reach)}
+        return F.when(period_number(oldest, seconds) < period_number(self.time, seconds), F.col(f"{oldest}{rest}"))
+
     def _register(self, part: Part, frame_name: str, order: WindowSpec, frame_end: int) -> Column:
         column = self._prefix + part.name
         name = f"{column}_{frame_name}"
@@ -258,8 +274,9 @@ def _second_of(time: str | None) -> Column:
     return F.lit(_ALWAYS) if time is None else F.coalesce(time, F.lit(_NEVER))
 
 
-def _along(keys: Sequence[str], backwards: bool = False) -> WindowSpec:
-    return Window.partitionBy(*keys, _BLOCK).orderBy(F.desc(_SECOND) if backwards else _SECOND)
+def _along(keys: Sequence[str], backwards: bool = False, period: int | None = None) -> WindowSpec:
+    same_period = [period_number(_SECOND, period)] if period else []
+    return Window.partitionBy(*keys, _BLOCK, *same_period).orderBy(F.desc(_SECOND) if backwards else _SECOND)
 
 
 def _without_unmeasured(events: Events) -> Events:

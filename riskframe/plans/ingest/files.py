@@ -35,7 +35,7 @@ def screen_records(files: DataFrame, table: Table) -> DataFrame:
     problem = (
         F.when(~F.col("well_formed"), "shape")
         .when(F.col(table.key).isNull(), "key")
-        .when(F.col(table.time).isNotNull() & parse_timestamp(table.time).isNull(), "time")
+        .when(F.col(table.time).isNotNull() & parse_timestamp(table.time, bare_date=False).isNull(), "time")
         .when(any_of(*[~number.rlike(_PLAIN_NUMBER) for number in numbers]), "number")
     )
     accepted = F.col("problem").isNull()

@@ -9,7 +9,7 @@ from riskframe.operators.median import exact_median
 from riskframe.operators.relational import named, stack
 from riskframe.plans.quality import rules
 from riskframe.schemas import ALLOWED_VALUES, LOGIN_EVENTS, PAYMENT_TABLES, TRANSFERS, USERS, Table
-from riskframe.sources.scratch import materialize
+from riskframe.sources.scratch import Staged, materialize
 from riskframe.sources.tables import read_payment_tables, read_raw, read_table, with_derived_columns
 
 _OUTER_SPACES = " \u00a0"
@@ -85,14 +85,11 @@ def daily_quality_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _daily_counts(raw: DataFrame, table: Table, users: DataFrame) -> DataFrame:
-    # The load enforces primary keys, so only a table without one needs its whole rows compared.
-    different = raw.withColumn("count", F.lit(1)) if table.key else raw.groupBy(*table.columns).count()
-
     def rows_where(condition: Column) -> Column:
         return F.sum(F.when(condition, F.col("count")).otherwise(0))
 
     return (
-        with_derived_columns(different, table)
+        with_derived_columns(_different_rows(raw, table), table)
         .join(users.select("user_id", F.lit(True).alias("_known")), "user_id", "left")
         .withColumn("_day", period_start(table.epoch, DAY))
         .groupBy("_day")
@@ -108,6 +105,19 @@ def _daily_counts(raw: DataFrame, table: Table, users: DataFrame) -> DataFrame:
     )
 
 
+def _different_rows(raw: DataFrame, table: Table) -> DataFrame:
+    """Each different row with its ``count``. Where there is a key, only rows that repeat one are compared whole."""
+    if not table.key:
+        return raw.groupBy(*table.columns).count()
+    repeated = Staged(checks.duplicate_keys(raw, table.key).select(F.col(table.key).alias("_key")))
+    single = raw.withColumn("count", F.lit(1).cast("long"))
+    if not repeated.rows:
+        return single
+    same_key = F.col(table.key).eqNullSafe(F.col("_key"))
+    compared = raw.join(repeated.frame, same_key, "left_semi").groupBy(*table.columns).count()
+    return single.join(repeated.frame, same_key, "left_anti").unionByName(compared)
+
+
 def fx_rate_outliers(spark: SparkSession, data_dir: str, *, low: float = 0.9, high: float = 1.1) -> DataFrame:
     """Find positive exchange rates that are far from the exact median for their day and currency pair."""
     market = ["created_date", "send_currency", "receive_currency"]

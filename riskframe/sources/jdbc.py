@@ -12,8 +12,16 @@ from riskframe.sources.scratch import scratch_folder
 
 SETTING_PREFIX = "spark.riskframe.jdbc."
 
-# Some databases cannot index the type that Spark picks for text.
-_KEY_TYPE = "VARCHAR(4000)"
+# The databases that cannot index long values of the type that Spark picks for text, and the longest type they can.
+_KEY_TYPES = {
+    "db2": "VARCHAR(1000)",
+    "derby": "VARCHAR(32672)",
+    "h2": "VARCHAR(1000000)",
+    "mariadb": "VARCHAR(768)",
+    "mysql": "VARCHAR(768)",
+    "oracle": "VARCHAR(4000)",
+    "sqlserver": "VARCHAR(900)",
+}
 _ROWS_PER_BATCH = 10_000
 
 
@@ -40,6 +48,11 @@ class Database:
         configured_url = options.pop("url", None)
         return cls(spark, url or configured_url or _embedded_url(spark), options)
 
+    @property
+    def key_type(self) -> str | None:
+        """The type for a text key, or None where the database's own text type can be indexed."""
+        return _KEY_TYPES.get(self.url.split(":")[1].lower())
+
     def replace_table(self, frame: DataFrame, name: str, key: str | None = None, attempts: int = 3) -> int:
         """Drop the table, create it again with the frame's rows and primary key, and return its row count.
 
@@ -47,8 +60,8 @@ class Database:
         reveals that, and the load starts over.
         """
         writer = self._writer(frame, name).mode("overwrite")
-        if key and dict(frame.dtypes)[key] == "string":
-            writer = writer.option("createTableColumnTypes", f"{key} {_KEY_TYPE}")
+        if key and dict(frame.dtypes)[key] == "string" and self.key_type:
+            writer = writer.option("createTableColumnTypes", f"{key} {self.key_type}")
         expected = frame.count()
         for _ in range(attempts):
             writer.save()

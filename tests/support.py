@@ -21,6 +21,8 @@ ALL_TABLES = [table for table in vars(schemas).values() if isinstance(table, Tab
 
 
 def sample_data(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
 
 

@@ -22,6 +22,7 @@ def test_epoch_seconds_are_utc_and_rounded_down(spark, zone, ansi):
         "2026-01-01 00:00:00": 1767225600,
         "2026-01-01T00:00:00.999": 1767225600,
         "2026-01-01 00:01": 1767225660,
+        "2026-01-01": 1767225600,
         # New York's clocks skip this hour.
         "2026-03-08 02:30:00": 1772937000,
         "1969-12-31 23:59:59.5": -1,
@@ -33,11 +34,17 @@ def test_epoch_seconds_are_utc_and_rounded_down(spark, zone, ansi):
 
 @pytest.mark.parametrize("parse", [times.epoch_seconds, times.parse_timestamp])
 def test_anything_but_a_real_zoneless_date_and_time_is_null(spark, parse):
-    unreadable = [None, "", "2026", "2026-03-14", "2026-02-30 00:00:00", "2026-03-14 24:00:01", "14/03/2026 09:30:05"]
+    unreadable = [None, "", "2026", "2026-03", "2026-02-30 00:00:00", "2026-03-14 24:00:01", "14/03/2026 09:30:05"]
     unreadable += ["2026-03-14 09:30:05+02:00", "2026-03-14 09:30:05 or so", "2026-03-14 09:30:05\n"]
+    unreadable += ["2026-03-14 09:30:5Z", " 2026-3-14 09:30:05", "2026-03-14 09:30:5 ", "2026-03-14T"]
     assert evaluate(spark, parse("x"), unreadable) == [None] * len(unreadable)
 
 
+def test_a_bare_date_can_be_refused(spark):
+    assert evaluate(spark, times.parse_timestamp("x"), ["2026-03-14"]) == [datetime(2026, 3, 14)]
+    assert evaluate(spark, times.parse_timestamp("x", bare_date=False), ["2026-03-14"]) == [None]
+
+
 def test_parse_timestamp_keeps_fractions(spark):
     assert evaluate(spark, times.parse_timestamp("x"), ["2026-03-14T09:30:05.25"]) == [
         datetime(2026, 3, 14, 9, 30, 5, 250_000)

@@ -83,7 +83,7 @@ def test_both_models_beat_the_amount(spark, data_dir, features_dir, tmp_path):
     areas = {name: area_under_roc(rows, name, fraud) for name in ("baseline_score", "linear_score", "tree_score")}
     assert min(areas["linear_score"], areas["tree_score"]) > max(0.85, areas["baseline_score"])
     written = {row["score_name"]: row["area_under_roc"] for row in read_rows(str(tmp_path), "model_comparison")}
-    assert written == pytest.approx(areas, abs=1e-3)
+    assert written == pytest.approx(areas, abs=1e-9)
 
 
 def test_walking_forward_uses_only_what_each_month_knew(spark, data_dir, features_dir, tmp_path):
@@ -98,7 +98,7 @@ def test_walking_forward_uses_only_what_each_month_knew(spark, data_dir, feature
             (key, month, fraud[key], available) for key, day in days.items() if day[:7] == month and key in fraud
         ]
         assert_same_rows([row[:4] for row in scored], expected)
-        assert 0.85 <= area == pytest.approx(area_under_roc(scored, "score", fraud), abs=1e-3)
+        assert 0.85 <= area == pytest.approx(area_under_roc(scored, "score", fraud), abs=1e-9)
 
 
 def test_a_month_with_nothing_to_learn_from_still_has_its_rows(spark):

@@ -116,6 +116,21 @@ def test_curve_areas_match_their_definitions(spark):
     assert_same_rows(areas.collect(), [(len(positives), len(negatives), roc, precision)])
 
 
+def test_scores_that_differ_only_in_late_digits_are_not_tied(spark):
+    rows = [(group, n >= 100, 0.99999 + n * 1e-15) for group in ("a", None) for n in range(200)]
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+        areas = evaluation.curve_areas(frame(spark, "g string, label boolean, score double", rows), "g", "label", "score")
+    assert_same_rows(areas.collect(), [(group, 100, 100, 1.0, 1.0) for group in ("a", None)])
+
+
+def test_running_totals_run_on_across_ranges_and_include_ties(spark):
+    rows = [(None if n % 3 else 1, n // 4, n) for n in range(300)]
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+        totals = ranking.running_totals(frame(spark, "g int, t int, v int", rows), "g", ["t"], total="v")
+    expected = [(g, t, v, sum(row[2] for row in rows if row[0] == g and row[1] <= t)) for g, t, v in rows]
+    assert_same_rows(totals.collect(), expected)
+
+
 def test_rates_are_null_for_an_absent_class(spark):
     counts = evaluation.confusion(frame(spark, "label boolean, flagged boolean", [(False, True)]), "label", "flagged")
     assert tuple(counts.select(evaluation.recall(), evaluation.false_positive_rate()).first()) == (None, 1.0)

@@ -3,7 +3,7 @@
 from datetime import date
 
 from riskframe.plans import quality, reports
-from tests.support import write_tables
+from tests.support import assert_same_rows, write_tables
 
 
 def test_each_planted_fault_is_counted_once(spark, tmp_path):
@@ -55,3 +55,17 @@ def test_each_planted_fault_is_counted_once(spark, tmp_path):
 def test_empty_tables_give_a_zero_for_every_check(spark, empty):
     assert [row.n for row in quality.validate_payment_tables(spark, empty).collect()] == [0] * 37
     assert tuple(reports.star_join_check(spark, empty).first()) == (0, 0, 0, 0, 0, True)
+
+
+def test_the_daily_trend_counts_repeated_transfers_but_not_rival_versions(spark, tmp_path):
+    def transfer(key, day, **changes):
+        sound = {"user_id": "U", "device_id": "d", "ip_address": "GB.1", "created_ts": f"2026-01-{day:02} 23:59:59"}
+        return {"transaction_id": key, **sound, **changes}
+
+    transfers = [*[transfer("A", 1)] * 3, transfer("A", 1, device_id=None), *[transfer(None, 1, user_id="u")] * 2]
+    transfers += [transfer("B", 1), transfer("C", 8, ip_address=None), transfer("D", 16)]
+    trend = quality.daily_quality_trend(spark, write_tables(tmp_path, users=[{"user_id": "U"}], transfers=transfers))
+    assert_same_rows(
+        trend.drop("table_name").collect(),
+        [("2026-01-01", 7, 3, 2, 1, 0, None), ("2026-01-08", 1, 0, 0, 0, 1, 1.0), ("2026-01-16", 1, 0, 0, 0, 0, None)],
+    )

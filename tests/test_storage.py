@@ -113,3 +113,9 @@ def test_the_database_is_taken_from_settings_and_its_secrets_are_not_shown(spark
         database = Database.configured(spark)
     assert (database.url, database.options) == ("jdbc:example:payments", {"password": "made-up"})
     assert "made-up" not in repr(database)
+
+
+def test_keys_are_limited_in_length_only_where_the_database_forces_it(spark):
+    assert Database(spark, "jdbc:postgresql:payments").key_type is None
+    long_keys = frame(spark, "id string", [("k" * 5000 + ending,) for ending in "ab"])
+    assert Database.configured(spark).replace_table(long_keys, "long_keys", key="id") == 2

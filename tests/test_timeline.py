@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from riskframe.operators import timeline
 from riskframe.operators.measures import Attribute, Count, CountValues, FirstTime, LastTime, Latest, Mean, Sum
-from riskframe.operators.skew import BUSY_ROWS_SETTING, busy_keys
+from riskframe.operators.skew import BUSY_ROWS_SETTING, find_busy
 from riskframe.operators.timeline import Events, History
 from tests.support import assert_same_rows, frame, settings
 
@@ -82,15 +82,17 @@ def test_every_measure_matches_brute_force(spark, any_way):
 
 
 def test_an_extreme_amount_only_reaches_the_spans_that_hold_it(spark, any_way):
-    values = [9e11, 0.01, 1e300, 0.02, math.nan, 0.03, math.inf, 0.04, 0.0]
+    extremes = [9e11, 1e300, 1e34, 3.4028235e38, 1.2345678e25, math.nan, math.inf]
+    values = [value for extreme in extremes for value in (extreme, 25.0, 3e9, 4e-10, 4e-10)]
     rows = frame(spark, "key int, t long, v double", [(1, t, v) for t, v in enumerate(values)])
-    sums = timeline.trailing_sum(rows, "key", "t", "v", seconds=1, name="total")
-    assert_same_rows(sums.select("t", "total").collect(), enumerate([None, *values[:-1]]))
+    sums = timeline.trailing_sum(rows, "key", "t", "v", seconds=2, name="total")
+    expected = [(t, sum(values[max(t - 2, 0) : t]) if t else None) for t in range(len(values))]
+    assert_same_rows(sums.select("t", "total").collect(), expected)
 
 
-def test_amounts_that_cancel_give_exactly_zero(spark):
-    rows = frame(spark, "key int, t long, v double", [(1, t, v) for t, v in enumerate([0.1, 0.2, -0.3, 5.0])])
-    assert History(rows, "key", "t", {"mean": Mean("v")}).attach().where("t = 3").first()["mean"] == 0.0
+def test_tiny_amounts_are_not_rounded_away(spark, any_way):
+    rows = frame(spark, "key int, t long, v double", [(1, t, v) for t, v in enumerate([4e-10, 4e-10, 5.0])])
+    assert History(rows, "key", "t", {"mean": Mean("v")}).attach().where("t = 2").first()["mean"] == 4e-10
 
 
 def test_trailing_spans_include_their_far_end_but_not_the_current_second(spark):
@@ -135,8 +137,10 @@ def test_a_span_must_be_positive():
         Count(seconds=0)
 
 
-def test_busy_keys_finds_the_large_ones_including_null(spark):
-    n = F.col("id")
-    rows = spark.range(300_000).select(F.when(n % 3 == 0, -1).when(n % 3 == 1, n).alias("key"))
-    assert_same_rows(rows.where(busy_keys([rows], "key")).distinct().collect(), [(-1,), (None,)])
-    assert busy_keys([rows.where("key >= 0")], "key") is None
+def test_busy_keys_and_their_busy_moments_are_found_including_null(spark):
+    rows = spark.range(300_000).selectExpr("CASE id % 3 WHEN 0 THEN -1 WHEN 1 THEN id END AS key", "id")
+    rows = rows.withColumn("t", F.when(F.col("key") == -1, 7).otherwise(F.col("id")))
+    busy = find_busy(rows, "key", "t")
+    assert_same_rows(rows.where(busy.keys).select("key").distinct().collect(), [(-1,), (None,)])
+    assert_same_rows(rows.where(busy.moments).select("key", "t").distinct().collect(), [(-1, 7)])
+    assert find_busy(rows.where("key >= 0"), "key", "t") == (None, None)
