@@ -1,12 +1,21 @@
 """Errors that stop a job because its input cannot give a trustworthy result."""
 
+from pyspark.sql import DataFrame
+
 
 class DataError(ValueError):
     """The input breaks a rule that the job depends on."""
 
 
 class LoadError(DataError):
-    """Rows cannot be stored: a key is null or repeated, or a value is unreadable."""
+    """Rows cannot be stored: a key is null or repeated, or a value is unreadable.
+
+    Where keys are at fault, ``repeated`` lists every repeated one.
+    """
+
+    def __init__(self, message: str, repeated: DataFrame | None = None) -> None:
+        super().__init__(message)
+        self.repeated = repeated
 
 
 class OneClassError(DataError):

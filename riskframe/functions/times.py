@@ -61,6 +61,12 @@ def date_string(epoch: ColumnOrName) -> Column:
     return F.date_from_unix_date(period_number(epoch, DAY).cast("int")).cast("string")
 
 
+def month_number(epoch: ColumnOrName) -> Column:
+    """The UTC month of epoch seconds as a number such as 202603."""
+    day = F.date_from_unix_date(period_number(epoch, DAY).cast("int"))
+    return 100 * F.year(day) + F.month(day)
+
+
 def hour_of_day(epoch: ColumnOrName) -> Column:
     """The UTC hour of epoch seconds, 0 to 23."""
     return F.pmod(period_number(epoch, HOUR), F.lit(24)).cast("int")

@@ -8,6 +8,7 @@ alone and so give different scores.
 
 import math
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -35,6 +36,11 @@ class WordModel:
     def n_messages(self) -> int:
         return sum(self.messages.values())
 
+    @cached_property
+    def log_likelihoods(self) -> Lexicon:
+        """Prepared once per model, so that a stream does not measure and stage it again for every batch."""
+        return _log_lexicon(self.words, ["word"])
+
     def prior(self, label: str = "spam") -> float:
         """The class's share of the training messages."""
         return self.messages[label] / self.n_messages
@@ -97,7 +103,12 @@ def log_scores(messages: DataFrame, model: WordModel) -> DataFrame:
 
     A score is the log of the class prior plus the log likelihood of every known word occurrence.
     """
-    return _score(messages, model.words, ["word"], {c: F.lit(math.log(model.prior(c))) for c in CLASSES})
+    return _score(messages, model.log_likelihoods, {c: F.lit(math.log(model.prior(c))) for c in CLASSES})
+
+
+def known_word_counts(messages: DataFrame, model: WordModel) -> DataFrame:
+    """Replace ``text`` by ``n_words`` and ``n_known``. This needs no prior, so any model will do."""
+    return _word_totals(messages, model.log_likelihoods).drop(*[f"{c}_score" for c in CLASSES])
 
 
 def predict(messages: DataFrame, model: WordModel) -> DataFrame:
@@ -151,7 +162,7 @@ def cross_predict(messages: DataFrame, folds: int) -> DataFrame:
     )
     n_train = per_fold("messages", "spam") + per_fold("messages", "non_spam")
     priors = {c: F.log(per_fold("messages", c) / n_train) for c in CLASSES}
-    return _with_verdict(_score(messages, models, ["word", "fold"], priors))
+    return _with_verdict(_score(messages, _log_lexicon(models, ["word", "fold"]), priors))
 
 
 def in_class(label: str) -> Column:
@@ -177,10 +188,17 @@ def _require_both_classes(messages: dict[str, int]) -> None:
         raise OneClassError(f"training needs messages of both classes, but has {messages}")
 
 
-def _score(messages: DataFrame, words: DataFrame, on: list[str], log_priors: dict[str, Column]) -> DataFrame:
-    logs = Lexicon(words.select(*on, _frequency(), *[F.log(f"{c}_prob").alias(f"{c}_score") for c in CLASSES]), on)
-    totals = logs.totals(messages.withColumn("word", F.explode_outer(split_on_whitespace("text"))).drop("text"))
-    return totals.withColumns({f"{c}_score": F.col(f"{c}_score") + log_priors[c] for c in CLASSES})
+def _log_lexicon(words: DataFrame, on: list[str]) -> Lexicon:
+    return Lexicon(words.select(*on, _frequency(), *[F.log(f"{c}_prob").alias(f"{c}_score") for c in CLASSES]), on)
+
+
+def _word_totals(messages: DataFrame, logs: Lexicon) -> DataFrame:
+    return logs.totals(messages.withColumn("word", F.explode_outer(split_on_whitespace("text"))).drop("text"))
+
+
+def _score(messages: DataFrame, logs: Lexicon, log_priors: dict[str, Column]) -> DataFrame:
+    scores = {f"{c}_score": F.col(f"{c}_score") + log_priors[c] for c in CLASSES}
+    return _word_totals(messages, logs).withColumns(scores)
 
 
 def _frequency() -> Column:

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from riskframe.errors import LoadError
 from riskframe.functions.times import parse_timestamp, seconds_early
-from riskframe.operators.relational import fan_out, stack
+from riskframe.operators.relational import fan_out, project, stack
+
+_IDS_IN_MESSAGE = 20
 
 
 def row_count(frame: DataFrame) -> DataFrame:
@@ -66,10 +68,19 @@ def child_before_parent(child: DataFrame, parent: DataFrame, key: str, child_tim
 
 
 def enforce_primary_keys(*keyed: tuple[DataFrame, str]) -> None:
-    """Raise :class:`LoadError`, naming every fault, if any frame's key column is ever null or repeated."""
+    """Raise :class:`LoadError` if any frame's key column is ever null or repeated.
+
+    Its message counts every fault and names the first repeated ids. Its ``repeated`` frame lists them all.
+    """
     faults = stack(_key_faults(frame, key) for frame, key in keyed).where(F.col("n") > 0).collect()
     if faults:
-        raise LoadError("; ".join(f"{fault}: {n}" for fault, n in sorted(faults)))
+        repeated = stack(
+            project(duplicate_keys(frame, key), {"key": F.lit(key), "id": F.col(key).cast("string"), "copies": "n"})
+            for frame, key in keyed
+        )
+        first = repeated.dropna().orderBy("key", "id").limit(_IDS_IN_MESSAGE).collect()
+        details = [f"{row.key} {row.id!r} occurs {row.copies} times" for row in first]
+        raise LoadError("; ".join([*(f"{fault}: {n}" for fault, n in sorted(faults)), *details]), repeated)
 
 
 def _key_faults(frame: DataFrame, key: str) -> DataFrame:

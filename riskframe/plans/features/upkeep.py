@@ -36,9 +36,10 @@ def backfill_features(
     if last_day < first_day:
         raise ValueError(f"the range ends on {last_day}, before it starts on {first_day}")
     days = [str(first_day + timedelta(days=n)) for n in range((last_day - first_day).days + 1)]
-    known = read_table(spark, data_dir, TRANSFERS).where(F.col("created_epoch") < epoch_of(last_day) + DAY)
+    day_after = last_day + timedelta(days=1)
+    known = read_table(spark, data_dir, TRANSFERS, before=day_after)
 
-    rows = signals.with_new_device(known.where(F.col("created_epoch") >= epoch_of(first_day)), known)
+    rows = signals.with_new_device(read_table(spark, data_dir, TRANSFERS, first_day, day_after), known)
     rows = signals.recipient_history(known, ["distinct_senders_to_date"]).attach_to_some(rows)
     rows = signals.sender_history(known, ["txns_prior_12h", "prior_avg"]).attach_to_some(rows)
     ratio = signals.amount_vs_prior_avg().alias("amount_vs_prior_avg")
@@ -103,9 +104,8 @@ def user_profile_snapshot(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, cutoff: date = date(2026, 6, 1)
 ) -> DataFrame:
     """Store each user's behaviour as known at the start of ``cutoff``, replacing that day's snapshot."""
-    end = epoch_of(cutoff)
-    recent = end - 30 * DAY
-    transfers = read_table(spark, data_dir, TRANSFERS).where(F.col("created_epoch") < end)
+    recent = epoch_of(cutoff) - 30 * DAY
+    transfers = read_table(spark, data_dir, TRANSFERS, before=cutoff)
     sent = transfers.groupBy("user_id").agg(
         F.count("*").alias("n_transfers"),
         F.count_if(F.col("created_epoch") >= recent).alias("txns_30d"),
@@ -114,7 +114,7 @@ def user_profile_snapshot(
         F.count_distinct("device_id").alias("n_devices"),
         F.max("created_epoch").alias("last_transfer_epoch"),
     )
-    logins = read_table(spark, data_dir, LOGIN_EVENTS).where(F.col("login_epoch") < end)
+    logins = read_table(spark, data_dir, LOGIN_EVENTS, before=cutoff)
     attempts = logins.groupBy("user_id").agg(
         F.count_if(signals.login_failed() & (F.col("login_epoch") >= recent)).alias("failed_logins_30d"),
         F.max(F.when(signals.login_succeeded(), F.col("login_epoch"))).alias("last_success_epoch"),

@@ -5,10 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from riskframe.errors import DataError
 from riskframe.operators.checks import enforce_primary_keys
 from riskframe.plans.features import signals
-from riskframe.schemas import RECIPIENTS, USERS
-from riskframe.sources.scratch import output_folder
-from riskframe.sources.sinks import replace_table
-from riskframe.sources.tables import PaymentTables, read_payment_tables, table_path
+from riskframe.schemas import RECIPIENTS, TRANSFERS, USERS
+from riskframe.sources.scratch import materialize, output_folder
+from riskframe.sources.sinks import replace_by_date
+from riskframe.sources.tables import PaymentTables, is_loaded, read_payment_tables, table_path
 
 _SENDER_COUNTS = ("txns_prior_1h", "txns_prior_12h", "amount_sent_prior_1h", "amount_sent_prior_12h")
 _FAILURE_COUNTS = ("failed_logins_prior_1h", "failed_logins_prior_12h")
@@ -32,10 +32,27 @@ FEATURES = (
 )
 # Stored beside the features, so that training and alerting need not join the transfers again.
 TRANSFER_DETAILS = ("user_id", "created_epoch", "send_amount")
+# All that the features need to know of a transfer.
+TRANSFER_INPUTS = (
+    "transaction_id",
+    *TRANSFER_DETAILS,
+    "recipient_id",
+    "device_id",
+    "ip_country",
+    "created_hour",
+    "status",
+)
+
+
+def read_feature_inputs(spark: SparkSession, data_dir: str) -> PaymentTables:
+    """The tables for :func:`feature_view`. It reads transfers several times, so raw ones are parsed once first."""
+    tables = read_payment_tables(spark, data_dir)
+    narrow = tables.transfers.select(*TRANSFER_INPUTS)
+    return tables._replace(transfers=narrow if is_loaded(spark, data_dir, TRANSFERS) else materialize(narrow))
 
 
-def feature_view(tables: PaymentTables) -> DataFrame:
-    """One row per transfer with its ``TRANSFER_DETAILS`` and ``FEATURES``.
+def feature_view(tables: PaymentTables, only: DataFrame | None = None) -> DataFrame:
+    """One row per transfer, or ``only`` for some of them, with its ``TRANSFER_DETAILS`` and ``FEATURES``.
 
     The transfers are shuffled three times: by device, by recipient and by sender. The step that adds the
     most columns comes last, so they stay narrow on the way.
@@ -44,9 +61,12 @@ def feature_view(tables: PaymentTables) -> DataFrame:
     of_recipient = [*_RECIPIENT_COUNTS, "recipient_created_epoch"]
     of_sender = [*_SENDER_COUNTS, *_FAILURE_COUNTS, *_SENDER_FACTS]
 
-    rows = signals.with_new_device(transfers.withColumns(signals.context()), transfers)
-    rows = signals.recipient_history(transfers, of_recipient, recipients).attach(rows)
-    rows = signals.sender_history(transfers, of_sender, logins, users).attach(rows)
+    rows = signals.with_new_device((transfers if only is None else only).withColumns(signals.context()), transfers)
+    for history in (
+        signals.recipient_history(transfers, of_recipient, recipients),
+        signals.sender_history(transfers, of_sender, logins, users),
+    ):
+        rows = history.attach(rows) if only is None else history.attach_to_some(rows)
     derived = {
         "amount_vs_prior_avg": signals.amount_vs_prior_avg(),
         "seconds_since_login": signals.since_last_success(),
@@ -58,10 +78,10 @@ def feature_view(tables: PaymentTables) -> DataFrame:
 
 
 def write_feature_table(tables: PaymentTables, folder: str) -> DataFrame:
-    """Replace the stored feature table, check that it has one row per transfer, and read it back."""
+    """Replace the feature table, which is stored by date, check that it has one row per transfer, and read it back."""
     # A repeated account would leave it open whose country or age applies.
     enforce_primary_keys((tables.users, USERS.key), (tables.recipients, RECIPIENTS.key))
-    stored = replace_table(feature_view(tables), table_path(folder, "features"))
+    stored = replace_by_date(feature_view(tables), table_path(folder, "features"), "created_epoch")
     if stored.rows != (expected := tables.transfers.count()):
         raise DataError(f"{expected} transfers became {stored.rows} feature rows")
     return stored.frame
@@ -73,5 +93,5 @@ def read_feature_table(spark: SparkSession, folder: str) -> DataFrame:
 
 def fraud_feature_view(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the point-in-time amount, velocity, device, login, recipient and context features."""
-    features = write_feature_table(read_payment_tables(spark, data_dir), output_folder(spark, output_dir))
+    features = write_feature_table(read_feature_inputs(spark, data_dir), output_folder(spark, output_dir))
     return features.select("transaction_id", *FEATURES)

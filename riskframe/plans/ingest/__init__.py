@@ -2,7 +2,7 @@
 
 from riskframe.plans.ingest.deliveries import append_transfer_batches
 from riskframe.plans.ingest.files import load_message_exports, read_message_files, read_transfer_files
-from riskframe.plans.ingest.load import load_csv_exports
+from riskframe.plans.ingest.load import load_csv_exports, repeated_primary_keys
 from riskframe.plans.ingest.publish import load_into_database, write_entity_timelines
 from riskframe.plans.ingest.updates import duplicate_transfer_keys, rewrite_changed_days, upsert_transfers
 
@@ -14,6 +14,7 @@ __all__ = [
     "load_message_exports",
     "read_message_files",
     "read_transfer_files",
+    "repeated_primary_keys",
     "rewrite_changed_days",
     "upsert_transfers",
     "write_entity_timelines",

@@ -5,7 +5,6 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskframe.functions.values import holds
 from riskframe.schemas import TRANSFER_UPDATES, TRANSFERS
 from riskframe.sources.paths import finished_writes
 from riskframe.sources.scratch import materialize, output_folder
@@ -36,34 +35,43 @@ def read_delivered(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(f"{TRANSFERS.schema.toDDL()}, delivery string").option("basePath", path).parquet(*folders)
 
 
+def delivery_names(feed: DataFrame) -> dict[int, str]:
+    """A name for each ``batch_no`` that also depends on all its rows, in any order. A number may be used twice."""
+    content = F.xxhash64(F.to_json(F.struct("update_id", *TRANSFERS.columns))).cast("decimal(28, 0)")
+    sums = feed.groupBy("batch_no").agg(F.sum(content)).collect()
+    return {number: f"{number}-{int(total) % 2**64:016x}" for number, total in sorted(sums)}
+
+
 def append_batches(feed: DataFrame, path: str) -> DataFrame:
     """Offer the feed's batches in ascending ``batch_no`` and report the decision on each.
 
-    A batch is refused if a key is null, occurs twice in it, or is already stored. Each accepted batch
-    gets a folder of its own, and one that an earlier run finished is not written again.
+    A batch is refused if a key is null, occurs twice in it, or is already stored. Each accepted batch gets
+    a folder of its own. One that an earlier run stored with the very same rows is not written again, while
+    other rows under a used number are a new delivery.
     """
     spark = feed.sparkSession
     stored = read_delivered(spark, path)
     keys = feed.groupBy("batch_no", _KEY).agg(F.count("*").alias("copies"))
     overlaps = materialize(_overlaps(keys, stored))
-    # Both hold one row per delivery.
+    # All three hold one row per delivery.
+    names = delivery_names(feed)
     batches = sorted(_own_faults(keys).collect())
     sizes = dict(stored.groupBy("delivery").count().collect())
 
-    table_rows = sum(sizes.values()) - sum(sizes.get(str(batch.batch_no), 0) for batch in batches)
+    table_rows = sum(rows for name, rows in sizes.items() if name not in names.values())
     appended, report = [], []
     taken = _stored_keys(overlaps, appended)
     for batch in batches:
-        number = batch.batch_no
-        stored_keys = taken.get(number, 0)
+        number, name = batch.batch_no, names[batch.batch_no]
+        stored_keys = 0 if name in sizes else taken.get(number, 0)
         accepted = not (batch.null_keys or batch.repeated_keys or stored_keys)
-        if accepted and str(number) not in sizes:
+        if accepted and name not in sizes:
             rows = feed.where(F.col("batch_no") == number).select(*TRANSFERS.columns)
-            sizes[str(number)] = replace_table(rows, f"{path}/delivery={number}").rows
+            sizes[name] = replace_table(rows, f"{path}/delivery={name}").rows
             appended.append(number)
             taken = _stored_keys(overlaps, appended)
-            log.info("batch %d: %d rows appended", number, sizes[str(number)])
-        table_rows += sizes.get(str(number), 0)
+            log.info("batch %d: %d rows appended", number, sizes[name])
+        table_rows += sizes.get(name, 0)
         report.append({**batch.asDict(), "stored_keys": stored_keys, "accepted": accepted, "table_rows": table_rows})
     return report_frame(spark, report, _REPORT_SCHEMA)
 
@@ -87,8 +95,8 @@ def _overlaps(keys: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def _stored_keys(overlaps: DataFrame, appended: list[int]) -> dict[int, int]:
-    """Per batch, how many of its keys other deliveries hold, now that the ``appended`` batches are stored."""
-    stored_earlier = holds(F.col("delivery") != F.col("batch_no").cast("string"))
+    """Per batch, how many of its keys the table holds, now that the ``appended`` batches are stored."""
+    stored_earlier = F.col("delivery").isNotNull()
     stored_since = F.arrays_overlap("batches", F.lit(appended).cast("array<int>"))
     taken = overlaps.withColumn("batch_no", F.explode("batches")).where(stored_earlier | stored_since)
     return dict(taken.groupBy("batch_no").sum("count").collect())

@@ -11,10 +11,11 @@ from riskframe.operators.ranking import global_rank
 from riskframe.operators.relational import project, spread_out
 from riskframe.schemas import SMS_FILES, SMS_MESSAGES, TRANSFER_FILES, TRANSFERS, Table
 from riskframe.sources.csv import (
+    MESSAGE_COLUMNS,
     MESSAGE_ENCODING,
     MISSING_NUMBER,
     labelled_records,
-    read_whole_files,
+    read_records,
     records_by_header,
     typed_value,
 )
@@ -76,8 +77,8 @@ def load_message_exports(
 ) -> DataFrame:
     """Load the CSV files of labelled messages in ``data_dir`` as the table that the spam jobs train on.
 
-    The files have no ids, so messages are numbered in the order of their files and lines.
+    Files may be of any size. They have no ids, so messages are numbered in the order of their files and lines.
     """
-    records = labelled_records(read_whole_files(spark, data_dir), encoding).drop("raw_line")
+    records = read_records(spark, [data_dir], MESSAGE_COLUMNS, encoding).drop("raw_line")
     messages = global_rank(records, ["file_id", "record_no"], "message_id").select(*SMS_MESSAGES.columns)
     return replace_table(messages, table_path(output_folder(spark, output_dir), SMS_MESSAGES.name)).frame

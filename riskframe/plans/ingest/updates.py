@@ -13,9 +13,9 @@ from riskframe.operators.checks import duplicate_keys
 from riskframe.operators.relational import project, stack
 from riskframe.schemas import TRANSFER_UPDATES, TRANSFERS
 from riskframe.sources.keyed import KeyedTable
-from riskframe.sources.paths import exists
+from riskframe.sources.paths import is_finished
 from riskframe.sources.scratch import materialize, output_folder
-from riskframe.sources.sinks import gathered, replace_dates, replace_partitions, replace_table
+from riskframe.sources.sinks import finish_swap, gathered, replace_partitions, replace_table, swap_dates
 from riskframe.sources.tables import read_raw, read_table, table_path
 
 _KEY = TRANSFERS.key
@@ -46,15 +46,17 @@ def upsert_transfers(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def rewrite_changed_days(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep transfers in one folder per date, apply the feed to the dates it touches, and report each date."""
-    path = table_path(output_folder(spark, output_dir), "transfers_by_date")
+    folder = output_folder(spark, output_dir)
+    path, journal = table_path(folder, "transfers_by_date"), f"{folder}/date_swaps"
     initial = _never_updated(read_table(spark, data_dir, TRANSFERS).select(*TRANSFERS.columns, _DATE))
-    if not exists(spark, f"{path}/_SUCCESS"):
+    if not is_finished(spark, path):
         replace_table(gathered(initial, _DATE), path, _DATE)
+    finish_swap(spark, initial.schema, path, _DATE, journal)
 
     reader = spark.read.schema(initial.schema)
     stored = reader.parquet(path)
     before = materialize(stored.groupBy(_DATE).agg(F.count("*").alias("rows_before")))
-    touched = apply_to_dates(stored, read_table(spark, data_dir, TRANSFER_UPDATES), path)
+    touched = apply_to_dates(stored, read_table(spark, data_dir, TRANSFER_UPDATES), path, journal)
     after = reader.parquet(path).groupBy(_DATE)
     after = after.agg(F.count("*").alias("rows_after"), F.sum("send_amount").alias("amount_after"))
     return (
@@ -69,14 +71,13 @@ def rewrite_changed_days(spark: SparkSession, data_dir: str, output_dir: str | N
     )
 
 
-def apply_to_dates(stored: DataFrame, feed: DataFrame, path: str) -> list[str | None]:
+def apply_to_dates(stored: DataFrame, feed: DataFrame, path: str, journal: str) -> list[str | None]:
     """Rewrite the dates of the table at ``path`` that an update arrives on or leaves, and return them."""
     winners = materialize(newest_versions(feed.select(*stored.columns), _KEY, _VERSION))
     replaced = stored.join(winners, _KEY, "left_semi")
     # One row per calendar date.
     touched = [row[_DATE] for row in stack([winners, replaced]).select(_DATE).distinct().collect()]
-    # Reading the dates that are being replaced is safe: Spark swaps folders only after all tasks succeeded.
-    replace_dates(upsert(stored.where(is_one_of(_DATE, touched)), winners, _KEY, _VERSION), path, _DATE, touched)
+    swap_dates(upsert(stored.where(is_one_of(_DATE, touched)), winners, _KEY, _VERSION), path, _DATE, touched, journal)
     return touched
 
 

@@ -5,10 +5,9 @@ from pyspark.sql import functions as F
 
 from riskframe.operators.ranking import global_rank
 from riskframe.operators.relational import project
-from riskframe.plans.features.view import feature_view
+from riskframe.plans.features.view import feature_view, read_feature_inputs
 from riskframe.plans.models.classifier import model_inputs
 from riskframe.sources.scratch import materialize
-from riskframe.sources.tables import read_payment_tables
 
 
 def transfer_anomaly_scores(spark: SparkSession, data_dir: str, *, one_in: int = 50) -> DataFrame:
@@ -18,7 +17,7 @@ def transfer_anomaly_scores(spark: SparkSession, data_dir: str, *, one_in: int =
     transfer's distance from those means, measured in standard deviations.
     """
     inputs = model_inputs()
-    features = feature_view(read_payment_tables(spark, data_dir))
+    features = feature_view(read_feature_inputs(spark, data_dir))
     encoded = materialize(project(features, {"transaction_id": "transaction_id", **inputs}))
     moments = [F.struct(F.avg(name), F.stddev_pop(name)) for name in inputs]
     n_transfers, *usual = encoded.agg(F.count("*"), *moments).first()

@@ -15,7 +15,7 @@ from riskframe.operators.relational import named, stack
 from riskframe.operators.sampling import SEED
 from riskframe.plans.features.verdicts import labels_from
 from riskframe.plans.models import classifier
-from riskframe.plans.models.classifier import CUTOFF, created_from
+from riskframe.plans.models.classifier import CUTOFF, created_in
 from riskframe.session import side_by_side
 from riskframe.sources.scratch import output_folder
 from riskframe.sources.sinks import replace_table
@@ -46,7 +46,7 @@ def fraud_model_comparison(
     with classifier.training_set(features, verdicts, cutoff) as training:
         models = side_by_side(spark, lambda search: classifier.fit(search, training).bestModel, searches.values())
 
-    scored = features.where(created_from(cutoff)).join(labels_from(verdicts), "transaction_id")
+    scored = created_in(features, since=cutoff).join(labels_from(verdicts), "transaction_id")
     scored = scored.withColumn("baseline_score", F.zeroifnull("send_amount"))
     for name, model in zip(searches, models, strict=True):
         scored = classifier.with_score(scored, model, name)
@@ -110,7 +110,7 @@ def fraud_walk_forward(
 
     def replay(offset: int) -> DataFrame:
         start, end = _month_start(first_month, offset), _month_start(first_month, offset + 1)
-        month = features.where(created_from(start) & ~created_from(end))
+        month = created_in(features, start, end)
         with classifier.training_set(features, verdicts, start) as training:
             try:
                 month = classifier.with_score(month, classifier.fit(classifier.linear_classifier(), training))

@@ -9,15 +9,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.errors import OneClassError
-from riskframe.functions.times import epoch_of
 from riskframe.functions.values import holds, missing_to_null
 from riskframe.operators.sampling import SEED
 from riskframe.plans.features import signals
 from riskframe.plans.features.verdicts import labels_from
-from riskframe.plans.features.view import read_feature_table, write_feature_table
+from riskframe.plans.features.view import read_feature_inputs, read_feature_table, write_feature_table
 from riskframe.schemas import FRAUD_LABELS
 from riskframe.sources.scratch import Staged
-from riskframe.sources.tables import read_payment_tables, read_raw
+from riskframe.sources.tables import in_period, read_raw
 
 # Models learn from what was known before this day began, and score the transfers from then on.
 CUTOFF = date(2026, 5, 1)
@@ -78,17 +77,17 @@ def features_and_verdicts(
     if features_dir:
         features = read_feature_table(spark, features_dir)
     else:
-        features = write_feature_table(read_payment_tables(spark, data_dir), folder)
+        features = write_feature_table(read_feature_inputs(spark, data_dir), folder)
     return with_inputs(features), read_raw(spark, data_dir, FRAUD_LABELS)
 
 
-def created_from(day: date) -> Column:
-    return F.col("created_epoch") >= epoch_of(day)
+def created_in(features: DataFrame, since: date | None = None, before: date | None = None) -> DataFrame:
+    return in_period(features, "created_epoch", since, before)
 
 
 def training_set(features: DataFrame, verdicts: DataFrame, cutoff: date) -> Staged:
     """The transfers made before the cutoff, labelled by the verdicts given before it."""
-    labelled = features.where(~created_from(cutoff)).join(labels_from(verdicts, cutoff), "transaction_id")
+    labelled = created_in(features, before=cutoff).join(labels_from(verdicts, cutoff), "transaction_id")
     examples = labelled.select(_vector(), F.col("is_fraud").cast("double").alias("label"))
     return Staged(examples, n_fraud=F.count_if(F.col("label") == 1))
 
@@ -116,12 +115,20 @@ def with_score(features: DataFrame, model: Model, name: str = "score") -> DataFr
     return scored.select(*features.columns, vector_to_array(F.col("probability"))[1].alias(name))
 
 
-def score_fraud(features: DataFrame, verdicts: DataFrame, cutoff: date, folder: str) -> DataFrame:
-    """Fit a model on what was known at the cutoff, save it, and score later transfers with the saved copy."""
-    model_path = f"{folder}/fraud_model"
+def save_model(features: DataFrame, verdicts: DataFrame, cutoff: date, folder: str) -> None:
+    """Fit a model on what was known at the cutoff, and save it in place of an earlier one."""
     with training_set(features, verdicts, cutoff) as training:
-        fit(linear_classifier(), training).write().overwrite().save(model_path)
-    return with_score(features.where(created_from(cutoff)), LogisticRegressionModel.load(model_path))
+        fit(linear_classifier(), training).write().overwrite().save(f"{folder}/fraud_model")
+
+
+def load_model(folder: str) -> LogisticRegressionModel:
+    return LogisticRegressionModel.load(f"{folder}/fraud_model")
+
+
+def score_fraud(features: DataFrame, verdicts: DataFrame, cutoff: date, folder: str) -> DataFrame:
+    """Fit and save a model, and score the transfers from the cutoff on with the saved copy."""
+    save_model(features, verdicts, cutoff, folder)
+    return with_score(created_in(features, since=cutoff), load_model(folder))
 
 
 def _vector() -> Column:

@@ -106,7 +106,7 @@ def model_alert_reasons(
         }
 
     effects = fan_out(effect(place, name) for place, name in enumerate(classifier.model_inputs()))
-    queue = alert_queue(classifier.with_score(features.where(classifier.created_from(cutoff)), model))
+    queue = alert_queue(classifier.with_score(classifier.created_in(features, since=cutoff), model))
     raising = queue.select("transaction_id", "queue_rank", "score", effects).where(F.col("log_odds_added") > 0)
     strongest = top_per_group(raising, "transaction_id", [F.desc("log_odds_added"), "feature"], reasons, "reason_rank")
     explained = strongest.withColumn("odds_factor", F.exp("log_odds_added"))

@@ -101,6 +101,7 @@ TRANSFERS = Table(
     "transfers", _schema(**_TRANSFER_COLUMNS), key="transaction_id", time="created_ts", alias="transactions"
 )
 PAYMENT_TABLES = (USERS, RECIPIENTS, LOGIN_EVENTS, TRANSFERS)
+EVENT_TABLES = (LOGIN_EVENTS, TRANSFERS)
 
 TRANSFER_UPDATES = Table(
     "transfer_updates",

@@ -1,15 +1,24 @@
-"""Reading CSV by column name: whole exports with Spark's reader, and files that each differ in layout."""
+"""Reading CSV by column name, whatever each file's column order, line endings and size.
 
+Files are always read in splits, by many tasks. Their encoding must agree with ASCII on commas, quotes and
+line ends, as UTF-8 and ISO-8859-1 do.
+"""
+
+from collections import defaultdict
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import FractionalType, IntegralType, StringType, StructField, StructType
 
 from riskframe.errors import LoadError
 from riskframe.functions.values import missing_to_null
+from riskframe.operators.relational import stack
+from riskframe.sources.paths import literal_path
+from riskframe.sources.scratch import materialize
 
 MESSAGE_ENCODING = "ISO-8859-1"
+MESSAGE_COLUMNS = ("v1", "v2")
 MISSING_NUMBER = "NaN"
 
 # A quote opens a field only at its start, and two quotes inside stand for one. The quantifiers are
@@ -17,34 +26,30 @@ MISSING_NUMBER = "NaN"
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
 _FIELD = rf'(?:"{_QUOTED_TEXT}"?)?+(?:[^,\r\n]++|\r(?!\n))*+'
 _RECORD = rf"({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
-_BYTE_ORDER_MARK = "\ufeff"
+_ENDS_IN_QUOTES = rf'\A(?:{_FIELD},)*+"{_QUOTED_TEXT}\z'
+_BYTE_ORDER_MARK = "﻿"
+_SPLIT = ["file_id", "split"]
 
 
 def read_csv_text(
-    spark: SparkSession,
-    path: str,
-    columns: Sequence[str],
-    *,
-    encoding: str = "UTF-8",
-    multi_line: bool = True,
-    na_values: Sequence[str] = (),
+    spark: SparkSession, path: str, columns: Sequence[str], *, encoding: str = "UTF-8", na_values: Sequence[str] = ()
 ) -> DataFrame:
     """The named columns of headered CSV files, as text. Empty fields and ``na_values`` are null.
 
-    All files must share one header and line ending; another, or a record of the wrong length, is an error.
-    Spark cannot split a file that may have line breaks inside fields, so turn ``multi_line`` off for
-    very large files that have none.
+    A first pass finds each file's header, and whether it has line breaks inside fields. Files without them go
+    to Spark's reader, one group per header, and the others to :func:`read_records`. A missing column, or a
+    record of the wrong length, is an error.
     """
-    reader = spark.read.options(header=True, escape='"', enforceSchema=False, mode="FAILFAST")
-    if multi_line:
-        # Left to detect the line ending itself, the reader also rewrites the line breaks inside fields.
-        header = spark.read.text(path, lineSep="\n").first()
-        reader = reader.option("lineSep", "\r\n" if header and header.value.endswith("\r") else "\n")
-    raw = reader.csv(path, encoding=encoding, multiLine=multi_line)
-    absent = [name for name in columns if name not in raw.columns]
-    if absent:
-        raise LoadError(f"{path} lacks the columns {', '.join(absent)}")
-    return raw.select(*[F.when(~F.col(name).isin("", *na_values), F.col(name)).alias(name) for name in columns])
+    plain, with_breaks = _survey_files(spark, path, columns[0], encoding)
+    parts = [_read_plain(spark, files, columns, encoding) for files in plain]
+    if with_breaks:
+        wrong_length = F.concat(F.lit("a record of the wrong length in "), "file_id", F.lit(": "), "raw_line")
+        records = read_records(spark, with_breaks, columns, encoding)
+        parts.append(records.where(F.assert_true("well_formed", wrong_length).isNull()).select(*columns))
+    if not any(part.columns for part in parts):
+        raise LoadError(f"{path} lacks the columns {', '.join(columns)}")
+    values = [F.when(~F.col(name).isin("", *na_values), F.col(name)).alias(name) for name in columns]
+    return stack(part for part in parts if part.columns).select(*values)
 
 
 def typed_value(field: StructField) -> Column:
@@ -70,14 +75,31 @@ def read_csv(spark: SparkSession, path: str, schema: StructType, **options: obje
     return read_csv_text(spark, path, schema.fieldNames(), **options).select(*map(checked, schema))
 
 
-def read_whole_files(spark: SparkSession, path: str) -> DataFrame:
-    """``(file_id, content)``: each file's path and bytes, for drops of many files of modest size."""
-    return spark.read.format("binaryFile").load(path).select(F.col("path").alias("file_id"), "content")
+def read_records(spark: SparkSession, paths: Sequence[str], columns: Sequence[str], encoding: str) -> DataFrame:
+    """What :func:`records_by_header` gives, for files of any size in storage. ``file_id`` is a file's URI.
+
+    Spark cannot split a file with line breaks inside fields, because a task would not know whether its first
+    line starts within quotes. Here the files are read as lines, that is worked out for each split, and the
+    lines are joined into records. A header that lacks one of the columns is an error.
+    """
+    lines = materialize(_number_records(materialize(_read_lines(spark, paths, encoding))))
+    in_order = F.sort_array(F.collect_list(F.struct("split", "position", "line")))["line"]
+    joined = lines.where(~F.col("whole")).groupBy("file_id", "record_no").agg(F.array_join(in_order, "\n").alias("line"))
+    records = stack([lines.where("whole").select(*joined.columns), joined])
+    records = records.select("file_id", "record_no", F.regexp_replace("line", r"\r\z", "").alias("raw_line"))
+
+    headers = records.where(F.col("record_no") == 0).withColumn("header", _fields(F.col("raw_line")))
+    layouts = materialize(headers.select("file_id", *_layout(columns)))
+    if lacking := layouts.where(F.array_contains("places", -1)).first():
+        absent = [name for name, place in zip(columns, lacking.places, strict=True) if place < 0]
+        raise LoadError(f"{lacking.file_id} lacks the columns {', '.join(absent)}")
+    return _pick_columns(records.where(F.col("record_no") > 0).join(layouts, "file_id"), columns)
 
 
 def labelled_records(files: DataFrame, encoding: str = MESSAGE_ENCODING) -> DataFrame:
     """The :func:`records_by_header` of message files, with the label in ``v1`` and the text in ``v2``."""
-    return records_by_header(files.withColumn("content", F.decode("content", encoding)), ["v1", "v2"], multi_line=True)
+    decoded = files.withColumn("content", F.decode("content", encoding))
+    return records_by_header(decoded, MESSAGE_COLUMNS, multi_line=True)
 
 
 def records_by_header(files: DataFrame, columns: Sequence[str], multi_line: bool) -> DataFrame:
@@ -85,23 +107,121 @@ def records_by_header(files: DataFrame, columns: Sequence[str], multi_line: bool
 
     Spark's reader binds every file to the header and the line ending of the first, so here the
     records are cut with expressions instead. The columns are text, null when empty or absent.
-    ``record_no`` is the record's place in its file, ``raw_line`` its text as written, and ``well_formed``
+    ``record_no`` counts a file's records from 1, ``raw_line`` its text as written, and ``well_formed``
     says that it is as long as the header.
     """
     content = F.col("content").cast("string")
     content = F.when(content.startswith(_BYTE_ORDER_MARK), F.substr(content, F.lit(2))).otherwise(content)
     records = F.regexp_extract_all(content, F.lit(_RECORD)) if multi_line else F.split(content, r"\r?\n")
-    places = F.array(*[F.array_position("header", name).cast("int") - 1 for name in columns])
-    values = [F.nullif(F.get("fields", F.col("places")[i]), F.lit("")).alias(name) for i, name in enumerate(columns)]
-    return (
+    return _pick_columns(
         files.select("file_id", F.array_remove(records, "").alias("records"))
         .withColumn("header", _fields(F.get("records", 0)))
-        .select("file_id", "records", places.alias("places"), F.size("header").alias("width"))
+        .select("file_id", "records", *_layout(columns))
         .select("*", F.posexplode(F.slice("records", 2, F.size("records"))).alias("record_no", "raw_line"))
-        .withColumn("fields", _fields(F.col("raw_line")))
-        .select("file_id", "record_no", "raw_line", (F.size("fields") == F.col("width")).alias("well_formed"), *values)
+        .withColumn("record_no", F.col("record_no").cast("long") + 1),
+        columns,
+    )
+
+
+def _read_lines(spark: SparkSession, paths: Sequence[str], encoding: str) -> DataFrame:
+    """Each ``line`` without its line feed, with its file, where its ``split`` starts, and a rising ``position``."""
+    return spark.read.text(list(paths), lineSep="\n", recursiveFileLookup=True).select(
+        F.col("_metadata.file_path").alias("file_id"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("position"),
+        (F.col("value") if encoding == "UTF-8" else F.decode(F.col("value").cast("binary"), encoding)).alias("line"),
+    )
+
+
+def _survey_files(spark: SparkSession, path: str, column: str, encoding: str) -> tuple[list[list[str]], list[str]]:
+    """The files with one line per record, grouped by their header, and all other files. It collects a row per file."""
+    lines, line = _read_lines(spark, [path], encoding), F.col("line")
+    # Spark's reader would also end a record at a carriage return in mid-line.
+    has_break = _ends_in_quotes(line) | (line.contains("\r") & (F.instr(line, "\r") < F.length(line)))
+    may_be_header = (F.col("split") == 0) & line.contains(column)
+    header = F.min_by(line, F.when(may_be_header, F.col("position")))
+    found = lines.where(has_break | may_be_header).groupBy("file_id").agg(F.struct(header, F.max(has_break)))
+    surveyed = {literal_path(file): findings for file, findings in found.collect()}
+
+    plain, with_breaks = defaultdict(list), []
+    for file in sorted(map(literal_path, lines.inputFiles())):
+        first_line, breaks = surveyed.get(file, (None, False))
+        (with_breaks if breaks else plain[first_line]).append(file)
+    return list(plain.values()), with_breaks
+
+
+def _read_plain(spark: SparkSession, files: list[str], columns: Sequence[str], encoding: str) -> DataFrame:
+    """The columns of files that share a header. Files without any line give a frame without columns."""
+    raw = spark.read.csv(files, encoding=encoding, header=True, escape='"', enforceSchema=False, mode="FAILFAST")
+    if raw.columns and (absent := [name for name in columns if name not in raw.columns]):
+        raise LoadError(f"{files[0]} lacks the columns {', '.join(absent)}")
+    return raw.select(*columns) if raw.columns else raw
+
+
+def _ends_in_quotes(line: Column) -> Column:
+    return line.contains('"') & line.rlike(_ENDS_IN_QUOTES)
+
+
+def _number_records(lines: DataFrame) -> DataFrame:
+    """Give each line of a record its ``record_no``, 0 for the header, and say if it is the ``whole`` record."""
+    # A line that starts within quotes reads like the same line behind an opening quote.
+    line = F.col("line")
+    lines = lines.withColumns({"if_outside": _ends_in_quotes(line), "if_inside": _ends_in_quotes(F.concat(F.lit('"'), line))})
+    lines = _quote_state(lines, _SPLIT, "position")
+    is_blank = line.isin("", "\r")
+
+    def ends_inside(started: str) -> Column:
+        return F.when(F.col(started), F.col("if_inside")).otherwise(F.col("if_outside"))
+
+    # A whole split acts like one line, so the same step over a file's few splits tells how each one starts.
+    splits = lines.groupBy(*_SPLIT).agg(
+        *[F.max_by(ends_inside(f"starts_{case}"), "position").alias(case) for case in ("if_outside", "if_inside")],
+        *[F.count_if(~F.col(f"starts_{case}") & ~is_blank).alias(f"n_{case}") for case in ("if_outside", "if_inside")],
+    )
+    n_records = F.when(F.col("starts_if_outside"), F.col("n_if_inside")).otherwise(F.col("n_if_outside"))
+    earlier_records = F.sum(n_records).over(Window.partitionBy("file_id").orderBy("split")) - n_records
+    splits = _quote_state(splits, ["file_id"], "split").select(
+        *_SPLIT, F.col("starts_if_outside").alias("split_inside"), earlier_records.alias("earlier_records")
     )
 
+    inside = F.when(F.col("split_inside"), F.col("starts_if_inside")).otherwise(F.col("starts_if_outside"))
+    started_here = F.count_if(~F.col("inside")).over(Window.partitionBy(*_SPLIT).orderBy("position"))
+    placed = lines.join(splits, _SPLIT).withColumn("inside", inside).where(F.col("inside") | ~is_blank)
+    return placed.select(
+        *_SPLIT,
+        "position",
+        "line",
+        (F.col("earlier_records") + started_here - 1).alias("record_no"),
+        (~F.col("inside") & ~F.col("if_outside")).alias("whole"),
+    )
+
+
+def _quote_state(steps: DataFrame, by: list[str], order: str) -> DataFrame:
+    """Whether each step starts within quotes if its group starts outside of them, and if it starts inside.
+
+    ``if_outside`` and ``if_inside`` say whether a step ends within quotes. So it either sets the state, flips
+    it or leaves it alone, and the state is the last one that was set, flipped as often as happened since.
+    """
+    earlier = Window.partitionBy(*by).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    flipped = F.count_if(F.col("if_outside") & ~F.col("if_inside")).over(earlier) % 2 == 1
+    sets = F.when(F.col("if_outside") == F.col("if_inside"), F.col("if_outside") != F.col("_flipped"))
+    steps = steps.withColumn("_flipped", flipped).withColumn("_set", F.last(sets, ignorenulls=True).over(earlier))
+    states = {"starts_if_outside": False, "starts_if_inside": True}
+    return steps.withColumns({name: F.coalesce("_set", F.lit(start)) != F.col("_flipped") for name, start in states.items()})
+
+
+def _layout(columns: Sequence[str]) -> list[Column]:
+    """Where each column stands in ``header``, or -1, and how many fields that has."""
+    places = F.array(*[F.array_position("header", name).cast("int") - 1 for name in columns])
+    return [places.alias("places"), F.size("header").alias("width")]
+
+
+def _pick_columns(records: DataFrame, columns: Sequence[str]) -> DataFrame:
+    values = [F.nullif(F.get("fields", F.col("places")[i]), F.lit("")).alias(name) for i, name in enumerate(columns)]
+    well_formed = (F.size("fields") == F.col("width")).alias("well_formed")
+    split = records.withColumn("fields", _fields(F.col("raw_line")))
+    return split.select("file_id", "record_no", "raw_line", well_formed, *values)
+
 
 def _fields(record: Column) -> Column:
     as_written = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"))

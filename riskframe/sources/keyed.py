@@ -1,15 +1,18 @@
 """Merging rows by key into plain Parquet, safely repeatable after a stop."""
 
+from collections.abc import Collection
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from riskframe.sources.paths import finished_writes, size_in_bytes
+from riskframe.sources.paths import finished_writes, is_finished, mark_finished, matching, size_in_bytes
+from riskframe.sources.sinks import gathered
 from riskframe.sources.tables import empty_frame
 
 _DELETED = "_deleted"
+_PART = "part"
 # However small the changes are, listing more folders than this would slow every read.
 _MAX_CHANGE_FOLDERS = 1024
 
@@ -24,6 +27,9 @@ class KeyedTable:
     After every ``changes_per_snapshot`` merges, a new snapshot is written if the changes have grown to a
     quarter of the old one. That keeps reads short, and the cost of rewriting in proportion to what changed.
     Superseded folders are left to the storage's retention policy.
+
+    ``part`` is a whole number computed from the key, such as a hash bucket or a week. Every version then
+    has a folder per part, and a reader who names parts opens no other files.
     """
 
     spark: SparkSession
@@ -31,22 +37,25 @@ class KeyedTable:
     schema: StructType
     key: tuple[str, ...]
     changes_per_snapshot: int = 16
+    part: Column | None = None
 
     def next_version(self) -> int:
         """The number after the newest complete version; 0 for a table that was never written."""
         return max(self._versions("snapshot") + self._versions("change"), default=-1) + 1
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The current rows, or the rows as they were before the given version."""
+    def read(self, before: int | None = None, parts: Collection[int] | None = None) -> DataFrame:
+        """The current rows, or the rows as they were before the given version; all, or those of some parts."""
         snapshot, changes = self._in_force(before)
-        if snapshot is None:
-            return empty_frame(self.spark, self.schema)
-        rows = self.spark.read.schema(self.schema).parquet(f"{self.path}/snapshot={snapshot}")
-        return self._apply(rows, self._read_changes(changes)) if changes else rows
+        folders = self._folders("snapshot", [] if snapshot is None else [snapshot], parts)
+        rows = empty_frame(self.spark, self.schema)
+        if folders:
+            rows = self.spark.read.schema(self.schema).parquet(*folders).select(*self.schema.fieldNames())
+        changed = self._folders("change", changes, parts)
+        return self._apply(rows, self._read_changes(changed)) if changed else rows
 
     def replace(self, rows: DataFrame, version: int) -> None:
         """Make ``rows`` the whole table. They may be computed from an earlier version of it."""
-        rows.select(*self.schema.fieldNames()).write.parquet(f"{self.path}/snapshot={version}", "overwrite")
+        self._write(rows.select(*self.schema.fieldNames()), f"{self.path}/snapshot={version}")
 
     def merge(self, rows: DataFrame, version: int, deleted_keys: DataFrame | None = None) -> None:
         """Insert or replace ``rows`` and remove ``deleted_keys``. No key may occur twice among them."""
@@ -58,9 +67,26 @@ class KeyedTable:
         if deleted_keys is not None:
             deletions = deleted_keys.select(*self.key, F.lit(True).alias(_DELETED))
             change = change.unionByName(deletions, allowMissingColumns=True)
-        change.write.parquet(f"{self.path}/change={version}", "overwrite")
-        if self._snapshot_is_due(snapshot, [*changes, version]):
-            self.replace(self._apply(self.read(before=version), self._read_changes([version])), version)
+        folder = f"{self.path}/change={version}"
+        self._write(change, folder)
+        written_before = is_finished(self.spark, f"{self.path}/snapshot={version}")
+        if written_before or self._snapshot_is_due(snapshot, [*changes, version]):
+            self.replace(self._apply(self.read(before=version), self._read_changes([folder])), version)
+
+    def _write(self, rows: DataFrame, folder: str) -> None:
+        if self.part is None:
+            rows.write.parquet(folder, "overwrite")
+        else:
+            in_parts = gathered(rows.withColumn(_PART, self.part), _PART)
+            in_parts.write.option("partitionOverwriteMode", "static").parquet(folder, "overwrite", _PART)
+        mark_finished(self.spark, folder)
+
+    def _folders(self, kind: str, versions: list[int], parts: Collection[int] | None) -> list[str]:
+        folders = [f"{self.path}/{kind}={version}" for version in versions]
+        if parts is None:
+            return folders
+        wanted = ",".join(map(str, parts))
+        return [found for folder in folders for found in matching(self.spark, f"{folder}/{_PART}={{{wanted}}}")]
 
     def _snapshot_is_due(self, snapshot: int, changes: list[int]) -> bool:
         if len(changes) % self.changes_per_snapshot:
@@ -80,11 +106,10 @@ class KeyedTable:
             return None, []
         return snapshots[-1], [n for n in self._versions("change", before) if n > snapshots[-1]]
 
-    def _read_changes(self, versions: list[int]) -> DataFrame:
+    def _read_changes(self, folders: list[str]) -> DataFrame:
         """Each key's newest change. A key has at most one row per version, so its window is small."""
         schema = StructType(list(self.schema)).add(_DELETED, "boolean").add("change", "long")
-        reader = self.spark.read.schema(schema).option("basePath", self.path)
-        changes = reader.parquet(*[f"{self.path}/change={version}" for version in versions])
+        changes = self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
         newest_first = Window.partitionBy(*self.key).orderBy(F.desc("change"))
         return changes.withColumn("_age", F.row_number().over(newest_first)).where(F.col("_age") == 1)
 

@@ -1,8 +1,15 @@
 """Questions about paths, answered by Hadoop so that they work on every storage that Spark reads."""
 
+import re
+from urllib.parse import unquote
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+COMMIT_MARKER = "_COMMITTED"
+# Spark's own marker proves as much, but a cluster may be set up not to write it.
+_MARKERS = (COMMIT_MARKER, "_SUCCESS")
+
 
 def hadoop_path(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop ``FileSystem`` and ``Path`` for a path or URI."""
@@ -30,11 +37,30 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
         stream.close()
 
 
-def finished_writes(spark: SparkSession, folder: str, name: str) -> set[str]:
-    """The values for which a write to ``folder/name=value`` ran to its end.
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a glob pattern."""
+    file_system, java_pattern = hadoop_path(spark, pattern)
+    return [status.getPath().toString() for status in file_system.globStatus(java_pattern) or []]
+
+
+def literal_path(file_uri: str) -> str:
+    """The URI by which Spark reports a file, in the form in which its readers take exactly that file."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", unquote(file_uri).replace(":///", ":/", 1))
+
 
-    Spark leaves the ``_SUCCESS`` marker last, so a folder without it holds an interrupted write.
-    """
-    file_system, pattern = hadoop_path(spark, f"{folder}/{name}=*/_SUCCESS")
-    folders = [marker.getPath().getParent().getName() for marker in file_system.globStatus(pattern) or []]
-    return {written.removeprefix(f"{name}=") for written in folders}
+def mark_finished(spark: SparkSession, folder: str) -> None:
+    """Record that the write to this folder is complete, and make sure that readers will see it."""
+    write_bytes(spark, f"{folder}/{COMMIT_MARKER}", b"")
+    if not is_finished(spark, folder):
+        raise OSError(f"{folder} was written, but its storage does not show it")
+
+
+def is_finished(spark: SparkSession, folder: str) -> bool:
+    """A marker is left last, so a folder without one holds an interrupted write."""
+    return any(exists(spark, f"{folder}/{marker}") for marker in _MARKERS)
+
+
+def finished_writes(spark: SparkSession, folder: str, name: str) -> set[str]:
+    """The values for which a write to ``folder/name=value`` ran to its end."""
+    markers = matching(spark, f"{folder}/{name}=*/{{{','.join(_MARKERS)}}}")
+    return {marker.split("/")[-2].removeprefix(f"{name}=") for marker in markers}

@@ -1,14 +1,24 @@
 """Writing Parquet tables: full refresh, append, replacement of partitions, and clustering."""
 
-from collections.abc import Iterable
+import uuid
+from collections.abc import Collection, Iterable
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from riskframe.functions.times import DAY, month_number, period_number
+from riskframe.functions.values import any_of
+from riskframe.sources.paths import exists, finished_writes, hadoop_path, mark_finished, write_bytes
+from riskframe.sources.tables import MONTH, empty_frame, report_frame
+
 # The folder name that Spark gives to a null partition value.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# Readers of a table skip what starts with an underscore.
+_KEY_RANGES = "_key_ranges"
+_SWAPPED = "_SWAPPED"
+_SWAP_PLAN = "rows string, dates array<string>"
 
 
 class Written(NamedTuple):
@@ -22,10 +32,21 @@ def replace_table(frame: DataFrame, path: str, partition_by: str | None = None)
     """Store the frame in place of the table's earlier contents."""
     counted, observation = _observed(frame, F.count("*"))
     counted.write.option("partitionOverwriteMode", "static").parquet(path, "overwrite", partition_by)
+    mark_finished(frame.sparkSession, path)
     stored = frame.sparkSession.read.schema(frame.schema).parquet(path).select(*frame.columns)
     return Written(stored, observation.get["value"])
 
 
+def replace_by_date(frame: DataFrame, path: str, epoch: str) -> Written:
+    """Like :func:`replace_table`, laid out so that a reader of some dates can skip all others.
+
+    Each ``month`` is a folder. Within it, files hold whole days in time order, so their statistics tell the
+    dates apart: a large table gets many files per day, and a small one is spared a folder for each.
+    """
+    days = gathered(frame.withColumn("_day", period_number(epoch, DAY)), "_day").drop("_day")
+    return replace_table(days.withColumn(MONTH, month_number(epoch)).sortWithinPartitions(MONTH, epoch), path, MONTH)
+
+
 def append_table(frame: DataFrame, path: str, schema: StructType) -> Written:
     """Add rows to a table, matching columns by name. ``rows`` counts the added ones."""
     counted, observation = _observed(frame.select(*schema.fieldNames()).to(schema), F.count("*"))
@@ -50,14 +71,55 @@ def replace_dates(frame: DataFrame, path: str, column: str, dates: Iterable[str
         frame.drop(column).limit(0).write.parquet(f"{path}/{column}={emptied}", "overwrite")
 
 
+def swap_dates(frame: DataFrame, path: str, column: str, dates: Iterable[str | None], journal: str) -> None:
+    """:func:`replace_dates` for rows that are computed from the very dates they replace.
+
+    A stop in mid-swap would lose their only copy. So the rows and the list of dates are first written to
+    the folder ``journal``, from which :func:`finish_swap` can complete the work.
+    """
+    spark = frame.sparkSession
+    entry = f"{journal}/swap={max(map(int, finished_writes(spark, journal, 'swap')), default=0) + 1}"
+    plan = {"rows": f"rows-{uuid.uuid4().hex}", "dates": list(dates)}
+    frame.write.parquet(f"{entry}/{plan['rows']}")
+    report_frame(spark, [plan], _SWAP_PLAN).write.parquet(f"{entry}/plan", "overwrite")
+    mark_finished(spark, entry)
+    finish_swap(spark, frame.schema, path, column, journal)
+    file_system, own_copy = hadoop_path(spark, f"{entry}/{plan['rows']}")
+    file_system.delete(own_copy, True)
+
+
+def finish_swap(spark: SparkSession, schema: StructType, path: str, column: str, journal: str) -> None:
+    """Complete the journal's newest swap, unless that was done. Call it before reading the table."""
+    if swaps := finished_writes(spark, journal, "swap"):
+        entry = f"{journal}/swap={max(map(int, swaps))}"
+        if not exists(spark, f"{entry}/{_SWAPPED}"):
+            plan = spark.read.schema(_SWAP_PLAN).parquet(f"{entry}/plan").first()
+            replace_dates(spark.read.schema(schema).parquet(f"{entry}/{plan.rows}"), path, column, plan.dates)
+            write_bytes(spark, f"{entry}/{_SWAPPED}", b"")
+
+
 def write_clustered(frame: DataFrame, path: str, key: str, time: str) -> Written:
     """Store the frame in key order, then time order, so that a filter on the key skips most row groups.
 
     Files are cut by ranges of both columns. A busy key therefore spreads over several tasks and files,
     where hash buckets would put all of it into one. Rows equal in both are told apart by where they were read.
+    Each file's range of keys is recorded for :func:`read_clustered`.
     """
     ranges = frame.withColumn("_origin", F.spark_partition_id()).repartitionByRange(key, time, "_origin")
-    return replace_table(ranges.drop("_origin").sortWithinPartitions(key, time), path)
+    written = replace_table(ranges.drop("_origin").sortWithinPartitions(key, time), path)
+    files = written.frame.select("_metadata.file_name", key).groupBy("file_name")
+    files.agg(F.min(key).alias("low"), F.max(key).alias("high")).write.parquet(f"{path}/{_KEY_RANGES}/files")
+    return written
+
+
+def read_clustered(spark: SparkSession, path: str, schema: StructType, key: str, values: Collection[object]) -> DataFrame:
+    """The rows of these keys in a clustered table. Only the files whose range can hold one of them are opened."""
+    ranges = spark.read.parquet(f"{path}/{_KEY_RANGES}/files")
+    files = ranges.where(any_of(*[F.lit(value).between(F.col("low"), F.col("high")) for value in values])).collect()
+    if not files:
+        return empty_frame(spark, schema)
+    rows = spark.read.schema(schema).parquet(*[f"{path}/{file.file_name}" for file in files])
+    return rows.where(F.col(key).isin(list(values)))
 
 
 def gathered(frame: DataFrame, column: str) -> DataFrame:

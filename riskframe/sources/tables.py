@@ -1,9 +1,12 @@
 """Reading the Parquet tables of a data folder.
 
-A data folder holds one ``<name>.parquet`` per table, either a single file or a folder of files.
+A data folder holds one ``<name>.parquet`` per table, either a single file or a folder of files. A table
+that the load wrote also holds its derived columns, and its events lie by date. Jobs give the same results on
+both kinds, but on a loaded table they parse nothing and read only the dates that they need.
 """
 
 from collections.abc import Mapping, Sequence
+from datetime import date, timedelta
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -12,11 +15,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from riskframe.functions.times import date_string, epoch_seconds, hour_of_day
+from riskframe.functions.times import date_string, epoch_of, epoch_seconds, hour_of_day
 from riskframe.functions.values import ip_country
 from riskframe.schemas import PAYMENT_TABLES, Table
 from riskframe.sources.paths import exists
 
+MONTH = "month"
+LOADED_MARKER = "_LOADED"
+
 
 class PaymentTables(NamedTuple):
     """The four tables of the money-transfer service, with their derived columns."""
@@ -52,12 +58,33 @@ def with_derived_columns(frame: DataFrame, table: Table) -> DataFrame:
 
 def read_raw(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     """A table's declared columns, as stored."""
-    return spark.read.schema(table.schema).parquet(table_path(data_dir, table.name))
+    return spark.read.schema(table.schema).parquet(table_path(data_dir, table.name)).drop(MONTH)
 
 
-def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
-    """A table with its derived columns. Spark computes only those that a job goes on to use."""
-    return with_derived_columns(read_raw(spark, data_dir, table), table)
+def read_table(
+    spark: SparkSession, data_dir: str, table: Table, since: date | None = None, before: date | None = None
+) -> DataFrame:
+    """A table with its derived columns, or only its rows from one day's start until another's."""
+    rows = with_derived_columns(read_raw(spark, data_dir, table), table)
+    if is_loaded(spark, data_dir, table):
+        rows = spark.read.schema(rows.schema).parquet(table_path(data_dir, table.name))
+    return in_period(rows, table.epoch, since, before).drop(MONTH)
+
+
+def is_loaded(spark: SparkSession, data_dir: str, table: Table) -> bool:
+    return exists(spark, f"{table_path(data_dir, table.name)}/{LOADED_MARKER}")
+
+
+def in_period(rows: DataFrame, epoch: str, since: date | None = None, before: date | None = None) -> DataFrame:
+    """The rows from the start of ``since`` until that of ``before``. Other months' folders are never opened."""
+    by_month = MONTH in rows.columns
+    if since:
+        rows = rows.where(F.col(epoch) >= epoch_of(since))
+        rows = rows.where(F.col(MONTH) >= int(f"{since:%Y%m}")) if by_month else rows
+    if before:
+        rows = rows.where(F.col(epoch) < epoch_of(before))
+        rows = rows.where(F.col(MONTH) <= int(f"{before - timedelta(days=1):%Y%m}")) if by_month else rows
+    return rows
 
 
 def read_payment_tables(spark: SparkSession, data_dir: str) -> PaymentTables:

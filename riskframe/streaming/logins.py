@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from riskframe.functions.times import HOUR, MINUTE, period_number
+from riskframe.functions.times import DAY, HOUR, MINUTE, WEEK, period_number
 from riskframe.functions.values import holds
 from riskframe.operators.relational import fan_out, stack
 from riskframe.operators.sessions import merge_sessions, sessionize
@@ -28,6 +28,8 @@ _STORED_COLUMNS = (
 )
 _SESSION_OWNER = ["user_id", "device_id"]
 _SESSION_TOTALS = {"n_attempts": F.sum, "n_failed": F.sum, "first_success_epoch": F.min}
+# The part for sessions of over a day. Any other lies in the week of its start, where a login can find it.
+_LONG_SESSIONS = -(10**9)
 _SESSION_SCHEMA = (
     "user_id string, device_id string, start_epoch long, end_epoch long, "
     "n_attempts long, n_failed long, first_success_epoch long"
@@ -85,11 +87,17 @@ def stream_login_sessions(
     """Group arriving logins into sessions per user and device, with their failures and first success.
 
     Spark's session windows need a watermark and so drop late rows. Here each batch's sessions are merged
-    with the stored ones instead, and a late login can join two of those into one.
+    with the stored ones instead, and a late login can join two of those into one. They are stored by
+    week, and a batch reads only the weeks that its logins can reach.
     """
     folder = output_folder(spark, output_dir)
+    is_long = F.col("end_epoch") - F.col("start_epoch") > DAY
     table = KeyedTable(
-        spark, f"{folder}/login_sessions", StructType.fromDDL(_SESSION_SCHEMA), (*_SESSION_OWNER, "start_epoch")
+        spark,
+        f"{folder}/login_sessions",
+        StructType.fromDDL(_SESSION_SCHEMA),
+        key=(*_SESSION_OWNER, "start_epoch", "end_epoch"),
+        part=F.when(is_long, _LONG_SESSIONS).otherwise(period_number("start_epoch", WEEK)),
     )
     attempts = read_stream(spark, data_dir, LOGIN_EVENTS, pace).select(
         *_SESSION_OWNER,
@@ -110,9 +118,12 @@ def _merge_into(table: KeyedTable, sessions: DataFrame, gap: int, version: int)
     if version == 0:
         table.replace(sessions, version)
         return
-    with Staged(sessions, earliest=F.min("start_epoch") - gap) as arrived:
-        recent = table.read(before=version).where(F.col("end_epoch") >= arrived.totals["earliest"])
-        stored = recent.join(arrived.frame, _SESSION_OWNER, "left_semi")
+    with Staged(sessions) as arrived:
+        reach = period_number(F.col("start_epoch") - gap - DAY, WEEK), period_number(F.col("end_epoch") + gap, WEEK)
+        # One row per calendar week.
+        weeks = [row[0] for row in arrived.frame.select(F.explode(F.sequence(*reach))).distinct().collect()]
+        nearby = table.read(before=version, parts=[_LONG_SESSIONS, *weeks])
+        stored = nearby.join(arrived.frame, _SESSION_OWNER, "left_semi")
         with Staged(merge_sessions(stack([stored, arrived.frame]), _SESSION_OWNER, gap, _SESSION_TOTALS)) as merged:
             absorbed = stored.join(merged.frame, list(table.key), "left_anti")
             table.merge(merged.frame, version, deleted_keys=absorbed)

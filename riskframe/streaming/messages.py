@@ -10,7 +10,7 @@ from riskframe.plans.spam.corpus import cleaned
 from riskframe.plans.spam.training import load_model, model_path, saved_model
 from riskframe.schemas import SMS_INBOX, SMS_MESSAGES
 from riskframe.sources.keyed import KeyedTable
-from riskframe.sources.paths import exists
+from riskframe.sources.paths import is_finished
 from riskframe.sources.scratch import Staged, output_folder
 from riskframe.sources.sinks import replace_partitions
 from riskframe.sources.tables import read_existing, table_path
@@ -35,7 +35,7 @@ def stream_route_inbox(
     """
     folder = output_folder(spark, output_dir)
     path = table_path(folder, "routed_messages")
-    fitted = model_dir or exists(spark, f"{model_path(folder)}/_SUCCESS")
+    fitted = model_dir or is_finished(spark, model_path(folder))
     model = load_model(spark, model_dir or folder) if fitted else saved_model(spark, data_dir, folder)
 
     def write(batch: DataFrame, number: int) -> None:

@@ -14,11 +14,13 @@ WATCHED_FROM_SENDERS = 5
 
 
 def stream_recipient_senders(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, pace: Pace = CATCH_UP
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, buckets: int = 32, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep a list of the recipients paid by at least five different senders, and when the fifth first paid.
 
     The state is one small row per recipient and sender, never a set, so a busy recipient is spread out.
+    Those rows are stored in ``buckets`` by recipient, and a batch reads only the buckets that it touches.
+    Choose more buckets for more recipients, and keep the number for as long as ``output_dir`` is in use.
     """
     folder = output_folder(spark, output_dir)
     pair = ("recipient_id", "user_id")
@@ -28,14 +30,18 @@ def stream_recipient_senders(
         .groupBy(*pair)
         .agg(F.count("*").alias("n_transfers"), F.min("created_epoch").alias("first_epoch"))
     )
-    senders = KeyedTable(spark, f"{folder}/recipient_senders", pairs.schema, pair)
+    bucket = F.pmod(F.xxhash64("recipient_id"), F.lit(buckets))
+    senders = KeyedTable(spark, f"{folder}/recipient_senders_in_{buckets}", pairs.schema, pair, part=bucket)
     watched = KeyedTable(spark, f"{folder}/watched_recipients", _watch_list(senders.read()).schema, ("recipient_id",))
 
     def write(changed_pairs: DataFrame, number: int) -> None:
-        with Staged(changed_pairs) as changed:
+        if senders.next_version() < number:
+            raise ValueError(f"{folder} was begun with another number of buckets than {buckets}")
+        with Staged(changed_pairs, buckets=F.collect_set(bucket)) as changed:
             senders.merge(changed.frame, number)
             touched = changed.frame.select("recipient_id").distinct()
-            watched.merge(_watch_list(join_summary(senders.read(), touched, "recipient_id", "left_semi")), number)
+            stored = senders.read(parts=changed.totals["buckets"])
+            watched.merge(_watch_list(join_summary(stored, touched, "recipient_id", "left_semi")), number)
 
     run(spark, pace, each_batch(pairs, write, folder, "recipient_senders"))
     return watched.read()

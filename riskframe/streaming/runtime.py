@@ -41,7 +41,7 @@ CATCH_UP = Pace()
 def read_stream(spark: SparkSession, data_dir: str, table: Table, pace: Pace) -> DataFrame:
     """A table of the data folder as a stream of its files, with its derived columns."""
     # By default Spark ignores a new file whose modification time is a week behind the newest one's.
-    reader = spark.readStream.schema(table.schema).option("maxFileAge", "36500d")
+    reader = spark.readStream.schema(table.schema).options(maxFileAge="36500d", recursiveFileLookup=True)
     if pace.files_per_batch:
         reader = reader.option("maxFilesPerTrigger", pace.files_per_batch)
     else:

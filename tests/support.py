@@ -53,6 +53,12 @@ def final_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def unfinish(folder: Path) -> None:
+    """Leave a written folder as a stop just before the end of its write would."""
+    for marker in folder.glob("_[A-Z]*"):
+        marker.unlink()
+
+
 def write_rows(folder: Path, table: Table, rows: Iterable[Mapping], part: int = 0) -> None:
     """Add one file to a table of a data folder. Columns that a row leaves out are null."""
     target = folder / f"{table.name}.parquet"

@@ -5,17 +5,19 @@ import io
 import re
 from datetime import datetime
 from pathlib import Path
+from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from riskframe.errors import LoadError
 from riskframe.plans import ingest
 from riskframe.plans.ingest.load import ingest_payments
 from riskframe.schemas import PAYMENT_TABLES, TRANSFERS
-from riskframe.sources.csv import read_csv
+from riskframe.sources.csv import read_csv, read_records
 from tests import awkward_data
-from tests.support import assert_same_rows, read_rows, sample_data, write_tables
+from tests.support import assert_same_rows, read_rows, sample_data, settings, write_tables
 
 NUMBERS = ("send_amount", "receive_amount", "fx_rate", "fee_amount")
 
@@ -42,14 +44,16 @@ def test_every_value_survives_the_load(spark, tmp_path):
         assert_same_rows(stored.select(*table.columns).collect(), expected)
 
 
-def test_a_load_derives_columns_and_replaces_earlier_contents(spark, tmp_path):
+def test_a_load_derives_columns_and_replaces_earlier_contents(spark, tmp_path, caplog):
+    caplog.set_level("INFO", "riskframe")
     destination = str(tmp_path / "loaded")
-    ingest_payments(spark, export(tmp_path / "old", {"users": [{"user_id": "gone"}]}), destination)
+    ingest_payments(spark, export(tmp_path / "old", {"users": [{"user_id": "gone", "signup_ts": "2026-03-14"}]}), destination)
     transfer = {"transaction_id": "T", "created_ts": "2026-01-01T05:00:00.9", "ip_address": "NA.1", "fx_rate": "NaN"}
     source = export(tmp_path / "new", {"transfers": [transfer]})
     Path(source, "transfers.csv").rename(Path(source, "transactions.csv"))
     report = ingest.load_csv_exports(spark, source, destination)
     assert dict(report.collect()) == {"users": 0, "recipients": 0, "login_events": 0, "transfers": 1}
+    assert "transfers: 1 rows loaded" in caplog.messages
     [stored] = read_rows(destination, "transfers")
     derived = [stored[name] for name in ("created_epoch", "created_date", "created_hour", "ip_country", "fx_rate")]
     assert derived == [1767243600, "2026-01-01", 5, "NA", None]
@@ -58,7 +62,7 @@ def test_a_load_derives_columns_and_replaces_earlier_contents(spark, tmp_path):
 @pytest.mark.parametrize(
     ("transfers", "complaint"),
     [
-        ([{"transaction_id": "T"}, {"transaction_id": "T"}], "repeated transaction_id"),
+        ([{"transaction_id": "T"}, {"transaction_id": "T"}], "repeated transaction_id: 1; transaction_id 'T' occurs 2"),
         ([{"user_id": "U"}], "null transaction_id"),
         ([{"transaction_id": "T", "created_ts": "soon"}], "unreadable created_ts"),
         ([{"transaction_id": "T", "send_amount": "1,000.00"}], "unreadable send_amount"),
@@ -82,16 +86,47 @@ def test_read_csv_binds_by_name(spark, tmp_path):
         read_csv(spark, str(path), StructType.fromDDL("country int")).collect()
 
 
-def test_files_with_different_headers_are_never_mixed_up(spark, tmp_path):
-    (tmp_path / "1.csv").write_text("a,b\n1,2\n")
-    (tmp_path / "2.csv").write_text("b,a\n2,1\n")
-    with pytest.raises(Exception, match="header"):
-        read_csv(spark, str(tmp_path), StructType.fromDDL("a int, b int")).collect()
+def test_files_may_differ_in_column_order_and_records_in_line_ending(spark, tmp_path):
+    files = {"1.csv": b"a,b\n1,x\r\n2,\r\n3,y\n", "2 [50%].csv": b"b,a\r\nz,4", "3.csv": b'b,a\n"\r",5\r\n"v\nw",6\n', "4.csv": b""}
+    for name, content in files.items():
+        (tmp_path / name).write_bytes(content)
+    rows = read_csv(spark, str(tmp_path), StructType.fromDDL("a int, b string")).collect()
+    assert_same_rows(rows, [(1, "x"), (2, None), (3, "y"), (4, "z"), (5, "\r"), (6, "v\nw")])
+
+
+@pytest.mark.parametrize("content", ["a,b\n1,2,3\n", 'a,b\n1,"\n",3\n'])
+def test_a_record_of_the_wrong_length_is_an_error(spark, tmp_path, content):
+    (tmp_path / "1.csv").write_text(content)
+    with pytest.raises(Exception, match="MALFORMED|wrong length"):
+        read_csv(spark, str(tmp_path), StructType.fromDDL("a string, b string")).collect()
+
+
+def test_one_large_file_is_parsed_by_several_tasks(spark, tmp_path):
+    (tmp_path / "1.csv").write_text("a,b\n" + "".join(f'{n},"x,""y"""\n' for n in range(2000)))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 4000}):
+        rows = read_csv(spark, str(tmp_path), StructType.fromDDL("a int, b string"))
+        assert rows.select(F.spark_partition_id()).distinct().count() > 4
+        assert_same_rows(rows.collect(), [(n, 'x,"y"') for n in range(2000)])
+
+
+def test_splits_may_begin_anywhere_within_quotes(spark, tmp_path):
+    random = Random(8)
+
+    def field():
+        text = "".join(random.choices(["a", "é", ",", '"', '"', "\n", "\n", "\r\n"], k=random.choice([0, 2, 5, 200])))
+        return random.choice(['"' + text.replace('"', '""') + '"', '5" disk', ""])
+
+    content = "\na,b\n" + "".join(f"{field()},{field()}" + random.choice(["\n", "\r\n", "\n\n"]) for _ in range(150))
+    (tmp_path / "1.csv").write_bytes(content.encode("latin-1"))
+    expected = [fields for fields in csv.reader(io.StringIO(content, newline="")) if fields]
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 170}):
+        records = read_records(spark, [str(tmp_path)], ["a", "b"], "ISO-8859-1").fillna("")
+    assert_same_rows(records.select("record_no", "a", "b").collect(), [(n, *row) for n, row in enumerate(expected)][1:])
 
 
 def is_time(text):
     try:
-        return bool(datetime.fromisoformat(text))
+        return bool(re.fullmatch(r".{10}[ T][0-9:.]+", text) and datetime.fromisoformat(text))
     except ValueError:
         return False
 
@@ -114,6 +149,7 @@ def test_transfer_files(spark, tmp_path):
     damaged = [
         'memo,send_amount,"transaction_id",status\r\n"a,""b""",NaN, T1 ,""\r\n\r\n,1e3,T2,\r\n,1,,\r\n \r\n,1,T3,x,y',
         'transaction_id,created_ts,status\nT4,2026-02-30 00:00:00,\nT5,,5" disk\nT5,,5" disk\n#6,,""""\n',
+        "transaction_id,created_ts\nT7,2026-03-14\nT8,2026-03-14 09:30:5Z\n",
         "transaction_id\n",
         "",
     ]

@@ -12,7 +12,7 @@ from riskframe.sources import sinks
 from riskframe.sources.jdbc import SETTING_PREFIX, Database
 from riskframe.sources.keyed import KeyedTable
 from riskframe.sources.scratch import Staged, shared_folder
-from tests.support import assert_same_rows, frame, settings
+from tests.support import assert_same_rows, frame, settings, unfinish
 
 
 def test_append_matches_columns_by_name(spark, tmp_path):
@@ -70,11 +70,22 @@ def test_small_changes_do_not_rewrite_a_large_table(spark, tmp_path, keyed):
 def test_an_interrupted_merge_is_invisible(spark, tmp_path, keyed):
     for version in range(2):
         keyed.merge(frame(spark, "key int, v int", [(1, version)]), version)
-    (tmp_path / "change=1" / "_SUCCESS").unlink()
+    unfinish(tmp_path / "change=1")
     assert keyed.next_version() == 1
     assert_same_rows(keyed.read().collect(), [(1, 0)])
 
 
+def test_reading_some_parts_opens_no_other_files(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), StructType.fromDDL("key int, v int"), ("key",), 2, part=F.col("key") % 4)
+    table.replace(frame(spark, "key int, v int", [(key, 0) for key in range(8)]), 0)
+    for version, key in enumerate([1, 2, 5], start=1):
+        table.merge(frame(spark, "key int, v int", [(key, 9)]), version, deleted_keys=frame(spark, "key int", [(0,)]))
+    assert_same_rows(table.read(parts=[0, 1, 7]).collect(), [(1, 9), (4, 0), (5, 9)])
+    assert all("/part=2/" in file for file in table.read(parts=[2]).inputFiles())
+    assert table.read().count() == 7
+    assert table.read(parts=[]).isEmpty()
+
+
 def test_staging_uses_the_shared_folder_and_removes_only_its_own_files(spark):
     shared = Path(spark.conf.get("spark.checkpoint.dir"))
     before = set(shared.iterdir())

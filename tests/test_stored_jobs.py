@@ -11,9 +11,10 @@ from riskframe.plans.ingest import plain_sql
 from riskframe.plans.ingest.deliveries import read_delivered
 from riskframe.plans.plain_sql import MERGED_TABLES, prior_transfers
 from riskframe.schemas import TRANSFERS
+from riskframe.sources import sinks
 from riskframe.sources.keyed import KeyedTable
 from tests import awkward_data
-from tests.support import assert_matches_sql, assert_same_rows, write_tables
+from tests.support import assert_matches_sql, assert_same_rows, settings, unfinish, write_tables
 
 
 def data_files(folder: Path) -> set[Path]:
@@ -39,15 +40,39 @@ def test_appending_resumes_without_doubling_or_halving_a_batch(spark, awkward, t
     report = sorted(ingest.append_transfer_batches(spark, awkward, str(tmp_path)).collect())
     assert [row.batch_no for row in report if row.accepted] == [1, 4]
 
-    (table / "delivery=4" / "_SUCCESS").unlink()
+    [fourth] = table.glob("delivery=4-*")
+    unfinish(fourth)
     assert read_delivered(spark, str(table)).count() == report[0].table_rows
-    finished = data_files(table) - data_files(table / "delivery=4")
+    finished = data_files(table) - data_files(fourth)
     assert_same_rows(ingest.append_transfer_batches(spark, awkward, str(tmp_path)).collect(), report)
     assert finished < data_files(table)
     stored = read_delivered(spark, str(table))
     assert stored.count() == stored.select("transaction_id").distinct().count() == report[-1].table_rows
 
 
+def test_other_rows_under_a_used_batch_number_are_a_new_delivery(spark, tmp_path):
+    def offer(name, *rows):
+        updates = [{"update_id": 1, "batch_no": 1, "transaction_id": key, "send_amount": amount} for key, amount in rows]
+        data_dir = write_tables(tmp_path / name, transfer_updates=updates)
+        report = ingest.append_transfer_batches(spark, data_dir, str(tmp_path / "out")).first()
+        return report.accepted, report.stored_keys, report.table_rows
+
+    assert offer("first", ("A", 1.0)) == offer("replay", ("A", 1.0)) == (True, 0, 1)
+    assert offer("other keys", ("B", 1.0), ("C", 1.0)) == (True, 0, 3)
+    assert offer("other amount", ("A", 2.0)) == (False, 1, 3)
+    stored = read_delivered(spark, str(tmp_path / "out/delivered_transfers.parquet"))
+    assert_same_rows(stored.select("transaction_id", "send_amount").collect(), [(key, 1.0) for key in "ABC"])
+
+
+def test_stored_tables_do_not_depend_on_sparks_own_markers(spark, awkward, tmp_path):
+    with settings(spark, {"mapreduce.fileoutputcommitter.marksuccessfuljobs": False}):
+        for _ in range(2):
+            assert_matches_sql(ingest.upsert_transfers(spark, awkward, str(tmp_path)), awkward, plain_sql.UPSERT_TRANSFERS)
+        appended = ingest.append_transfer_batches(spark, awkward, str(tmp_path))
+        assert_matches_sql(appended, awkward, plain_sql.APPEND_TRANSFER_BATCHES)
+    assert not list(tmp_path.rglob("_SUCCESS"))
+
+
 def test_upserts_give_the_same_table_in_any_order(spark, awkward, feed_in_pieces, tmp_path):
     for piece in feed_in_pieces:
         merged = ingest.upsert_transfers(spark, piece, str(tmp_path / "out"))
@@ -95,6 +120,23 @@ def test_only_touched_days_are_rewritten(spark, tmp_path):
     assert untouched and untouched < data_files(output)
 
 
+def test_a_stop_in_mid_swap_loses_no_row(spark, tmp_path, monkeypatch):
+    transfers = [{"transaction_id": key, "created_ts": "2026-01-01 10:00:00", "send_amount": 1.0} for key in "ABC"]
+    update = {**transfers[0], "update_id": 1, "send_amount": 5.0}
+    data_dir = write_tables(tmp_path / "data", transfers=transfers, transfer_updates=[update])
+
+    def stop_once_the_old_files_are_gone(*_):
+        for file in data_files(tmp_path / "transfers_by_date.parquet"):
+            file.unlink()
+        raise OSError("the application stopped")
+
+    with monkeypatch.context() as patched, pytest.raises(OSError, match="stopped"):
+        patched.setattr(sinks, "replace_partitions", stop_once_the_old_files_are_gone)
+        ingest.rewrite_changed_days(spark, data_dir, str(tmp_path))
+    report = ingest.rewrite_changed_days(spark, data_dir, str(tmp_path))
+    assert_same_rows(report.collect(), [("2026-01-01", 3, 3, 7.0, True)])
+
+
 def test_a_backfill_replaces_only_its_dates_and_ignores_the_range(spark, awkward, tmp_path):
     def backfill(first_day, last_day):
         features.backfill_features(spark, awkward, str(tmp_path), first_day=first_day, last_day=last_day)

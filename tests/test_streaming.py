@@ -8,7 +8,9 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from riskframe import streaming
+from riskframe.operators.lexicon import BROADCAST_BYTES_SETTING
 from riskframe.schemas import LOGIN_EVENTS, SMS_INBOX, SMS_MESSAGES, TRANSFER_UPDATES, TRANSFERS
+from riskframe.sources.keyed import KeyedTable
 from riskframe.streaming import plain_sql, runtime
 from riskframe.streaming.runtime import Pace
 from tests import awkward_data
@@ -74,6 +76,54 @@ def test_a_late_login_bridges_two_stored_sessions(spark, tmp_path):
     assert_same_rows(sessions.collect(), [("U", "d", 600, 3000, 3, 1, 1800)])
 
 
+@pytest.mark.parametrize("job", [streaming.stream_login_sessions, streaming.stream_recipient_senders])
+def test_a_one_row_batch_reads_only_its_part_of_the_stored_table(spark, tmp_path, monkeypatch, job):
+    def event(n: int) -> dict:
+        time = f"2026-{n % 12 + 1:02}-13 12:00:00"
+        return {"user_id": f"U{n}", "recipient_id": f"R{n % 12}", "device_id": "d", "login_ts": time, "created_ts": time}
+
+    events = list(map(event, range(60)))
+    data, output = write_tables(tmp_path / "data", login_events=events, transfers=events), str(tmp_path / "out")
+    job(spark, data, output)
+    for table in (LOGIN_EVENTS, TRANSFERS):
+        write_rows(Path(data), table, [event(60)], part=1)
+
+    opened, read = [], KeyedTable.read
+
+    def watched(table, *args, **options):
+        rows = read(table, *args, **options)
+        opened.extend(rows.inputFiles() if spark.streams.active else [])
+        return rows
+
+    monkeypatch.setattr(KeyedTable, "read", watched)
+    assert_matches_sql(job(spark, data, output), data, getattr(plain_sql, job.__name__.upper()))
+    assert len(list(Path(output).glob("*/snapshot=0/part=*"))) >= 8
+    assert len({Path(file).parent.name for file in opened}) == 1
+
+
+def test_a_late_login_finds_a_session_that_began_weeks_earlier(spark, tmp_path):
+    def login(day: int) -> dict:
+        return {"user_id": "U", "device_id": "d", "login_ts": f"1970-01-{day:02} 00:00:00"}
+
+    data = write_tables(tmp_path / "data", login_events=map(login, range(1, 31)))
+    streaming.stream_login_sessions(spark, data, str(tmp_path), gap=86_400)
+    write_rows(Path(data), LOGIN_EVENTS, [login(31)], part=1)
+    sessions = streaming.stream_login_sessions(spark, data, str(tmp_path), gap=86_400)
+    assert_same_rows(sessions.collect(), [("U", "d", 0, 30 * 86_400, 31, 0, None)])
+
+
+def test_routing_needs_no_more_scratch_space_for_more_batches(spark, tmp_path):
+    shared, tables = Path(spark.conf.get("spark.checkpoint.dir")), awkward_data.tables()
+    data, output = write_tables(tmp_path / "data", sms_messages=tables["sms_messages"]), str(tmp_path / "out")
+    streaming.stream_route_inbox(spark, data, output)
+    for part in range(1, 4):
+        write_rows(Path(data), SMS_INBOX, tables["sms_inbox"][part::3], part)
+    before = len(list(shared.iterdir()))
+    with settings(spark, {BROADCAST_BYTES_SETTING: 100}):
+        streaming.stream_route_inbox(spark, data, output, pace=Pace(files_per_batch=1))
+    assert len(list(shared.iterdir())) == before + 1
+
+
 def test_a_late_failure_flags_a_transfer_stored_in_the_next_week(spark, tmp_path):
     transfer = {"transaction_id": "T", "user_id": "U", "created_ts": "1970-01-08 00:59:59"}
     data, output = write_tables(tmp_path / "data", transfers=[transfer]), str(tmp_path / "out")
