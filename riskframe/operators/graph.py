@@ -12,6 +12,9 @@ from riskframe.sources.scratch import Staged, materialize
 
 # How many steps may pile up in one query plan before they are written out.
 _STEPS_PER_PLAN = 16
+# A set of nodes that is measured to be this small is broadcast, so that the links need no shuffle.
+_BROADCAST_BYTES = 32 << 20
+_BYTES_PER_ROW = 32
 
 
 def degrees(links: DataFrame) -> DataFrame:
@@ -79,21 +82,32 @@ def nearest_sources(links: DataFrame, sources: DataFrame) -> DataFrame:
 
 
 def k_core(links: DataFrame, k: int) -> DataFrame:
-    """The links among the largest set of nodes in which each has at least ``k`` links to the others."""
-    current = Staged(_peel(links, k))
-    while current.rows:
-        previous, current = current, Staged(_peel(current.frame, k))
-        previous.discard()
-        if current.rows == previous.rows:
-            break
-    return current.frame
-
+    """``(node, degree)`` within the largest set of nodes in which each has at least ``k`` links to the others.
 
-def _peel(links: DataFrame, k: int) -> DataFrame:
-    strong = degrees(links).where(F.col("degree") >= k)
-    for end in ("a", "b"):
-        links = join_summary(links, project(strong, {end: "node"}), end, "left_semi")
-    return links
+    Only a table of degrees changes from layer to layer: the nodes below ``k`` go, and their neighbours count
+    down. The links are just read, and are thinned out whenever half of the nodes have gone since the last time.
+    """
+    weak = F.col("degree") < k
+    node_bytes = F.octet_length(F.col("node").cast("string")) + _BYTES_PER_ROW
+    totals = {"weak": F.count_if(weak), "weak_bytes": F.sum(F.when(weak, node_bytes))}
+    nodes = Staged(degrees(links), **totals)
+    nodes_in_links = nodes.rows
+    while nodes.totals["weak"]:
+        strong, n_strong = nodes.frame.where(~weak), nodes.rows - nodes.totals["weak"]
+        if 2 * n_strong <= nodes_in_links:
+            for end in ("a", "b"):
+                links = links.join(project(strong, {end: "node"}), end, "left_semi")
+            links, nodes_in_links = materialize(links), n_strong
+            remaining = degrees(links)
+        else:
+            gone = nodes.frame.where(weak)
+            gone = F.broadcast(gone) if nodes.totals["weak_bytes"] <= _BROADCAST_BYTES else gone
+            lost = _both_ways(links).join(gone, "node", "left_semi").groupBy(F.col("neighbour").alias("node")).count()
+            counted_down = (F.col("degree") - F.zeroifnull("count")).alias("degree")
+            remaining = strong.join(lost, "node", "left").select("node", counted_down)
+        with nodes:
+            nodes = Staged(remaining, **totals)
+    return nodes.frame
 
 
 def personalized_pagerank(links: DataFrame, sources: DataFrame, steps: int, damping: float) -> DataFrame:

@@ -1,13 +1,14 @@
 """The data-quality suite. Each section counts ``n`` per ``subject``, and none stops at a fault."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskframe.functions.times import parse_timestamp
 from riskframe.operators import checks
-from riskframe.operators.relational import fan_out, project, stack
+from riskframe.operators.relational import fan_out, join_summary, project, stack
 from riskframe.plans.quality import rules
 from riskframe.schemas import TRANSFERS, USERS, Table
 from riskframe.sources.tables import PaymentTables, read_payment_tables
@@ -25,7 +26,7 @@ def validation_report(
 ) -> DataFrame:
     """``(section, subject, value, n)`` for the chosen sections. An ``as_of`` of None means today.
 
-    All checks on single rows of a table share one scan.
+    All checks on single rows of a table share one scan, and so do all checks against its parents.
     """
     if not sections or not set(sections) <= set(SECTIONS):
         raise ValueError(f"sections must be some of {', '.join(SECTIONS)}")
@@ -44,15 +45,34 @@ def validation_report(
             parts.append(project(repeated, _line("duplicates", table.qualified(table.key), F.count("*"))))
         if "values" in sections:
             parts.append(_value_counts(frame, table))
-    for link in rules.RELATIONSHIPS:
-        if "orphans" in sections:
+        links = [link for link in rules.RELATIONSHIPS if link.child is table]
+        if "order" in sections and any(link.order_check for link in links):
+            parts.append(_link_counts(frame, links, frames).where(F.col("section").isin(list(sections))))
+        elif "orphans" in sections:
             orphans = F.zeroifnull(F.sum("n_rows"))
-            parts.append(project(link.missing_keys(frames), _line("orphans", link.name, orphans)))
-        if "order" in sections and link.order_check:
-            parts.append(project(link.early_children(frames), _line("order", link.order_check, F.count("*"))))
+            parts += [project(link.missing_keys(frames), _line("orphans", link.name, orphans)) for link in links]
     return stack(parts)
 
 
+def _link_counts(child: DataFrame, links: list[rules.Relationship], frames: Mapping[Table, DataFrame]) -> DataFrame:
+    """Orphans and rows older than their parent, from one scan of the child and one left join per parent."""
+    rows = child.select(*[link.parent.key for link in links], parse_timestamp(links[0].child.time).alias("_at"))
+    lines = []
+    for link in links:
+        key = link.parent.key
+        # One row per key, so that a repeated parent cannot multiply the rows that the next join sees.
+        opened = frames[link.parent].groupBy(key).agg(F.collect_list(parse_timestamp(link.parent.time)).alias("_since"))
+        faults = {
+            f"_orphan_{key}": F.col("_since").isNull(),
+            f"_early_{key}": F.array_size(F.filter("_since", lambda since: F.col("_at") < since)),
+        }
+        rows = join_summary(rows, opened, key, "left").withColumns(faults).drop(key, "_since")
+        lines.append(_line("orphans", link.name, F.count_if(f"_orphan_{key}")))
+        if link.order_check:
+            lines.append(_line("order", link.order_check, F.zeroifnull(F.sum(f"_early_{key}"))))
+    return rows.select(fan_out(lines))
+
+
 def _row_conditions(table: Table, as_of: date | None) -> dict[str, dict[str, Column]]:
     """Per section and subject, the condition that the counted rows meet."""
     conditions = {

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from riskframe.plans import quality, reports
+from riskframe.plans import ingest, quality, reports
 from tests.support import assert_same_rows, write_tables
 
 
@@ -69,3 +69,39 @@ def test_the_daily_trend_counts_repeated_transfers_but_not_rival_versions(spark,
         trend.drop("table_name").collect(),
         [("2026-01-01", 7, 3, 2, 1, 0, None), ("2026-01-08", 1, 0, 0, 0, 1, 1.0), ("2026-01-16", 1, 0, 0, 0, 0, None)],
     )
+
+
+def test_a_rate_is_an_outlier_only_beyond_a_tenth_from_its_days_median(spark, tmp_path):
+    market = {"created_ts": "2026-01-01 10:00:00", "send_currency": "GBP", "receive_currency": "KES"}
+    rates = [0.0, 89.0, 90.0, 99.0, 101.0, 110.0, 111.0]
+    transfers = [{"transaction_id": f"T{rate:.0f}", "fx_rate": rate, **market} for rate in rates]
+    transfers.append({**market, "transaction_id": "next day", "fx_rate": 500.0, "created_ts": "2026-01-02 00:00:00"})
+    outliers = quality.fx_rate_outliers(spark, write_tables(tmp_path, transfers=transfers))
+    assert_same_rows(outliers.collect(), [("T89", 89.0, 100.0, 0.89), ("T111", 111.0, 100.0, 1.11)])
+
+
+def test_only_case_and_outer_spaces_earn_a_suggestion(spark, tmp_path):
+    transfers = [{"status": status} for status in ("failed", " Failed", "faild", "faild", None)]
+    allowed = [{"column_name": "transfers.status", "allowed_value": "failed"}]
+    found = quality.unexpected_categories(spark, write_tables(tmp_path, transfers=transfers, allowed_values=allowed))
+    assert_same_rows(found.drop("column_name").collect(), [(" Failed", 1, 0.2, "failed"), ("faild", 2, 0.4, None)])
+
+
+def test_repeated_keys_are_listed_for_all_three_tables(spark, tmp_path):
+    data_dir = write_tables(
+        tmp_path,
+        users=[{"user_id": key} for key in ("U", "U", "u", None)],
+        recipients=[{"recipient_id": None}] * 3,
+        transfers=[{"transaction_id": key} for key in ("T", "T ", "T")],
+    )
+    expected = [("users", "U", 2), ("recipients", None, 3), ("transfers", "T", 2)]
+    assert_same_rows(ingest.repeated_primary_keys(spark, data_dir).collect(), expected)
+
+
+def test_previews_and_published_rows_are_reported(spark, tmp_path, caplog):
+    caplog.set_level("INFO", "riskframe")
+    data_dir = write_tables(tmp_path, transfers=[{"transaction_id": key} for key in "ABC"])
+    reports.star_join_check(spark, data_dir)
+    assert sum(message.startswith('transfers: {"transaction_id"') for message in caplog.messages) == 2
+    ingest.load_into_database(spark, data_dir)
+    assert {"transfers: 3 rows written", "users: 0 rows written"} <= set(caplog.messages)

@@ -11,8 +11,9 @@ from riskframe.operators.ranking import top_per_group
 from riskframe.operators.relational import join_summary, project
 from riskframe.operators.skew import BUSY_ROWS_SETTING
 from riskframe.operators.timeline import History
-from riskframe.plans import features, quality, reports
-from riskframe.plans.features.view import feature_view
+from riskframe.plans import alerts, features, quality, reports
+from riskframe.plans.features.view import feature_view, read_feature_inputs
+from riskframe.plans.quality.quarantine import with_broken_rules
 from riskframe.schemas import LOGIN_EVENTS
 from riskframe.sources.tables import read_payment_tables
 from tests.support import final_plan, settings, write_rows
@@ -75,9 +76,26 @@ def skewed_tables(spark, tmp_path_factory):
     return str(folder)
 
 
+def screened_transfers(spark, data_dir):
+    tables = read_payment_tables(spark, data_dir)
+    return with_broken_rules(tables.transfers, tables.users, tables.recipients).groupBy("reasons").count()
+
+
+def link_checks(spark, data_dir):
+    return quality.validation.validation_report(read_payment_tables(spark, data_dir), sections=["order"])
+
+
 @pytest.mark.parametrize(
     "job",
-    [reports.enrich_transfers, reports.sql_corridor_report, features.context_flags, quality.time_order_violations],
+    [
+        reports.enrich_transfers,
+        reports.sql_corridor_report,
+        features.context_flags,
+        quality.time_order_violations,
+        quality.daily_quality_trend,
+        screened_transfers,
+        link_checks,
+    ],
 )
 def test_every_join_to_the_accounts_splits_the_busy_one(spark, skewed_tables, job):
     with settings(spark, {**AS_IF_HUGE, "spark.sql.files.minPartitionNum": 16}):
@@ -86,6 +104,28 @@ def test_every_join_to_the_accounts_splits_the_busy_one(spark, skewed_tables, jo
     assert all("skew=true" in join for join in joins)
 
 
+def test_the_rule_signals_split_the_busy_recipient(spark, skewed_tables):
+    with settings(spark, {**AS_IF_HUGE, "spark.sql.files.minPartitionNum": 16}):
+        flagged = alerts.scoring.with_rule_signals(read_payment_tables(spark, skewed_tables))
+        plan = final_plan(flagged.groupBy(*alerts.scoring.SIGNALS).count())
+    [join] = [line for line in plan.splitlines() if "Join" in line and "recipient_id" in line]
+    assert "skew=true" in join
+
+
+def scans_of_transfers(spark, result):
+    with settings(spark, {"spark.sql.maxMetadataStringLength": 1000}):
+        return final_plan(result).count("/transfers.parquet")
+
+
+def test_validation_scans_the_transfers_at_most_four_times(spark, awkward):
+    assert 1 <= scans_of_transfers(spark, quality.validate_payment_tables(spark, awkward)) <= 4
+
+
+def test_the_feature_table_parses_raw_transfers_only_once_even_with_busy_keys(spark, awkward):
+    with settings(spark, {BUSY_ROWS_SETTING: 100}):
+        assert scans_of_transfers(spark, feature_view(read_feature_inputs(spark, awkward))) == 0
+
+
 def test_a_busy_word_outside_the_broadcast_part_of_a_model_is_split(spark, skewed):
     messages = skewed.selectExpr("id AS message_id", "id % 7 = 0 AS spam", "string(key) AS text")
     with settings(spark, {BROADCAST_BYTES_SETTING: 0}):
