@@ -65,6 +65,8 @@ def _add_options(command: argparse.ArgumentParser, parameters: Sequence[inspect.
             _add_options(command, list(inspect.signature(Pace).parameters.values()))
         elif kind is bool:
             command.add_argument(flag, action=argparse.BooleanOptionalAction, default=parameter.default)
+        elif typing.get_origin(parameter.annotation) is Sequence:
+            command.add_argument(flag, type=kind, nargs="*", default=parameter.default, help="default: %(default)s")
         elif parameter.default is parameter.empty:
             command.add_argument(flag, type=kind, required=True)
         else:

@@ -1,5 +1,6 @@
 """Exploring and profiling the payment tables."""
 
+from riskframe.plans.reports.activity import account_history, activity_by_hour
 from riskframe.plans.reports.explore import (
     enrich_transfers,
     preview_tables,
@@ -17,6 +18,8 @@ from riskframe.plans.reports.sketches import (
 )
 
 __all__ = [
+    "account_history",
+    "activity_by_hour",
     "approx_active_senders",
     "approx_amount_quantiles",
     "approx_column_cardinality",

@@ -44,3 +44,29 @@ SELECT strftime(moment, '%Y-%m') AS created_month, residence_country, receive_co
 FROM tx LEFT JOIN users USING (user_id) LEFT JOIN recipients USING (recipient_id)
 GROUP BY ALL
 """
+
+ACTIVITY_BY_HOUR = f"""{TIMED_TABLES},
+events AS (
+    SELECT moment, ip_country, user_id, true AS sent, status = 'failed' AS failed FROM tx
+    UNION ALL SELECT moment, ip_country, user_id, false, login_success = 0 FROM lg
+)
+SELECT strftime(moment, '%Y-%m-%d') AS event_date, hour(moment)::INT AS event_hour, ip_country,
+       count(*) FILTER (sent) AS n_transfers, count(*) FILTER (sent AND failed) AS n_failed_transfers,
+       count(*) FILTER (NOT sent) AS n_logins, count(*) FILTER (NOT sent AND failed) AS n_failed_logins,
+       count(DISTINCT user_id) AS n_users
+FROM events WHERE moment >= '2026-03-01' AND moment < '2026-04-01' GROUP BY ALL
+"""
+
+ACCOUNT_HISTORY = f"""{TIMED_TABLES},
+layouts AS (
+    SELECT 'transfers_by_user' AS layout, user_id AS entity_id, * FROM tx WHERE user_id IN ('U00000017', 'U00000042')
+    UNION ALL BY NAME
+    SELECT 'logins_by_user' AS layout, user_id AS entity_id, * FROM lg WHERE user_id IN ('U00000017', 'U00000042')
+    UNION ALL BY NAME
+    SELECT 'transfers_by_recipient' AS layout, recipient_id AS entity_id, * FROM tx WHERE recipient_id = 'R00000029'
+)
+SELECT layout, entity_id, rank() OVER (PARTITION BY layout, entity_id ORDER BY t NULLS LAST) AS time_rank,
+       t AS epoch_seconds, transaction_id, user_id, recipient_id, send_amount, send_currency, status, device_id,
+       ip_address, login_success
+FROM layouts
+"""

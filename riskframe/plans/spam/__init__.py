@@ -5,6 +5,7 @@ from riskframe.plans.spam.corpus import class_examples, class_word_counts, clean
 from riskframe.plans.spam.inbox import explain_inbox_words, score_inbox, vocabulary_coverage
 from riskframe.plans.spam.training import (
     classify_message_corpus,
+    classify_message_exports,
     fit_word_model,
     most_telling_words,
     spam_cross_validation,
@@ -16,6 +17,7 @@ __all__ = [
     "class_examples",
     "class_word_counts",
     "classify_message_corpus",
+    "classify_message_exports",
     "clean_messages",
     "explain_inbox_words",
     "fit_word_model",

@@ -24,8 +24,9 @@ from riskframe.sources.scratch import Staged, materialize, output_folder
 from riskframe.sources.sinks import replace_table
 from riskframe.sources.tables import report_frame, table_path
 
-_SMOOTHING = (2.0, 6.0, 18.0)
-_MAX_WORDS = (30, 100)
+_SMOOTHING = (0.1, 0.5, 2.0, 8.0)
+# No message is as long as the last of these, so it means no length weight.
+_MAX_WORDS = (30, 2**31 - 1)
 _FOLDS = 10
 _THRESHOLD_STEP = 0.05
 # Evidence is stored in whole millionths, so that a message's sum is the same in any order.

@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 from riskframe.functions.text import normalize_text
 from riskframe.functions.times import date_string
 from riskframe.operators import bayes
-from riskframe.operators.bayes import WordModel
-from riskframe.plans.spam.training import load_model, saved_model, train_model
+from riskframe.plans.spam.training import known_words, load_model, saved_model, train_model
 from riskframe.schemas import SMS_INBOX
 from riskframe.sources.scratch import output_folder
 from riskframe.sources.sinks import replace_table
@@ -36,12 +35,14 @@ def score_inbox(
 
 def explain_inbox_words(spark: SparkSession, data_dir: str, *, model_dir: str | None = None) -> DataFrame:
     """Explain each inbox message's verdict by its known words, with both likelihoods and their ratio."""
-    return bayes.explain_tokens(read_inbox(spark, data_dir), _model(spark, data_dir, model_dir))
+    model = load_model(spark, model_dir) if model_dir else train_model(spark, data_dir)
+    return bayes.explain_tokens(read_inbox(spark, data_dir), model)
 
 
 def vocabulary_coverage(spark: SparkSession, data_dir: str, *, model_dir: str | None = None) -> DataFrame:
     """Track per day how much of the incoming text the model knows, to tell when it needs retraining."""
-    scored = bayes.log_scores(read_inbox(spark, data_dir, "received_at"), _model(spark, data_dir, model_dir))
+    model = load_model(spark, model_dir) if model_dir else known_words(spark, data_dir)
+    scored = bayes.known_word_counts(read_inbox(spark, data_dir, "received_at"), model)
     return (
         scored.groupBy(date_string(F.unix_seconds("received_at")).alias("received_date"))
         .agg(
@@ -52,7 +53,3 @@ def vocabulary_coverage(spark: SparkSession, data_dir: str, *, model_dir: str |
         )
         .withColumn("known_share", F.try_divide("n_known", "n_words"))
     )
-
-
-def _model(spark: SparkSession, data_dir: str, model_dir: str | None) -> WordModel:
-    return load_model(spark, model_dir) if model_dir else train_model(spark, data_dir)

@@ -12,7 +12,8 @@ from riskframe.operators.ranking import top_per_group
 from riskframe.operators.sampling import SEED, TRAIN_FRACTION, fold_number
 from riskframe.plans.spam.corpus import read_messages, read_split, split_corpus
 from riskframe.schemas import SMS_MESSAGES
-from riskframe.sources.scratch import output_folder
+from riskframe.sources.csv import MESSAGE_COLUMNS, MESSAGE_ENCODING, read_records
+from riskframe.sources.scratch import materialize, output_folder
 from riskframe.sources.sinks import replace_table
 from riskframe.sources.tables import read_raw, table_path
 
@@ -31,6 +32,12 @@ def train_model(spark: SparkSession, data_dir: str, seed: int = SEED) -> WordMod
     return bayes.fit(train)
 
 
+def known_words(spark: SparkSession, data_dir: str, seed: int = SEED) -> WordModel:
+    """The model for reports on its words. Training messages of one class give no known word, and no error."""
+    train, _ = read_split(spark, data_dir, seed)
+    return bayes.word_likelihoods(bayes.tally(train))
+
+
 def saved_model(spark: SparkSession, data_dir: str, folder: str, seed: int = SEED) -> WordModel:
     """Fit the model, save it in the folder in place of an earlier one, and load it again."""
     train_model(spark, data_dir, seed).save(model_path(folder))
@@ -56,13 +63,32 @@ def classify_message_corpus(
 ) -> DataFrame:
     """Classify every held-out message, store the predictions, and log the prior and both error rates."""
     model, predictions = classify_corpus(read_raw(spark, data_dir, SMS_MESSAGES), seed)
-    path = table_path(output_folder(spark, output_dir), "held_out_predictions")
-    stored = replace_table(predictions.drop("n_words", "n_known"), path).frame
-    rates = _with_rates(confusion(stored, "spam", "predicted_spam")).first()
-    log.info(
-        "spam prior %s, recall %s, false-positive rate %s", model.prior(), rates.spam_recall, rates.false_positive_rate
+    return _store_and_report(model, predictions, output_folder(spark, output_dir))
+
+
+def classify_message_exports(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    seed: int = SEED,
+    encoding: str = MESSAGE_ENCODING,
+    file_id_pattern: str = "(.*)",
+) -> DataFrame:
+    """Run the filter from CSV files of labelled messages to stored predictions for the held-out records.
+
+    ``data_dir`` is a file of any size or a folder of files. A record is known by its ``record_no`` and its
+    ``file_id``, which ``file_id_pattern`` captures from the file's URI and which must differ between files.
+    """
+    records = read_records(spark, [data_dir], MESSAGE_COLUMNS, encoding)
+    message_id = F.concat_ws(":", F.regexp_extract("file_id", file_id_pattern, 1), "record_no").alias("message_id")
+    model, predictions = classify_corpus(materialize(records.select(message_id, *MESSAGE_COLUMNS)), seed)
+    located = predictions.select(
+        F.regexp_replace("message_id", r":\d+\z", "").alias("file_id"),
+        F.substring_index("message_id", ":", -1).cast("long").alias("record_no"),
+        *predictions.drop("message_id").columns,
     )
-    return stored
+    return _store_and_report(model, located, output_folder(spark, output_dir))
 
 
 def spam_holdout_metrics(spark: SparkSession, data_dir: str, *, seed: int = SEED) -> DataFrame:
@@ -101,12 +127,21 @@ def most_telling_words(
         # Ranks like the likelihood ratio, but in a single division, so that equal fractions tie exactly.
         "_pull": F.when(leans_to_spam, spam / non_spam).otherwise(non_spam / spam),
     }
-    words = train_model(spark, data_dir, seed).words.withColumns(details)
+    words = known_words(spark, data_dir, seed).words.withColumns(details)
     telling = (F.col("word") != "") & (F.col("spam_prob") != F.col("non_spam_prob"))
     words = words.where(telling & (F.col("n_occurrences") >= min_occurrences))
     ranked = top_per_group(words, "leaning", [F.desc("_pull"), F.desc("n_occurrences"), "word"], k, "word_rank")
     return ranked.select("leaning", "word_rank", "word", "n_occurrences", bayes.likelihood_ratio().alias("ratio"))
 
 
+def _store_and_report(model: WordModel, predictions: DataFrame, folder: str) -> DataFrame:
+    stored = replace_table(predictions.drop("n_words", "n_known"), table_path(folder, "held_out_predictions")).frame
+    rates = _with_rates(confusion(stored, "spam", "predicted_spam")).first()
+    log.info(
+        "spam prior %s, recall %s, false-positive rate %s", model.prior(), rates.spam_recall, rates.false_positive_rate
+    )
+    return stored
+
+
 def _with_rates(counts: DataFrame) -> DataFrame:
     return counts.withColumns({"spam_recall": recall(), "false_positive_rate": false_positive_rate()})

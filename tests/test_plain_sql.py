@@ -6,12 +6,12 @@ import pytest
 
 from riskframe.operators.lexicon import BROADCAST_BYTES_SETTING
 from riskframe.operators.skew import BUSY_ROWS_SETTING
-from riskframe.plans import alerts, features, ingest, network, quality, reports, spam
+from riskframe.plans import alerts, features, ingest, models, network, quality, reports, spam
 from tests.support import assert_matches_sql, sample_data, settings
 
 
 def stated_jobs():
-    for package in (ingest, quality, reports, features, alerts, network, spam):
+    for package in (ingest, quality, reports, features, alerts, network, models, spam):
         statements = importlib.import_module(f"{package.__name__}.plain_sql")
         for name in package.__all__:
             if hasattr(statements, name.upper()):

@@ -1,5 +1,7 @@
 """The word models on hand-worked cases and held-out messages. The messages here are made up."""
 
+import csv
+import hashlib
 import math
 from collections import defaultdict
 from statistics import fmean
@@ -73,6 +75,28 @@ def test_training_needs_both_classes(spark, tmp_path, job):
         job(spark, write_tables(tmp_path, sms_messages=rows))
 
 
+def test_reports_on_words_need_only_one_class(spark, tmp_path):
+    rows = [{"message_id": n, "v1": "ham", "v2": "hello"} for n in range(20)]
+    data_dir = write_tables(tmp_path, sms_messages=rows, sms_inbox=[{"message_id": 1, "body": "hello there"}])
+    assert_same_rows(spam.vocabulary_coverage(spark, data_dir).collect(), [(None, 1, 2, 0, 1, 0.0)])
+    assert spam.most_telling_words(spark, data_dir).isEmpty()
+
+
+def test_from_a_file_to_predictions_and_their_report(spark, tmp_path, caplog):
+    caplog.set_level("INFO", "riskframe")
+    records = dict(enumerate([*TRAINING * 3, ("spam", 'Win "£5",\nnow'), ("ham", "")], start=1))
+    with open(tmp_path / "7.csv", "w", encoding="latin-1", newline="") as file:
+        csv.writer(file).writerows([("v1", "v2"), *records.values()])
+    shuffled = sorted(records, key=lambda n: hashlib.md5(f"42:7:{n}".encode()).hexdigest())
+    model = bayes.fit(messages(spark, [(records[n][0], records[n][1] or None) for n in shuffled[:11]]))
+    expected = sorted(bayes.predict(messages(spark, map(records.get, shuffled[11:])), model).drop("n_words", "n_known").collect())
+
+    found = spam.classify_message_exports(spark, str(tmp_path / "7.csv"), file_id_pattern=r"(\d+)\.csv")
+    assert_same_rows(found.collect(), [("7", n, *row[1:]) for n, row in zip(shuffled[11:], expected, strict=True)])
+    rates = [fmean(row.predicted_spam for row in expected if row.spam is label) for label in (True, False)]
+    assert f"spam prior {model.prior()}, recall {rates[0]}, false-positive rate {rates[1]}" in caplog.messages
+
+
 @pytest.mark.parametrize(("sample", "min_recall", "max_blocked"), [("sf0.01", 0.75, 0.05), ("sf0.1", 0.85, 0.04)])
 def test_the_tuned_classifier_on_held_out_messages(spark, sample, min_recall, max_blocked):
     rows = spam.tuned_spam_classifier(spark, sample_data(sample)).collect()
