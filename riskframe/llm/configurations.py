@@ -9,6 +9,7 @@ The work depends on the capacity and not on the number of documents.
 
 from bisect import bisect_left, insort
 from collections import Counter, defaultdict
+from itertools import product
 
 import numpy as np
 
@@ -22,7 +23,7 @@ _STEP = 0.2
 # No further rate is tried once a plan is within this share of the lower bound.
 _GOOD_ENOUGH = 0.001
 # The shares of the fractional solution that rounding tries to keep.
-_KEPT_SHARES = (1.0, 0.9, 0.75, 0.5, 0.25)
+_KEPT_SHARES = (1.0, 0.9, 0.75, 0.5, 0.25, 0.1)
 
 
 def plan_sequences(demand: np.ndarray) -> Counter[Configuration]:
@@ -71,13 +72,15 @@ def solve_fractional(demand: np.ndarray, rate: float) -> dict[Configuration, flo
 def round_solution(solution: dict[Configuration, float], demand: np.ndarray) -> Counter[Configuration]:
     """Round the amounts to whole sequences, and let best fit place the pieces that this leaves over.
 
-    Those may be too one-sided to pack well. Keeping less of the solution then leaves a better mix.
+    Those may be too one-sided to pack well. Keeping less of the solution, or only its exact fills, then leaves
+    a better mix.
     """
     fullest_first = sorted(solution, key=lambda lengths: (-sum(lengths), -solution[lengths]))
+    exact_fills = [lengths for lengths in fullest_first if sum(lengths) == len(demand) - 1]
     plans = []
-    for share in _KEPT_SHARES:
+    for share, kept in product(_KEPT_SHARES, [fullest_first, exact_fills or fullest_first]):
         left, whole = demand.tolist(), Counter()
-        for configuration in fullest_first:
+        for configuration in kept:
             available = (left[length] // n for length, n in Counter(configuration).items())
             whole[configuration] = min(round(share * solution[configuration]), *available)
             for length in configuration:
