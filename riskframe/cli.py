@@ -4,7 +4,7 @@ import argparse
 import inspect
 import logging
 import typing
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -17,15 +17,17 @@ from riskframe.streaming.runtime import Pace
 
 JOB_PACKAGES = (ingest, quality, reports, features, alerts, network, models, spam, streaming)
 
+Jobs = Mapping[str, Callable[..., DataFrame]]
+
 
 def all_jobs() -> dict[str, Callable[..., DataFrame]]:
     return {name: getattr(package, name) for package in JOB_PACKAGES for name in package.__all__}
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="riskframe", description="Run a payment-fraud or message-spam job.")
+def build_parser(jobs: Jobs | None = None) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="riskframe", description="Run a job on the tables of a data folder.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in all_jobs().items():
+    for name, job in (jobs or all_jobs()).items():
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.add_argument("data_dir", help="the folder that holds the input tables")
@@ -36,8 +38,10 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    parser = build_parser()
+def main(argv: Sequence[str] | None = None, jobs: Jobs | None = None) -> None:
+    """Run one of ``jobs``, by default the payment and message jobs."""
+    jobs = jobs or all_jobs()
+    parser = build_parser(jobs)
     options = vars(parser.parse_args(argv))
     name, master, save, show = (options.pop(key) for key in ("job", "master", "save", "show"))
     pace = {key: options.pop(key) for key in inspect.signature(Pace).parameters if key in options}
@@ -47,7 +51,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("riskframe").setLevel(logging.INFO)
     try:
-        result = all_jobs()[name](build_session(f"riskframe {name}", master), **options)
+        result = jobs[name](build_session(f"riskframe {name}", master), **options)
     except DataError as error:
         parser.exit(1, f"riskframe {name}: {error}\n")
     if save:

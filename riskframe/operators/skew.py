@@ -45,7 +45,8 @@ def find_busy(rows: DataFrame, by: Names, time: str, further: Sequence[DataFrame
     own = rows.sample(fraction, seed=0).select(key_hash.alias("key"), moment_hash.alias("moment"))
     sample = stack([own, *(frame.sample(fraction, seed=0).select(key_hash.alias("key")) for frame in further)])
     sizes = sample.rollup("key", "moment").agg(F.count("*").alias("hits"), F.grouping("moment").alias("all_moments"))
-    large = sizes.where(F.col("hits") >= min_rows * fraction).orderBy(F.desc("hits")).limit(_MAX_BUSY_KEYS + 1).collect()
+    sizes = sizes.where(F.col("hits") >= min_rows * fraction)
+    large = sizes.orderBy(F.desc("hits")).limit(_MAX_BUSY_KEYS + 1).collect()
     busy = [row for row in large if configured or row.hits * _shuffle_partitions(spark) >= large[0].hits]
     keys = [row.key for row in busy if row.all_moments and row.key is not None]
     moments = [row.moment for row in busy if row.moment is not None]

@@ -73,7 +73,10 @@ def process_delivery(
     folder: str,
     min_score: float = MIN_SCORE,
 ) -> None:
-    """Merge, score and queue one delivery, unless one of this ``name`` is done. ``tables`` has the accounts and logins."""
+    """Merge, score and queue one delivery, unless one of this ``name`` is done.
+
+    The accounts and logins come from ``tables``, and the transfers from those stored in ``folder``.
+    """
     spark = updates.sparkSession
     done = finished_writes(spark, table_path(folder, "delivery_scores"), "delivery")
     if name in done:

@@ -12,7 +12,9 @@ cells AS (
     FROM (FROM numbers UNPIVOT INCLUDE NULLS (number FOR feature_name IN (COLUMNS(* EXCLUDE (transaction_id)))))
     JOIN transfers USING (transaction_id)
 ),
-training AS (SELECT feature_name, list(v ORDER BY v) AS sorted FROM cells WHERE NOT recent AND v IS NOT NULL GROUP BY ALL),
+training AS (
+    SELECT feature_name, list(v ORDER BY v) AS sorted FROM cells WHERE NOT recent AND v IS NOT NULL GROUP BY ALL
+),
 deciles AS (
     SELECT feature_name, [sorted[(k * len(sorted) + 9) // 10] FOR k IN range(1, 10)] AS edges FROM training
 ),

@@ -27,7 +27,7 @@ _QUOTED_TEXT = r'(?:[^"]++|"")*+'
 _FIELD = rf'(?:"{_QUOTED_TEXT}"?)?+(?:[^,\r\n]++|\r(?!\n))*+'
 _RECORD = rf"({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
 _ENDS_IN_QUOTES = rf'\A(?:{_FIELD},)*+"{_QUOTED_TEXT}\z'
-_BYTE_ORDER_MARK = "﻿"
+_BYTE_ORDER_MARK = "\ufeff"
 _SPLIT = ["file_id", "split"]
 
 
@@ -84,7 +84,8 @@ def read_records(spark: SparkSession, paths: Sequence[str], columns: Sequence[st
     """
     lines = materialize(_number_records(materialize(_read_lines(spark, paths, encoding))))
     in_order = F.sort_array(F.collect_list(F.struct("split", "position", "line")))["line"]
-    joined = lines.where(~F.col("whole")).groupBy("file_id", "record_no").agg(F.array_join(in_order, "\n").alias("line"))
+    broken = lines.where(~F.col("whole")).groupBy("file_id", "record_no")
+    joined = broken.agg(F.array_join(in_order, "\n").alias("line"))
     records = stack([lines.where("whole").select(*joined.columns), joined])
     records = records.select("file_id", "record_no", F.regexp_replace("line", r"\r\z", "").alias("raw_line"))
 
@@ -166,8 +167,8 @@ def _number_records(lines: DataFrame) -> DataFrame:
     """Give each line of a record its ``record_no``, 0 for the header, and say if it is the ``whole`` record."""
     # A line that starts within quotes reads like the same line behind an opening quote.
     line = F.col("line")
-    lines = lines.withColumns({"if_outside": _ends_in_quotes(line), "if_inside": _ends_in_quotes(F.concat(F.lit('"'), line))})
-    lines = _quote_state(lines, _SPLIT, "position")
+    endings = {"if_outside": _ends_in_quotes(line), "if_inside": _ends_in_quotes(F.concat(F.lit('"'), line))}
+    lines = _quote_state(lines.withColumns(endings), _SPLIT, "position")
     is_blank = line.isin("", "\r")
 
     def ends_inside(started: str) -> Column:
@@ -207,7 +208,8 @@ def _quote_state(steps: DataFrame, by: list[str], order: str) -> DataFrame:
     sets = F.when(F.col("if_outside") == F.col("if_inside"), F.col("if_outside") != F.col("_flipped"))
     steps = steps.withColumn("_flipped", flipped).withColumn("_set", F.last(sets, ignorenulls=True).over(earlier))
     states = {"starts_if_outside": False, "starts_if_inside": True}
-    return steps.withColumns({name: F.coalesce("_set", F.lit(start)) != F.col("_flipped") for name, start in states.items()})
+    starts = {name: F.coalesce("_set", F.lit(start)) != F.col("_flipped") for name, start in states.items()}
+    return steps.withColumns(starts)
 
 
 def _layout(columns: Sequence[str]) -> list[Column]:

@@ -112,7 +112,9 @@ def write_clustered(frame: DataFrame, path: str, key: str, time: str) -> Written
     return written
 
 
-def read_clustered(spark: SparkSession, path: str, schema: StructType, key: str, values: Collection[object]) -> DataFrame:
+def read_clustered(
+    spark: SparkSession, path: str, schema: StructType, key: str, values: Collection[object]
+) -> DataFrame:
     """The rows of these keys in a clustered table. Only the files whose range can hold one of them are opened."""
     ranges = spark.read.parquet(f"{path}/{_KEY_RANGES}/files")
     files = ranges.where(any_of(*[F.lit(value).between(F.col("low"), F.col("high")) for value in values])).collect()

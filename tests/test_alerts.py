@@ -33,7 +33,8 @@ def test_a_takeover_needs_three_failures_in_the_hour_and_something_new(spark, tm
     ]
     failures = [login("U", second, 0) for second in (100, 101, 102)]
     users = [{"user_id": "U", "residence_country": "GB"}]
-    found = alerts.account_takeover_alerts(spark, write_tables(tmp_path, users=users, transfers=transfers, login_events=failures))
+    data_dir = write_tables(tmp_path, users=users, transfers=transfers, login_events=failures)
+    found = alerts.account_takeover_alerts(spark, data_dir)
     assert_same_rows(found.collect(), [("abroad", "U", 3, False, True), ("last second", "U", 3, True, False)])
 
 
@@ -45,7 +46,8 @@ def test_card_testing_runs_on_over_five_minutes_and_ignores_larger_amounts(spark
 
 
 def test_structuring_counts_a_whole_day_and_the_transfer_itself(spark, tmp_path):
-    rows = [(0, 900.0, "R1"), (5, 999.5, "R1"), (6, 1000.0, "R3"), (7, 899.5, "R3"), (DAY, 950.0, "R2"), (DAY + 6, 950.0, "R2")]
+    rows = [(0, 900.0, "R1"), (5, 999.5, "R1"), (6, 1000.0, "R3"), (7, 899.5, "R3")]
+    rows += [(DAY, 950.0, "R2"), (DAY + 6, 950.0, "R2")]
     transfers = [transfer(f"T{t}", t, send_amount=amount, recipient_id=recipient) for t, amount, recipient in rows]
     found = alerts.structuring_alerts(spark, write_tables(tmp_path, transfers=transfers))
     assert_same_rows(found.collect(), [(f"T{DAY}", "U", 3, 2849.5, 2, 0)])
@@ -54,7 +56,8 @@ def test_structuring_counts_a_whole_day_and_the_transfer_itself(spark, tmp_path)
 def test_a_mule_has_five_senders_within_a_week(spark, tmp_path):
     times = {"mule": (10, 11, 12, 13, 10 + WEEK, 9 * WEEK), "slow": (10, 11, 12, 13, 11 + WEEK)}
     transfers = [transfer(f"{to}{t}", t, user_id=f"U{t}", recipient_id=to) for to in times for t in times[to]]
-    data_dir = write_tables(tmp_path, transfers=transfers * 2, recipients=[{"recipient_id": "mule", "created_ts": at(10)}])
+    recipients = [{"recipient_id": "mule", "created_ts": at(10)}]
+    data_dir = write_tables(tmp_path, transfers=transfers * 2, recipients=recipients)
     assert_same_rows(alerts.mule_recipients(spark, data_dir).collect(), [("mule", 5, 10 + WEEK, 6, WEEK)])
 
 

@@ -47,7 +47,8 @@ def test_every_value_survives_the_load(spark, tmp_path):
 def test_a_load_derives_columns_and_replaces_earlier_contents(spark, tmp_path, caplog):
     caplog.set_level("INFO", "riskframe")
     destination = str(tmp_path / "loaded")
-    ingest_payments(spark, export(tmp_path / "old", {"users": [{"user_id": "gone", "signup_ts": "2026-03-14"}]}), destination)
+    user = {"user_id": "gone", "signup_ts": "2026-03-14"}
+    ingest_payments(spark, export(tmp_path / "old", {"users": [user]}), destination)
     transfer = {"transaction_id": "T", "created_ts": "2026-01-01T05:00:00.9", "ip_address": "NA.1", "fx_rate": "NaN"}
     source = export(tmp_path / "new", {"transfers": [transfer]})
     Path(source, "transfers.csv").rename(Path(source, "transactions.csv"))
@@ -87,7 +88,12 @@ def test_read_csv_binds_by_name(spark, tmp_path):
 
 
 def test_files_may_differ_in_column_order_and_records_in_line_ending(spark, tmp_path):
-    files = {"1.csv": b"a,b\n1,x\r\n2,\r\n3,y\n", "2 [50%].csv": b"b,a\r\nz,4", "3.csv": b'b,a\n"\r",5\r\n"v\nw",6\n', "4.csv": b""}
+    files = {
+        "1.csv": b"a,b\n1,x\r\n2,\r\n3,y\n",
+        "2 [50%].csv": b"b,a\r\nz,4",
+        "3.csv": b'b,a\n"\r",5\r\n"v\nw",6\n',
+        "4.csv": b"",
+    }
     for name, content in files.items():
         (tmp_path / name).write_bytes(content)
     rows = read_csv(spark, str(tmp_path), StructType.fromDDL("a int, b string")).collect()

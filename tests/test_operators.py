@@ -119,7 +119,8 @@ def test_curve_areas_match_their_definitions(spark):
 def test_scores_that_differ_only_in_late_digits_are_not_tied(spark):
     rows = [(group, n >= 100, 0.99999 + n * 1e-15) for group in ("a", None) for n in range(200)]
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
-        areas = evaluation.curve_areas(frame(spark, "g string, label boolean, score double", rows), "g", "label", "score")
+        scored = frame(spark, "g string, label boolean, score double", rows)
+        areas = evaluation.curve_areas(scored, "g", "label", "score")
     assert_same_rows(areas.collect(), [(group, 100, 100, 1.0, 1.0) for group in ("a", None)])
 
 

@@ -89,7 +89,8 @@ def test_from_a_file_to_predictions_and_their_report(spark, tmp_path, caplog):
         csv.writer(file).writerows([("v1", "v2"), *records.values()])
     shuffled = sorted(records, key=lambda n: hashlib.md5(f"42:7:{n}".encode()).hexdigest())
     model = bayes.fit(messages(spark, [(records[n][0], records[n][1] or None) for n in shuffled[:11]]))
-    expected = sorted(bayes.predict(messages(spark, map(records.get, shuffled[11:])), model).drop("n_words", "n_known").collect())
+    held_out = messages(spark, map(records.get, shuffled[11:]))
+    expected = sorted(bayes.predict(held_out, model).drop("n_words", "n_known").collect())
 
     found = spam.classify_message_exports(spark, str(tmp_path / "7.csv"), file_id_pattern=r"(\d+)\.csv")
     assert_same_rows(found.collect(), [("7", n, *row[1:]) for n, row in zip(shuffled[11:], expected, strict=True)])

@@ -52,7 +52,7 @@ def test_appending_resumes_without_doubling_or_halving_a_batch(spark, awkward, t
 
 def test_other_rows_under_a_used_batch_number_are_a_new_delivery(spark, tmp_path):
     def offer(name, *rows):
-        updates = [{"update_id": 1, "batch_no": 1, "transaction_id": key, "send_amount": amount} for key, amount in rows]
+        updates = [{"update_id": 1, "batch_no": 1, "transaction_id": key, "send_amount": sent} for key, sent in rows]
         data_dir = write_tables(tmp_path / name, transfer_updates=updates)
         report = ingest.append_transfer_batches(spark, data_dir, str(tmp_path / "out")).first()
         return report.accepted, report.stored_keys, report.table_rows
@@ -67,7 +67,8 @@ def test_other_rows_under_a_used_batch_number_are_a_new_delivery(spark, tmp_path
 def test_stored_tables_do_not_depend_on_sparks_own_markers(spark, awkward, tmp_path):
     with settings(spark, {"mapreduce.fileoutputcommitter.marksuccessfuljobs": False}):
         for _ in range(2):
-            assert_matches_sql(ingest.upsert_transfers(spark, awkward, str(tmp_path)), awkward, plain_sql.UPSERT_TRANSFERS)
+            merged = ingest.upsert_transfers(spark, awkward, str(tmp_path))
+            assert_matches_sql(merged, awkward, plain_sql.UPSERT_TRANSFERS)
         appended = ingest.append_transfer_batches(spark, awkward, str(tmp_path))
         assert_matches_sql(appended, awkward, plain_sql.APPEND_TRANSFER_BATCHES)
     assert not list(tmp_path.rglob("_SUCCESS"))

@@ -80,7 +80,8 @@ def test_a_late_login_bridges_two_stored_sessions(spark, tmp_path):
 def test_a_one_row_batch_reads_only_its_part_of_the_stored_table(spark, tmp_path, monkeypatch, job):
     def event(n: int) -> dict:
         time = f"2026-{n % 12 + 1:02}-13 12:00:00"
-        return {"user_id": f"U{n}", "recipient_id": f"R{n % 12}", "device_id": "d", "login_ts": time, "created_ts": time}
+        accounts = {"user_id": f"U{n}", "recipient_id": f"R{n % 12}", "device_id": "d"}
+        return {**accounts, "login_ts": time, "created_ts": time}
 
     events = list(map(event, range(60)))
     data, output = write_tables(tmp_path / "data", login_events=events, transfers=events), str(tmp_path / "out")
