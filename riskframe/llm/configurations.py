@@ -9,6 +9,7 @@ The work depends on the capacity and not on the number of documents.
 
 from bisect import bisect_left, insort
 from collections import Counter, defaultdict
+from collections.abc import Iterable, Iterator
 from itertools import product
 
 import numpy as np
@@ -20,7 +21,7 @@ _RATES = (0.02, 0.5)
 _STEEPEST_FALL = 30.0
 # One purchase covers at most this share of any length's demand.
 _STEP = 0.2
-# No further rate is tried once a plan is within this share of the lower bound.
+# Nothing more is tried once a plan is within this share of the lower bound.
 _GOOD_ENOUGH = 0.001
 # The shares of the fractional solution that rounding tries to keep.
 _KEPT_SHARES = (1.0, 0.9, 0.75, 0.5, 0.25, 0.1)
@@ -31,18 +32,25 @@ def plan_sequences(demand: np.ndarray) -> Counter[Configuration]:
 
     The capacity is ``len(demand) - 1``, and no piece has length zero.
     """
+    few_of_each = _STEP * demand.sum() < np.count_nonzero(demand)
     plans = []
-    for rate in _RATES:
-        plans.append(round_solution(solve_fractional(demand, rate), demand))
-        if plans[-1].total() <= lower_bound(demand) * (1 + _GOOD_ENOUGH) + 1:
+    for rate, rounding in product(_RATES, [_round_at_once, _round_in_steps] if few_of_each else [_round_at_once]):
+        plans.append(_fewest(rounding(demand, rate), lower_bound(demand)))
+        if plans[-1].total() <= lower_bound(demand) * (1 + _GOOD_ENOUGH):
             break
     return min(plans, key=Counter.total)
 
 
 def lower_bound(demand: np.ndarray) -> int:
-    """No plan has fewer sequences than the tokens fill, or than there are pieces of over half the capacity."""
+    """No plan has fewer sequences than this bound of Martello and Toth (1990).
+
+    For any k, disregard the pieces shorter than k. A piece that leaves less room than k then fills its sequence.
+    """
     capacity = len(demand) - 1
-    return max(-(-int(demand @ np.arange(len(demand))) // capacity), int(demand[capacity // 2 + 1 :].sum()))
+    k = np.arange(1, (capacity + 1) // 2 + 1)
+    tokens_up_to, pieces_over = np.cumsum(demand * np.arange(len(demand))), demand.sum() - np.cumsum(demand)
+    tokens = capacity * pieces_over[capacity - k] + tokens_up_to[capacity - k] - tokens_up_to[k - 1]
+    return int(max(-(-tokens.max() // capacity), pieces_over[capacity // 2]))
 
 
 def solve_fractional(demand: np.ndarray, rate: float) -> dict[Configuration, float]:
@@ -69,28 +77,6 @@ def solve_fractional(demand: np.ndarray, rate: float) -> dict[Configuration, flo
     return solution
 
 
-def round_solution(solution: dict[Configuration, float], demand: np.ndarray) -> Counter[Configuration]:
-    """Round the amounts to whole sequences, and let best fit place the pieces that this leaves over.
-
-    Those may be too one-sided to pack well. Keeping less of the solution, or only its exact fills, then leaves
-    a better mix.
-    """
-    fullest_first = sorted(solution, key=lambda lengths: (-sum(lengths), -solution[lengths]))
-    exact_fills = [lengths for lengths in fullest_first if sum(lengths) == len(demand) - 1]
-    plans = []
-    for share, kept in product(_KEPT_SHARES, [fullest_first, exact_fills or fullest_first]):
-        left, whole = demand.tolist(), Counter()
-        for configuration in kept:
-            available = (left[length] // n for length, n in Counter(configuration).items())
-            whole[configuration] = min(round(share * solution[configuration]), *available)
-            for length in configuration:
-                left[length] -= whole[configuration]
-        plans.append(whole + best_fit_decreasing(np.array(left)))
-        if plans[-1].total() == lower_bound(demand):
-            break
-    return min(plans, key=Counter.total)
-
-
 def knapsack(prices: np.ndarray) -> np.ndarray:
     """The highest total price that fits in each capacity, any length being usable any number of times."""
     best = np.zeros(len(prices))
@@ -144,3 +130,54 @@ def _read_configuration(prices: np.ndarray, best: np.ndarray) -> Configuration:
         chosen.append(length)
         room -= length
     return tuple(sorted(chosen, reverse=True))
+
+
+def _round_at_once(demand: np.ndarray, rate: float) -> Iterator[Counter[Configuration]]:
+    """Plans that round the amounts to whole sequences, and let best fit place the pieces left over.
+
+    Those may be too one-sided to pack well. Keeping less of the solution, or only its exact fills, then leaves
+    a better mix.
+    """
+    solution = solve_fractional(demand, rate)
+    everything = _fullest_first(solution)
+    exact_fills = [lengths for lengths in everything if sum(lengths) == len(demand) - 1]
+    for share, kept in product(_KEPT_SHARES, [everything, exact_fills or everything]):
+        left = demand.tolist()
+        whole = Counter({lengths: _take(left, lengths, round(share * solution[lengths])) for lengths in kept})
+        yield whole + best_fit_decreasing(np.array(left))
+
+
+def _round_in_steps(demand: np.ndarray, rate: float) -> Iterator[Counter[Configuration]]:
+    """Plans that fix a quarter of the sequences and solve again for the rest. This suits amounts of less than one."""
+    left, whole = demand.tolist(), Counter()
+    while any(left):
+        solution = solve_fractional(np.array(left), rate)
+        before, wanted = whole.total(), int(sum(solution.values()) / 4) + 1
+        for lengths in _fullest_first(solution):
+            copies = _take(left, lengths, min(wanted, int(solution[lengths] / 4) + 1))
+            whole[lengths] += copies
+            wanted -= copies
+        yield whole + best_fit_decreasing(np.array(left))
+        if whole.total() == before:
+            return
+
+
+def _fullest_first(solution: dict[Configuration, float]) -> list[Configuration]:
+    return sorted(solution, key=lambda lengths: (-sum(lengths), -solution[lengths]))
+
+
+def _take(left: list[int], configuration: Configuration, wanted: int) -> int:
+    """Take from ``left`` the pieces for as many of the wanted copies as it can fill, and return that number."""
+    copies = min(wanted, *(left[length] // n for length, n in Counter(configuration).items()))
+    for length in configuration:
+        left[length] -= copies
+    return copies
+
+
+def _fewest(plans: Iterable[Counter[Configuration]], bound: int) -> Counter[Configuration]:
+    tried = []
+    for plan in plans:
+        tried.append(plan)
+        if plan.total() == bound:
+            break
+    return min(tried, key=Counter.total)

@@ -46,7 +46,10 @@ def exact_duplicates(docs: DataFrame, prefix_bytes: int = PREFIX_BYTES, **carry:
     bitmap = materialize(survivors.groupBy(_bitmap_word().alias("word")).agg(F.bit_or(_bitmap_bit()).alias("bits")))
 
     alone = _select_by(sketches, bitmap, "left_anti").select(
-        "carried", F.col("doc_id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"), F.lit(True).alias("kept")
+        "carried",
+        F.col("doc_id").alias("keep_id"),
+        F.lit(1).cast("long").alias("group_size"),
+        F.lit(True).alias("kept"),
     )
     hashed = _select_by(texts, bitmap, "left_semi").select(
         "doc_id", F.length("text").alias("n_chars"), F.unhex(F.sha2("content", 256)).alias("digest"), carried

@@ -66,11 +66,13 @@ def extract_main_text(pages: DataFrame, rules: Rules | None = None) -> DataFrame
     """
     rules = rules or Rules()
     host = F.lower(F.regexp_extract(text_or_empty("url"), _HOST, 1))
-    located = pages.select("page_id", F.col("url").cast("string"), text_or_empty("html").alias("html"), host.alias("host"))
+    html = text_or_empty("html")
+    located = pages.select("page_id", F.col("url").cast("string"), html.alias("html"), host.alias("host"))
 
     sizes = Staged(located.groupBy("host").count(), pages=F.sum("count"))
     part_pages = max(rules.group_pages // 2, (sizes.totals["pages"] or 0) // _MAX_SPLIT_HOSTS, 1)
-    large = sizes.frame.where(F.col("count") > part_pages).select("host", F.floor(F.col("count") / part_pages).alias("parts"))
+    parts = F.floor(F.col("count") / part_pages)
+    large = sizes.frame.where(parts > 1).select("host", parts.alias("parts"))
     draw = F.xxhash64("page_id", "url")
     dealt = located.join(F.broadcast(large), "host", "left").withColumn("part", F.zeroifnull(F.pmod(draw, "parts")))
 
@@ -106,7 +108,8 @@ def _groups(pages: Iterable[dict], group_pages: int) -> Iterator[list[dict]]:
 
 def _extract_group(pages: Sequence[Sequence[Block]], rules: Rules) -> Iterator[tuple[str, int]]:
     first_blocks = bounds_of([len(page) for page in pages])
-    tokens = split_words(pa.array([f"{block.tags} {block.text}" for page in pages for block in page], pa.string())).codes
+    streams = [f"{block.tags} {block.text}" for page in pages for block in page]
+    tokens = split_words(pa.array(streams, pa.string())).codes
     sharing = pages_sharing(Ragged(tokens.values, tokens.bounds[first_blocks]), rules.min_run).values
     n_tags = np.array([len(block.tags.split()) for page in pages for block in page], np.int64)
     is_word = tokens.places() >= np.repeat(n_tags, tokens.lengths)
@@ -128,7 +131,7 @@ def _extract_page(
     content, vouched_for = np.ones(len(blocks), bool), False
     if use_markup:
         zones = np.array([block.zone for block in blocks], np.int8)
-        innermost = zones[zones != Zone.CHROME].max(initial=Zone.UNMARKED)
+        innermost = zones.max(initial=Zone.UNMARKED)
         vouched_for = innermost == Zone.ARTICLE
         content = (zones == innermost) & (vouched_for | ~np.array([block.mostly_links for block in blocks], bool))
 

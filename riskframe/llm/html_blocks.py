@@ -9,12 +9,13 @@ from typing import NamedTuple
 
 
 class Zone(IntEnum):
-    """What a page's own markup says about a block. A higher zone inside a lower one wins."""
+    """What a page's own markup says about a block. Its content is in the highest zone that it has."""
 
+    CHROME = -2
+    FORM = -1
     UNMARKED = 0
     MAIN = 1
     ARTICLE = 2
-    CHROME = 3
 
 
 class Block(NamedTuple):
@@ -33,7 +34,7 @@ _INLINE = frozenset(
     "small span strike strong sub sup time tt u var wbr".split()
 )
 _ENDED_BY_A_SIBLING = frozenset("a dd dt li option p td th tr".split())
-_CHROME_TAGS = frozenset("aside button dialog footer form header menu nav select".split())
+_CHROME_TAGS = frozenset("aside button dialog footer header menu nav select".split())
 # Words in a class, id or role that mark an element as no part of the article.
 _CHROME_WORDS = frozenset(
     "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments complementary consent "
@@ -106,7 +107,8 @@ class _Page:
 
     def end_block(self) -> None:
         if text := " ".join("".join(self._texts).split()):
-            self.blocks.append(Block(" ".join(self._tags), text, self._open[-1].block_zone, 2 * self._linked > len(text)))
+            mostly_links = 2 * self._linked > len(text)
+            self.blocks.append(Block(" ".join(self._tags), text, self._open[-1].block_zone, mostly_links))
             self._tags = []
         self._texts, self._linked = [], 0
 
@@ -128,6 +130,11 @@ def _zone(name: str, attributes: str, outer: Zone) -> Zone:
     # Within the content, a header holds the article's own title.
     if marks - ({"header"} if outer > Zone.UNMARKED else set()) or _HIDDEN.search(attributes):
         return Zone.CHROME
+    if outer is Zone.CHROME and name != "main":
+        return outer
+    # Some sites wrap the whole page in a form, so an article within one still counts.
     if name == "article" or "articleBody" in labels:
-        return max(outer, Zone.ARTICLE)
-    return max(outer, Zone.MAIN) if name == "main" or "main" in labels else outer
+        return Zone.ARTICLE
+    if name == "main" or "main" in labels:
+        return max(outer, Zone.MAIN)
+    return Zone.FORM if name == "form" else outer

@@ -41,8 +41,8 @@ _LETTERS_ONLY = np.array([byte if byte > 127 or chr(byte).isalpha() else ord(" "
 class LanguageModel:
     """The piece distributions of some languages: ``log_probs`` has a row per piece and a column per language."""
 
-    def __init__(self, trie: PieceTrie, languages: Sequence[str], log_probs: np.ndarray, log_priors: np.ndarray) -> None:
-        self.trie, self.languages, self.log_probs, self.log_priors = trie, list(languages), log_probs, log_priors
+    def __init__(self, trie: PieceTrie, languages: list[str], log_probs: np.ndarray, log_priors: np.ndarray) -> None:
+        self.trie, self.languages, self.log_probs, self.log_priors = trie, languages, log_probs, log_priors
         self._word_scores = Memo(self._score_words)
 
     def log_likelihoods(self, texts: pa.Array) -> np.ndarray:

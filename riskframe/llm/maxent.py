@@ -95,7 +95,8 @@ class MaxEnt(NamedTuple):
                 for rows in choice.rows:
                     np.add.at(self.precision, rows, _PRECISION_PER_EXAMPLE)
                     step = gradient / self.precision[rows].astype(np.float32)[:, None]
-                    np.add.at(weight_pairs, (len(pairs) * rows[:, None] + pairs).ravel(), step.view(np.complex64).ravel())
+                    places = len(pairs) * rows[:, None] + pairs
+                    np.add.at(weight_pairs, places.ravel(), step.view(np.complex64).ravel())
 
     def _history(self, texts: Ragged) -> np.ndarray:
         """Row n holds the word n places before each token. Before a text's start stands a word of its own."""

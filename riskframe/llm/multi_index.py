@@ -36,7 +36,8 @@ class Codebooks(NamedTuple):
 
     def cells_by_distance(self, query: np.ndarray) -> Iterator[int]:
         """The multi-sequence traversal. A pair of ranks enters the heap when the one before it leaves."""
-        distances = [((book - half) ** 2).sum(axis=1) for book, half in zip(self, np.array_split(query, 2), strict=True)]
+        halves = np.array_split(query, 2)
+        distances = [((book - half) ** 2).sum(axis=1) for book, half in zip(self, halves, strict=True)]
         rows, columns = (np.argsort(half, kind="stable").tolist() for half in distances)
         to_row, to_column = (np.sort(half).tolist() for half in distances)
         heap, size = [(to_row[0] + to_column[0], 0, 0)], self.size

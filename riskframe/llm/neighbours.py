@@ -90,11 +90,13 @@ def nearest_neighbours(
     index = _Index(codebooks, _first_rows(entries.frame, codebooks), settings.shard_rows)
 
     probes = sample[: settings.calibration_queries]
-    budget = max(_rows_needed(entries.frame, index, probes, k, settings.target_recall), _MIN_CANDIDATES_PER_NEIGHBOUR * k)
+    needed = _rows_needed(entries.frame, index, probes, k, settings.target_recall)
+    budget = max(needed, _MIN_CANDIDATES_PER_NEIGHBOUR * k)
     n_blocks = entries.totals["queries"] // settings.block_queries + 1
     found = _search(entries.frame, spark.sparkContext.broadcast(index), budget, n_blocks, k)
     per_pair = found.groupBy("query_id", "vec_id").agg(F.min("score").alias("score"))
-    return top_per_group(per_pair, "query_id", ["score", "vec_id"], k, "rank").select("query_id", "rank", "vec_id", "score")
+    ranked = top_per_group(per_pair, "query_id", ["score", "vec_id"], k, "rank")
+    return ranked.select("query_id", "rank", "vec_id", "score")
 
 
 def _usable(embeddings: DataFrame, is_query: Column) -> DataFrame:
@@ -132,7 +134,8 @@ def _rows_needed(entries: DataFrame, index: _Index, probes: pa.RecordBatch, k: i
     """How many rows a walk must cover to reach this share of the probes' true neighbours."""
     brute_force = partial(_brute_force, probes["vec_id"].to_numpy(), _matrix(probes), k)
     candidates = map_partitions(entries, brute_force, "probe int, vec_id long, score double, cell int")
-    truth = top_per_group(candidates, "probe", ["score", "vec_id"], k, "rank").groupBy("probe").agg(F.collect_list("cell"))
+    nearest = top_per_group(candidates, "probe", ["score", "vec_id"], k, "rank")
+    truth = nearest.groupBy("probe").agg(F.collect_list("cell"))
     sizes, vectors, needed = np.diff(index.first_rows).tolist(), _matrix(probes), []
     for probe, cells in truth.collect():
         missing, covered = set(cells), 0

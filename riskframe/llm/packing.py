@@ -36,9 +36,10 @@ class _Slots(NamedTuple):
 
     @classmethod
     def of(cls, plan: Counter[Configuration]) -> Self:
+        first_sequences = accumulate(plan.values(), initial=0)
         runs = sorted(
             (length, first_sequence, offset, copies)
-            for (lengths, copies), first_sequence in zip(plan.items(), accumulate(plan.values(), initial=0), strict=False)
+            for (lengths, copies), first_sequence in zip(plan.items(), first_sequences, strict=False)
             for length, offset in zip(lengths, accumulate(lengths, initial=0), strict=False)
         )
         _, first_sequence, offset, copies = np.array(runs, np.int64).reshape(-1, 4).T

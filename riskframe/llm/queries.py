@@ -19,6 +19,19 @@ from riskframe.llm.tokenizer_files import tokenizer_path
 from riskframe.sources.scratch import output_folder
 from riskframe.sources.tables import table_path
 
+__all__ = [
+    "byte_pair_round_trip",
+    "document_token_counts",
+    "exact_duplicate_groups",
+    "language_id",
+    "language_model_scores",
+    "near_duplicate_groups",
+    "nearest_embeddings",
+    "packed_pieces",
+    "page_texts",
+    "token_file_round_trip",
+]
+
 WORD_TOKENIZER = "word_bpe_49k.json"
 BYTE_RANKS = "byte_bpe_multi_50k.tiktoken"
 

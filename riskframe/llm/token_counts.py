@@ -32,7 +32,8 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, broadcast_bytes: int = vo
 
     pre_tokens = vocabulary.count_words(texts, lambda batch: tokenizer.value(batch))
     n_pieces = arrow_column(lambda words: tokenizer.value.count_pieces(words), F.col("word"), "int")
-    frequent, rare = vocabulary.split_by_frequency(materialize(pre_tokens.withColumn("n_pieces", n_pieces)), broadcast_bytes)
+    counted_once = materialize(pre_tokens.withColumn("n_pieces", n_pieces))
+    frequent, rare = vocabulary.split_by_frequency(counted_once, broadcast_bytes)
 
     join_frequent = partial(_join_frequent, tokenizer, context.broadcast(frequent.select("word", "n_pieces").toArrow()))
     schema = f"doc_id long, n_bytes long, in_frequent long, {vocabulary.RARE_WORDS}"

@@ -70,7 +70,7 @@ def write_token_files(
 
     # Names sort in the order of the documents. This window holds one short row per shard.
     earlier = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
-    shards.withColumn("start", F.coalesce(F.sum("n_tokens").over(earlier), F.lit(0))).write.parquet(f"{folder}/manifest")
+    shards.withColumn("start", F.zeroifnull(F.sum("n_tokens").over(earlier))).write.parquet(f"{folder}/manifest")
     return spark.read.parquet(f"{folder}/manifest")
 
 

@@ -16,7 +16,7 @@ _STARTS_WORD = np.array([byte not in _WIDE_SPACE_LEADS if byte > 127 else chr(by
 _ASCII_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
 
 # Every kind of cut that ``split_chunks`` makes, in the surroundings that split patterns tell apart.
-_PROBE = " It's A.M., isn't\tit?\n\n\nYes.\r\nNo,x 12 3.5\n4  (a)\n- é  b ́c e.g.\n'd ...\n\n end. "
+_PROBE = " It's A.M., isn't\tit?\n\n\nYes.\r\nNo,x 12 3.5\n4  (a)\n- é\u00a0 b \u0301c e.g.\n'd ...\n\n end. "
 
 
 class Words(NamedTuple):

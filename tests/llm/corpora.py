@@ -30,11 +30,11 @@ ODD_TEXTS = (
     "It's the dog's, isn't it? They'VE 'll ''s",
     "trailing spaces   ",
     "\n\n\nleading lines.\n\n",
-    "no break  space\u0085next line　wide \x1c\x1f separators",
+    "no break  space\u0085next line\u3000wide \x1c\x1f separators",
     "ÉTÉ Ǆ İstanbul ΟΔΥΣΣΕΥΣ ẞ ﬁne ªºµ",
-    "é composed é J̌ ́alone",
+    "é composed é J\u030c \u0301alone",
     "汉字没有空格的文本。日本語のテキスト、한국어",
-    "🙂🙂 \U0001f468‍\U0001f469‍\U0001f467 \U0010ffff \x00 nul",
+    "🙂🙂 \U0001f468\u200d\U0001f469\u200d\U0001f467 \U0010ffff \x00 nul",
     "a<|endoftext|>b <|startoftext|> <|ENDOFTEXT|> <|endoftext",
     "a" * 5001,
     "ab" * 700 + " " * 300 + "." * 200,
@@ -47,13 +47,14 @@ _CLASHING_NAMES = (
     "is_query keep_id kept lang_pred language length mask n_tokens offset part parts piece prediction prefix rank "
     "rare round row row_key rows salt score sequence_id shard start vector word"
 ).split()
-_FRAGMENTS = (*" \n\t.,'sa1", "  ", "'ll", "The", "é", "É", " ", " ", "́", "-", "字", "<|endoftext|>")
+_FRAGMENTS = (*" \n\t.,'sa1", "  ", "'ll", "The", "é", "É", " ", " ", "\u0301", "-", "字", "<|endoftext|>")
 
 
 def odd_rows() -> list[Row]:
     """The odd texts, then a copy under another id, a repeated row, a repeated id, null ids and extreme ids."""
     rows = list(enumerate(ODD_TEXTS))
-    return [*rows, (100, ODD_TEXTS[9]), rows[6], (5, "same id"), (None, "no id"), (None, "x"), (2**63 - 1, "z"), (-7, "y")]
+    rows += [(100, ODD_TEXTS[9]), rows[6], (5, "same id")]
+    return [*rows, (None, "no id"), (None, "x"), (2**63 - 1, "z"), (-7, "y")]
 
 
 def sample_rows(name: str = "sf0.001") -> list[Row]:

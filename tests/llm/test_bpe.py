@@ -48,7 +48,8 @@ def test_odd_rows_however_little_is_broadcast(spark, library, broadcast_bytes):
     rows = [*odd_rows(), *enumerate(random_texts(500)), (-1, every_token)]
     encoded = bpe.encode_documents(documents(spark, rows), BYTE_RANKS, broadcast_bytes=broadcast_bytes)
     result = encoded.withColumn("text", bpe.decode(F.col("ids"), BYTE_RANKS).cast("string"))
-    assert_same_rows(result.collect(), [(doc_id, library.encode_ordinary(text or ""), text or "") for doc_id, text in rows])
+    expected = [(doc_id, library.encode_ordinary(text or ""), text or "") for doc_id, text in rows]
+    assert_same_rows(result.collect(), expected)
 
 
 def test_on_sample_data(spark, library):

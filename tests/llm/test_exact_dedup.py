@@ -9,6 +9,8 @@ from tests.llm.sql import assert_matches_sql
 from tests.support import assert_same_rows, final_plan, frame, sample_data, settings
 
 LONG = "shared opening " * 20
+# Told apart by length, by prefix, and only in full.
+DIFFERENT = [(1, "own length"), (2, "ab"), (3, "ba"), (4, LONG + "x"), (5, LONG + "y")]
 
 
 def test_on_sample_data(spark):
@@ -25,7 +27,7 @@ def test_on_odd_texts(spark, tmp_path):
 
 
 def test_each_step_of_the_refinement_by_hand(spark):
-    rows = [(1, "own length"), (2, "ab"), (3, "ba"), (4, LONG + "x"), (5, LONG + "y"), (7, LONG + " y"), (6, "\n" + LONG + "y")]
+    rows = [*DIFFERENT, (7, LONG + " y"), (6, "\n" + LONG + "y")]
     expected = [(n, n, 1, True) for n in (1, 2, 3, 4)] + [(5, 6, 3, False), (6, 6, 3, True), (7, 6, 3, False)]
     assert_same_rows(exact_dedup.exact_duplicates(documents(spark, rows)).collect(), expected)
 
@@ -33,7 +35,7 @@ def test_each_step_of_the_refinement_by_hand(spark):
 def test_only_survivors_are_hashed_in_full(spark, monkeypatch):
     hashed, choose = [], exact_dedup._choose_keepers
     monkeypatch.setattr(exact_dedup, "_choose_keepers", lambda rows: hashed.extend(rows.collect()) or choose(rows))
-    exact_dedup.exact_duplicates(documents(spark, [(1, "own length"), (2, "ab"), (3, "ba"), (4, LONG + "x"), (5, LONG + "y")]))
+    exact_dedup.exact_duplicates(documents(spark, DIFFERENT))
     assert sorted(row.doc_id for row in hashed) == [4, 5]
 
 

@@ -25,7 +25,7 @@ def prose(seed, n_words=30):
 
 def unmarked_page(*paragraphs):
     """A page whose markup says nothing about which part is the article."""
-    top = "<div><div>Home</div><div>News</div><div>About us</div></div><div>We use biscuits to count our visitors.</div>"
+    top = "<div><div>Home</div><div>News</div><div>About us</div></div><div>We use biscuits to count visitors.</div>"
     body = "".join(f"<div>{paragraph}</div>" for paragraph in paragraphs)
     return f"<html><body>{top}<div>{body}</div><div>All rights reserved by the owner of this site</div></body></html>"
 
@@ -49,7 +49,7 @@ def test_shared_runs_match_brute_force(min_run):
         for start in range(len(page) - min_run + 1):
             holders[tuple(page[start : start + min_run])].add(number)
     expected = [
-        max(1, *(len(holders[tuple(page[start : start + min_run])]) for start in range(max(0, at - min_run + 1), at + 1)))
+        max(1, *(len(holders[tuple(page[start:][:min_run])]) for start in range(max(0, at - min_run + 1), at + 1)))
         for page in pages
         for at in range(len(page))
     ]
@@ -93,7 +93,8 @@ def test_markup_and_odd_rows(spark):
         "": "",
         "plain  text &amp; a < b": "plain text & a < b",
         "<nav><a href='/'>Home</a></nav><footer>Only chrome</footer>": "",
-        "<title>T</title><style>p{}</style><script>'</p>'</script><!-- <p>no --><P>A<b>b</b>\n c<br>d<p>&#x45;&eacute;": (
+        "<title>T</title><style>p{}</style><script>'</p>'</script><!-- <p>no -->"
+        "<P>A<b>b</b>\n c<br>d<p>&#x45;&eacute;": (
             "Ab c d\n\nEé"
         ),
         "<header>Site</header><main><p>Teaser<article><header><h1>Title</h1></header><p>Body <button>Like</button>text"
@@ -103,6 +104,7 @@ def test_markup_and_odd_rows(spark):
         ),
         "<body class='sidebar'><div class='page has-sidebar'><div><a href=a>Menu</a> <a href=b>Links</a></div>"
         "<p title='a > b'>Kept<p hidden>Unseen<form>Search</form><div role=dialog>Cookies</div></div>": "Kept",
+        "<form>Search<div class='sidebar-layout'><main>Wrapped</main></div></form>": "Wrapped",
         "</div></p><div>Unclosed <b>tags<div>and a cut<a href='x": "Unclosed tags\n\nand a cut",
         "<div>" * 20_000 + "Deep" + "</span>" * 20_000: "Deep",
         f"<p>{long_text}": long_text,

@@ -24,7 +24,7 @@ def unigram_rows(rows, trains):
     counts = Counter(token for row, own in zip(rows, tokens, strict=True) if trains(row[0]) for token in own)
     n, mass = counts.total(), counts.total() + len(counts) + 1
     return [
-        (doc_id, len(own), sum(token in counts for token in own), n, sum(math.log10((counts[t] + 1) / mass) for t in own))
+        (doc_id, len(own), sum(t in counts for t in own), n, sum(math.log10((counts[t] + 1) / mass) for t in own))
         for (doc_id, _), own in zip(rows, tokens, strict=True)
     ]
 

@@ -25,7 +25,7 @@ def brute_force(vectors, k=10):
         for query in vectors
         if query % 100 == 0
         for rank, (distance, other) in enumerate(
-            sorted((math.dist(vectors[query], vectors[other]), other) for other in vectors if other != query)[:k], start=1
+            sorted((math.dist(vectors[query], vectors[other]), other) for other in vectors if other != query)[:k], 1
         )
     ]
 
@@ -50,7 +50,8 @@ def test_recall_on_sample_data(spark, sample):
     found = sorted(queries.nearest_embeddings(spark, sample_data(sample)).collect())
     assert [row[:2] for row in found] == [row[:2] for row in sorted(brute_force(vectors))]
     assert found == sorted(found, key=lambda row: (row.query_id, row.score, row.vec_id))
-    assert all(math.isclose(row.score, math.dist(vectors[row.query_id], vectors[row.vec_id]), rel_tol=1e-12) for row in found)
+    distances = [math.dist(vectors[row.query_id], vectors[row.vec_id]) for row in found]
+    assert [row.score for row in found] == pytest.approx(distances, rel=1e-12)
     assert recall(found, vectors) >= 0.9
 
 

@@ -74,7 +74,8 @@ def test_plans_cover_the_histogram_and_come_near_the_lower_bound(low, high, slac
 def test_sample_documents_fill_their_sequences(spark):
     rows = [(row["doc_id"], row["text"]) for row in read_rows(sample_data("sf0.001"), "documents")]
     pieces = queries.packed_pieces(spark, sample_data("sf0.001")).collect()
-    assert_same_rows([piece[:5] for piece in pieces], [(*rest, zlib.crc32(ids)) for *rest, ids in expected_pieces(rows, 2048)])
+    expected = [(*place, zlib.crc32(ids)) for *place, ids in expected_pieces(rows, 2048)]
+    assert_same_rows([piece[:5] for piece in pieces], expected)
     assert count_gapless_sequences(pieces, 2048) == -(-sum(piece.length for piece in pieces) // 2048)
 
 
@@ -84,7 +85,7 @@ def test_odd_rows_come_back_from_their_sequences(spark):
     pieces = packed.collect()
     sequences = {row.sequence_id: row for row in packing.assemble_sequences(packed).collect()}
     assert count_gapless_sequences(pieces, 64) == len(sequences)
-    read_back = [(*piece[:4], bytes(sequences[piece.sequence_id].ids[4 * piece.offset :][: 4 * piece.length])) for piece in pieces]
+    read_back = [(*p[:4], bytes(sequences[p.sequence_id].ids[4 * p.offset :][: 4 * p.length])) for p in pieces]
     assert_same_rows(read_back, expected_pieces(rows, 64))
 
 

@@ -16,7 +16,8 @@ def test_each_stage_removes_its_own_cases_and_nothing_clean(spark, tmp_path):
         "exact_dedup": [(1004, text), (1005, text.replace(" ", "")), (smallest, text)],
         "simhash_near_dedup": [(1006, text.encode().upper().decode()), (1007, f"{text} more")],
     }
-    rows = [tuple(row.values()) for row in clean] + [(*row, None, None, None) for own in planted.values() for row in own]
+    rows = [tuple(row.values()) for row in clean]
+    rows += [(*row, None, None, None) for own in planted.values() for row in own]
     docs = documents(spark, rows, SCHEMA)
     docs.write.parquet(f"{tmp_path}/documents.parquet")
 

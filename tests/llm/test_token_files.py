@@ -20,7 +20,8 @@ def packed(ids):
 
 
 def test_the_coding_byte_for_byte():
-    control, data = stream_vbyte.encode(Ragged(np.array([1, 0x100, 0x10000, 0x1000000, 0xFFFF, 7]), np.array([0, 5, 6])))
+    values = np.array([1, 0x100, 0x10000, 0x1000000, 0xFFFF, 7])
+    control, data = stream_vbyte.encode(Ragged(values, np.array([0, 5, 6])))
     assert control.to_binary().to_pylist() == [bytes([0b11100100, 0b01]), b"\0"]
     assert data.to_binary().to_pylist() == [bytes([1, 0, 1, 0, 0, 1, 0, 0, 0, 1, 255, 255]), b"\7"]
 
@@ -30,11 +31,13 @@ def test_values_of_every_width_survive_in_rows_of_every_length():
     edges = [0, 255, 256, 65_535, 65_536, 2**24 - 1, 2**24, 2**32 - 1]
     rows = Ragged(np.random.default_rng(0).choice(edges, lengths.sum()), bounds_of(lengths))
     control, data = stream_vbyte.encode(rows)
-    assert stream_vbyte.decode(control.values, data.values, lengths).to_lists().to_pylist() == rows.to_lists().to_pylist()
+    decoded = stream_vbyte.decode(control.values, data.values, lengths)
+    assert decoded.to_lists().to_pylist() == rows.to_lists().to_pylist()
 
 
 def test_on_sample_data(spark):
-    rows = sorted((row["doc_id"], [*library_ids(row["text"]), 1]) for row in read_rows(sample_data("sf0.001"), "documents"))
+    docs = read_rows(sample_data("sf0.001"), "documents")
+    rows = sorted((row["doc_id"], [*library_ids(row["text"]), 1]) for row in docs)
     starts = accumulate((len(ids) for _, ids in rows), initial=0)
     expected = [(doc_id, next(starts), len(ids), zlib.crc32(packed(ids))) for doc_id, ids in rows]
     assert_same_rows(queries.token_file_round_trip(spark, sample_data("sf0.001")).collect(), expected)
@@ -42,7 +45,10 @@ def test_on_sample_data(spark):
 
 def test_odd_rows_over_many_shards(spark, tmp_path):
     rows, folder = odd_rows() + sample_rows()[:50], tmp_path / "token files"
-    many_batches = {"spark.sql.adaptive.coalescePartitions.enabled": False, "spark.sql.execution.arrow.maxRecordsPerBatch": 3}
+    many_batches = {
+        "spark.sql.adaptive.coalescePartitions.enabled": False,
+        "spark.sql.execution.arrow.maxRecordsPerBatch": 3,
+    }
     with settings(spark, many_batches):
         manifest = write_token_files(documents(spark, rows), str(folder), WORD_TOKENIZER, 70_000, shard_bytes=5000)
     assert manifest.count() == len(list(folder.glob("shards/*.svb"))) > 8

@@ -17,7 +17,8 @@ def spelt_out(words):
 
 
 def test_words_are_runs_between_ascii_white_space():
-    assert spelt_out(split_words(pa.array(TEXTS)[3:])) == [list(map(bytes.decode, lowercase_words(t))) for t in TEXTS[3:]]
+    expected = [list(map(bytes.decode, lowercase_words(text))) for text in TEXTS[3:]]
+    assert spelt_out(split_words(pa.array(TEXTS)[3:])) == expected
 
 
 def test_chunks_lose_no_byte():
