@@ -1,6 +1,6 @@
 """A tuned challenger to the unsmoothed word model.
 
-It differs in three ways. Counts are smoothed, so a word seen in one class only is evidence too. A long
+It differs in three ways. Counts are smoothed, so a word seen in one class only is evidence too, if weaker. A long
 message weighs no more than one of ``max_words`` words, though all of its words are used. And the
 threshold is the one that catches the most spam within a budget of false positives.
 """
@@ -24,7 +24,8 @@ from riskframe.sources.scratch import Staged, materialize, output_folder
 from riskframe.sources.sinks import replace_table
 from riskframe.sources.tables import report_frame, table_path
 
-_SMOOTHING = (0.1, 0.5, 2.0, 8.0)
+# Pairs of smoothing and the weight of one-class words. The less smoothing, the less those can be trusted.
+_SMOOTHING = ((0.1, 0.1), (2.0, 0.1), (2.0, 0.3), (8.0, 1.0))
 # No message is as long as the last of these, so it means no length weight.
 _MAX_WORDS = (30, 2**31 - 1)
 _FOLDS = 10
@@ -33,18 +34,23 @@ _THRESHOLD_STEP = 0.05
 _EVIDENCE_UNIT = 1e-6
 _EVIDENCE_SCHEMA = "word string, frequency long, evidence long"
 _TRIAL_SCHEMA = (
-    "place int, smoothing double, max_words int, threshold double, spam_recall double, false_positive_rate double"
+    "place int, smoothing double, one_class_weight double, max_words int, threshold double, spam_recall double, "
+    "false_positive_rate double"
 )
 
 
 class Setting(NamedTuple):
-    """``smoothing`` imagined occurrences of every word are shared out between the classes by their size."""
+    """``smoothing`` imagined occurrences of every word are shared out between the classes by their size.
+
+    Most words seen in one class only are there by chance, so their evidence counts ``one_class_weight`` times.
+    """
 
     smoothing: float
+    one_class_weight: float
     max_words: int
 
 
-SETTINGS = tuple(Setting(smoothing, max_words) for max_words in _MAX_WORDS for smoothing in _SMOOTHING)
+SETTINGS = tuple(Setting(*smoothing, max_words) for max_words in _MAX_WORDS for smoothing in _SMOOTHING)
 
 
 def tuned_spam_classifier(
@@ -76,7 +82,7 @@ def tune(train: DataFrame, folder: str, max_false_positive_rate: float, seed: in
         if not all(counts.totals.values()):
             raise OneClassError("training needs words from messages of both classes")
         trials = _trials(words, counts, max_false_positive_rate)
-        best = Setting(trials[0]["smoothing"], trials[0]["max_words"])
+        best = Setting(*map(trials[0].get, Setting._fields))
         overall = counts.frame.groupBy("word").agg(*[F.sum(name).alias(name) for name in (*weights, "frequency")])
         evidence = overall.select("word", "frequency", _evidence(best, counts.totals).alias("evidence"))
         replace_table(evidence, table_path(folder, "evidence"))
@@ -127,7 +133,8 @@ def _evidence(setting: Setting, totals: dict[str, float]) -> Column:
     columns = [f"{label}_{setting.max_words}" for label in CLASSES]
     all_words = sum(totals[name] for name in columns)
     spam, non_spam = (F.log(F.col(name) * (all_words / totals[name]) + setting.smoothing) for name in columns)
-    return F.rint((spam - non_spam) / _EVIDENCE_UNIT).cast("long")
+    weight = F.when(F.least(*columns) > 0, 1.0).otherwise(setting.one_class_weight)
+    return F.rint(weight * (spam - non_spam) / _EVIDENCE_UNIT).cast("long")
 
 
 def _scores(words: DataFrame, evidence: DataFrame, on: list[str], max_words: dict[str, int]) -> DataFrame:
