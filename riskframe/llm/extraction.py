@@ -12,6 +12,7 @@ task ever holds more than a group, and a host with a large share of all pages is
 
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from enum import IntEnum
 from functools import partial
 from itertools import groupby, pairwise
 from operator import itemgetter
@@ -36,16 +37,26 @@ _GROUP_CHARACTERS = 8 << 20
 _COVERED_SHARE = 0.8
 _SITE_WIDE_SHARE = 0.8
 _SITE_WIDE_PAGES = 5
-# A page that shares more words than this, and more than it has of its own, with only some others is their copy.
-_COPIED_WORDS = 80
+# Up to this many frequent words are template even on a page that has fewer of its own.
+_TEMPLATE_WORDS = 80
+
+
+class _Spread(IntEnum):
+    """How many of a group's distinct pages share a block."""
+
+    UNIQUE = 0
+    SHARED = 1
+    FREQUENT = 2
+    SITE_WIDE = 3
 
 
 @dataclass(frozen=True)
 class Rules:
-    """A run of ``min_run`` tokens is template if two distinct pages have it, and ``min_share`` of their group.
+    """Which shared runs of at least ``min_run`` tokens are template.
 
-    Within a page's marked article a run must be site-wide, since articles quote and copy each other.
-    ``use_markup=False`` decides by repetition alone.
+    Before and after a page's own text, where rotating menus and adverts stand, two distinct pages are enough.
+    Within that text it takes ``min_share`` of the group, and within a marked article nearly all of it, since
+    articles quote and copy each other. ``use_markup=False`` decides by repetition alone.
     """
 
     min_run: int = 8
@@ -118,26 +129,29 @@ def _extract_group(pages: Sequence[Sequence[Block]], rules: Rules) -> Iterator[t
     def covered(min_pages: float) -> np.ndarray:
         return Ragged(is_word & (sharing >= min_pages), tokens.bounds).sums() >= _COVERED_SHARE * n_words
 
-    repeated = covered(max(2, rules.min_share * len(pages)))
-    site_wide = covered(max(_SITE_WIDE_PAGES, _SITE_WIDE_SHARE * len(pages)))
+    frequent = max(2, rules.min_share * len(pages))
+    site_wide = max(frequent, _SITE_WIDE_PAGES, _SITE_WIDE_SHARE * len(pages))
+    spread = np.sum([covered(min_pages) for min_pages in (2, frequent, site_wide)], axis=0)
     for page, (first, end) in zip(pages, pairwise(first_blocks), strict=True):
-        own = slice(first, end)
-        yield _extract_page(page, repeated[own], site_wide[own], n_words[own], rules.use_markup)
+        yield _extract_page(page, spread[first:end], n_words[first:end], rules.use_markup)
 
 
-def _extract_page(
-    blocks: Sequence[Block], repeated: np.ndarray, site_wide: np.ndarray, n_words: np.ndarray, use_markup: bool
-) -> tuple[str, int]:
-    content, vouched_for = np.ones(len(blocks), bool), False
-    if use_markup:
+def _extract_page(blocks: Sequence[Block], spread: np.ndarray, n_words: np.ndarray, markup: bool) -> tuple[str, int]:
+    content, is_article = np.ones(len(blocks), bool), False
+    if markup:
         zones = np.array([block.zone for block in blocks], np.int8)
         innermost = zones.max(initial=Zone.UNMARKED)
-        vouched_for = innermost == Zone.ARTICLE
-        content = (zones == innermost) & (vouched_for | ~np.array([block.mostly_links for block in blocks], bool))
-
-    shared = content & repeated & ~site_wide
-    own_words, shared_words = n_words[content & ~repeated].sum(), n_words[shared].sum()
-    is_copy = not own_words or shared_words > max(own_words, _COPIED_WORDS)
-    template = site_wide | (repeated & ~(shared & (vouched_for or is_copy)))
+        is_article = innermost == Zone.ARTICLE
+        content = (zones == innermost) & (is_article | ~np.array([block.mostly_links for block in blocks], bool))
+
+    own = content & (spread == _Spread.UNIQUE)
+    at_edge = ~(np.logical_or.accumulate(own) & np.logical_or.accumulate(own[::-1])[::-1])
+    template = spread == _Spread.SITE_WIDE
+    signs = [(spread == _Spread.FREQUENT, _TEMPLATE_WORDS), (at_edge & (spread == _Spread.SHARED), 0)]
+    # A page that would lose more words to a weaker sign than it keeps is a copy of another, and keeps them.
+    for suspect, allowance in signs:
+        lost, left = n_words[content & suspect].sum(), n_words[content & ~suspect & ~template].sum()
+        spared = is_article or not left or lost > max(left, allowance)
+        template |= suspect & ~(content & spared)
     kept = (block.text for block, stays in zip(blocks, content & ~template, strict=True) if stays)
     return "\n\n".join(kept), int(template.sum())

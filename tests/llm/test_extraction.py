@@ -65,6 +65,13 @@ def test_repetition_alone_removes_an_unmarked_template_also_from_a_split_host(sp
     assert found == {n: "\n\n".join(article) for n, article in articles.items()}
 
 
+def test_a_rare_repeat_goes_around_the_text_but_stays_within_it(spark):
+    articles = [[prose(n), prose(f"quote {n // 2}", 12), prose(f"end {n}")] for n in range(40)]
+    adverts = [prose(f"advert {n % 20}", 12) for n in range(40)]
+    rows = [(n, "http://site.example/", unmarked_page(adverts[n], *articles[n])) for n in range(40)]
+    assert texts(spark, rows) == {n: "\n\n".join(article) for n, article in enumerate(articles)}
+
+
 def test_other_hosts_do_not_count(spark):
     rows = [(n, f"http://host{n}.example/", unmarked_page(prose(n))) for n in range(3)]
     assert all(text.startswith("Home\n\nNews") for text in texts(spark, rows).values())
