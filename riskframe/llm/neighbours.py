@@ -40,12 +40,12 @@ _RESULT = "query_id long, rank int, vec_id long, score double"
 
 @dataclass(frozen=True)
 class IndexSettings:
-    """The codebooks are fitted on ``sample_rows`` rows, and the walk is calibrated on ``calibration_queries``.
+    """Of a sample of ``sample_rows``, ``calibration_queries`` calibrate the walk and the rest fit the codebooks.
 
     One task compares a shard of about ``shard_rows`` rows with at most about ``block_queries`` queries.
     """
 
-    target_recall: float = 0.97
+    target_recall: float = 0.98
     sample_rows: int = 20_000
     calibration_queries: int = 100
     shard_rows: int = 4096
@@ -84,12 +84,14 @@ def nearest_neighbours(
     rows, n_rows = usable.where(F.size("vector") == commonest["width"]), commonest["count"]
 
     sample = _sample(rows, n_rows, settings.sample_rows)
-    codebooks = Codebooks.fit(_matrix(sample), min(_MAX_CENTROIDS, math.isqrt(n_rows // _ROWS_PER_CELL) + 1))
+    # Rows that shaped the centroids would find their neighbours sooner than others do.
+    held_out = min(settings.calibration_queries, len(sample) // 2)
+    probes, training = sample[: max(held_out, 1)], sample[held_out:]
+    codebooks = Codebooks.fit(_matrix(training), min(_MAX_CENTROIDS, math.isqrt(n_rows // _ROWS_PER_CELL) + 1))
     assign = partial(_assign_cells, spark.sparkContext.broadcast(codebooks))
     entries = Staged(map_batches(rows, assign, f"{rows.schema.toDDL()}, cell int"), queries=F.count_if("is_query"))
     index = _Index(codebooks, _first_rows(entries.frame, codebooks), settings.shard_rows)
 
-    probes = sample[: settings.calibration_queries]
     needed = _rows_needed(entries.frame, index, probes, k, settings.target_recall)
     budget = max(needed, _MIN_CANDIDATES_PER_NEIGHBOUR * k)
     n_blocks = entries.totals["queries"] // settings.block_queries + 1
