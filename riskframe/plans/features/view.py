@@ -6,6 +6,7 @@ from riskframe.errors import DataError
 from riskframe.operators.checks import enforce_primary_keys
 from riskframe.plans.features import signals
 from riskframe.schemas import RECIPIENTS, TRANSFERS, USERS
+from riskframe.session import together
 from riskframe.sources.scratch import materialize, output_folder
 from riskframe.sources.sinks import replace_by_date
 from riskframe.sources.tables import PaymentTables, is_loaded, read_payment_tables, table_path
@@ -62,9 +63,10 @@ def feature_view(tables: PaymentTables, only: DataFrame | None = None) -> DataFr
     of_sender = [*_SENDER_COUNTS, *_FAILURE_COUNTS, *_SENDER_FACTS]
 
     rows = signals.with_new_device((transfers if only is None else only).withColumns(signals.context()), transfers)
-    for history in (
-        signals.recipient_history(transfers, of_recipient, recipients),
-        signals.sender_history(transfers, of_sender, logins, users),
+    for history in together(
+        transfers.sparkSession,
+        lambda: signals.recipient_history(transfers, of_recipient, recipients),
+        lambda: signals.sender_history(transfers, of_sender, logins, users),
     ):
         rows = history.attach(rows) if only is None else history.attach_to_some(rows)
     derived = {
@@ -79,10 +81,15 @@ def feature_view(tables: PaymentTables, only: DataFrame | None = None) -> DataFr
 
 def write_feature_table(tables: PaymentTables, folder: str) -> DataFrame:
     """Replace the feature table, which is stored by date, check that it has one row per transfer, and read it back."""
-    # A repeated account would leave it open whose country or age applies.
-    enforce_primary_keys((tables.users, USERS.key), (tables.recipients, RECIPIENTS.key))
-    stored = replace_by_date(feature_view(tables), table_path(folder, "features"), "created_epoch")
-    if stored.rows != (expected := tables.transfers.count()):
+    features, expected, _ = together(
+        tables.transfers.sparkSession,
+        lambda: feature_view(tables),
+        tables.transfers.count,
+        # A repeated account would leave it open whose country or age applies.
+        lambda: enforce_primary_keys((tables.users, USERS.key), (tables.recipients, RECIPIENTS.key)),
+    )
+    stored = replace_by_date(features, table_path(folder, "features"), "created_epoch")
+    if stored.rows != expected:
         raise DataError(f"{expected} transfers became {stored.rows} feature rows")
     return stored.frame
 

@@ -15,7 +15,7 @@ from riskframe.plans.models.classifier import CUTOFF
 from riskframe.plans.quality.rules import AS_OF
 from riskframe.plans.quality.validation import validation_report
 from riskframe.schemas import FRAUD_LABELS
-from riskframe.session import side_by_side
+from riskframe.session import together
 from riskframe.sources.scratch import output_folder
 from riskframe.sources.sinks import replace_table
 from riskframe.sources.tables import read_payment_tables, read_raw, table_path
@@ -72,7 +72,7 @@ def raw_data_to_alert_queue(
         return replace_table(alerts, table_path(folder, "alert_queue")).frame
 
     # The report is for people and stops nothing, so detection need not wait for it.
-    _, queue = side_by_side(spark, lambda stage: stage(), [validate, detect])
+    _, queue = together(spark, validate, detect)
     return queue
 
 

@@ -60,16 +60,14 @@ def _link_counts(child: DataFrame, links: list[rules.Relationship], frames: Mapp
     lines = []
     for link in links:
         key = link.parent.key
-        # One row per key, so that a repeated parent cannot multiply the rows that the next join sees.
-        opened = frames[link.parent].groupBy(key).agg(F.collect_list(parse_timestamp(link.parent.time)).alias("_since"))
-        faults = {
-            f"_orphan_{key}": F.col("_since").isNull(),
-            f"_early_{key}": F.array_size(F.filter("_since", lambda since: F.col("_at") < since)),
-        }
-        rows = join_summary(rows, opened, key, "left").withColumns(faults).drop(key, "_since")
+        # One row per key, so that a repeated parent cannot multiply its children.
+        since = F.max(parse_timestamp(link.parent.time))
+        parents = frames[link.parent].groupBy(key).agg(F.lit(True).alias("_known"), since.alias("_since"))
+        faults = {f"_orphan_{key}": F.col("_known").isNull(), f"_early_{key}": F.col("_at") < F.col("_since")}
+        rows = join_summary(rows, parents, key, "left").withColumns(faults).drop(key, "_known", "_since")
         lines.append(_line("orphans", link.name, F.count_if(f"_orphan_{key}")))
         if link.order_check:
-            lines.append(_line("order", link.order_check, F.zeroifnull(F.sum(f"_early_{key}"))))
+            lines.append(_line("order", link.order_check, F.count_if(f"_early_{key}")))
     return rows.select(fan_out(lines))
 
 

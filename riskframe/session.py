@@ -47,3 +47,8 @@ def side_by_side(spark: SparkSession, action: Callable[[Item], Result], items: I
     with ThreadPoolExecutor(max_workers=8) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
         return [future.result() for future in running]
+
+
+def together(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
+    """:func:`side_by_side` for actions that differ."""
+    return side_by_side(spark, lambda action: action(), actions)

@@ -40,7 +40,7 @@ def read_csv_text(
     to Spark's reader, one group per header, and the others to :func:`read_records`. A missing column, or a
     record of the wrong length, is an error.
     """
-    plain, with_breaks = _survey_files(spark, path, columns[0], encoding)
+    plain, with_breaks = _group_files(spark, path, columns[0], encoding)
     parts = [_read_plain(spark, files, columns, encoding) for files in plain]
     if with_breaks:
         wrong_length = F.concat(F.lit("a record of the wrong length in "), "file_id", F.lit(": "), "raw_line")
@@ -134,7 +134,7 @@ def _read_lines(spark: SparkSession, paths: Sequence[str], encoding: str) -> Dat
     )
 
 
-def _survey_files(spark: SparkSession, path: str, column: str, encoding: str) -> tuple[list[list[str]], list[str]]:
+def _group_files(spark: SparkSession, path: str, column: str, encoding: str) -> tuple[list[list[str]], list[str]]:
     """The files with one line per record, grouped by their header, and all other files. It collects a row per file."""
     lines, line = _read_lines(spark, [path], encoding), F.col("line")
     # Spark's reader would also end a record at a carriage return in mid-line.
@@ -142,11 +142,11 @@ def _survey_files(spark: SparkSession, path: str, column: str, encoding: str) ->
     may_be_header = (F.col("split") == 0) & line.contains(column)
     header = F.min_by(line, F.when(may_be_header, F.col("position")))
     found = lines.where(has_break | may_be_header).groupBy("file_id").agg(F.struct(header, F.max(has_break)))
-    surveyed = {literal_path(file): findings for file, findings in found.collect()}
+    per_file = {literal_path(file): findings for file, findings in found.collect()}
 
     plain, with_breaks = defaultdict(list), []
     for file in sorted(map(literal_path, lines.inputFiles())):
-        first_line, breaks = surveyed.get(file, (None, False))
+        first_line, breaks = per_file.get(file, (None, False))
         (with_breaks if breaks else plain[first_line]).append(file)
     return list(plain.values()), with_breaks
 
