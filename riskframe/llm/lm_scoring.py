@@ -3,12 +3,12 @@
 1. The training documents' tokens are counted, which gives the add-one unigram model.
 2. All documents are turned into the ids of the commonest tokens. All other tokens share one id, and divide
    its probability in proportion to their add-one counts, so the model still covers every token.
-3. The ``maxent`` model is trained in rounds, each on its own share of the training documents. In a round,
+3. The ``maxent`` model is trained in phases, each on its own share of the training documents. In a phase,
    shards of documents run gradient updates from the same weights, and the updates are merged by a shuffle
    (McDonald, Hall and Mann, "Distributed Training Strategies for the Structured Perceptron", 2010).
 4. Every document is scored with the final weights, which are broadcast and have a fixed size.
 
-Rounds, shards and the order within them follow from hashes of the ids, so scores do not depend on how the
+Phases, shards and the order within them follow from hashes of the ids, so scores do not depend on how the
 input is partitioned or on tasks that run twice.
 """
 
@@ -35,7 +35,7 @@ from riskframe.sources.scratch import Staged
 _END = ""
 _OTHER_ID = 0
 _NOT_TRAINED_ON = -1
-# A round of n times this many tokens has the square root of n shards, so both their number and size grow.
+# A phase of n times this many tokens has the square root of n shards, so both their number and size grow.
 _SHARD_UNIT_TOKENS = 200_000
 _ROWS_PER_BLOCK = 256
 _SHARD_UPDATE = np.dtype([("row", "<u4"), ("precision", "<f4"), ("change", "<f2", BRANCHES)])
@@ -48,7 +48,7 @@ class ModelSize:
 
     words: int = 65_535
     hash_bits: int = 16
-    rounds: int = 3
+    phases: int = 3
     broadcast_bytes: int = vocabulary.BROADCAST_BYTES
 
 
@@ -63,30 +63,30 @@ def score_documents(docs: DataFrame, train_on: Column | None = None, size: Model
     are 0. Repeated rows are each learnt from and scored, other columns are ignored, and no rows give no rows.
     """
     context, size = docs.sparkSession.sparkContext, size or ModelSize()
-    own_round = F.pmod(F.xxhash64("doc_id"), F.lit(size.rounds))
-    in_round = F.when(F.lit(True) if train_on is None else train_on, own_round).otherwise(_NOT_TRAINED_ON)
-    texts = document_texts(docs, in_round.cast("int").alias("round"))
+    own_phase = F.pmod(F.xxhash64("doc_id"), F.lit(size.phases))
+    in_phase = F.when(F.lit(True) if train_on is None else train_on, own_phase).otherwise(_NOT_TRAINED_ON)
+    texts = document_texts(docs, in_phase.cast("int").alias("phase"))
 
-    counts = Staged(vocabulary.count_words(texts.where(F.col("round") >= 0), _tokens), tokens=F.sum("count"))
+    counts = Staged(vocabulary.count_words(texts.where(F.col("phase") >= 0), _tokens), tokens=F.sum("count"))
     train_tokens = counts.totals["tokens"] or 0
     total_mass = train_tokens + counts.rows + 1
     frequent, rare = vocabulary.split_by_frequency(counts.frame, size.broadcast_bytes)
     commonest = frequent.toArrow().sort_by([("count", "descending"), ("word", "ascending")])
 
-    schema = f"doc_id long, round int, ids binary, n_known long, log_counts double, {vocabulary.RARE_WORDS}"
+    schema = f"doc_id long, phase int, ids binary, n_known long, log_counts double, {vocabulary.RARE_WORDS}"
     encode = partial(_encode_batch, context.broadcast(commonest), size.words)
-    encoded = Staged(keyed(map_batches(texts, encode, schema)), partition_by="round").frame
+    encoded = Staged(keyed(map_batches(texts, encode, schema)), partition_by="phase").frame
 
     masses = commonest["count"].to_numpy()[: size.words] + 1
     masses = np.insert(masses, _OTHER_ID, total_mass - masses.sum())
     model, id_type = MaxEnt.untrained(masses, size.hash_bits), np.min_scalar_type(size.words)
-    n_shards = max(1, math.isqrt(train_tokens // size.rounds // _SHARD_UNIT_TOKENS))
-    for number in range(size.rounds):
-        _train_round(encoded.where(F.col("round") == number), model, id_type, n_shards)
+    n_shards = max(1, math.isqrt(train_tokens // size.phases // _SHARD_UNIT_TOKENS))
+    for number in range(size.phases):
+        _train_phase(encoded.where(F.col("phase") == number), model, id_type, n_shards)
 
     score = partial(_score_batch, context.broadcast((model, np.log(masses / total_mass))), id_type)
     scored = map_batches(
-        encoded.drop("rare", "round"),
+        encoded.drop("rare", "phase"),
         score,
         "doc_id long, row_key long, n_known long, log_counts double, n_tokens long, gain double",
     )
@@ -115,7 +115,7 @@ def _encode_batch(commonest: Broadcast, n_words: int, batch: pa.RecordBatch) ->
     ids = np.where((places >= 0) & (places < n_words), places + 1, _OTHER_ID).astype(np.min_scalar_type(n_words))
     return {
         "doc_id": batch["doc_id"],
-        "round": batch["round"],
+        "phase": batch["phase"],
         "ids": tokens.codes.lookup(ids).to_binary(),
         "n_known": tokens.codes.lookup(places >= 0).sums(),
         "log_counts": log_counts,
@@ -123,7 +123,7 @@ def _encode_batch(commonest: Broadcast, n_words: int, batch: pa.RecordBatch) ->
     }
 
 
-def _train_round(encoded: DataFrame, model: MaxEnt, id_type: np.dtype, n_shards: int) -> None:
+def _train_phase(encoded: DataFrame, model: MaxEnt, id_type: np.dtype, n_shards: int) -> None:
     """Update the model in place. What is collected is at most one update per row of weights."""
     shared = encoded.sparkSession.sparkContext.broadcast(model)
     draw = F.xxhash64(F.lit("shard"), "doc_id")

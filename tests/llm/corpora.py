@@ -44,8 +44,8 @@ ODD_TEXTS = (
 # Names that the operators give to columns of their own.
 _CLASHING_NAMES = (
     "a b bits block carried cell component_id content count digest fingerprint group_size held_out host ids "
-    "is_query keep_id kept lang_pred language length mask n_tokens offset part parts piece prediction prefix rank "
-    "rare round row row_key rows salt score sequence_id shard start vector word"
+    "is_query keep_id kept lang_pred language length mask n_tokens offset part parts phase piece prediction prefix "
+    "rank rare row row_key rows salt score sequence_id shard start vector word"
 ).split()
 _FRAGMENTS = (*" \n\t.,'sa1", "  ", "'ll", "The", "é", "É", " ", " ", "\u0301", "-", "字", "<|endoftext|>")
 

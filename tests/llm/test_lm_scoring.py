@@ -16,7 +16,7 @@ from riskframe.llm.ragged import Ragged
 from tests.llm.corpora import documents, lowercase_words, odd_rows, sample_rows
 from tests.support import assert_same_rows, read_rows, sample_data, settings
 
-SMALL = ModelSize(words=300, hash_bits=12, rounds=2)
+SMALL = ModelSize(words=300, hash_bits=12, phases=2)
 
 
 def unigram_rows(rows, trains):
