@@ -15,7 +15,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.llm.ragged import run_bounds
@@ -46,28 +46,28 @@ def covering_masks(radius: int, fixed: int = 0) -> list[int]:
 
 def spanning_links(prints: DataFrame, radius: int, max_bucket: int = MAX_BUCKET) -> DataFrame:
     """Links ``(a, b)`` among distinct ``fingerprint`` values that connect the same groups as all near pairs do."""
-    spark = prints.sparkSession
     # A bucket above this size has more than ``radius`` free bits, so covering it again always narrows it.
     max_bucket = max(max_bucket, 1 << radius)
-    members, parents, settled = prints.withColumn("mask", F.lit(0).cast("long")), [0], []
-    while True:
-        # The table of masks depends on the radius and on the depth, which 64 bits bound, and not on the data.
-        family = [{"mask": parent, "narrower": covering_masks(radius, parent)} for parent in parents]
-        entries = members.join(F.broadcast(report_frame(spark, family, "mask long, narrower array<long>")), "mask")
-        entries = entries.select("fingerprint", F.explode("narrower").alias("mask"))
-        entries = entries.withColumn("bits", F.col("fingerprint").bitwiseAND(F.col("mask")))
-        crowded = Staged(_crowded_buckets(entries, max_bucket), masks=F.collect_set("mask"))
-        if not crowded.rows:
-            break
+    entries, settled = _entries(prints, F.lit(covering_masks(radius)).cast("array<long>")), []
+    while (crowded := Staged(_crowded_buckets(entries, max_bucket), masks=F.collect_set("mask"))).rows:
         buckets = F.broadcast(crowded.frame) if crowded.rows <= _MAX_BROADCAST_BUCKETS else crowded.frame
         settled.append(entries.join(buckets, _BUCKET, "left_anti"))
-        members, parents = materialize(entries.join(buckets, _BUCKET, "left_semi")), crowded.totals["masks"]
+        members = materialize(entries.join(buckets, _BUCKET, "left_semi"))
+        # How many masks there can be depends on the radius and on the depth, which 64 bits bound, not on the data.
+        rows = [{"mask": mask, "narrower": covering_masks(radius, mask)} for mask in crowded.totals["masks"]]
+        families = report_frame(prints.sparkSession, rows, "mask long, narrower array<long>")
+        entries = _entries(members.join(F.broadcast(families), "mask"), F.col("narrower"))
 
     bucket = [F.col("fingerprint").bitwiseAND(F.col("mask")), F.col("mask")]
     dealt = stack([*settled, entries]).select("fingerprint", "mask").repartition(*bucket).sortWithinPartitions(*bucket)
     return map_partitions(dealt, partial(_link_buckets, radius), "a long, b long").distinct()
 
 
+def _entries(prints: DataFrame, masks: Column) -> DataFrame:
+    entries = prints.select("fingerprint", F.explode(masks).alias("mask"))
+    return entries.withColumn("bits", F.col("fingerprint").bitwiseAND(F.col("mask")))
+
+
 def _crowded_buckets(entries: DataFrame, max_bucket: int) -> DataFrame:
     """Estimated from a sample. Both ways of treating a bucket are exact, so an error only costs time."""
     one_in = max(1, max_bucket // _SAMPLED_MEMBERS)

@@ -19,6 +19,7 @@ from riskframe.llm.ragged import Ragged, bounds_of, list_bounds
 from riskframe.llm.tasks import Columns, document_texts, map_batches
 from riskframe.llm.words import lowercase_words
 from riskframe.operators.graph import connected_components
+from riskframe.operators.relational import join_summary
 from riskframe.sources.scratch import materialize
 
 SHINGLE_WORDS = 4
@@ -57,8 +58,9 @@ def near_duplicates(
     node = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "fingerprint")
     for end in ("a", "b"):
         nodes = distinct.select(F.col("fingerprint").alias(end), node.alias("node"))
-        links = links.join(nodes, end).drop(end).withColumnRenamed("node", end)
-    linked = connected_components(links).select("node.fingerprint", F.col("component.doc_id").alias("smallest"))
+        links = join_summary(links, nodes, end).drop(end).withColumnRenamed("node", end)
+    members = connected_components(links).where(F.col("node") != F.col("component"))
+    linked = members.select("node.fingerprint", F.col("component.doc_id").alias("smallest"))
 
     labels = distinct.join(linked, "fingerprint", "left").select(
         "fingerprint", F.coalesce("smallest", "doc_id").alias("component_id")
