@@ -22,7 +22,7 @@ from riskframe.llm.merge_replay import Merges, replay
 from riskframe.llm.ragged import Ragged
 from riskframe.llm.tasks import Columns, arrow_column, document_texts, map_batches
 from riskframe.llm.tokenizer_files import read_ranks
-from riskframe.llm.words import ByChunk, Words, map_strings
+from riskframe.llm.words import ByChunk, map_strings
 from riskframe.sources.scratch import Staged
 
 # The split pattern that the public byte-level rank files were trained with.
@@ -32,25 +32,16 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 class _Vocabulary:
     def __init__(self, ranks_path: str, pattern: str) -> None:
         tokens = read_ranks(ranks_path)
-        self._tokens, self._merges, self._pattern = pa.array(tokens, pa.binary()), Merges(tokens), pattern
-        self._by_chunk = ByChunk(self._matches)
-
-    def split(self, texts: pa.Array) -> Words:
-        chunks, matches = self._by_chunk(texts)
-        return chunks.refine(matches)
+        self.tokens, self._merges = pa.array(tokens, pa.binary()), Merges(tokens)
+        self.split = ByChunk(partial(_matches, pattern)).words
 
     def ids(self, words: pa.Array) -> pa.ListArray:
         """A word that is itself a token is that token, even if no chain of merges leads to it."""
-        whole = pc.index_in(words.cast(pa.binary()), self._tokens).fill_null(-1).to_numpy()
+        whole = pc.index_in(words.cast(pa.binary()), self.tokens).fill_null(-1).to_numpy()
         merged = replay(self._merges, Ragged.from_binary(words.filter(whole < 0)))
         tokens = Ragged(np.arange(self._merges.size, dtype=np.int32), np.arange(self._merges.size + 1))
         return _known_or_new(whole, tokens.to_lists(), merged.to_lists())
 
-    def _matches(self, chunks: pa.Array) -> pa.ListArray:
-        # Python's own engine knows no \p{L}. This one does, and from the same Unicode version as tiktoken.
-        find = Split(Regex(self._pattern), "removed", invert=True).pre_tokenize_str
-        return map_strings(lambda chunk: [match for match, _ in find(chunk)], chunks, pa.list_(pa.string()))
-
 
 def encode_documents(
     docs: DataFrame, ranks_path: str, pattern: str = SPLIT_PATTERN, broadcast_bytes: int = vocabulary.BROADCAST_BYTES
@@ -76,6 +67,12 @@ def decode(ids: Column, ranks_path: str) -> Column:
     return arrow_column(partial(_decode_ids, tokens), ids, "binary")
 
 
+def _matches(pattern: str, chunks: pa.Array) -> pa.ListArray:
+    # Python's own engine knows no \p{L}. This one does, and from the same Unicode version as tiktoken.
+    find = Split(Regex(pattern), "removed", invert=True).pre_tokenize_str
+    return map_strings(lambda chunk: [match for match, _ in find(chunk)], chunks, pa.list_(pa.string()))
+
+
 def _encode_batch(shared: Broadcast, replayed: Broadcast, batch: pa.RecordBatch) -> Columns:
     words = shared.value.split(batch["text"])
     places = vocabulary.places_in(words, replayed.value)

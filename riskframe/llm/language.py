@@ -42,8 +42,8 @@ class LanguageModel:
     """The piece distributions of some languages: ``log_probs`` has a row per piece and a column per language."""
 
     def __init__(self, trie: PieceTrie, languages: list[str], log_probs: np.ndarray, log_priors: np.ndarray) -> None:
-        self.trie, self.languages, self.log_probs, self.log_priors = trie, languages, log_probs, log_priors
-        self._word_scores = Memo(self._score_words)
+        self.languages, self.log_probs, self.log_priors = languages, log_probs, log_priors
+        self._word_scores = Memo(partial(_score_words, trie, log_probs))
 
     def log_likelihoods(self, texts: pa.Array) -> np.ndarray:
         """A row per text and a column per language."""
@@ -62,12 +62,6 @@ class LanguageModel:
         names = pa.array([*self.languages, UNDETERMINED])
         return pa.StructArray.from_arrays([names.take(best), score], ["lang_pred", "score"])
 
-    def _score_words(self, words: pa.Array) -> pa.FixedSizeListArray:
-        scores = np.empty((len(words), len(self.languages)), np.float32)
-        for part, lattice in lattices(self.trie, words):
-            scores[part] = lattice.log_likelihoods(self.log_probs)
-        return pa.FixedSizeListArray.from_arrays(scores.ravel(), len(self.languages))
-
 
 def fit_languages(
     docs: DataFrame, vocabulary_path: str, docs_per_language: int = DOCS_PER_LANGUAGE, iterations: int = 3
@@ -127,6 +121,13 @@ def _prediction(docs: DataFrame, model: LanguageModel) -> Column:
     return arrow_column(lambda texts: shared.value.predict(texts), text_or_empty(), "lang_pred string, score double")
 
 
+def _score_words(trie: PieceTrie, log_probs: np.ndarray, words: pa.Array) -> pa.FixedSizeListArray:
+    scores = np.empty((len(words), log_probs.shape[1]), np.float32)
+    for part, lattice in lattices(trie, words):
+        scores[part] = lattice.log_likelihoods(log_probs)
+    return pa.FixedSizeListArray.from_arrays(scores.ravel(), log_probs.shape[1])
+
+
 def _letter_words(texts: pa.Array) -> Words:
     """Lower-case words, each with the leading space that marks the start of a word in the vocabulary."""
     words = split_words(Ragged.from_binary(texts).lookup(_LETTERS_ONLY).to_binary().view(pa.string()))

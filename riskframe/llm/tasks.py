@@ -20,6 +20,7 @@ Columns = Mapping[str, object]
 # Work on a batch of text needs about ten times its size in memory.
 BATCH_BYTES = 8 << 20
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _PACKAGE = Path(__file__).resolve().parents[1]
 _ARCHIVE = "riskframe-modules.zip"
 
@@ -42,7 +43,7 @@ def map_partitions(
     frame: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
 ) -> DataFrame:
     """Stream each partition through ``function``. A batch is never empty, and only a single row can make it large."""
-    ship_library(frame.sparkSession)
+    _prepare(frame.sparkSession)
     result = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(result)
 
@@ -59,11 +60,18 @@ def arrow_column(function: Callable[[pa.Array], pa.Array], column: Column, resul
     def run(values: pa.Array) -> pa.Array:
         return pa.concat_arrays([function(part) for part in _bounded(values)])
 
-    ship_library(SparkSession.active())
+    _prepare(SparkSession.active())
     return F.arrow_udf(run, result_type)(column)
 
 
-def ship_library(spark: SparkSession) -> None:
+def _prepare(spark: SparkSession) -> None:
+    """Unless the session has its own limit, have Spark send batches that need no cutting, as both sides buffer them."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES * 15 // 16)
+    _ship_library(spark)
+
+
+def _ship_library(spark: SparkSession) -> None:
     """Send this library to the executors once, so that tasks can import it where it is not installed."""
     context = spark.sparkContext
     # A library imported from an archive came by --py-files, which has sent it already.

@@ -17,6 +17,7 @@ from riskframe.llm import vocabulary
 from riskframe.llm.groups import keyed
 from riskframe.llm.tasks import Columns, arrow_column, document_texts, map_batches
 from riskframe.llm.tokenizer_files import PreTokenizer
+from riskframe.llm.words import ByChunk
 from riskframe.sources.scratch import materialize
 
 
@@ -29,21 +30,22 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, broadcast_bytes: int = vo
     """
     context, texts = docs.sparkSession.sparkContext, document_texts(docs)
     tokenizer = context.broadcast(PreTokenizer(tokenizer_path))
+    splitter = context.broadcast(ByChunk(tokenizer.value.split_all))
 
-    pre_tokens = vocabulary.count_words(texts, lambda batch: tokenizer.value(batch))
+    pre_tokens = vocabulary.count_words(texts, lambda batch: splitter.value.words(batch))
     n_pieces = arrow_column(lambda words: tokenizer.value.count_pieces(words), F.col("word"), "int")
     counted_once = materialize(pre_tokens.withColumn("n_pieces", n_pieces))
     frequent, rare = vocabulary.split_by_frequency(counted_once, broadcast_bytes)
 
-    join_frequent = partial(_join_frequent, tokenizer, context.broadcast(frequent.select("word", "n_pieces").toArrow()))
+    join_frequent = partial(_join_frequent, splitter, context.broadcast(frequent.select("word", "n_pieces").toArrow()))
     schema = f"doc_id long, n_bytes long, in_frequent long, {vocabulary.RARE_WORDS}"
     rows = materialize(keyed(map_batches(texts, join_frequent, schema)))
     counted = rows.join(vocabulary.weigh_rare(rows, rare, in_rare=F.col("n_pieces")), "row_key", "left")
     return counted.select("doc_id", "n_bytes", (F.col("in_frequent") + F.zeroifnull("in_rare")).alias("n_tokens"))
 
 
-def _join_frequent(tokenizer: Broadcast, frequent: Broadcast, batch: pa.RecordBatch) -> Columns:
-    words = tokenizer.value(batch["text"])
+def _join_frequent(splitter: Broadcast, frequent: Broadcast, batch: pa.RecordBatch) -> Columns:
+    words = splitter.value.words(batch["text"])
     places = vocabulary.places_in(words, frequent.value)
     totals, rare = vocabulary.weigh_frequent(words, places, frequent.value["n_pieces"].to_numpy())
     return {"doc_id": batch["doc_id"], "n_bytes": pc.binary_length(batch["text"]), "in_frequent": totals, "rare": rare}

@@ -3,7 +3,7 @@
 import base64
 import os
 import re
-from collections.abc import Callable
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -11,7 +11,7 @@ import pyarrow as pa
 from tokenizers import Tokenizer
 
 from riskframe.llm.ragged import Ragged
-from riskframe.llm.words import ByChunk, Words, map_strings
+from riskframe.llm.words import ByChunk, map_strings
 
 _LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))
 _PLAIN_WORD = re.compile(f" ?[{_LATIN_LETTERS}]+")
@@ -55,28 +55,29 @@ class PreTokenizer:
         longest_first = "|".join(map(re.escape, sorted(self._added_ids, key=len, reverse=True)))
         self._added = re.compile(f"({longest_first or '(?!)'})")
         self._spelling = self._plain_spelling()
-        self._by_chunk = ByChunk(self._split_all)
-
-    def __call__(self, texts: pa.Array) -> Words:
-        chunks, pre_tokens = self._by_chunk(texts)
-        return chunks.refine(pre_tokens)
 
     def split(self, text: str) -> list[str]:
         if self._spelling and _PLAIN_WORD.fullmatch(text):
             return [text.translate(self._spelling)]
         return self._split_by_library(text)
 
+    def split_all(self, texts: pa.Array) -> pa.ListArray:
+        return map_strings(self.split, texts, pa.list_(pa.string()))
+
     def count_pieces(self, pre_tokens: pa.Array) -> pa.Array:
         tokenize = self.tokenizer.model.tokenize
         return map_strings(lambda word: 1 if word in self._added_ids else len(tokenize(word)), pre_tokens, pa.int32())
 
-    def id_finder(self) -> Callable[[str], list[int]]:
-        """A function from a pre-token to its ids."""
+    def encode_all(self, texts: pa.Array, id_type: np.dtype) -> pa.ListArray:
         tokenize, added = self.tokenizer.model.tokenize, self._added_ids
-        return lambda word: [added[word]] if word in added else [piece.id for piece in tokenize(word)]
 
-    def _split_all(self, chunks: pa.Array) -> pa.ListArray:
-        return map_strings(self.split, chunks, pa.list_(pa.string()))
+        def encode(text: str) -> list[int]:
+            ids = []
+            for word in self.split(text):
+                ids += [added[word]] if word in added else [piece.id for piece in tokenize(word)]
+            return ids
+
+        return map_strings(encode, texts, pa.list_(pa.from_numpy_dtype(id_type)))
 
     def _split_by_library(self, text: str) -> list[str]:
         normalizer, splitter, words = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer, []
@@ -103,15 +104,9 @@ class Encoder:
     """Gives the ids of the ``tokenizers`` library, which is asked once per distinct word, and then ``end_id``."""
 
     def __init__(self, path: str, end_id: int) -> None:
-        self._pre_tokenizer, self._end_id = PreTokenizer(path), end_id
-        self.id_type = np.min_scalar_type(max(end_id, *self._pre_tokenizer.tokenizer.get_vocab().values()))
-        self._by_chunk = ByChunk(self._encode_all)
+        tokenizer, self._end_id = PreTokenizer(path), end_id
+        self.id_type = np.min_scalar_type(max(end_id, *tokenizer.tokenizer.get_vocab().values()))
+        self._by_chunk = ByChunk(partial(tokenizer.encode_all, id_type=self.id_type))
 
     def __call__(self, texts: pa.Array) -> Ragged:
-        chunks, ids = self._by_chunk(texts)
-        return chunks.codes.expand(Ragged.from_lists(ids)).append_to_each(self._end_id)
-
-    def _encode_all(self, chunks: pa.Array) -> pa.ListArray:
-        split, ids_of = self._pre_tokenizer.split, self._pre_tokenizer.id_finder()
-        id_lists = pa.list_(pa.from_numpy_dtype(self.id_type))
-        return map_strings(lambda chunk: [i for word in split(chunk) for i in ids_of(word)], chunks, id_lists)
+        return self._by_chunk.numbers(texts).append_to_each(self._end_id)

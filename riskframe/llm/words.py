@@ -78,7 +78,11 @@ def split_chunks(texts: pa.Array) -> Words:
 
 
 class Memo:
-    """Remembers what a function of distinct words gave, within a bound on memory. The least used go first."""
+    """Remembers what a function of distinct words gave, within a bound on memory. The least used go first.
+
+    The function should not be a method of the memo's owner. That cycle would keep the memo alive in a reused
+    worker after its job has ended.
+    """
 
     def __init__(self, function: Callable[[pa.Array], pa.Array], max_bytes: int = 48 << 20) -> None:
         self._function, self._max_bytes = function, max_bytes
@@ -118,10 +122,18 @@ class ByChunk:
         self._separable = function(chunks.distinct).take(chunks.codes.values).flatten() == function(probe).flatten()
         self._memo = Memo(function)
 
-    def __call__(self, texts: pa.Array) -> tuple[Words, pa.ListArray]:
-        """The chunks, and the function's list for each distinct one."""
-        chunks = split_chunks(texts) if self._separable else Words.encode(texts, np.arange(len(texts) + 1))
-        return chunks, self._memo(chunks.distinct)
+    def words(self, texts: pa.Array) -> Words:
+        """The result for each text, of a function that gives strings."""
+        chunks = self._split(texts)
+        return chunks.refine(self._memo(chunks.distinct))
+
+    def numbers(self, texts: pa.Array) -> Ragged:
+        """The result for each text, of a function that gives numbers."""
+        chunks = self._split(texts)
+        return chunks.codes.expand(Ragged.from_lists(self._memo(chunks.distinct)))
+
+    def _split(self, texts: pa.Array) -> Words:
+        return split_chunks(texts) if self._separable else Words.encode(texts, np.arange(len(texts) + 1))
 
 
 def map_strings(function: Callable[[str], object], words: pa.Array, result_type: pa.DataType) -> pa.Array:

@@ -33,8 +33,8 @@ def test_encoding_word_by_word_gives_the_librarys_ids(path):
 
 
 def test_a_function_that_looks_across_chunks_gets_whole_texts():
-    chunks, lines = ByChunk(lambda texts: pc.split_pattern(texts, "\n"))(pa.array(["a b\nc"]))
-    assert spelt_out(chunks.refine(lines)) == [["a b", "c"]]
+    lines = ByChunk(lambda texts: pc.split_pattern(texts, "\n")).words(pa.array(["a b\nc"]))
+    assert spelt_out(lines) == [["a b", "c"]]
 
 
 def test_a_memo_stays_within_its_bound_and_keeps_what_is_used():
