@@ -84,8 +84,8 @@ def score_documents(docs: DataFrame, train_on: Column | None = None, size: Model
     for number in range(size.phases):
         _train_phase(encoded.where(F.col("phase") == number), model, id_type, n_shards)
 
-    score = partial(_score_batch, context.broadcast((model, np.log(masses / total_mass))), id_type)
-    scored = map_batches(
+    score = partial(_score_batches, context.broadcast((model, np.log(masses / total_mass))), id_type)
+    scored = map_partitions(
         encoded.drop("rare", "phase"),
         score,
         "doc_id long, row_key long, n_known long, log_counts double, n_tokens long, gain double",
@@ -140,7 +140,7 @@ def _train_phase(encoded: DataFrame, model: MaxEnt, id_type: np.dtype, n_shards:
 def _learn_from_shard(shared: Broadcast, id_type: np.dtype, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     """The rows of weights that a pass over the shard changes, in blocks."""
     start = shared.value
-    model = MaxEnt(start.tree, start.weights.copy(), start.precision.copy())
+    model = start.copy()
     for batch in batches:
         model.learn(Ragged.from_binary(batch["ids"], id_type))
     gained = model.precision - start.precision
@@ -166,10 +166,12 @@ def _merge_updates(shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iter
     yield {"updates": [np.rec.fromarrays([rows, gained[rows], change], _MERGED_UPDATE).tobytes()]}
 
 
-def _score_batch(shared: Broadcast, id_type: np.dtype, batch: pa.RecordBatch) -> Columns:
+def _score_batches(shared: Broadcast, id_type: np.dtype, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     """``gain`` is what the context adds to the text's log10 probability under the unigram model."""
-    model, unigram = shared.value
-    ids = Ragged.from_binary(batch["ids"], id_type)
-    gain = Ragged(model.log_probabilities(ids) - unigram[ids.values], ids.bounds).sums() / math.log(10)
-    passed_on = {name: batch[name] for name in ("doc_id", "row_key", "n_known", "log_counts")}
-    return {**passed_on, "n_tokens": ids.lengths, "gain": gain}
+    trained, unigram = shared.value
+    model = trained.copy()
+    for batch in batches:
+        ids = Ragged.from_binary(batch["ids"], id_type)
+        gain = Ragged(model.log_probabilities(ids) - unigram.take(ids.values), ids.bounds).sums() / math.log(10)
+        passed_on = {name: batch[name] for name in ("doc_id", "row_key", "n_known", "log_counts")}
+        yield {**passed_on, "n_tokens": ids.lengths, "gain": gain}

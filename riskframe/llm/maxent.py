@@ -23,7 +23,7 @@ FEATURES = ((1,), (1, 2), (2,), (3,))
 # A row's step size is 1 / precision, and its precision grows with every example that uses it.
 PRIOR_PRECISION = 12.0
 _PRECISION_PER_EXAMPLE = 0.25
-_BATCH_TOKENS = 8192
+_BATCH_TOKENS = 16_384
 # 2**64 divided by the golden ratio, the usual factor of multiplicative hashing.
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
@@ -74,12 +74,20 @@ class MaxEnt(NamedTuple):
         rows = len(FEATURES) << hash_bits
         return cls(ClassTree.of(masses), np.zeros((rows, BRANCHES), np.float32), np.full(rows, PRIOR_PRECISION))
 
+    def copy(self) -> "MaxEnt":
+        """A copy in which no row of weights straddles two cache lines."""
+        buffer = np.empty(self.weights.size + BRANCHES, np.float32)
+        start = -buffer.ctypes.data % self.weights[0].nbytes // buffer.itemsize
+        weights = buffer[start : start + self.weights.size].reshape(self.weights.shape)
+        weights[:] = self.weights
+        return MaxEnt(self.tree, weights, self.precision.copy())
+
     def log_probabilities(self, texts: Ragged) -> np.ndarray:
         """The natural logarithm of each token's probability, given the tokens before it in its text."""
         history, result = self._history(texts), np.zeros(len(texts.values))
         for start in range(0, len(result), _BATCH_TOKENS):
             batch = slice(start, start + _BATCH_TOKENS)
-            for choice in self._choices(history[:, batch]):
+            for choice in self._choices(history[batch]):
                 result[batch][choice.tokens] += np.log(choice.probabilities.take(choice.taken))
         return result
 
@@ -87,25 +95,33 @@ class MaxEnt(NamedTuple):
         """One pass of mini-batch gradient ascent, in place. Every batch takes tokens from all of the texts."""
         history, n_batches = self._history(texts), -(-len(texts.values) // _BATCH_TOKENS)
         # Seen as complex numbers, two weights are updated per index, which halves the cost of the scatter.
-        weight_pairs, pairs = self.weights.view(np.complex64).ravel(), np.arange(BRANCHES // 2)
+        weight_pairs, n_pairs = self.weights.view(np.complex64).ravel(), BRANCHES // 2
+        columns = np.tile(np.arange(n_pairs), _BATCH_TOKENS)
         for batch in range(n_batches):
-            for choice in self._choices(history[:, batch::n_batches]):
-                gradient = -choice.probabilities
-                gradient.ravel()[choice.taken] += 1
+            for choice in self._choices(history[batch::n_batches]):
+                error = choice.probabilities.ravel()
+                error[choice.taken] -= 1
                 for rows in choice.rows:
                     np.add.at(self.precision, rows, _PRECISION_PER_EXAMPLE)
-                    step = gradient / self.precision[rows].astype(np.float32)[:, None]
-                    places = len(pairs) * rows[:, None] + pairs
-                    np.add.at(weight_pairs, places.ravel(), step.view(np.complex64).ravel())
+                    step = np.repeat(-1 / self.precision.take(rows).astype(np.float32), BRANCHES)
+                    step *= error
+                    places = np.repeat(n_pairs * rows, n_pairs)
+                    places += columns[: len(places)]
+                    np.add.at(weight_pairs, places, step.view(np.complex64))
 
     def _history(self, texts: Ragged) -> np.ndarray:
-        """Row n holds the word n places before each token. Before a text's start stands a word of its own."""
-        places, before_start = texts.places(), np.int32(self.tree.n_words)
-        reach = range(max(map(max, FEATURES)) + 1)
-        return np.stack([np.where(places >= back, np.roll(texts.values, back), before_start) for back in reach])
+        """Column n holds the word n places before each token. Before a text's start stands a word of its own."""
+        history = np.empty((len(texts.values), max(map(max, FEATURES)) + 1), np.int32)
+        history[:, 0] = words = texts.values.astype(np.int32)
+        for back in range(1, history.shape[1]):
+            words = np.roll(words, 1)
+            words[texts.bounds[:-1][texts.lengths > 0]] = self.tree.n_words
+            history[:, back] = words
+        return history
 
     def _choices(self, history: np.ndarray) -> Iterator[_Choice]:
         """Climb from each token's word to the root."""
+        history = history.T.copy()
         features = np.zeros((len(FEATURES), history.shape[1]), np.uint64)
         for feature, reach in zip(features, FEATURES, strict=True):
             for back in reach:
@@ -117,13 +133,16 @@ class MaxEnt(NamedTuple):
         tokens, members = np.arange(history.shape[1]), history[0]
         while len(tokens):
             classes = self.tree.parent[members]
-            hashes = (features.take(tokens, axis=1) + classes.view(np.uint64)) * _GOLDEN >> shift
+            hashes = features.take(tokens, axis=1)
+            hashes += classes.view(np.uint64)
+            hashes *= _GOLDEN
+            hashes >>= shift
             rows = hashes.view(np.int64) + first_row
             scores = self.tree.log_shares.take(classes, axis=0)
             for row in rows:
                 scores += self.weights.take(row, axis=0)
             np.exp(scores, out=scores)
-            scores /= np.einsum("ij->i", scores)[:, None]
+            scores *= np.repeat(1 / np.einsum("ij->i", scores), BRANCHES).reshape(scores.shape)
             yield _Choice(tokens, rows, scores, BRANCHES * np.arange(len(tokens)) + self.tree.branch[members])
-            below_root = classes < len(self.tree.log_shares) - 1
+            below_root = np.flatnonzero(classes < len(self.tree.log_shares) - 1)
             tokens, members = tokens[below_root], classes[below_root] + self.tree.n_words
