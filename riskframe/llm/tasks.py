@@ -90,6 +90,8 @@ def _bounded[Rows: (pa.RecordBatch, pa.Array)](rows: Rows) -> Iterator[Rows]:
     parts = min(len(rows), rows.nbytes // BATCH_BYTES + 1)
     if parts == 1:
         yield rows
+        # Arrow's allocator would hold on to what this batch used, where numpy cannot reuse it.
+        pa.default_memory_pool().release_unused()
         return
     for part in range(parts):
         yield from _bounded(rows[len(rows) * part // parts : len(rows) * (part + 1) // parts])
