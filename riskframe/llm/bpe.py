@@ -44,10 +44,16 @@ class _Vocabulary:
 
 
 def encode_documents(
-    docs: DataFrame, ranks_path: str, pattern: str = SPLIT_PATTERN, broadcast_bytes: int = vocabulary.BROADCAST_BYTES
+    docs: DataFrame,
+    ranks_path: str,
+    pattern: str = SPLIT_PATTERN,
+    broadcast_bytes: int = vocabulary.BROADCAST_BYTES,
+    decode_again: bool = False,
 ) -> DataFrame:
     """``(doc_id, ids)`` for every row: the ids that tiktoken gives for these ranks, without special tokens.
 
+    ``decode_again`` adds ``decoded``, the bytes that the ids spell, without a second trip through Python.
+
     A null or empty text has no ids. Repeated rows each get their row, other columns are ignored, and no
     rows give no rows. The broadcast words are measured to fit in ``broadcast_bytes``, and none has more ids
     than bytes; that bound never changes an id.
@@ -58,13 +64,14 @@ def encode_documents(
         frequent, _ = vocabulary.split_by_frequency(counts.frame, broadcast_bytes)
         word_ids = arrow_column(lambda words: shared.value.ids(words), F.col("word"), "array<int>")
         replayed = context.broadcast(frequent.select("word", word_ids.alias("ids")).toArrow().combine_chunks())
-    return map_batches(texts, partial(_encode_batch, shared, replayed), "doc_id long, ids array<int>")
+    schema = "doc_id long, ids array<int>" + (", decoded binary" if decode_again else "")
+    return map_batches(texts, partial(_encode_batch, shared, replayed, decode_again), schema)
 
 
 def decode(ids: Column, ranks_path: str) -> Column:
     """The bytes that arrays of ids spell. Null gives null, and an id outside the vocabulary fails the job."""
     tokens = SparkSession.active().sparkContext.broadcast(pa.array(read_ranks(ranks_path), pa.binary()))
-    return arrow_column(partial(_decode_ids, tokens), ids, "binary")
+    return arrow_column(lambda lists: _decode_ids(tokens.value, lists), ids, "binary")
 
 
 def _matches(pattern: str, chunks: pa.Array) -> pa.ListArray:
@@ -73,12 +80,14 @@ def _matches(pattern: str, chunks: pa.Array) -> pa.ListArray:
     return map_strings(lambda chunk: [match for match, _ in find(chunk)], chunks, pa.list_(pa.string()))
 
 
-def _encode_batch(shared: Broadcast, replayed: Broadcast, batch: pa.RecordBatch) -> Columns:
+def _encode_batch(shared: Broadcast, replayed: Broadcast, decode_again: bool, batch: pa.RecordBatch) -> Columns:
     words = shared.value.split(batch["text"])
     places = vocabulary.places_in(words, replayed.value)
     rare_ids = shared.value.ids(words.distinct.filter(places < 0))
-    ids = _known_or_new(places, replayed.value["ids"].combine_chunks(), rare_ids)
-    return {"doc_id": batch["doc_id"], "ids": words.codes.expand(Ragged.from_lists(ids)).to_lists()}
+    word_ids = _known_or_new(places, replayed.value["ids"].combine_chunks(), rare_ids)
+    ids = words.codes.expand(Ragged.from_lists(word_ids)).to_lists()
+    decoded = {"decoded": _decode_ids(shared.value.tokens, ids)} if decode_again else {}
+    return {"doc_id": batch["doc_id"], "ids": ids, **decoded}
 
 
 def _known_or_new(places: np.ndarray, known: pa.ListArray, new: pa.ListArray) -> pa.ListArray:
@@ -88,7 +97,7 @@ def _known_or_new(places: np.ndarray, known: pa.ListArray, new: pa.ListArray) ->
     return both.take(np.where(is_new, (~is_new).sum() + np.cumsum(is_new), np.cumsum(~is_new)) - 1)
 
 
-def _decode_ids(tokens: Broadcast, ids: pa.ListArray) -> pa.BinaryArray:
+def _decode_ids(tokens: pa.BinaryArray, ids: pa.ListArray) -> pa.BinaryArray:
     rows = Ragged.from_lists(ids)
-    spelt = Ragged.from_binary(tokens.value.take(rows.values))
+    spelt = Ragged.from_binary(tokens.take(rows.values))
     return pc.if_else(ids.is_valid(), Ragged(spelt.values, spelt.bounds[rows.bounds]).to_binary(), None)

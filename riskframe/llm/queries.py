@@ -103,11 +103,11 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def byte_pair_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode every document and decode it again, and report the SHA-256 of the ids and of the decoded bytes."""
     ranks = tokenizer_path(BYTE_RANKS, tokenizer_dir)
-    return bpe.encode_documents(read_documents(spark, data_dir), ranks).select(
+    return bpe.encode_documents(read_documents(spark, data_dir), ranks, decode_again=True).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.btrim(F.to_json("ids"), F.lit("[]")), 256).alias("ids_sha256"),
-        F.sha2(bpe.decode(F.col("ids"), ranks), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 
