@@ -80,7 +80,9 @@ class MaxEnt(NamedTuple):
         start = -buffer.ctypes.data % self.weights[0].nbytes // buffer.itemsize
         weights = buffer[start : start + self.weights.size].reshape(self.weights.shape)
         weights[:] = self.weights
-        return MaxEnt(self.tree, weights, self.precision.copy())
+        # An unpickled array has a dtype object of its own. A plain copy keeps it, and np.add.at then runs
+        # its buffered loop, which is over ten times slower.
+        return MaxEnt(self.tree, weights, self.precision.astype(np.float64))
 
     def log_probabilities(self, texts: Ragged) -> np.ndarray:
         """The natural logarithm of each token's probability, given the tokens before it in its text."""

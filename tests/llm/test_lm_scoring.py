@@ -1,6 +1,7 @@
 """Language-model scores: counts against brute force, and the model on text that it never saw."""
 
 import math
+import pickle
 import zlib
 from collections import Counter
 from random import Random
@@ -51,6 +52,14 @@ def test_skip_features_see_past_unpredictable_words():
     assert unseen[0::4].mean() == pytest.approx(1 / 16, rel=0.1)
 
 
+def test_a_copy_of_a_broadcast_model_has_the_dtypes_that_numpy_scatters_into_quickly():
+    received = pickle.loads(pickle.dumps(MaxEnt.untrained(np.ones(40), hash_bits=8), pickle.HIGHEST_PROTOCOL))
+    model = received.copy()
+    assert model.weights.dtype is np.dtype(np.float32)
+    assert model.precision.dtype is np.dtype(np.float64)
+    assert not np.shares_memory(model.precision, received.precision)
+
+
 @pytest.mark.parametrize("broadcast_bytes", [1 << 20, 3000, 0])
 def test_counts_and_base_scores_are_exact_however_little_is_broadcast(spark, broadcast_bytes):
     rows, size = odd_rows() + sample_rows()[:30], ModelSize(50, 8, 1, broadcast_bytes)
