@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from riskframe.llm import vocabulary
 from riskframe.llm.groups import keyed
+from riskframe.llm.piece_model import PieceModel
 from riskframe.llm.tasks import Columns, arrow_column, document_texts, map_batches
 from riskframe.llm.tokenizer_files import PreTokenizer
 from riskframe.llm.words import ByChunk
@@ -22,14 +23,16 @@ from riskframe.sources.scratch import materialize
 
 
 def count_tokens(docs: DataFrame, tokenizer_path: str, broadcast_bytes: int = vocabulary.BROADCAST_BYTES) -> DataFrame:
-    """``(doc_id, n_bytes, n_tokens)`` for every row, as a ``tokenizers`` JSON file counts with nothing added.
+    """``(doc_id, n_bytes, n_tokens)`` for every row, as the file's own library counts with nothing added.
 
-    A null text counts as empty, with no bytes and no tokens. The string of a special token counts as one
-    token. Repeated rows each get their row, other columns are ignored, and no rows give no rows.
+    A ``.model`` file is one of sentencepiece, where the string of a special token is ordinary text. Any other
+    is a ``tokenizers`` JSON file, where it counts as one token. A null text counts as empty, with no bytes and
+    no tokens. Repeated rows each get their row, other columns are ignored, and no rows give no rows.
     ``broadcast_bytes`` bounds the part of the pre-token table that is broadcast, and never changes a count.
     """
     context, texts = docs.sparkSession.sparkContext, document_texts(docs)
-    tokenizer = context.broadcast(PreTokenizer(tokenizer_path))
+    load = PieceModel if tokenizer_path.endswith(".model") else PreTokenizer
+    tokenizer = context.broadcast(load(tokenizer_path))
     splitter = context.broadcast(ByChunk(tokenizer.value.split_all))
 
     pre_tokens = vocabulary.count_words(texts, lambda batch: splitter.value.words(batch))

@@ -1,9 +1,11 @@
 """Token counts against the library's own encoding."""
 
 import pytest
+from sentencepiece import SentencePieceProcessor
 
 from riskframe.llm import queries
 from riskframe.llm.token_counts import count_tokens
+from riskframe.llm.tokenizer_files import tokenizer_path
 from riskframe.llm.vocabulary import split_by_frequency
 from tests.llm.corpora import BYTE_TOKENIZER, WORD_TOKENIZER, documents, library_ids, odd_rows, random_texts
 from tests.support import assert_same_rows, frame, read_rows, sample_data
@@ -18,6 +20,14 @@ def test_odd_rows_however_little_is_broadcast(spark, path, broadcast_bytes):
     assert_same_rows(count_tokens(documents(spark, rows), path, broadcast_bytes).collect(), expected)
 
 
+def test_a_sentencepiece_model_counts_as_its_library_does(spark):
+    path = tokenizer_path("piece_bpe_32k.model")
+    library = SentencePieceProcessor(model_file=path)
+    rows = odd_rows() + list(enumerate([*random_texts(500), "<s>a</s> <unk>", "\u2581 a\u2581b \u2581"]))
+    expected = [(doc_id, len((text or "").encode()), len(library.encode(text or ""))) for doc_id, text in rows]
+    assert_same_rows(count_tokens(documents(spark, rows), path, broadcast_bytes=2000).collect(), expected)
+
+
 def test_on_sample_data(spark):
     counts = [(row, len(library_ids(row["text"]))) for row in read_rows(sample_data("sf0.001"), "documents")]
     expected = [(row["doc_id"], len(row["text"].encode()), n, n > 2048) for row, n in counts]
