@@ -73,7 +73,8 @@ def extract_main_text(pages: DataFrame, rules: Rules | None = None) -> DataFrame
 
     Null or empty html gives empty text, and html of any length is read whole. Pages without a host are
     compared with no other. Pages with the same blocks, repeated rows among them, count as one page and each
-    get its text. Other columns are ignored, and no rows give no rows.
+    get its text. A marked article stays even if it is the host's only one. Other columns are ignored, and no
+    rows give no rows.
     """
     rules = rules or Rules()
     host = F.lower(F.regexp_extract(text_or_empty("url"), _HOST, 1))
@@ -146,12 +147,17 @@ def _extract_page(blocks: Sequence[Block], spread: np.ndarray, n_words: np.ndarr
 
     own = content & (spread == _Spread.UNIQUE)
     at_edge = ~(np.logical_or.accumulate(own) & np.logical_or.accumulate(own[::-1])[::-1])
-    template = spread == _Spread.SITE_WIDE
-    signs = [(spread == _Spread.FREQUENT, _TEMPLATE_WORDS), (at_edge & (spread == _Spread.SHARED), 0)]
-    # A page that would lose more words to a weaker sign than it keeps is a copy of another, and keeps them.
-    for suspect, allowance in signs:
+    template = np.zeros(len(blocks), bool)
+
+    def is_copy(suspect: np.ndarray, allowance: int) -> bool:
+        """A page that would lose more words than it keeps is a copy of another, and its words are no template."""
         lost, left = n_words[content & suspect].sum(), n_words[content & ~suspect & ~template].sum()
-        spared = is_article or not left or lost > max(left, allowance)
-        template |= suspect & ~(content & spared)
+        return not left or lost > max(left, allowance)
+
+    site_wide = spread == _Spread.SITE_WIDE
+    template |= site_wide & ~(content & (is_article and is_copy(site_wide, _TEMPLATE_WORDS)))
+    weaker_signs = [(spread == _Spread.FREQUENT, _TEMPLATE_WORDS), (at_edge & (spread == _Spread.SHARED), 0)]
+    for suspect, allowance in weaker_signs:
+        template |= suspect & ~(content & (is_article or is_copy(suspect, allowance)))
     kept = (block.text for block, stays in zip(blocks, content & ~template, strict=True) if stays)
     return "\n\n".join(kept), int(template.sum())

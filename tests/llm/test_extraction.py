@@ -93,6 +93,16 @@ def test_a_marked_article_loses_only_what_is_site_wide(spark):
     assert texts(spark, rows) == {n: "\n\n".join(article) for n, article in enumerate(articles)}
 
 
+@pytest.mark.parametrize(("n_words", "dated"), [(20, False), (200, True)])
+def test_a_host_that_serves_one_article_under_many_addresses_keeps_it(spark, n_words, dated):
+    articles = [[prose("only", n_words), *[f"Updated day{n}"] * dated] for n in range(10)]
+    rows = [
+        (n, f"http://site.example/?v={n}", f"<aside>{prose(n)}</aside><article><p>{'<p>'.join(article)}</article>")
+        for n, article in enumerate(articles)
+    ]
+    assert texts(spark, rows) == {n: "\n\n".join(article) for n, article in enumerate(articles)}
+
+
 def test_markup_and_odd_rows(spark):
     long_text = prose("long", 200_000)
     cases = {
