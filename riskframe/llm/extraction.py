@@ -33,6 +33,9 @@ _HOST = r"^(?:[^/?#]*//)?(?:[^/?#@]*@)?([^/?#:]*)"
 # Only a host with over this fraction of all pages is split, so at most as many are broadcast.
 _MAX_SPLIT_HOSTS = 100_000
 _GROUP_CHARACTERS = 8 << 20
+# About 200 MB of typical web pages. Beyond the most tasks that a shuffle handles well, each gets more.
+_TASK_PAGES = 2048
+_MAX_TASKS = 500_000
 # A block is covered when shared runs cover this share of its tokens.
 _COVERED_SHARE = 0.8
 _SITE_WIDE_SHARE = 0.8
@@ -82,13 +85,15 @@ def extract_main_text(pages: DataFrame, rules: Rules | None = None) -> DataFrame
     located = pages.select("page_id", F.col("url").cast("string"), html.alias("html"), host.alias("host"))
 
     sizes = Staged(located.groupBy("host").count(), pages=F.sum("count"))
-    part_pages = max(rules.group_pages // 2, (sizes.totals["pages"] or 0) // _MAX_SPLIT_HOSTS, 1)
+    n_pages = sizes.totals["pages"] or 0
+    part_pages = max(rules.group_pages // 2, n_pages // _MAX_SPLIT_HOSTS, 1)
     parts = F.floor(F.col("count") / part_pages)
     large = sizes.frame.where(parts > 1).select("host", parts.alias("parts"))
     draw = F.xxhash64("page_id", "url")
     dealt = located.join(F.broadcast(large), "host", "left").withColumn("part", F.zeroifnull(F.pmod(draw, "parts")))
 
-    in_order = dealt.drop("parts").repartition("host", "part").sortWithinPartitions("host", "part", draw)
+    n_tasks = max(pages.sparkSession.sparkContext.defaultParallelism, min(n_pages // _TASK_PAGES, _MAX_TASKS))
+    in_order = dealt.drop("parts").repartition(n_tasks, "host", "part").sortWithinPartitions("host", "part", draw)
     schema = "page_id long, url string, text string, n_template_blocks long"
     return map_partitions(in_order, partial(_extract_partition, rules), schema)
 
