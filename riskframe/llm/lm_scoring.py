@@ -1,8 +1,8 @@
 """Scoring documents by a language model that is trained on the corpus itself.
 
 1. The training documents' tokens are counted, which gives the add-one unigram model.
-2. All documents are turned into the ids of the commonest tokens. All other tokens share one id, and divide
-   its probability in proportion to their add-one counts, so the model still covers every token.
+2. All documents are turned into ids. Every token seen in training has its own: its rank by count. The ids of
+   frequent tokens are broadcast, and those of all others are joined to their places by a shuffle.
 3. The ``maxent`` model is trained in phases, each on its own share of the training documents. In a phase,
    shards of documents run gradient updates from the same weights, and the updates are merged by a shuffle
    (McDonald, Hall and Mann, "Distributed Training Strategies for the Structured Perceptron", 2010).
@@ -26,14 +26,15 @@ from pyspark.sql import functions as F
 from riskframe.llm import vocabulary
 from riskframe.llm.groups import keyed
 from riskframe.llm.maxent import BRANCHES, MaxEnt
-from riskframe.llm.ragged import Ragged, run_bounds
+from riskframe.llm.ragged import Ragged, list_bounds, run_bounds
 from riskframe.llm.tasks import Columns, document_texts, map_batches, map_partitions
 from riskframe.llm.words import Words, split_words
+from riskframe.operators.ranking import global_rank
 from riskframe.sources.scratch import Staged
 
 # No word is empty, so the empty string can stand for the end of a text.
 _END = ""
-_OTHER_ID = 0
+_UNSEEN_ID = 0
 _NOT_TRAINED_ON = -1
 # A phase of n times this many tokens has the square root of n shards, so both their number and size grow.
 _SHARD_UNIT_TOKENS = 200_000
@@ -44,7 +45,11 @@ _MERGED_UPDATE = np.dtype([("row", "<u4"), ("precision", "<f8"), ("change", "<f4
 
 @dataclass(frozen=True)
 class ModelSize:
-    """``words`` have ids of their own. The weights take 256 bytes times ``2 ** hash_bits``: 16 MiB by default."""
+    """The memory that the model takes. No field limits the vocabulary.
+
+    The class tree stores the commonest ``words`` one by one, and computes the paths of all others. The weights
+    take 256 bytes times ``2 ** hash_bits``: 16 MiB by default.
+    """
 
     words: int = 65_535
     hash_bits: int = 16
@@ -69,36 +74,19 @@ def score_documents(docs: DataFrame, train_on: Column | None = None, size: Model
 
     counts = Staged(vocabulary.count_words(texts.where(F.col("phase") >= 0), _tokens), tokens=F.sum("count"))
     train_tokens = counts.totals["tokens"] or 0
-    total_mass = train_tokens + counts.rows + 1
-    frequent, rare = vocabulary.split_by_frequency(counts.frame, size.broadcast_bytes)
-    commonest = frequent.toArrow().sort_by([("count", "descending"), ("word", "ascending")])
-
-    schema = f"doc_id long, phase int, ids binary, n_known long, log_counts double, {vocabulary.RARE_WORDS}"
-    encode = partial(_encode_batch, context.broadcast(commonest), size.words)
-    encoded = Staged(keyed(map_batches(texts, encode, schema)), partition_by="phase").frame
+    model, id_type = _unigram_model(counts.frame, size), np.min_scalar_type(counts.rows)
+    with counts:
+        encoded = _encode(texts, counts, id_type, size.broadcast_bytes)
 
-    masses = commonest["count"].to_numpy()[: size.words] + 1
-    masses = np.insert(masses, _OTHER_ID, total_mass - masses.sum())
-    model, id_type = MaxEnt.untrained(masses, size.hash_bits), np.min_scalar_type(size.words)
     n_shards = max(1, math.isqrt(train_tokens // size.phases // _SHARD_UNIT_TOKENS))
     for number in range(size.phases):
         _train_phase(encoded.where(F.col("phase") == number), model, id_type, n_shards)
 
-    score = partial(_score_batches, context.broadcast((model, np.log(masses / total_mass))), id_type)
-    scored = map_partitions(
-        encoded.drop("rare", "phase"),
-        score,
-        "doc_id long, row_key long, n_known long, log_counts double, n_tokens long, gain double",
-    )
-    in_rare = vocabulary.weigh_rare(encoded, rare, rare_known=F.lit(1), rare_log_counts=F.log10(F.col("count") + 1))
-    base_score = F.col("log_counts") + F.zeroifnull("rare_log_counts") - F.col("n_tokens") * math.log10(total_mass)
-    return scored.join(in_rare, "row_key", "left").select(
-        "doc_id",
-        "n_tokens",
-        (F.col("n_known") + F.zeroifnull("rare_known")).alias("n_known"),
-        F.lit(train_tokens).cast("long").alias("train_tokens"),
-        base_score.alias("base_score"),
-        (base_score + F.col("gain")).alias("score"),
+    unigram = np.log(model.bundles.masses / (train_tokens + counts.rows + 1))
+    score = partial(_score_batches, context.broadcast((model, unigram)), id_type)
+    schema = "doc_id long, n_tokens long, n_known long, base_score double, score double"
+    return map_partitions(encoded.select("doc_id", "ids"), score, schema).select(
+        "doc_id", "n_tokens", "n_known", F.lit(train_tokens).cast("long").alias("train_tokens"), "base_score", "score"
     )
 
 
@@ -108,19 +96,53 @@ def _tokens(texts: pa.Array) -> Words:
     return Words(with_end, words.codes.append_to_each(len(words.distinct)))
 
 
-def _encode_batch(commonest: Broadcast, n_words: int, batch: pa.RecordBatch) -> Columns:
+def _unigram_model(counts: DataFrame, size: ModelSize) -> MaxEnt:
+    """Ids are ranks, so the number of words per count gives every mass. That is under sqrt(2 n) rows for n tokens."""
+    levels = counts.groupBy("count").agg(F.count("*").alias("words")).toArrow().sort_by([("count", "descending")])
+    masses, words = levels["count"].to_numpy() + 1, levels["words"].to_numpy()
+    single = np.diff(np.minimum(np.cumsum(words), size.words), prepend=0)
+    stored = np.insert(np.repeat(masses, single), _UNSEEN_ID, 1)
+    return MaxEnt.untrained(np.append(stored, masses), size.hash_bits, np.append(np.ones_like(stored), words - single))
+
+
+def _encode(texts: DataFrame, counts: Staged, id_type: np.dtype, broadcast_bytes: int) -> DataFrame:
+    """The staged ``doc_id``, ``phase`` and ``ids`` of every text."""
+    frequent, rare = vocabulary.split_by_frequency(counts.frame, broadcast_bytes)
+    commonest = frequent.toArrow().sort_by([("count", "descending"), ("word", "ascending")]).select(["word"])
+    encode = partial(_encode_batch, texts.sparkSession.sparkContext.broadcast(commonest), id_type)
+    schema = "doc_id long, phase int, ids binary"
+    encoded = map_batches(texts, encode, f"{schema}, rare array<struct<word: string, place: long>>")
+    if len(commonest) == counts.rows:
+        return Staged(encoded.drop("rare"), partition_by="phase", compression="zstd").frame
+
+    ranked = global_rank(rare, [F.col("count").desc(), F.col("word")], "rank")
+    rare_ids = ranked.select("word", (F.col("rank").cast("long") + len(commonest)).alias("id"))
+    with Staged(keyed(encoded), compression="zstd") as with_gaps:
+        matched = with_gaps.frame.select("row_key", F.inline("rare")).join(rare_ids, "word")
+        found = matched.groupBy("row_key").agg(F.collect_list(F.struct("place", "id")).alias("found"))
+        joined = with_gaps.frame.join(found, "row_key", "left")
+        to_fill = joined.select("doc_id", "phase", "ids", F.coalesce("found", F.array()).alias("found"))
+        filled = map_batches(to_fill, partial(_fill_batch, id_type), schema)
+        return Staged(filled, partition_by="phase", compression="zstd").frame
+
+
+def _encode_batch(commonest: Broadcast, id_type: np.dtype, batch: pa.RecordBatch) -> Columns:
+    """A token that is not among the ``commonest`` counts as unseen for now, and is listed with its place."""
     tokens = _tokens(batch["text"])
-    places = vocabulary.places_in(tokens, commonest.value)
-    log_counts, rare = vocabulary.weigh_frequent(tokens, places, np.log10(commonest.value["count"].to_numpy() + 1))
-    ids = np.where((places >= 0) & (places < n_words), places + 1, _OTHER_ID).astype(np.min_scalar_type(n_words))
-    return {
-        "doc_id": batch["doc_id"],
-        "phase": batch["phase"],
-        "ids": tokens.codes.lookup(ids).to_binary(),
-        "n_known": tokens.codes.lookup(places >= 0).sums(),
-        "log_counts": log_counts,
-        "rare": rare,
-    }
+    ids = tokens.codes.lookup((vocabulary.places_in(tokens, commonest.value) + 1).astype(id_type))
+    gaps = np.flatnonzero(ids.values == _UNSEEN_ID)
+    bounds = np.searchsorted(gaps, ids.bounds)
+    places = gaps - np.repeat(ids.bounds[:-1], np.diff(bounds))
+    entries = pa.StructArray.from_arrays([tokens.distinct.take(tokens.codes.values[gaps]), places], ["word", "place"])
+    rare = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), entries)
+    return {"doc_id": batch["doc_id"], "phase": batch["phase"], "ids": ids.to_binary(), "rare": rare}
+
+
+def _fill_batch(id_type: np.dtype, batch: pa.RecordBatch) -> Columns:
+    (values, bounds), found = Ragged.from_binary(batch["ids"], id_type), batch["found"].flatten()
+    values, starts = values.copy(), np.repeat(bounds[:-1], np.diff(list_bounds(batch["found"])))
+    values[starts + found.field("place").to_numpy()] = found.field("id").to_numpy()
+    return {"doc_id": batch["doc_id"], "phase": batch["phase"], "ids": Ragged(values, bounds).to_binary()}
 
 
 def _train_phase(encoded: DataFrame, model: MaxEnt, id_type: np.dtype, n_shards: int) -> None:
@@ -172,6 +194,13 @@ def _score_batches(shared: Broadcast, id_type: np.dtype, batches: Iterator[pa.Re
     model = trained.copy()
     for batch in batches:
         ids = Ragged.from_binary(batch["ids"], id_type)
-        gain = Ragged(model.log_probabilities(ids) - unigram.take(ids.values), ids.bounds).sums() / math.log(10)
-        passed_on = {name: batch[name] for name in ("doc_id", "row_key", "n_known", "log_counts")}
-        yield {**passed_on, "n_tokens": ids.lengths, "gain": gain}
+        alone = unigram.take(model.bundles.holding(ids.values))
+        base_score = Ragged(alone, ids.bounds).sums() / math.log(10)
+        gain = Ragged(model.log_probabilities(ids) - alone, ids.bounds).sums() / math.log(10)
+        yield {
+            "doc_id": batch["doc_id"],
+            "n_tokens": ids.lengths,
+            "n_known": Ragged(ids.values != _UNSEEN_ID, ids.bounds).sums(),
+            "base_score": base_score,
+            "score": base_score + gain,
+        }

@@ -5,6 +5,9 @@ class on its path (Goodman, "Classes for Fast Maximum Entropy Training", 2001).
 unigram shares one row of weights per feature of the context. The row is found by hashing the feature with
 the class, so the model has a fixed size on any corpus (Mikolov et al., 2011). With zero weights it is the
 unigram model.
+
+Every word has a leaf of its own, however many there are. Words of equal mass fill complete subtrees, whose
+classes and shares follow from the words' ids, so only the tree above those bundles is stored.
 """
 
 import heapq
@@ -13,10 +16,11 @@ from typing import NamedTuple, Self
 
 import numpy as np
 
-from riskframe.llm.ragged import Ragged
+from riskframe.llm.ragged import Ragged, bounds_of
 
 # Sixteen 32-bit weights fill one cache line.
 BRANCHES = 16
+_BRANCH_BITS = BRANCHES.bit_length() - 1
 # How far back each feature looks: a bigram, a trigram, and skips over one and over two words.
 FEATURES = ((1,), (1, 2), (2,), (3,))
 
@@ -28,8 +32,37 @@ _BATCH_TOKENS = 16_384
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
 
+class Bundles(NamedTuple):
+    """Bundle ``i`` is the ``BRANCHES ** depths[i]`` words from id ``bounds[i]`` on, each of mass ``masses[i]``."""
+
+    bounds: np.ndarray
+    depths: np.ndarray
+    masses: np.ndarray
+    n_single: int
+    """How many bundles at the start hold one word, and so are numbered like it."""
+
+    @classmethod
+    def of(cls, masses: np.ndarray, repeats: np.ndarray) -> Self:
+        """Cut each run of ``repeats`` words of one mass by the digits of its length in base ``BRANCHES``."""
+        places = np.arange(int(repeats.max()).bit_length() // _BRANCH_BITS + 1)
+        digits = (repeats[:, None] >> _BRANCH_BITS * places) % BRANCHES
+        depths = np.repeat(np.tile(places, len(repeats)), digits.ravel())
+        n_single = int(np.flatnonzero(depths).min(initial=len(depths)))
+        return cls(bounds_of(BRANCHES**depths), depths, np.repeat(masses, digits.sum(axis=1)), n_single)
+
+    @property
+    def n_words(self) -> int:
+        return int(self.bounds[-1])
+
+    def holding(self, words: np.ndarray) -> np.ndarray:
+        """The bundle of each word."""
+        bundles, later = words.astype(np.int64), np.flatnonzero(words >= self.n_single)
+        bundles[later] = np.searchsorted(self.bounds, bundles[later], side="right") - 1
+        return bundles
+
+
 class ClassTree(NamedTuple):
-    """A Huffman tree, in which frequent words have short paths. Its members are all words, then all classes."""
+    """A Huffman tree, in which frequent words have short paths. Its members are all bundles, then all classes."""
 
     parent: np.ndarray
     branch: np.ndarray
@@ -50,7 +83,7 @@ class ClassTree(NamedTuple):
         return cls(parent, branch, log_shares)
 
     @property
-    def n_words(self) -> int:
+    def n_bundles(self) -> int:
         return len(self.parent) - len(self.log_shares)
 
 
@@ -64,15 +97,20 @@ class _Choice(NamedTuple):
 
 
 class MaxEnt(NamedTuple):
+    bundles: Bundles
     tree: ClassTree
     weights: np.ndarray
     precision: np.ndarray
 
     @classmethod
-    def untrained(cls, masses: np.ndarray, hash_bits: int) -> Self:
-        """The unigram model of words with these masses, with ``2 ** hash_bits`` rows for each kind of feature."""
-        rows = len(FEATURES) << hash_bits
-        return cls(ClassTree.of(masses), np.zeros((rows, BRANCHES), np.float32), np.full(rows, PRIOR_PRECISION))
+    def untrained(cls, masses: np.ndarray, hash_bits: int, repeats: np.ndarray | None = None) -> Self:
+        """The unigram model of words with these masses, with ``2 ** hash_bits`` rows for each kind of feature.
+
+        ``repeats`` tells how many words in a row have each mass, by default one.
+        """
+        bundles = Bundles.of(masses, np.ones(len(masses), np.int64) if repeats is None else repeats)
+        tree, rows = ClassTree.of(bundles.masses * np.diff(bundles.bounds)), len(FEATURES) << hash_bits
+        return cls(bundles, tree, np.zeros((rows, BRANCHES), np.float32), np.full(rows, PRIOR_PRECISION))
 
     def copy(self) -> "MaxEnt":
         """A copy in which no row of weights straddles two cache lines."""
@@ -82,7 +120,7 @@ class MaxEnt(NamedTuple):
         weights[:] = self.weights
         # An unpickled array has a dtype object of its own. A plain copy keeps it, and np.add.at then runs
         # its buffered loop, which is over ten times slower.
-        return MaxEnt(self.tree, weights, self.precision.astype(np.float64))
+        return MaxEnt(self.bundles, self.tree, weights, self.precision.astype(np.float64))
 
     def log_probabilities(self, texts: Ragged) -> np.ndarray:
         """The natural logarithm of each token's probability, given the tokens before it in its text."""
@@ -113,16 +151,17 @@ class MaxEnt(NamedTuple):
 
     def _history(self, texts: Ragged) -> np.ndarray:
         """Column n holds the word n places before each token. Before a text's start stands a word of its own."""
-        history = np.empty((len(texts.values), max(map(max, FEATURES)) + 1), np.int32)
-        history[:, 0] = words = texts.values.astype(np.int32)
+        id_type = np.min_scalar_type(self.bundles.n_words)
+        history = np.empty((len(texts.values), max(map(max, FEATURES)) + 1), id_type)
+        history[:, 0] = words = texts.values.astype(id_type)
         for back in range(1, history.shape[1]):
             words = np.roll(words, 1)
-            words[texts.bounds[:-1][texts.lengths > 0]] = self.tree.n_words
+            words[texts.bounds[:-1][texts.lengths > 0]] = self.bundles.n_words
             history[:, back] = words
         return history
 
     def _choices(self, history: np.ndarray) -> Iterator[_Choice]:
-        """Climb from each token's word to the root."""
+        """The softmaxes on the path of each token's word."""
         history = history.T.copy()
         features = np.zeros((len(FEATURES), history.shape[1]), np.uint64)
         for feature, reach in zip(features, FEATURES, strict=True):
@@ -132,19 +171,33 @@ class MaxEnt(NamedTuple):
         rows_per_feature = len(self.weights) // len(FEATURES)
         first_row, shift = rows_per_feature * np.arange(len(FEATURES))[:, None], 65 - rows_per_feature.bit_length()
 
-        tokens, members = np.arange(history.shape[1]), history[0]
-        while len(tokens):
-            classes = self.tree.parent[members]
+        for tokens, classes, branches, scores in self._climb(history[0]):
             hashes = features.take(tokens, axis=1)
             hashes += classes.view(np.uint64)
             hashes *= _GOLDEN
             hashes >>= shift
             rows = hashes.view(np.int64) + first_row
-            scores = self.tree.log_shares.take(classes, axis=0)
             for row in rows:
                 scores += self.weights.take(row, axis=0)
             np.exp(scores, out=scores)
             scores *= np.repeat(1 / np.einsum("ij->i", scores), BRANCHES).reshape(scores.shape)
-            yield _Choice(tokens, rows, scores, BRANCHES * np.arange(len(tokens)) + self.tree.branch[members])
-            below_root = np.flatnonzero(classes < len(self.tree.log_shares) - 1)
-            tokens, members = tokens[below_root], classes[below_root] + self.tree.n_words
+            yield _Choice(tokens, rows, scores, BRANCHES * np.arange(len(tokens)) + branches)
+
+    def _climb(self, words: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """For each step from the words to the root: the tokens that take it, their classes, branches and log shares."""
+        members, n_stored = self.bundles.holding(words), len(self.tree.log_shares)
+        depths = self.bundles.depths.take(members)
+        for level in range(depths.max(initial=0)):
+            tokens = np.flatnonzero(depths > level)
+            first = self.bundles.bounds.take(members[tokens])
+            above, branches = np.divmod((words[tokens].astype(np.int64) - first) >> _BRANCH_BITS * level, BRANCHES)
+            # Each level within the bundles has its own range of class numbers, after those of the stored classes.
+            classes = n_stored + level * self.bundles.n_words + first + above
+            yield tokens, classes, branches, np.zeros((len(tokens), BRANCHES), np.float32)
+
+        tokens = np.arange(len(words))
+        while len(tokens):
+            classes = self.tree.parent.take(members)
+            yield tokens, classes, self.tree.branch.take(members), self.tree.log_shares.take(classes, axis=0)
+            below_root = np.flatnonzero(classes < n_stored - 1)
+            tokens, members = tokens[below_root], classes[below_root] + self.tree.n_bundles

@@ -41,6 +41,18 @@ def test_probabilities_start_as_unigrams_and_always_sum_to_one(n_words):
     assert np.exp(model.log_probabilities(every_ending)[3::4]).sum() == pytest.approx(1, rel=1e-5)
 
 
+def test_bundled_words_start_as_unigrams_and_always_sum_to_one():
+    masses, repeats = np.array([900, 40, 7, 3, 2]), np.array([1, 0, 16, 35, 4096 + 300])
+    model, n_words = MaxEnt.untrained(masses, 8, repeats), repeats.sum()
+    every_ending = Ragged(np.ravel([[60, word] for word in range(n_words)]), 2 * np.arange(n_words + 1))
+    unigrams = np.repeat(masses, repeats) / (masses @ repeats)
+    assert np.exp(model.log_probabilities(every_ending)[1::2]) == pytest.approx(unigrams, rel=1e-5)
+    model.learn(Ragged(np.tile([60, 3000], 50), 2 * np.arange(51)))
+    learnt = np.exp(model.log_probabilities(every_ending)[1::2])
+    assert learnt.sum() == pytest.approx(1, rel=1e-5)
+    assert learnt.argmax() == 3000
+
+
 def test_skip_features_see_past_unpredictable_words():
     random = np.random.default_rng(0)
     words = random.integers(16, size=(41_000, 4))
@@ -88,6 +100,23 @@ def test_word_order_counts_when_shards_are_merged(spark):
     assert shuffled.score < in_order.base_score < 10 * in_order.score
 
 
+def test_the_rarest_words_of_a_large_vocabulary_are_learnt_as_context_and_as_target(spark):
+    commoner = " ".join(f"w{n}" for n in range(70_000))
+    rows = list(enumerate([commoner] * 9 + [f"a{n} b{n}" for n in range(64)] * 8))
+    rows += [(-1, "a1 b1"), (-2, "b1 a1"), (-3, "a2 b1"), (-4, "a1 b2")]
+    scored = score_documents(documents(spark, rows), F.col("doc_id") >= 0)
+    *others, as_learnt = sorted(scored.where("doc_id < 0").collect())
+    for other in others:
+        assert other.base_score == pytest.approx(as_learnt.base_score)
+        assert other.score < as_learnt.score - 0.1
+
+
+def test_scores_do_not_depend_on_how_many_words_are_broadcast(spark):
+    docs, trains = documents(spark, odd_rows() + sample_rows()[:30]), F.pmod("doc_id", 4) != 1
+    joined, broadcast = (score_documents(docs, trains, ModelSize(300, 12, 1, room)) for room in (1000, 1 << 20))
+    assert_same_rows(joined.collect(), broadcast.collect())
+
+
 def test_neither_held_out_text_nor_partitioning_changes_a_score(spark):
     rows, trains = sample_rows()[:60], F.col("doc_id") >= 1000
     alone = score_documents(documents(spark, rows), trains, SMALL).collect()
