@@ -6,31 +6,37 @@ long runs that distinct pages share. Blocks that such runs cover are the host's
 Repetition cannot show chrome that differs on every page, such as reader comments, or anything on a host with
 one page. So what stays is then held against the page's own markup.
 
-A host is taken in groups of a few hundred pages, drawn by hash, each of which shows the whole template. No
-task ever holds more than a group, and a host with a large share of all pages is dealt over many tasks.
+A host is taken in groups of at most a few hundred pages, drawn by hash, so a host with a large share of all
+pages is dealt over many tasks. Where it has several groups, the pages that hold each run are also counted over
+all of them. The result is thus that of one suffix array over the whole host, however it is grouped.
 """
 
-from collections.abc import Iterable, Iterator, Sequence
+import json
+import zlib
+from collections.abc import Collection, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from enum import IntEnum
 from functools import partial
-from itertools import groupby, pairwise
+from itertools import chain, groupby, islice, pairwise
 from operator import itemgetter
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from xxhash import xxh3_128_digest
 
 from riskframe.llm.html_blocks import Block, Zone, split_blocks
 from riskframe.llm.ragged import Ragged, bounds_of
+from riskframe.llm.run_counts import RunCounts
 from riskframe.llm.suffix_array import pages_sharing
-from riskframe.llm.tasks import Columns, map_partitions, text_or_empty
-from riskframe.llm.words import split_words
+from riskframe.llm.tasks import Columns, map_batches, map_partitions, text_or_empty
+from riskframe.llm.words import Words, split_words
 from riskframe.sources.scratch import Staged
 
 _HOST = r"^(?:[^/?#]*//)?(?:[^/?#@]*@)?([^/?#:]*)"
-# Only a host with over this fraction of all pages is split, so at most as many are broadcast.
+# Only a host with over this fraction of all pages or bytes is split, so at most twice as many are broadcast.
 _MAX_SPLIT_HOSTS = 100_000
 _GROUP_CHARACTERS = 8 << 20
 # About 200 MB of typical web pages. Beyond the most tasks that a shuffle handles well, each gets more.
@@ -42,10 +48,11 @@ _SITE_WIDE_SHARE = 0.8
 _SITE_WIDE_PAGES = 5
 # Up to this many frequent words are template even on a page that has fewer of its own.
 _TEMPLATE_WORDS = 80
+_ADDRESS = "host string, part long, number long"
 
 
 class _Spread(IntEnum):
-    """How many of a group's distinct pages share a block."""
+    """How many of a host's distinct pages share a block."""
 
     UNIQUE = 0
     SHARED = 1
@@ -58,7 +65,7 @@ class Rules:
     """Which shared runs of at least ``min_run`` tokens are template.
 
     Before and after a page's own text, where rotating menus and adverts stand, two distinct pages are enough.
-    Within that text it takes ``min_share`` of the group, and within a marked article nearly all of it, since
+    Within that text it takes ``min_share`` of the host, and within a marked article nearly all of it, since
     articles quote and copy each other. ``use_markup=False`` decides by repetition alone.
     """
 
@@ -68,6 +75,25 @@ class Rules:
     use_markup: bool = True
 
 
+class _Group(NamedTuple):
+    """Pages of a host that a task holds at once, and the ``notes`` that the host's other groups gave rise to."""
+
+    host: str
+    part: int
+    number: int
+    rows: list[dict]
+    notes: list
+    has_others: bool
+
+    def pages(self) -> dict[bytes, list[Block]]:
+        """The distinct pages by their digests."""
+        packed = {row["digest"]: row["blocks"] for row in self.rows}
+        return {key: list(map(Block._make, json.loads(zlib.decompress(page)))) for key, page in packed.items()}
+
+    def address(self, n_rows: int) -> Columns:
+        return {name: [getattr(self, name)] * n_rows for name in ("host", "part", "number")}
+
+
 def extract_main_text(pages: DataFrame, rules: Rules | None = None) -> DataFrame:
     """``(page_id, url, text, n_template_blocks)`` for every row of ``page_id``, ``url`` and ``html``.
 
@@ -84,30 +110,111 @@ def extract_main_text(pages: DataFrame, rules: Rules | None = None) -> DataFrame
     html = text_or_empty("html")
     located = pages.select("page_id", F.col("url").cast("string"), html.alias("html"), host.alias("host"))
 
-    sizes = Staged(located.groupBy("host").count(), pages=F.sum("count"))
-    n_pages = sizes.totals["pages"] or 0
+    per_host = located.groupBy("host").agg(F.count("*").alias("count"), F.sum(F.octet_length("html")).alias("bytes"))
+    sizes = Staged(per_host, pages=F.sum("count"), bytes=F.sum("bytes"))
+    n_pages, n_bytes = sizes.totals["pages"] or 0, sizes.totals["bytes"] or 0
     part_pages = max(rules.group_pages // 2, n_pages // _MAX_SPLIT_HOSTS, 1)
-    parts = F.floor(F.col("count") / part_pages)
-    large = sizes.frame.where(parts > 1).select("host", parts.alias("parts"))
+    parts = F.greatest(F.floor(F.col("count") / part_pages), F.lit(1))
+    buckets = F.floor(F.col("bytes") / max(2 * _GROUP_CHARACTERS, n_bytes // _MAX_SPLIT_HOSTS)) + 1
+    large = sizes.frame.select("host", parts.alias("parts"), buckets.alias("buckets")).where("parts > 1 OR buckets > 1")
+
+    schema = "page_id long, url string, host string, characters long, digest binary, blocks binary"
+    parsed = map_batches(located, _parse_batch, schema).join(F.broadcast(large), "host", "left")
     draw = F.xxhash64("page_id", "url")
-    dealt = located.join(F.broadcast(large), "host", "left").withColumn("part", F.zeroifnull(F.pmod(draw, "parts")))
+    dealt = parsed.fillna(1, ["parts", "buckets"]).withColumn("part", F.pmod(draw, "parts"))
 
+    # The three passes below read this one shuffle, and its fixed order gives each of them the same groups.
     n_tasks = max(pages.sparkSession.sparkContext.defaultParallelism, min(n_pages // _TASK_PAGES, _MAX_TASKS))
-    in_order = dealt.drop("parts").repartition(n_tasks, "host", "part").sortWithinPartitions("host", "part", draw)
+    in_part = Window.partitionBy("host", "part").orderBy(draw, "digest", "characters")
+    placed = dealt.repartition(n_tasks, "host", "part").withColumn("place", F.row_number().over(in_part))
+    totals = _run_totals(_with_notes(placed, _copies(placed, rules), n_tasks), rules, n_tasks)
     schema = "page_id long, url string, text string, n_template_blocks long"
-    return map_partitions(in_order, partial(_extract_partition, rules), schema)
+    return map_partitions(_with_notes(placed, totals, n_tasks), partial(_extract_partition, rules), schema)
+
+
+def _parse_batch(batch: pa.RecordBatch) -> Columns:
+    parsed = {"characters": [], "digest": [], "blocks": []}
+    for html in batch["html"].to_pylist():
+        blocks = json.dumps(split_blocks(html), ensure_ascii=False).encode()
+        parsed["characters"].append(len(html))
+        parsed["digest"].append(xxh3_128_digest(blocks))
+        parsed["blocks"].append(zlib.compress(blocks))
+    return {name: batch[name] for name in ("page_id", "url", "host")} | parsed
+
+
+def _with_notes(placed: DataFrame, notes: DataFrame, n_tasks: int) -> DataFrame:
+    """The pages in order, the first of each part carrying every ``note`` to the part's groups."""
+    # The notes are dealt as the pages are, so the join neither moves the pages nor splits a part.
+    dealt = notes.repartition(n_tasks, "host", "part")
+    per_part = dealt.groupBy("host", "part").agg(F.collect_list(F.struct("number", "note")).alias("notes"))
+    joined = placed.join(per_part.hint("merge"), ["host", "part"], "left")
+    once = joined.withColumn("notes", F.when(F.col("place") == 1, F.col("notes")))
+    return once.sortWithinPartitions("host", "part", "place")
+
+
+def _copies(placed: DataFrame, rules: Rules) -> DataFrame:
+    """Notes that give each group the digests of those of its pages that an earlier group counts."""
+    in_order = placed.sortWithinPartitions("host", "part", "place")
+    digests = map_partitions(in_order, partial(_list_digests, rules), f"{_ADDRESS}, note binary")
+    turn = F.row_number().over(Window.partitionBy("host", "note").orderBy("part", "number"))
+    return digests.withColumn("turn", turn).where("turn > 1")
+
+
+def _list_digests(rules: Rules, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    for group in _read_groups(batches, rules):
+        if group.has_others:
+            digests = sorted({row["digest"] for row in group.rows})
+            yield {**group.address(len(digests)), "note": digests}
+
+
+def _run_totals(with_copies: DataFrame, rules: Rules, n_tasks: int) -> DataFrame:
+    """Notes that give each group the host's counts of the runs that it shares with other groups."""
+    schema = f"{_ADDRESS}, bucket long, runs binary"
+    counted = map_partitions(with_copies, partial(_count_runs, rules), schema)
+    by_bucket = counted.repartition(n_tasks, "host", "bucket").sortWithinPartitions("host", "bucket")
+    return map_partitions(by_bucket, _add_runs, schema).withColumn("note", F.struct("bucket", "runs"))
+
+
+def _count_runs(rules: Rules, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    for group in _read_groups(batches, rules):
+        if group.has_others:
+            pages, copies = group.pages(), set(group.notes)
+            counts = RunCounts.of(_tokens(pages.values())[0], rules.min_run, [key not in copies for key in pages])
+            buckets = counts.split(group.rows[0]["buckets"])
+            packets = [runs.pack() for runs in buckets.values()]
+            yield {**group.address(len(buckets)), "bucket": list(buckets), "runs": packets}
+
+
+def _add_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    rows = (row for batch in batches for row in batch.to_pylist())
+    for _, bucket in groupby(rows, itemgetter("host", "bucket")):
+        packets = list(bucket)
+        totals = RunCounts.totals_for([RunCounts.unpack(row["runs"]) for row in packets])
+        answers = [row | {"runs": runs.pack()} for row, runs in zip(packets, totals, strict=True) if len(runs.hashes)]
+        if answers:
+            yield {name: [row[name] for row in answers] for name in answers[0]}
 
 
 def _extract_partition(rules: Rules, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    for group in _read_groups(batches, rules):
+        pages, packets = group.pages(), [note["runs"] for note in sorted(group.notes, key=itemgetter("bucket"))]
+        in_host = RunCounts.unpack(*packets) if packets else None
+        results = dict(zip(pages, _extract_group(list(pages.values()), in_host, rules), strict=True))
+        texts, n_template_blocks = zip(*(results[row["digest"]] for row in group.rows), strict=True)
+        passed_on = {name: [row[name] for row in group.rows] for name in ("page_id", "url")}
+        yield {**passed_on, "text": texts, "n_template_blocks": n_template_blocks}
+
+
+def _read_groups(batches: Iterator[pa.RecordBatch], rules: Rules) -> Iterator[_Group]:
     rows = (row for batch in batches for row in batch.to_pylist())
-    for (host, _), part in groupby(rows, itemgetter("host", "part")):
-        for group in _groups(part, rules.group_pages) if host else ([page] for page in part):
-            parsed = [tuple(split_blocks(page["html"])) for page in group]
-            distinct = list(dict.fromkeys(parsed))
-            results = dict(zip(distinct, _extract_group(distinct, rules), strict=True))
-            texts, n_template_blocks = zip(*map(results.get, parsed), strict=True)
-            passed_on = {name: [page[name] for page in group] for name in ("page_id", "url")}
-            yield {**passed_on, "text": texts, "n_template_blocks": n_template_blocks}
+    for (host, part), pages in groupby(rows, itemgetter("host", "part")):
+        groups = _groups(pages, rules.group_pages) if host else ([page] for page in pages)
+        ahead = list(islice(groups, 2))
+        first = ahead[0][0]
+        has_others = bool(host) and (first["parts"] > 1 or len(ahead) > 1)
+        for number, group in enumerate(chain(ahead, groups)):
+            notes = [entry["note"] for entry in first.get("notes") or () if entry["number"] == number]
+            yield _Group(host, part, number, group, notes, has_others)
 
 
 def _groups(pages: Iterable[dict], group_pages: int) -> Iterator[list[dict]]:
@@ -115,19 +222,29 @@ def _groups(pages: Iterable[dict], group_pages: int) -> Iterator[list[dict]]:
     waiting, characters = [], 0
     for page in pages:
         waiting.append(page)
-        characters += len(page["html"])
+        characters += page["characters"]
         if len(waiting) >= 2 * group_pages or (characters >= 2 * _GROUP_CHARACTERS and len(waiting) > 1):
             yield waiting[: len(waiting) // 2]
             waiting = waiting[len(waiting) // 2 :]
-            characters = sum(len(page["html"]) for page in waiting)
+            characters = sum(page["characters"] for page in waiting)
     yield waiting
 
 
-def _extract_group(pages: Sequence[Sequence[Block]], rules: Rules) -> Iterator[tuple[str, int]]:
-    first_blocks = bounds_of([len(page) for page in pages])
+def _tokens(pages: Collection[Sequence[Block]]) -> tuple[Words, Ragged]:
+    """The same tokens by page and by block."""
     streams = [f"{block.tags} {block.text}" for page in pages for block in page]
-    tokens = split_words(pa.array(streams, pa.string())).codes
-    sharing = pages_sharing(Ragged(tokens.values, tokens.bounds[first_blocks]), rules.min_run).values
+    distinct, tokens = split_words(pa.array(streams, pa.string()))
+    return Words(distinct, Ragged(tokens.values, tokens.bounds[bounds_of([len(page) for page in pages])])), tokens
+
+
+def _extract_group(
+    pages: Sequence[Sequence[Block]], in_host: RunCounts | None, rules: Rules
+) -> Iterator[tuple[str, int]]:
+    first_blocks = bounds_of([len(page) for page in pages])
+    by_page, tokens = _tokens(pages)
+    sharing, n_pages = pages_sharing(by_page.codes, rules.min_run).values, len(pages)
+    if in_host is not None:
+        sharing, n_pages = np.maximum(sharing, in_host.covering(by_page, rules.min_run)), max(n_pages, in_host.n_pages)
     n_tags = np.array([len(block.tags.split()) for page in pages for block in page], np.int64)
     is_word = tokens.places() >= np.repeat(n_tags, tokens.lengths)
     n_words = tokens.lengths - n_tags
@@ -135,8 +252,8 @@ def _extract_group(pages: Sequence[Sequence[Block]], rules: Rules) -> Iterator[t
     def covered(min_pages: float) -> np.ndarray:
         return Ragged(is_word & (sharing >= min_pages), tokens.bounds).sums() >= _COVERED_SHARE * n_words
 
-    frequent = max(2, rules.min_share * len(pages))
-    site_wide = max(frequent, _SITE_WIDE_PAGES, _SITE_WIDE_SHARE * len(pages))
+    frequent = max(2, rules.min_share * n_pages)
+    site_wide = max(frequent, _SITE_WIDE_PAGES, _SITE_WIDE_SHARE * n_pages)
     spread = np.sum([covered(min_pages) for min_pages in (2, frequent, site_wide)], axis=0)
     for page, (first, end) in zip(pages, pairwise(first_blocks), strict=True):
         yield _extract_page(page, spread[first:end], n_words[first:end], rules.use_markup)

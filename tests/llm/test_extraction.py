@@ -72,6 +72,29 @@ def test_a_rare_repeat_goes_around_the_text_but_stays_within_it(spark):
     assert texts(spark, rows) == {n: "\n\n".join(article) for n, article in enumerate(articles)}
 
 
+def test_a_rare_notice_goes_from_a_large_host_even_if_a_word_of_it_varies(spark):
+    notices = [[f"{prose(f'notice {n // 2}')} day{n}"] * (n < 20) for n in range(1000)]
+    rows = [(n, "http://site.example/", unmarked_page(*notices[n], prose(n, 60))) for n in range(1000)]
+    assert texts(spark, rows) == {n: prose(n, 60) for n in range(1000)}
+
+
+def test_pages_too_heavy_for_one_group_lose_their_template(spark):
+    script = f"<script>{'x' * (9 << 20)}</script>"
+    rows = [(n, "http://site.example/", script + unmarked_page(prose(n))) for n in range(2)]
+    assert texts(spark, rows) == {n: prose(n) for n in range(2)}
+
+
+def test_any_grouping_gives_the_result_of_one_group_per_host(spark):
+    articles = [[prose(n), prose(f"quote {n.bit_length()}", 12), prose(f"end {n}")] for n in range(60)]
+    pages = [unmarked_page(prose(f"advert {n % 45}", 12), *article) for n, article in enumerate(articles)]
+    pages += [f"{pages[20]}<!-- {n} -->" for n in range(30)] + [None, "", "short"] * 3
+    rows = [(n, f"http://site{host}.example/", page) for host in (1, 7) for n, page in enumerate(pages[::host])]
+    whole = extract_main_text(documents(spark, rows, PAGES)).collect()
+    for group_pages in (1, 16):
+        grouped = extract_main_text(documents(spark, rows, PAGES), Rules(group_pages=group_pages))
+        assert_same_rows(grouped.collect(), whole)
+
+
 def test_other_hosts_do_not_count(spark):
     rows = [(n, f"http://host{n}.example/", unmarked_page(prose(n))) for n in range(3)]
     assert all(text.startswith("Home\n\nNews") for text in texts(spark, rows).values())
