@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskframe.functions.values import ColumnOrName, Names, as_names
+from riskframe.operators.skew import tasks_for
 from riskframe.sources.scratch import materialize
 from riskframe.sources.tables import report_frame
 
@@ -28,14 +29,19 @@ def top_per_group(frame: DataFrame, by: Names, order: Sequence[ColumnOrName], k:
     return frame.withColumn(name, place).where(F.col(name) <= k)
 
 
-def global_rank(frame: DataFrame, order: Sequence[ColumnOrName], name: str) -> DataFrame:
+def global_rank(frame: DataFrame, order: Sequence[ColumnOrName], name: str, *, n_rows: int = 0) -> DataFrame:
     """Number all rows from 1 in the given order, which must have no ties.
 
     The rows are sorted in ranges and written once, so the ranges cannot shift if a task runs again.
-    A row's rank is its place in its range plus the sizes of the ranges before it.
+    A row's rank is its place in its range plus the sizes of the ranges before it. Given about how many
+    ``n_rows`` there are, the ranges stay small however few partitions the session names.
     """
+    n_ranges = tasks_for(frame.sparkSession, n_rows)
+    ordered = frame.orderBy(*order)
+    if n_ranges:
+        ordered = frame.repartitionByRange(n_ranges, *order).sortWithinPartitions(*order)
     place = F.monotonically_increasing_id().bitwiseAND((1 << _PLACE_BITS) - 1) + 1
-    ranged = materialize(frame.orderBy(*order).withColumns({"_range": F.spark_partition_id(), name: place}))
+    ranged = materialize(ordered.withColumns({"_range": F.spark_partition_id(), name: place}))
     # There is one range per shuffle partition, which bounds what is collected and broadcast.
     offsets, rows_before = [], 0
     for number, size in sorted(ranged.groupBy("_range").count().collect()):

@@ -2,7 +2,8 @@
 
 The rows and the events that they look back on are stacked into one timeline per key. Sorted passes over it
 give running aggregates, from which every measure follows. So there is a single shuffle, no pairs are
-formed, and no sliding frame is aggregated over and over.
+formed, and no sliding frame is aggregated over and over. Every pass holds its own sorted copy of a task's rows,
+so the number of tasks grows with both the rows and the passes.
 
 Those passes would put a busy key's whole history into one task, so busy keys take a longer way:
 
@@ -23,7 +24,7 @@ from riskframe.functions.times import DAY, period_number
 from riskframe.functions.values import Names, any_of, as_names
 from riskframe.operators.measures import Count, Latest, Measure, Part, Sum
 from riskframe.operators.relational import named, stack
-from riskframe.operators.skew import find_busy
+from riskframe.operators.skew import estimate_load, in_small_tasks
 
 BLOCK_SECONDS = 4 * DAY
 
@@ -54,8 +55,8 @@ class History:
     ``measures`` look at ``base`` itself, and ``others`` at further tables with the same key columns.
     ``time`` holds whole epoch seconds. A null key or time matches nothing, on either side.
 
-    Creating a history runs one small job to find the busy keys and seconds. It samples all the tables, or only
-    ``sized_by`` where the others are derived from those.
+    Creating a history runs one small job to find the busy keys and seconds, and ``estimated_rows``. It samples
+    all the tables, or only ``sized_by`` where the others are derived from those.
     """
 
     def __init__(
@@ -81,7 +82,11 @@ class History:
         self._reach = max(source.reach for source in self._sources)
         self._block_seconds = max(block_seconds, self._reach)
         further = [frame for frame in sized_by or [events.frame for events in tables] if frame is not base]
-        self._is_busy, self._is_crowded = find_busy(base.withColumn(_SECOND, _second_of(time)), by, _SECOND, further)
+        self._sorts = len({order for source in self._sources for order in source.orders})
+        load = estimate_load(base.withColumn(_SECOND, _second_of(time)), by, _SECOND, further, self._sorts)
+        self._is_busy, self._is_crowded = load.busy
+        self._busy_rows = load.busy_rows
+        self.estimated_rows = load.rows
 
     def attach(self, rows: DataFrame | None = None) -> DataFrame:
         """Add the measures to the base table, or to ``rows``: all of its rows with further columns."""
@@ -96,12 +101,13 @@ class History:
     def _measure(self, rows: DataFrame, columns: Sequence[str], beside: Sequence["_Source"]) -> DataFrame:
         rows = rows.withColumn(_WANTED, F.lit(True))
         events = [source.events() for source in beside if source.parts]
-        running, values = self._running, self._values
+        running, values, held_rows = self._running, self._values, self.estimated_rows * self._sorts
         if self._is_busy is None:
-            timeline = stack([rows, *events]).withColumn(_BLOCK, F.lit(0))
+            timeline = in_small_tasks(stack([rows, *events]), self._keys, held_rows).withColumn(_BLOCK, F.lit(0))
         else:
             ordinary = [frame.where(~self._is_busy).withColumn(_BLOCK, F.lit(0)) for frame in events]
             timeline = stack([*self._brought_together(rows, self._busy_answers()), *ordinary])
+            timeline = in_small_tasks(timeline, [*self._keys, _BLOCK], held_rows)
             running = running | {_ANSWER: F.first(_ANSWER, ignorenulls=True).over(_along(self._keys))}
             values = {
                 name: F.when(self._is_busy, F.col(_ANSWER)[name]).otherwise(value) for name, value in values.items()
@@ -133,6 +139,8 @@ class History:
         )
         if any(measure.seconds is None for measure in self._measures.values()):
             timeline = stack([timeline, self._carried_totals(timeline)])
+        # A second can be in two blocks.
+        timeline = in_small_tasks(timeline, [*self._keys, _BLOCK], 2 * self._busy_rows * self._sorts)
         answer = F.struct(*named(self._values)).alias(_ANSWER)
         measured = timeline.withColumns(self._suffixes).withColumns(self._running)
         return measured.where(_WANTED).select(*self._keys, _SECOND, answer)
@@ -206,13 +214,14 @@ def with_previous(
 
 
 class _Source:
-    """One table on the timeline. It records the parts and running aggregates that its measures ask for."""
+    """One table on the timeline. It records the parts, sort orders and running aggregates that its measures ask for."""
 
     def __init__(self, events: Events, keys: list[str], number: int) -> None:
         self._events = events
         self._keys = keys
         self._prefix = f"_{number}_"
-        self._forwards = _along(keys)
+        self.orders: set[tuple[bool, int | None]] = set()
+        self._forwards = self._sorted()
         self.time = F.col(_SECOND)
         self.reach = max((measure.seconds or 0 for measure in events.measures.values()), default=0)
         self.parts: dict[str, Part] = {}
@@ -224,21 +233,25 @@ class _Source:
         return self._register(part, f"through_{-offset}", self._forwards, offset)
 
     def onwards(self, part: Part, offset: int) -> Column:
-        return self._register(part, f"onwards_{-offset}", _along(self._keys, backwards=True), -offset)
+        return self._register(part, f"onwards_{-offset}", self._sorted(backwards=True), -offset)
 
     def this_period(self, part: Part, seconds: int, offset: int) -> Column:
-        return self._register(part, f"period_{seconds}_{-offset}", _along(self._keys, period=seconds), offset)
+        return self._register(part, f"period_{seconds}_{-offset}", self._sorted(period=seconds), offset)
 
     def last_period(self, part: Part, seconds: int) -> Column:
         """Every row first learns the rest of its own period. A row then asks the oldest row within its reach."""
         column = self._prefix + part.name
         rest, oldest = f"{column}_rest_{seconds}", f"_oldest_{seconds}"
         self.parts[column] = part
-        self.suffixes[rest] = part.merge(F.col(column)).over(_along(self._keys, backwards=True, period=seconds))
-        reach = _along(self._keys, backwards=True).rangeBetween(Window.unboundedPreceding, seconds)
+        self.suffixes[rest] = part.merge(F.col(column)).over(self._sorted(backwards=True, period=seconds))
+        reach = self._sorted(backwards=True).rangeBetween(Window.unboundedPreceding, seconds)
         self.running |= {oldest: F.last(_SECOND).over(reach), f"{oldest}{rest}": F.last(rest).over(reach)}
         return F.when(period_number(oldest, seconds) < period_number(self.time, seconds), F.col(f"{oldest}{rest}"))
 
+    def _sorted(self, backwards: bool = False, period: int | None = None) -> WindowSpec:
+        self.orders.add((backwards, period))
+        return _along(self._keys, backwards, period)
+
     def _register(self, part: Part, frame_name: str, order: WindowSpec, frame_end: int) -> Column:
         column = self._prefix + part.name
         name = f"{column}_{frame_name}"

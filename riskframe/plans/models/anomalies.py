@@ -26,6 +26,6 @@ def transfer_anomaly_scores(spark: SparkSession, data_dir: str, *, one_in: int =
         ((F.col(name) - mean) / spread) ** 2 for name, (mean, spread) in zip(inputs, usual, strict=True) if spread
     ]
     scored = encoded.select("transaction_id", F.sqrt(sum(squares, F.lit(0.0))).alias("anomaly_score"))
-    ranked = global_rank(scored, [F.desc("anomaly_score"), "transaction_id"], "place")
+    ranked = global_rank(scored, [F.desc("anomaly_score"), "transaction_id"], "place", n_rows=n_transfers)
     n_outliers = (n_transfers + one_in - 1) // one_in
     return ranked.select(*scored.columns, (F.col("place") <= n_outliers).alias("is_outlier"))
