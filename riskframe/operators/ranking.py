@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskframe.functions.values import ColumnOrName, Names, as_names
-from riskframe.operators.skew import tasks_for
+from riskframe.operators.skew import in_small_tasks, tasks_for
 from riskframe.sources.scratch import materialize
 from riskframe.sources.tables import report_frame
 
@@ -51,15 +51,20 @@ def global_rank(frame: DataFrame, order: Sequence[ColumnOrName], name: str, *, n
     return ranked.select(*frame.columns, (F.col("_offset") + F.col(name)).alias(name))
 
 
-def running_totals(frame: DataFrame, by: Names, order: Sequence[ColumnOrName], **amounts: str) -> DataFrame:
+def running_totals(
+    frame: DataFrame, by: Names, order: Sequence[ColumnOrName], *, n_rows: int = 0, **amounts: str
+) -> DataFrame:
     """Add under each name the sum of a column over the group's rows up to this one, ties included.
 
     The rows are cut into ranges and written once, so a group of any size is spread over many tasks. A total
     is the running sum within the row's range plus the sums of the group's earlier ranges. Null is a key.
+    ``n_rows`` sizes the ranges, as in :func:`global_rank`.
     """
     keys = as_names(by)
     cut = {"_group": F.struct(F.lit(0), *keys), "_range": F.spark_partition_id()}
-    ranged = materialize(frame.repartitionByRange(*keys, *order).withColumns(cut))
+    n_ranges = tasks_for(frame.sparkSession, n_rows)
+    ranges = frame.repartitionByRange(n_ranges, *keys, *order) if n_ranges else frame.repartitionByRange(*keys, *order)
+    ranged = materialize(ranges.withColumns(cut))
     # This window holds one row per range of a group.
     earlier_ranges = Window.partitionBy("_group").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = ranged.groupBy(*cut).agg(*[F.sum(column).alias(f"_{name}") for name, column in amounts.items()])
@@ -68,4 +73,5 @@ def running_totals(frame: DataFrame, by: Names, order: Sequence[ColumnOrName], *
     def total(name: str) -> Column:
         return F.zeroifnull(f"_{name}") + F.sum(amounts[name]).over(Window.partitionBy(*cut).orderBy(*order))
 
-    return ranged.join(offsets, list(cut)).select(*frame.columns, *[total(name).alias(name) for name in amounts])
+    placed = in_small_tasks(ranged, list(cut), n_rows).join(offsets, list(cut))
+    return placed.select(*frame.columns, *[total(name).alias(name) for name in amounts])

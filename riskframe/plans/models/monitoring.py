@@ -13,7 +13,7 @@ from riskframe.operators.relational import fan_out, named, stack
 from riskframe.plans.features.view import FEATURES
 from riskframe.plans.models.classifier import CUTOFF, features_and_verdicts
 from riskframe.schemas import FRAUD_LABELS, TRANSFERS
-from riskframe.sources.scratch import materialize, output_folder
+from riskframe.sources.scratch import Staged, output_folder
 from riskframe.sources.tables import read_raw, read_table, report_frame
 
 _BINS = 10
@@ -39,7 +39,7 @@ def feature_drift(
     features, _ = features_and_verdicts(spark, data_dir, output_folder(spark, output_dir), features_dir)
     cells = [{"feature_name": F.lit(name), "value": missing_to_null(F.col(name).cast("double"))} for name in FEATURES]
     is_recent = F.col("created_epoch") >= epoch_of(cutoff)
-    values = materialize(
+    values = Staged(
         features.select("created_epoch", fan_out(cells))
         .groupBy("feature_name", "value")
         .agg(F.count_if(~is_recent).alias("train"), F.count_if(is_recent).alias("recent"))
@@ -47,7 +47,7 @@ def feature_drift(
     edges = _training_deciles(values) | {name: [0.5] for name, kind in features.dtypes if kind == "boolean"}
     edges_of = F.create_map(*[F.lit(part) for name in edges for part in (name, edges[name])])
     exceeded = F.filter(edges_of[F.col("feature_name")], lambda edge: F.col("value") - edge > _EDGE_TOLERANCE)
-    binned = values.withColumn("bin", F.when(F.col("value").isNotNull(), F.zeroifnull(F.array_size(exceeded))))
+    binned = values.frame.withColumn("bin", F.when(F.col("value").isNotNull(), F.zeroifnull(F.array_size(exceeded))))
 
     no_rows = [{"feature_name": name, "train": 0, "recent": 0} for name in FEATURES]
     bins = stack([binned, report_frame(spark, no_rows, "feature_name string, train long, recent long")])
@@ -99,11 +99,12 @@ def verdict_delays(spark: SparkSession, data_dir: str, *, trusted_share: float =
     return per_age.withColumns({"share_settled": share, "n_wrong": n_wrong, "trusted": share >= trusted_share})
 
 
-def _training_deciles(values: DataFrame) -> dict[str, list[float]]:
+def _training_deciles(values: Staged) -> dict[str, list[float]]:
     """Per feature, the ceil(k * m / 10)-th smallest of its m training values. Nine rows per feature are collected."""
-    known = values.where(F.col("value").isNotNull() & (F.col("train") > 0))
+    known = values.frame.where(F.col("value").isNotNull() & (F.col("train") > 0))
     sizes = known.groupBy("feature_name").agg(F.sum("train").alias("size"))
-    ranked = running_totals(known, "feature_name", ["value"], up_to="train").join(sizes, "feature_name")
+    ranked = running_totals(known, "feature_name", ["value"], n_rows=values.rows, up_to="train")
+    ranked = ranked.join(sizes, "feature_name")
 
     def holds_decile(k: Column) -> Column:
         return (k * F.col("size")).between(_BINS * (F.col("up_to") - F.col("train")) + 1, _BINS * F.col("up_to"))

@@ -40,3 +40,12 @@ def test_ranks_run_on_across_as_many_ranges_as_the_rows_need(spark):
         ranked = ranking.global_rank(spark.range(1000), [F.desc("id")], "rank", n_rows=1000)
     assert len(ranked.inputFiles()) >= 10
     assert dict(ranked.collect()) == {n: 1000 - n for n in range(1000)}
+
+
+def test_running_totals_of_one_group_are_spread_over_as_many_tasks_as_the_rows_need(spark):
+    rows = spark.range(1000).selectExpr("0 AS g", "id")
+    with one_partition(spark, 50):
+        totals = ranking.running_totals(rows, "g", ["id"], n_rows=1000, total="id")
+        tasks = totals.select("id", "total").rdd.glom().collect()
+    assert max(map(len, tasks)) < 400
+    assert dict(row for task in tasks for row in task) == {n: n * (n + 1) // 2 for n in range(1000)}
