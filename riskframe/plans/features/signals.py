@@ -14,6 +14,7 @@ from riskframe.functions.times import DAY, HOUR, night_flag
 from riskframe.functions.values import any_of, holds, near_threshold_flag, null_safe_mismatch
 from riskframe.operators.measures import Attribute, Count, CountValues, LastTime, Latest, Mean, Measure, Sum
 from riskframe.operators.relational import project
+from riskframe.operators.skew import in_small_tasks
 from riskframe.operators.timeline import Events, History, asof_join
 
 # Transfers from this amount upwards must be reported; the margin says how far below it is "near".
@@ -89,12 +90,16 @@ def first_seen(transfers: DataFrame, counterpart: str) -> DataFrame:
     return pairs.agg(F.min("created_epoch").alias("first_seen_epoch"))
 
 
-def with_new_device(rows: DataFrame, transfers: DataFrame) -> DataFrame:
-    """Add whether the sender had never sent from this device before. Null if an input is."""
+def with_new_device(rows: DataFrame, transfers: DataFrame, n_rows: int = 0) -> DataFrame:
+    """Add whether the sender had never sent from this device before. Null if an input is.
+
+    Given about how many ``n_rows`` there are, the join's tasks stay small.
+    """
     # Only rows of a first second have to match, so the time joins too and spreads a busy device out.
     moment = ["user_id", "device_id", "created_epoch"]
     firsts = first_seen(transfers, "device_id").toDF(*moment).withColumn("new_device", F.lit(True))
     complete = ~any_of(*map(F.isnull, moment))
+    rows, firsts = (in_small_tasks(side, moment, n_rows) for side in (rows, firsts))
     return rows.join(firsts, moment, "left").withColumn("new_device", F.when(complete, holds("new_device")))
 
 

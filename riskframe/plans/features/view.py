@@ -62,12 +62,14 @@ def feature_view(tables: PaymentTables, only: DataFrame | None = None) -> DataFr
     of_recipient = [*_RECIPIENT_COUNTS, "recipient_created_epoch"]
     of_sender = [*_SENDER_COUNTS, *_FAILURE_COUNTS, *_SENDER_FACTS]
 
-    rows = signals.with_new_device((transfers if only is None else only).withColumns(signals.context()), transfers)
-    for history in together(
+    histories = together(
         transfers.sparkSession,
         lambda: signals.recipient_history(transfers, of_recipient, recipients),
         lambda: signals.sender_history(transfers, of_sender, logins, users),
-    ):
+    )
+    rows = (transfers if only is None else only).withColumns(signals.context())
+    rows = signals.with_new_device(rows, transfers, histories[0].estimated_rows)
+    for history in histories:
         rows = history.attach(rows) if only is None else history.attach_to_some(rows)
     derived = {
         "amount_vs_prior_avg": signals.amount_vs_prior_avg(),

@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from riskframe.functions.times import HOUR
 from riskframe.operators import ranking
 from riskframe.operators.measures import Count, Sum
-from riskframe.operators.skew import TASK_ROWS_SETTING
+from riskframe.operators.skew import BUSY_ROWS_SETTING, TASK_ROWS_SETTING
 from riskframe.operators.timeline import History
-from tests.support import final_plan, settings
+from riskframe.plans.features import plain_sql
+from riskframe.plans.features.view import FEATURES, feature_view, read_feature_inputs
+from tests.support import assert_matches_sql, final_plan, settings
 
 
 def one_partition(spark, task_rows):
@@ -49,3 +51,16 @@ def test_running_totals_of_one_group_are_spread_over_as_many_tasks_as_the_rows_n
         tasks = totals.select("id", "total").rdd.glom().collect()
     assert max(map(len, tasks)) < 400
     assert dict(row for task in tasks for row in task) == {n: n * (n + 1) // 2 for n in range(1000)}
+
+
+@pytest.fixture
+def tiny_tasks(spark):
+    with settings(spark, {TASK_ROWS_SETTING: 200, BUSY_ROWS_SETTING: 100}):
+        yield
+
+
+def test_every_sort_of_the_feature_table_is_sized_by_its_rows(spark, awkward, tiny_tasks):
+    view = feature_view(read_feature_inputs(spark, awkward)).select("transaction_id", *FEATURES)
+    assert_windows_are_sized(view)
+    assert re.search(r"Exchange .*device_id.*REPARTITION_BY_NUM", final_plan(view))
+    assert_matches_sql(view, awkward, plain_sql.FRAUD_FEATURE_VIEW)
