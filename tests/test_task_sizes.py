@@ -10,6 +10,7 @@ from riskframe.operators import ranking
 from riskframe.operators.measures import Count, Sum
 from riskframe.operators.skew import BUSY_ROWS_SETTING, TASK_ROWS_SETTING
 from riskframe.operators.timeline import History
+from riskframe.plans import models
 from riskframe.plans.features import plain_sql
 from riskframe.plans.features.view import FEATURES, feature_view, read_feature_inputs
 from tests.support import assert_matches_sql, final_plan, settings
@@ -20,7 +21,8 @@ def one_partition(spark, task_rows):
 
 
 def assert_windows_are_sized(result):
-    shuffles = re.findall(r"Window \[.*_second.*\n(?:.*\n)*?.*(Exchange .*)", final_plan(result))
+    plan = result._jdf.queryExecution().executedPlan().toString()
+    shuffles = re.findall(r"Window \[.*_second.*\n(?:.*\n)*?.*(Exchange .*)", plan)
     assert shuffles
     assert all("REPARTITION_BY_NUM" in shuffle for shuffle in shuffles)
 
@@ -64,3 +66,23 @@ def test_every_sort_of_the_feature_table_is_sized_by_its_rows(spark, awkward, ti
     assert_windows_are_sized(view)
     assert re.search(r"Exchange .*device_id.*REPARTITION_BY_NUM", final_plan(view))
     assert_matches_sql(view, awkward, plain_sql.FRAUD_FEATURE_VIEW)
+
+
+class FeaturesPlanned(Exception):
+    """Stops a job just before it stores the frame that this carries."""
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        models.fraud_model_comparison,
+    ],
+)
+def test_model_jobs_build_their_features_in_small_tasks(spark, awkward, tiny_tasks, monkeypatch, job):
+    def stop(rows, *_):
+        raise FeaturesPlanned(rows)
+
+    monkeypatch.setattr("riskframe.plans.features.view.replace_by_date", stop)
+    with pytest.raises(FeaturesPlanned) as planned:
+        job(spark, awkward)
+    assert_windows_are_sized(*planned.value.args)
