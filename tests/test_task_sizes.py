@@ -76,6 +76,7 @@ class FeaturesPlanned(Exception):
     "job",
     [
         models.fraud_model_comparison,
+        models.fraud_model_scores,
     ],
 )
 def test_model_jobs_build_their_features_in_small_tasks(spark, awkward, tiny_tasks, monkeypatch, job):
