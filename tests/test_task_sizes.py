@@ -78,6 +78,7 @@ class FeaturesPlanned(Exception):
         models.fraud_model_comparison,
         models.fraud_model_scores,
         models.fraud_threshold_curve,
+        models.fraud_walk_forward,
     ],
 )
 def test_model_jobs_build_their_features_in_small_tasks(spark, awkward, tiny_tasks, monkeypatch, job):
