@@ -79,6 +79,7 @@ class FeaturesPlanned(Exception):
         models.fraud_model_scores,
         models.fraud_threshold_curve,
         models.fraud_walk_forward,
+        models.model_alert_reasons,
     ],
 )
 def test_model_jobs_build_their_features_in_small_tasks(spark, awkward, tiny_tasks, monkeypatch, job):
