@@ -80,6 +80,7 @@ class FeaturesPlanned(Exception):
         models.fraud_threshold_curve,
         models.fraud_walk_forward,
         models.model_alert_reasons,
+        models.raw_data_to_alert_queue,
     ],
 )
 def test_model_jobs_build_their_features_in_small_tasks(spark, awkward, tiny_tasks, monkeypatch, job):
