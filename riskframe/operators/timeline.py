@@ -57,6 +57,9 @@ class History:
 
     Creating a history runs one small job to find the busy keys and seconds, and ``estimated_rows``. It samples
     all the tables, or only ``sized_by`` where the others are derived from those.
+
+    ``sparse`` suits a base with far fewer rows than ``others``. Their events that are older than all the spans
+    of their key are then merged into one row before the sorted passes, at the price of one more shuffle.
     """
 
     def __init__(
@@ -69,11 +72,13 @@ class History:
         *,
         sized_by: Sequence[DataFrame] | None = None,
         block_seconds: int = BLOCK_SECONDS,
+        sparse: bool = False,
     ) -> None:
         tables = [Events(base, time, measures or {}), *map(_without_unmeasured, others)]
         self._base = base
         self._keys = as_names(by)
         self._time = time
+        self._sparse = sparse
         self._measures = {name: measure for events in tables for name, measure in events.measures.items()}
         self._sources = [_Source(events, self._keys, number) for number, events in enumerate(tables)]
         self._suffixes = {name: column for source in self._sources for name, column in source.suffixes.items()}
@@ -100,7 +105,7 @@ class History:
 
     def _measure(self, rows: DataFrame, columns: Sequence[str], beside: Sequence["_Source"]) -> DataFrame:
         rows = rows.withColumn(_WANTED, F.lit(True))
-        events = [source.events() for source in beside if source.parts]
+        events = [self._condensed(source) if self._sparse else source.events() for source in beside if source.parts]
         running, values, held_rows = self._running, self._values, self.estimated_rows * self._sorts
         if self._is_busy is None:
             timeline = in_small_tasks(stack([rows, *events]), self._keys, held_rows).withColumn(_BLOCK, F.lit(0))
@@ -116,6 +121,19 @@ class History:
         added = {name: self._measures[name].report(F.when(has_key, values[name]), has_time) for name in values}
         return timeline.withColumns(self._suffixes).withColumns(running).where(_WANTED).select(*columns, *named(added))
 
+    def _condensed(self, source: "_Source") -> DataFrame:
+        """The events of ordinary keys that some base row can see, with those beyond every span as one row."""
+        spans = self._base.withColumn(_SECOND, _second_of(self._time)).groupBy(*self._keys)
+        spans = spans.agg((F.min(_SECOND) - self._reach - 1).alias("_before"), F.max(_SECOND).alias("_until"))
+        events = source.events() if self._is_busy is None else source.events().where(~self._is_busy)
+        events, spans = (in_small_tasks(side, self._keys, self.estimated_rows) for side in (events, spans))
+        return (
+            events.join(spans.hint("shuffle_hash"), self._keys)
+            .where(F.col(_SECOND) <= F.col("_until"))
+            .groupBy(*self._keys, F.greatest(_SECOND, "_before").alias(_SECOND))
+            .agg(*[part.merge(F.col(name)).alias(name) for name, part in source.parts.items()])
+        )
+
     def _brought_together(self, rows: DataFrame, answers: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Give a busy key's rows and answer of each second a block of their own.
 

@@ -71,6 +71,11 @@ def feature_view(tables: PaymentTables, only: DataFrame | None = None) -> DataFr
     rows = signals.with_new_device(rows, transfers, histories[0].estimated_rows)
     for history in histories:
         rows = history.attach(rows) if only is None else history.attach_to_some(rows)
+    return features_from_measures(rows)
+
+
+def features_from_measures(rows: DataFrame) -> DataFrame:
+    """The columns of :func:`feature_view`, from transfers that carry their flags and their accounts' measures."""
     derived = {
         "amount_vs_prior_avg": signals.amount_vs_prior_avg(),
         "seconds_since_login": signals.since_last_success(),

@@ -4,6 +4,7 @@ A delivery's scores are written last and mark it as done. Until then all that it
 replaced, so running again after a stop loses no row and queues no alert twice.
 """
 
+from contextlib import nullcontext
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegressionModel
@@ -12,8 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from riskframe.operators.changes import newest_versions, not_yet_applied
-from riskframe.operators.relational import join_summary
-from riskframe.plans.features.view import TRANSFER_INPUTS, feature_view
+from riskframe.plans.features.backlog import Backlog
 from riskframe.plans.ingest.deliveries import delivery_names
 from riskframe.plans.models import classifier
 from riskframe.plans.models.classifier import CUTOFF
@@ -60,8 +60,14 @@ def score_daily_deliveries(
 
     tables, model = read_payment_tables(spark, data_dir), classifier.load_model(folder)
     feed = read_raw(spark, data_dir, TRANSFER_UPDATES)
-    for number, name in delivery_names(feed).items():
-        process_delivery(feed.where(F.col("batch_no") == number), name, tables, model, folder, min_score)
+    done = _finished_deliveries(spark, folder)
+    waiting = {number: name for number, name in delivery_names(feed).items() if name not in done}
+    if waiting:
+        updates = feed.where(F.col("batch_no").isin(list(waiting)))
+        with Backlog(stored.read(before=len(done) + 1), updates, tables) as backlog:
+            for number, name in waiting.items():
+                delivery = feed.where(F.col("batch_no") == number)
+                process_delivery(delivery, name, tables, model, folder, min_score, backlog)
     return _read_finished(spark, folder, "delivery_scores", _SCORES)
 
 
@@ -72,13 +78,15 @@ def process_delivery(
     model: LogisticRegressionModel,
     folder: str,
     min_score: float = MIN_SCORE,
+    backlog: Backlog | None = None,
 ) -> None:
     """Merge, score and queue one delivery, unless one of this ``name`` is done.
 
     The accounts and logins come from ``tables``, and the transfers from those stored in ``folder``.
+    Consecutive deliveries can share a ``backlog`` of all their updates, so that the history is measured once.
     """
     spark = updates.sparkSession
-    done = finished_writes(spark, table_path(folder, "delivery_scores"), "delivery")
+    done = _finished_deliveries(spark, folder)
     if name in done:
         return
 
@@ -87,12 +95,12 @@ def process_delivery(
 
     write(updates.where(F.col(_KEY).isNull()), "keyless_deliveries")
     stored, version = _stored_transfers(spark, folder), len(done) + 1
-    winners = not_yet_applied(newest_versions(updates, _KEY, _VERSION), stored.read(before=version), _KEY, _VERSION)
+    before = stored.read(before=version)
+    winners = not_yet_applied(newest_versions(updates, _KEY, _VERSION), before, _KEY, _VERSION)
     with Staged(with_derived_columns(winners, TRANSFERS)) as changed:
         stored.merge(changed.frame, version)
-        with Staged(_with_same_accounts(stored.read(before=version + 1), changed.frame)) as related:
-            logins = tables.login_events.join(changed.frame, "user_id", "left_semi")
-            features = feature_view(tables._replace(transfers=related.frame, login_events=logins), only=changed.frame)
+        with nullcontext(backlog) if backlog else Backlog(before, changed.frame, tables) as history:
+            features = history.apply(changed.frame)
             scored = classifier.with_score(classifier.with_inputs(features), model)
             scored = scored.join(changed.frame.select(_KEY, "batch_no", _VERSION), _KEY)
             alerted = read_alert_queue(spark, folder).select(_KEY, F.lit(True).alias("_alerted"))
@@ -107,13 +115,8 @@ def read_alert_queue(spark: SparkSession, folder: str) -> DataFrame:
     return _read_finished(spark, folder, "delivery_alerts", _ALERTS)
 
 
-def _with_same_accounts(transfers: DataFrame, changed: DataFrame) -> DataFrame:
-    """The transfers that share a sender or a recipient with a changed one, and so can shape its features."""
-    for key in ("user_id", "recipient_id"):
-        accounts = changed.select(key, F.lit(True).alias(f"_same_{key}")).distinct()
-        transfers = join_summary(transfers, accounts, key, "left")
-    related = transfers.where(F.col("_same_user_id") | F.col("_same_recipient_id"))
-    return with_derived_columns(related, TRANSFERS).select(*TRANSFER_INPUTS)
+def _finished_deliveries(spark: SparkSession, folder: str) -> set[str]:
+    return finished_writes(spark, table_path(folder, "delivery_scores"), "delivery")
 
 
 def _stored_transfers(spark: SparkSession, folder: str) -> KeyedTable:
@@ -122,5 +125,5 @@ def _stored_transfers(spark: SparkSession, folder: str) -> KeyedTable:
 
 
 def _read_finished(spark: SparkSession, folder: str, table: str, schema: str) -> DataFrame:
-    done = sorted(finished_writes(spark, table_path(folder, "delivery_scores"), "delivery"))
+    done = sorted(_finished_deliveries(spark, folder))
     return read_existing(spark, StructType.fromDDL(schema), table_path(folder, table), [f"delivery={n}" for n in done])
