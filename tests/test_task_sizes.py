@@ -10,7 +10,7 @@ from riskframe.operators import ranking
 from riskframe.operators.measures import Count, Sum
 from riskframe.operators.skew import BUSY_ROWS_SETTING, TASK_ROWS_SETTING
 from riskframe.operators.timeline import History
-from riskframe.plans import models
+from riskframe.plans import features, models
 from riskframe.plans.features import plain_sql
 from riskframe.plans.features.view import FEATURES, feature_view, read_feature_inputs
 from tests.support import assert_matches_sql, final_plan, settings
@@ -91,3 +91,9 @@ def test_model_jobs_build_their_features_in_small_tasks(spark, awkward, tiny_tas
     with pytest.raises(FeaturesPlanned) as planned:
         job(spark, awkward)
     assert_windows_are_sized(*planned.value.args)
+
+
+def test_velocity_is_the_same_in_small_tasks(spark, awkward, tiny_tasks):
+    velocity = features.user_velocity(spark, awkward)
+    assert_windows_are_sized(velocity)
+    assert_matches_sql(velocity, awkward, plain_sql.USER_VELOCITY)
