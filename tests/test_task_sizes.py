@@ -10,9 +10,10 @@ from riskframe.operators import ranking
 from riskframe.operators.measures import Count, Sum
 from riskframe.operators.skew import BUSY_ROWS_SETTING, TASK_ROWS_SETTING
 from riskframe.operators.timeline import History
-from riskframe.plans import features, models
+from riskframe.plans import features, models, reports
 from riskframe.plans.features import plain_sql
 from riskframe.plans.features.view import FEATURES, feature_view, read_feature_inputs
+from riskframe.plans.reports.plain_sql import TOP_VELOCITY
 from tests.support import assert_matches_sql, final_plan, settings
 
 
@@ -97,3 +98,9 @@ def test_velocity_is_the_same_in_small_tasks(spark, awkward, tiny_tasks):
     velocity = features.user_velocity(spark, awkward)
     assert_windows_are_sized(velocity)
     assert_matches_sql(velocity, awkward, plain_sql.USER_VELOCITY)
+
+
+def test_the_biggest_bursts_are_the_same_in_small_tasks(spark, awkward, tiny_tasks):
+    bursts = reports.top_velocity(spark, awkward)
+    assert_windows_are_sized(bursts)
+    assert_matches_sql(bursts, awkward, TOP_VELOCITY)
