@@ -14,6 +14,7 @@ from riskframe.plans import features, models, reports
 from riskframe.plans.features import plain_sql
 from riskframe.plans.features.view import FEATURES, feature_view, read_feature_inputs
 from riskframe.plans.reports.plain_sql import TOP_VELOCITY
+from riskframe.sources.keyed import KeyedTable
 from tests.support import assert_matches_sql, final_plan, settings
 
 
@@ -104,3 +105,17 @@ def test_the_biggest_bursts_are_the_same_in_small_tasks(spark, awkward, tiny_tas
     bursts = reports.top_velocity(spark, awkward)
     assert_windows_are_sized(bursts)
     assert_matches_sql(bursts, awkward, TOP_VELOCITY)
+
+
+@pytest.fixture
+def snapshots(monkeypatch):
+    """The frames that keyed tables are given as their whole content."""
+    given, replace = [], KeyedTable.replace
+    monkeypatch.setattr(KeyedTable, "replace", lambda table, rows, n: given.append(rows) or replace(table, rows, n))
+    return given
+
+
+def test_stored_velocity_is_built_in_small_tasks(spark, awkward, tiny_tasks, snapshots):
+    changes = features.refresh_velocity_after_updates(spark, awkward)
+    assert_windows_are_sized(*snapshots)
+    assert_matches_sql(changes, awkward, plain_sql.REFRESH_VELOCITY_AFTER_UPDATES)
