@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from riskframe import streaming
 from riskframe.functions.times import HOUR
 from riskframe.operators import ranking
 from riskframe.operators.measures import Count, Sum
@@ -15,6 +16,7 @@ from riskframe.plans.features import plain_sql
 from riskframe.plans.features.view import FEATURES, feature_view, read_feature_inputs
 from riskframe.plans.reports.plain_sql import TOP_VELOCITY
 from riskframe.sources.keyed import KeyedTable
+from riskframe.streaming.plain_sql import STREAM_VELOCITY_ALERTS
 from tests.support import assert_matches_sql, final_plan, settings
 
 
@@ -119,3 +121,9 @@ def test_stored_velocity_is_built_in_small_tasks(spark, awkward, tiny_tasks, sna
     changes = features.refresh_velocity_after_updates(spark, awkward)
     assert_windows_are_sized(*snapshots)
     assert_matches_sql(changes, awkward, plain_sql.REFRESH_VELOCITY_AFTER_UPDATES)
+
+
+def test_a_large_batch_of_a_stream_is_measured_in_small_tasks(spark, awkward, tiny_tasks, snapshots):
+    alerts = streaming.stream_velocity_alerts(spark, awkward)
+    assert_windows_are_sized(*snapshots)
+    assert_matches_sql(alerts, awkward, STREAM_VELOCITY_ALERTS)
