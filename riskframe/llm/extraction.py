@@ -13,7 +13,7 @@ all of them. The result is thus that of one suffix array over the whole host, ho
 
 import json
 import zlib
-from collections.abc import Collection, Iterable, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from enum import IntEnum
 from functools import partial
@@ -29,10 +29,11 @@ from xxhash import xxh3_128_digest
 
 from riskframe.llm.html_blocks import Block, Zone, split_blocks
 from riskframe.llm.ragged import Ragged, bounds_of
-from riskframe.llm.run_counts import RunCounts
+from riskframe.llm.run_counts import GroupRuns, Packets, run_totals, shared_marks
 from riskframe.llm.suffix_array import pages_sharing
 from riskframe.llm.tasks import Columns, map_batches, map_partitions, text_or_empty
 from riskframe.llm.words import Words, split_words
+from riskframe.operators.relational import stack
 from riskframe.sources.scratch import Staged
 
 _HOST = r"^(?:[^/?#]*//)?(?:[^/?#@]*@)?([^/?#:]*)"
@@ -48,7 +49,10 @@ _SITE_WIDE_SHARE = 0.8
 _SITE_WIDE_PAGES = 5
 # Up to this many frequent words are template even on a page that has fewer of its own.
 _TEMPLATE_WORDS = 80
+# With this many possible marks per byte of a host's html, about one in a hundred meets another by chance.
+_MARKS_PER_BYTE = 4
 _ADDRESS = "host string, part long, number long"
+_PACKETS = f"{_ADDRESS}, bucket long, packet binary"
 
 
 class _Spread(IntEnum):
@@ -90,6 +94,15 @@ class _Group(NamedTuple):
         packed = {row["digest"]: row["blocks"] for row in self.rows}
         return {key: list(map(Block._make, json.loads(zlib.decompress(page)))) for key, page in packed.items()}
 
+    def runs(self, tokens: Words, rules: Rules) -> GroupRuns:
+        return GroupRuns(tokens, rules.min_run, _MARKS_PER_BYTE * (self.rows[0]["bytes"] + 1), self.rows[0]["buckets"])
+
+    def answers(self) -> Packets:
+        return {note["bucket"]: note["packet"] for note in self.notes if note["packet"]}
+
+    def sending(self, packets: Packets) -> Columns:
+        return {**self.address(len(packets)), "bucket": list(packets), "packet": list(packets.values())}
+
     def address(self, n_rows: int) -> Columns:
         return {name: [getattr(self, name)] * n_rows for name in ("host", "part", "number")}
 
@@ -115,19 +128,21 @@ def extract_main_text(pages: DataFrame, rules: Rules | None = None) -> DataFrame
     n_pages, n_bytes = sizes.totals["pages"] or 0, sizes.totals["bytes"] or 0
     part_pages = max(rules.group_pages // 2, n_pages // _MAX_SPLIT_HOSTS, 1)
     parts = F.greatest(F.floor(F.col("count") / part_pages), F.lit(1))
-    buckets = F.floor(F.col("bytes") / max(2 * _GROUP_CHARACTERS, n_bytes // _MAX_SPLIT_HOSTS)) + 1
-    large = sizes.frame.select("host", parts.alias("parts"), buckets.alias("buckets")).where("parts > 1 OR buckets > 1")
+    bucket_bytes = max(2 * _GROUP_CHARACTERS, n_bytes // _MAX_SPLIT_HOSTS)
+    buckets = F.floor(F.col("bytes") / bucket_bytes) + 1
+    hosts = sizes.frame.select("host", "bytes", parts.alias("parts"), buckets.alias("buckets"))
+    large = hosts.where("parts > 1 OR buckets > 1")
 
     schema = "page_id long, url string, host string, characters long, digest binary, blocks binary"
     parsed = map_batches(located, _parse_batch, schema).join(F.broadcast(large), "host", "left")
     draw = F.xxhash64("page_id", "url")
-    dealt = parsed.fillna(1, ["parts", "buckets"]).withColumn("part", F.pmod(draw, "parts"))
+    dealt = parsed.fillna({"parts": 1, "buckets": 1, "bytes": bucket_bytes}).withColumn("part", F.pmod(draw, "parts"))
 
-    # The three passes below read this one shuffle, and its fixed order gives each of them the same groups.
+    # The four passes below read this one shuffle, and its fixed order gives each of them the same groups.
     n_tasks = max(pages.sparkSession.sparkContext.defaultParallelism, min(n_pages // _TASK_PAGES, _MAX_TASKS))
     in_part = Window.partitionBy("host", "part").orderBy(draw, "digest", "characters")
     placed = dealt.repartition(n_tasks, "host", "part").withColumn("place", F.row_number().over(in_part))
-    totals = _run_totals(_with_notes(placed, _copies(placed, rules), n_tasks), rules, n_tasks)
+    totals = _run_totals(placed, rules, n_tasks)
     schema = "page_id long, url string, text string, n_template_blocks long"
     return map_partitions(_with_notes(placed, totals, n_tasks), partial(_extract_partition, rules), schema)
 
@@ -152,11 +167,10 @@ def _with_notes(placed: DataFrame, notes: DataFrame, n_tasks: int) -> DataFrame:
     return once.sortWithinPartitions("host", "part", "place")
 
 
-def _copies(placed: DataFrame, rules: Rules) -> DataFrame:
-    """Notes that give each group the digests of those of its pages that an earlier group counts."""
-    in_order = placed.sortWithinPartitions("host", "part", "place")
-    digests = map_partitions(in_order, partial(_list_digests, rules), f"{_ADDRESS}, note binary")
-    turn = F.row_number().over(Window.partitionBy("host", "note").orderBy("part", "number"))
+def _copies(in_order: DataFrame, rules: Rules) -> DataFrame:
+    """For each group, the digests of those of its pages that an earlier group counts."""
+    digests = map_partitions(in_order, partial(_list_digests, rules), f"{_ADDRESS}, digest binary")
+    turn = F.row_number().over(Window.partitionBy("host", "digest").orderBy("part", "number"))
     return digests.withColumn("turn", turn).where("turn > 1")
 
 
@@ -164,42 +178,52 @@ def _list_digests(rules: Rules, batches: Iterator[pa.RecordBatch]) -> Iterator[C
     for group in _read_groups(batches, rules):
         if group.has_others:
             digests = sorted({row["digest"] for row in group.rows})
-            yield {**group.address(len(digests)), "note": digests}
+            yield {**group.address(len(digests)), "digest": digests}
 
 
-def _run_totals(with_copies: DataFrame, rules: Rules, n_tasks: int) -> DataFrame:
+def _run_totals(placed: DataFrame, rules: Rules, n_tasks: int) -> DataFrame:
     """Notes that give each group the host's counts of the runs that it shares with other groups."""
-    schema = f"{_ADDRESS}, bucket long, runs binary"
-    counted = map_partitions(with_copies, partial(_count_runs, rules), schema)
-    by_bucket = counted.repartition(n_tasks, "host", "bucket").sortWithinPartitions("host", "bucket")
-    return map_partitions(by_bucket, _add_runs, schema).withColumn("note", F.struct("bucket", "runs"))
+    in_order = placed.sortWithinPartitions("host", "part", "place")
+    shared = _answered(map_partitions(in_order, partial(_list_marks, rules), _PACKETS), shared_marks, n_tasks)
+    notes = stack([shared, _copies(in_order, rules)]).withColumn("note", F.struct("bucket", "packet", "digest"))
+    counted = map_partitions(_with_notes(placed, notes, n_tasks), partial(_count_runs, rules), _PACKETS)
+    return _answered(counted, run_totals, n_tasks).withColumn("note", F.struct("bucket", "packet"))
+
+
+def _list_marks(rules: Rules, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    for group in _read_groups(batches, rules):
+        if group.has_others and (marks := group.runs(_tokens(group.pages().values())[0], rules).marks()):
+            yield group.sending(marks)
 
 
 def _count_runs(rules: Rules, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     for group in _read_groups(batches, rules):
         if group.has_others:
-            pages, copies = group.pages(), set(group.notes)
-            counts = RunCounts.of(_tokens(pages.values())[0], rules.min_run, [key not in copies for key in pages])
-            buckets = counts.split(group.rows[0]["buckets"])
-            packets = [runs.pack() for runs in buckets.values()]
-            yield {**group.address(len(buckets)), "bucket": list(buckets), "runs": packets}
+            pages, copies = group.pages(), {note["digest"] for note in group.notes}
+            runs = group.runs(_tokens(pages.values())[0], rules)
+            yield group.sending(runs.counts(group.answers(), [key not in copies for key in pages]))
+
+
+def _answered(packets: DataFrame, answer: Callable, n_tasks: int) -> DataFrame:
+    """Bring the packets of each host and bucket together, and replace each by its ``answer``, if there is one."""
+    by_bucket = packets.repartition(n_tasks, "host", "bucket").sortWithinPartitions("host", "bucket")
+    return map_partitions(by_bucket, partial(_answer_buckets, answer), _PACKETS)
 
 
-def _add_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+def _answer_buckets(answer: Callable, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     rows = (row for batch in batches for row in batch.to_pylist())
     for _, bucket in groupby(rows, itemgetter("host", "bucket")):
-        packets = list(bucket)
-        totals = RunCounts.totals_for([RunCounts.unpack(row["runs"]) for row in packets])
-        answers = [row | {"runs": runs.pack()} for row, runs in zip(packets, totals, strict=True) if len(runs.hashes)]
+        senders = list(bucket)
+        packets = answer([row["packet"] for row in senders])
+        answers = [row | {"packet": packet} for row, packet in zip(senders, packets, strict=True) if packet]
         if answers:
             yield {name: [row[name] for row in answers] for name in answers[0]}
 
 
 def _extract_partition(rules: Rules, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     for group in _read_groups(batches, rules):
-        pages, packets = group.pages(), [note["runs"] for note in sorted(group.notes, key=itemgetter("bucket"))]
-        in_host = RunCounts.unpack(*packets) if packets else None
-        results = dict(zip(pages, _extract_group(list(pages.values()), in_host, rules), strict=True))
+        pages = group.pages()
+        results = dict(zip(pages, _extract_group(list(pages.values()), group, rules), strict=True))
         texts, n_template_blocks = zip(*(results[row["digest"]] for row in group.rows), strict=True)
         passed_on = {name: [row[name] for row in group.rows] for name in ("page_id", "url")}
         yield {**passed_on, "text": texts, "n_template_blocks": n_template_blocks}
@@ -237,14 +261,13 @@ def _tokens(pages: Collection[Sequence[Block]]) -> tuple[Words, Ragged]:
     return Words(distinct, Ragged(tokens.values, tokens.bounds[bounds_of([len(page) for page in pages])])), tokens
 
 
-def _extract_group(
-    pages: Sequence[Sequence[Block]], in_host: RunCounts | None, rules: Rules
-) -> Iterator[tuple[str, int]]:
+def _extract_group(pages: Sequence[Sequence[Block]], group: _Group, rules: Rules) -> Iterator[tuple[str, int]]:
     first_blocks = bounds_of([len(page) for page in pages])
     by_page, tokens = _tokens(pages)
     sharing, n_pages = pages_sharing(by_page.codes, rules.min_run).values, len(pages)
-    if in_host is not None:
-        sharing, n_pages = np.maximum(sharing, in_host.covering(by_page, rules.min_run)), max(n_pages, in_host.n_pages)
+    if totals := group.answers():
+        in_host, host_pages = group.runs(by_page, rules).in_host(totals)
+        sharing, n_pages = np.maximum(sharing, in_host), max(n_pages, host_pages)
     n_tags = np.array([len(block.tags.split()) for page in pages for block in page], np.int64)
     is_word = tokens.places() >= np.repeat(n_tags, tokens.lengths)
     n_words = tokens.lengths - n_tags

@@ -1,8 +1,16 @@
-"""Counting the pages that hold each run of tokens, over groups of pages that no task sees together."""
+"""Counting the pages that hold each run of tokens, over groups of pages that no task sees together.
 
-from collections.abc import Sequence
+Most runs occur in one group only, and their hashes would outweigh the text. So the groups compare twice:
+
+1. Each sends its *marks*. A run's mark is a short hash of its minimizer (Roberts et al., 2004), which neighbouring
+   runs often have in common. Equal runs have equal marks, so a run is in no other group if its mark is in none.
+2. Each sends the 64-bit hashes and counts of the remaining runs. Marks that met by chance only cost space here.
+
+Both times a group sends one packet per bucket, and the answer names places instead of repeating hashes.
+"""
+
+from collections.abc import Iterator, Mapping, Sequence
 from itertools import pairwise
-from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
@@ -11,89 +19,140 @@ from xxhash import xxh3_64_intdigest
 from riskframe.llm.ragged import Ragged, bounds_of, run_bounds
 from riskframe.llm.words import Words, map_strings
 
+Packets = Mapping[int, bytes]
+
 # Every page holds the empty run, so its count is the number of pages.
 _EMPTY_RUN = np.zeros(1, np.uint64)
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
-_ENTRY_BYTES = 16
-
-
-class RunCounts(NamedTuple):
-    """The 64-bit hashes of distinct runs, ascending, and how many pages hold each."""
-
-    hashes: np.ndarray
-    pages: np.ndarray
-
-    @classmethod
-    def of(cls, pages: Words, min_run: int, counted: Sequence[bool]) -> Self:
-        """All runs of ``min_run`` tokens. A page that is not ``counted`` has its runs listed, but adds nothing."""
-        runs = _runs(pages, min_run)[1]
-        hashes = [np.sort(np.append(_EMPTY_RUN, runs.values[first:end])) for first, end in pairwise(runs.bounds)]
-        hashes = [own[run_bounds(own)[:-1]] for own in hashes]
-        return cls._added(np.concatenate(hashes), np.repeat(counted, list(map(len, hashes))))[0]
-
-    @classmethod
-    def totals_for(cls, groups: Sequence[Self]) -> list[Self]:
-        """For each group, the totals over all groups of those shared runs that it counted too few pages of."""
-        hashes, pages = map(np.concatenate, zip(*groups, strict=True))
-        total, places = cls._added(hashes, pages)
-        higher = np.flatnonzero(total.pages[places] > np.maximum(pages, 1))
-        bounds = np.searchsorted(higher, bounds_of([len(group.hashes) for group in groups]))
-        return [total._take(places[higher[first:end]]) for first, end in pairwise(bounds)]
-
-    def split(self, n_buckets: int) -> dict[int, Self]:
-        """The runs by equal ranges of their hashes."""
-        buckets = (self.hashes >> 32) * n_buckets >> 32
-        return {int(buckets[first]): self._take(slice(first, end)) for first, end in pairwise(run_bounds(buckets))}
-
-    @property
-    def n_pages(self) -> int:
-        return int(self._lookup(_EMPTY_RUN)[0])
-
-    def covering(self, pages: Words, min_run: int) -> np.ndarray:
-        """For each token, the most pages that hold a listed run which covers it; 0 if none does."""
-        starts, runs = _runs(pages, min_run)
-        counts, result = self._lookup(runs.values), np.zeros(len(pages.codes.values), np.int64)
-        starts, counts = starts[counts > 0], counts[counts > 0]
-        for ahead in range(min_run):
-            result[starts + ahead] = np.maximum(result[starts + ahead], counts)
-        return result
-
-    def pack(self) -> bytes:
-        """Gaps between hashes, and counts, are small numbers, so they compress when laid out byte by byte."""
-        entries = np.column_stack([np.diff(self.hashes, prepend=np.uint64(0)), self.pages.astype(np.uint64)])
-        planes = entries.view(np.uint8).T.tobytes()
-        return len(planes).to_bytes(8) + pa.compress(planes, "zstd", asbytes=True)
-
-    @classmethod
-    def unpack(cls, *packets: bytes) -> Self:
-        """The runs of one or more packets, given in the order of their buckets."""
-        parts = []
-        for packet in packets:
-            planes = np.frombuffer(pa.decompress(packet[8:], int.from_bytes(packet[:8]), "zstd"), np.uint8)
-            gaps, pages = planes.reshape(_ENTRY_BYTES, -1).T.copy().view(np.uint64).T
-            parts.append((np.cumsum(gaps), pages.astype(np.int64)))
-        return cls(*map(np.concatenate, zip(*parts, strict=True)))
-
-    @classmethod
-    def _added(cls, hashes: np.ndarray, pages: np.ndarray) -> tuple[Self, np.ndarray]:
-        distinct, places = np.unique(hashes, return_inverse=True)
-        return cls(distinct, np.bincount(places, pages).astype(np.int64)), places
-
-    def _take(self, places: np.ndarray | slice) -> Self:
-        return type(self)(self.hashes[places], self.pages[places])
-
-    def _lookup(self, hashes: np.ndarray) -> np.ndarray:
-        places = np.searchsorted(self.hashes, hashes).clip(max=len(self.hashes) - 1)
-        return np.where(self.hashes[places] == hashes, self.pages[places], 0)
-
-
-def _runs(pages: Words, min_run: int) -> tuple[np.ndarray, Ragged]:
-    """Where each run that lies within a page starts, and the hashes of each page's runs."""
-    codes = pages.codes
+_LARGEST_HASH = 2**64 - 1
+_LENGTH_BYTES = 4
+
+
+class GroupRuns:
+    """The runs of ``min_run`` tokens in a group's pages. A host's groups agree on ``n_marks`` and ``n_buckets``."""
+
+    def __init__(self, pages: Words, min_run: int, n_marks: int, n_buckets: int) -> None:
+        self._codes, self._min_run, self._n_marks, self._n_buckets = pages.codes, min_run, n_marks, n_buckets
+        self._starts, self._hashes, minimizers = _runs(pages, min_run)
+        self._marks = minimizers % np.uint64(n_marks)
+
+    def marks(self) -> Packets:
+        """The distinct marks, for :func:`shared_marks`."""
+        buckets = self._buckets(_distinct(self._marks), self._n_marks)
+        return {bucket: _pack(_gaps(marks)) for bucket, _, marks in buckets}
+
+    def counts(self, shared: Packets, counted: Sequence[bool]) -> Packets:
+        """The runs with ``shared`` marks, for :func:`run_totals`. A page that is not ``counted`` adds nothing."""
+        marks, mark_of_run = np.unique(self._marks, return_inverse=True)
+        is_shared = np.zeros(len(marks), bool)
+        for bucket, span, own in self._buckets(marks, self._n_marks):
+            if bucket in shared:
+                is_shared[span] = np.unpackbits(np.frombuffer(shared[bucket], np.uint8), count=len(own))
+        wanted = is_shared[mark_of_run]
+
+        hashes, places = self._numbered()
+        held = places[wanted] * len(counted) + self._codes.owners()[self._starts[wanted]]
+        run, page = np.divmod(_distinct(np.append(np.arange(len(counted)), held)), len(counted))
+        holders, pages = np.bincount(run), np.bincount(run, np.asarray(counted)[page])
+        return {
+            bucket: _pack(_gaps(own[sent]), _gaps(sent), pages[span][sent])
+            for bucket, span, own in self._buckets(hashes, _LARGEST_HASH)
+            if len(sent := np.flatnonzero(holders[span]))
+        }
+
+    def in_host(self, totals: Packets) -> tuple[np.ndarray, int]:
+        """For each token the highest of the ``totals`` of the runs that cover it, and the host's pages; 0 if untold."""
+        hashes, places = self._numbered()
+        pages = np.zeros(len(hashes), np.int64)
+        for bucket, span, _ in self._buckets(hashes, _LARGEST_HASH):
+            if bucket in totals:
+                gaps, counts = _unpack(totals[bucket], 2)
+                pages[span][np.cumsum(gaps)] = counts
+        counts, covering = pages[places], np.zeros(len(self._codes.values), np.int64)
+        starts, counts = self._starts[counts > 0], counts[counts > 0]
+        for ahead in range(self._min_run):
+            covering[starts + ahead] = np.maximum(covering[starts + ahead], counts)
+        return covering, int(pages[0])
+
+    def _numbered(self) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct hashes, ascending from the empty run's, and each run's place among them."""
+        hashes, places = np.unique(np.append(_EMPTY_RUN, self._hashes), return_inverse=True)
+        return hashes, places[1:]
+
+    def _buckets(self, ascending: np.ndarray, largest: int) -> Iterator[tuple[int, slice, np.ndarray]]:
+        """By equal ranges: the range's number, the span of its values, and their distances from its start."""
+        buckets, distances = np.divmod(ascending, np.uint64(max(largest // self._n_buckets, 1)))
+        for first, end in pairwise(run_bounds(buckets)):
+            yield int(buckets[first]), slice(first, end), distances[first:end]
+
+
+def shared_marks(packets: Sequence[bytes]) -> list[bytes | None]:
+    """For each group's marks in one bucket, a bitmap of those that another group has too; None if there are none."""
+    groups = [np.cumsum(*_unpack(packet, 1)) for packet in packets]
+    _, places, holders = np.unique(np.concatenate(groups), return_inverse=True, return_counts=True)
+    bitmaps = np.split(holders[places] > 1, bounds_of(list(map(len, groups)))[1:-1])
+    return [np.packbits(bitmap).tobytes() if bitmap.any() else None for bitmap in bitmaps]
+
+
+def run_totals(packets: Sequence[bytes]) -> list[bytes | None]:
+    """For each group's counts in one bucket, the totals of the shared runs that it counted too few pages of."""
+    hash_gaps, place_gaps, pages = zip(*(_unpack(packet, 3) for packet in packets), strict=True)
+    runs = np.unique(np.concatenate(list(map(np.cumsum, hash_gaps))), return_inverse=True)[1]
+    totals = np.split(np.bincount(runs, np.concatenate(pages))[runs], bounds_of(list(map(len, pages)))[1:-1])
+    answers = []
+    for gaps, own, total in zip(place_gaps, pages, totals, strict=True):
+        higher = total > np.maximum(own, 1)
+        answers.append(_pack(_gaps(np.cumsum(gaps)[higher]), total[higher]) if higher.any() else None)
+    return answers
+
+
+def _runs(pages: Words, min_run: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each run within a page: its start, its hash, and the least hash of a piece just over half as long."""
+    codes, piece = pages.codes, min_run // 2 + 1
     tokens = map_strings(xxh3_64_intdigest, pages.distinct.cast(pa.binary()), pa.uint64()).to_numpy()[codes.values]
     starts = np.flatnonzero(codes.places() + min_run <= np.repeat(codes.lengths, codes.lengths))
-    hashes = np.zeros(len(starts), np.uint64)
+    hashes, padded = np.zeros(len(tokens), np.uint64), np.pad(tokens, (0, min_run))
     for ahead in range(min_run):
-        hashes = (hashes + tokens[starts + ahead]) * _MIXER
+        hashes = (hashes + padded[ahead : ahead + len(tokens)]) * _MIXER
         hashes ^= hashes >> 29
-    return starts, Ragged(hashes, np.searchsorted(starts, codes.bounds))
+        if ahead + 1 == piece:
+            minimizers = np.minimum.reduce([hashes[starts + shift] for shift in range(min_run - ahead)])
+    return starts, hashes[starts], minimizers
+
+
+def _distinct(values: np.ndarray) -> np.ndarray:
+    ascending = np.sort(values)
+    return ascending[run_bounds(ascending)[:-1]]
+
+
+def _gaps(ascending: np.ndarray) -> np.ndarray:
+    return np.diff(ascending.astype(np.uint64), prepend=np.uint64(0))
+
+
+def _pack(*columns: np.ndarray) -> bytes:
+    """Equally long columns of whole numbers as Rice codes: the bits below the column's mean, then the rest in unary."""
+    widths, lows, highs = [], [], []
+    for column in columns:
+        values = column.astype("<u8")
+        width = min(max(int(values.mean()), 1), _LARGEST_HASH).bit_length() - 1
+        widths.append(width)
+        lows.append(np.unpackbits(values.view(np.uint8), bitorder="little").reshape(-1, 64)[:, :width].ravel())
+        highs.append(values >> width)
+    ends = np.cumsum(np.concatenate(highs) + 1)
+    unary = np.zeros(ends[-1], np.uint8)
+    unary[ends - 1] = 1
+    header = len(columns[0]).to_bytes(_LENGTH_BYTES) + bytes(widths)
+    return header + np.packbits(np.concatenate([*lows, unary])).tobytes()
+
+
+def _unpack(packet: bytes, n_columns: int) -> list[np.ndarray]:
+    length, widths = int.from_bytes(packet[:_LENGTH_BYTES]), list(packet[_LENGTH_BYTES : _LENGTH_BYTES + n_columns])
+    bits = np.unpackbits(np.frombuffer(packet, np.uint8, offset=_LENGTH_BYTES + n_columns))
+    *lows, unary = np.split(bits, length * np.cumsum(widths))
+    highs = (np.diff(np.flatnonzero(unary), prepend=-1) - 1).astype(np.uint64).reshape(n_columns, length)
+    columns = []
+    for width, low, high in zip(widths, lows, highs, strict=True):
+        whole = np.zeros((length, 64), np.uint8)
+        whole[:, :width] = low.reshape(length, width)
+        columns.append(high << width | np.packbits(whole, bitorder="little").view("<u8"))
+    return columns

@@ -6,12 +6,15 @@ from collections import defaultdict
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from riskframe.llm import queries
 from riskframe.llm.extraction import Rules, extract_main_text
 from riskframe.llm.ragged import Ragged, bounds_of
+from riskframe.llm.run_counts import GroupRuns, run_totals, shared_marks
 from riskframe.llm.suffix_array import pages_sharing, suffix_array
+from riskframe.llm.words import split_words
 from tests.llm.corpora import documents
 from tests.support import assert_same_rows, read_rows, sample_data
 
@@ -57,6 +60,44 @@ def test_shared_runs_match_brute_force(min_run):
     assert pages_sharing(stream, min_run).values.tolist() == expected
 
 
+def compare_groups(groups, min_run, n_marks, n_buckets):
+    """Each token's sharing pages once the groups have compared their runs, and the bytes that this moved."""
+    moved = []
+
+    def exchange(sent, answer):
+        answers = [{} for _ in sent]
+        for bucket in set().union(*sent):
+            packets = {n: own[bucket] for n, own in enumerate(sent) if bucket in own}
+            for n, packet in zip(packets, answer(list(packets.values())), strict=True):
+                answers[n] |= {bucket: packet} if packet else {}
+        moved.extend(len(packet) for packets in sent + answers for packet in packets.values())
+        return answers
+
+    tokens = [split_words(pa.array(pages)) for pages in groups]
+    runs = [GroupRuns(words, min_run, n_marks, n_buckets) for words in tokens]
+    shared = exchange([own.marks() for own in runs], shared_marks)
+    totals = exchange([own.counts(shared[n], [True] * len(groups[n])) for n, own in enumerate(runs)], run_totals)
+    within = [pages_sharing(words.codes, min_run).values for words in tokens]
+    between = [own.in_host(totals[n])[0] for n, own in enumerate(runs)]
+    return np.maximum(np.concatenate(within), np.concatenate(between)), sum(moved)
+
+
+@pytest.mark.parametrize("min_run", [1, 2, 5, 8])
+@pytest.mark.parametrize(("n_marks", "n_buckets"), [(1, 1), (50, 70), (10**6, 1), (10**13, 7)])
+def test_groups_find_every_shared_run_however_often_marks_collide(min_run, n_marks, n_buckets):
+    random = Random(min_run)
+    pages = [" ".join(random.choices("abc", k=random.randrange(90))) for _ in range(40)] + ["", "a"]
+    sharing, _ = compare_groups([pages[n : n + 4] for n in range(0, 42, 4)], min_run, n_marks, n_buckets)
+    assert sharing.tolist() == pages_sharing(split_words(pa.array(pages)).codes, min_run).values.tolist()
+
+
+def test_groups_find_a_single_shared_run_for_under_a_byte_a_word():
+    pages = [prose(n, 500) + f" {prose('notice', 8)}" * (n in (0, 199)) for n in range(200)]
+    sharing, moved = compare_groups([pages[n : n + 20] for n in range(0, 200, 20)], 8, 4 * 10**6, 1)
+    assert (sharing == 2).sum() == 16
+    assert moved < len(sharing)
+
+
 @pytest.mark.parametrize("n_pages", [2, 300])
 def test_repetition_alone_removes_an_unmarked_template_also_from_a_split_host(spark, n_pages):
     articles = {n: [prose(n), f"short{n}", prose(f"end {n}")] for n in range(n_pages)}
