@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.functions.times import epoch_of
+from riskframe.operators.relational import stack
+from riskframe.operators.skew import in_small_tasks
 from riskframe.schemas import FRAUD_LABELS
 from riskframe.sources.tables import read_raw
 
@@ -21,5 +23,12 @@ def labels_from(verdicts: DataFrame, known_before: date | None = None) -> DataFr
     return decided.groupBy("transaction_id").agg(F.bool_or("is_fraud").alias("is_fraud"))
 
 
+def with_labels(transfers: DataFrame, verdicts: DataFrame, known_before: date | None = None) -> DataFrame:
+    """The transfers that :func:`labels_from` decides, with ``is_fraud``. Both sides are counted to size the join."""
+    n_rows = stack(side.select("transaction_id") for side in (transfers, verdicts)).count()
+    transfers, verdicts = (in_small_tasks(side, "transaction_id", n_rows) for side in (transfers, verdicts))
+    return transfers.join(labels_from(verdicts, known_before), "transaction_id")
+
+
 def read_labels(spark: SparkSession, data_dir: str, known_before: date | None = None) -> DataFrame:
     return labels_from(read_raw(spark, data_dir, FRAUD_LABELS), known_before)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskframe.errors import DataError
 from riskframe.operators.checks import enforce_primary_keys
+from riskframe.operators.skew import shuffles_sized_for
 from riskframe.plans.features import signals
 from riskframe.schemas import RECIPIENTS, TRANSFERS, USERS
 from riskframe.session import together
@@ -95,7 +96,8 @@ def write_feature_table(tables: PaymentTables, folder: str) -> DataFrame:
         # A repeated account would leave it open whose country or age applies.
         lambda: enforce_primary_keys((tables.users, USERS.key), (tables.recipients, RECIPIENTS.key)),
     )
-    stored = replace_by_date(features, table_path(folder, "features"), "created_epoch")
+    with shuffles_sized_for(features.sparkSession, expected):
+        stored = replace_by_date(features, table_path(folder, "features"), "created_epoch")
     if stored.rows != expected:
         raise DataError(f"{expected} transfers became {stored.rows} feature rows")
     return stored.frame

@@ -12,7 +12,7 @@ from riskframe.errors import OneClassError
 from riskframe.functions.values import holds, missing_to_null
 from riskframe.operators.sampling import SEED
 from riskframe.plans.features import signals
-from riskframe.plans.features.verdicts import labels_from
+from riskframe.plans.features.verdicts import with_labels
 from riskframe.plans.features.view import read_feature_inputs, read_feature_table, write_feature_table
 from riskframe.schemas import FRAUD_LABELS
 from riskframe.sources.scratch import Staged
@@ -87,7 +87,7 @@ def created_in(features: DataFrame, since: date | None = None, before: date | No
 
 def training_set(features: DataFrame, verdicts: DataFrame, cutoff: date) -> Staged:
     """The transfers made before the cutoff, labelled by the verdicts given before it."""
-    labelled = created_in(features, before=cutoff).join(labels_from(verdicts, cutoff), "transaction_id")
+    labelled = with_labels(created_in(features, before=cutoff), verdicts, cutoff)
     examples = labelled.select(_vector(), F.col("is_fraud").cast("double").alias("label"))
     return Staged(examples, n_fraud=F.count_if(F.col("label") == 1))
 

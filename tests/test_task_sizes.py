@@ -1,15 +1,17 @@
 """Sorting steps get more tasks as their rows grow, however few partitions the session names."""
 
 import re
+from datetime import datetime, timedelta
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from riskframe import streaming
 from riskframe.functions.times import HOUR
 from riskframe.operators import ranking
 from riskframe.operators.measures import Count, Sum
-from riskframe.operators.skew import BUSY_ROWS_SETTING, TASK_ROWS_SETTING
+from riskframe.operators.skew import BUSY_ROWS_SETTING, TASK_ROWS_SETTING, shuffles_sized_for
 from riskframe.operators.timeline import History
 from riskframe.plans import features, models, reports
 from riskframe.plans.features import plain_sql
@@ -17,7 +19,7 @@ from riskframe.plans.features.view import FEATURES, feature_view, read_feature_i
 from riskframe.plans.reports.plain_sql import TOP_VELOCITY
 from riskframe.sources.keyed import KeyedTable
 from riskframe.streaming.plain_sql import STREAM_VELOCITY_ALERTS
-from tests.support import assert_matches_sql, final_plan, settings
+from tests.support import assert_matches_sql, final_plan, settings, write_tables
 
 
 def one_partition(spark, task_rows):
@@ -127,3 +129,70 @@ def test_a_large_batch_of_a_stream_is_measured_in_small_tasks(spark, awkward, ti
     alerts = streaming.stream_velocity_alerts(spark, awkward)
     assert_windows_are_sized(*snapshots)
     assert_matches_sql(alerts, awkward, STREAM_VELOCITY_ALERTS)
+
+
+@pytest.mark.parametrize("own", [None, "2", "9000"])
+@pytest.mark.parametrize("setting", ["adaptive.coalescePartitions.initialPartitionNum", "files.minPartitionNum"])
+def test_a_sized_block_only_raises_the_partitions_and_restores_them_after_an_error(spark, setting, own):
+    name = f"spark.sql.{setting}"
+    with one_partition(spark, 10), settings(spark, {name: own} if own else {}):
+        with pytest.raises(InterruptedError), shuffles_sized_for(spark, 1000):
+            assert int(spark.conf.get(name)) >= max(100, int(own or 0))
+            raise InterruptedError
+        assert spark.conf.get(name, None) == own
+
+
+def shuffles_of(result):
+    """The keys and the number of partitions of each planned shuffle."""
+    plan = result._jdf.queryExecution().executedPlan().toString()
+    return [(keys, int(n)) for keys, n in re.findall(r"Exchange \w+partitioning\((.*), (\d+)\), [A-Z]", plan)]
+
+
+def assert_sized(shuffles, *keys):
+    for key in keys:
+        partitions = [n for names, n in shuffles if f"{key}#" in names]
+        assert partitions and min(partitions) > 2, key
+
+
+@pytest.fixture
+def written(spark, monkeypatch):
+    """The shuffles behind all that is written, in a session with two partitions where the rows need more."""
+    shuffles, write = [], DataFrameWriter.parquet
+
+    def record(writer, *args, **options):
+        shuffles.extend(shuffles_of(writer._df))
+        write(writer, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    with settings(spark, {"spark.sql.shuffle.partitions": 2, TASK_ROWS_SETTING: 60}):
+        yield shuffles
+
+
+@pytest.fixture(scope="module")
+def reviewed(tmp_path_factory):
+    """Half a year of made-up transfers, each with a verdict. The large ones are fraud."""
+    transfers, verdicts = [], []
+    for n in range(180):
+        at, is_fraud = datetime(2026, 1, 1) + timedelta(days=n), n % 3 == 0
+        accounts = {"user_id": f"U{n % 7}", "recipient_id": f"R{n % 11}", "device_id": f"D{n % 13}"}
+        amount = n + 900.0 * is_fraud
+        transfers.append({"transaction_id": f"T{n}", "created_ts": str(at), "send_amount": amount, **accounts})
+        verdicts.append({"transaction_id": f"T{n}", "is_fraud": is_fraud, "labelled_at": at})
+    return write_tables(tmp_path_factory.mktemp("reviewed"), transfers=transfers, fraud_labels=verdicts)
+
+
+@pytest.fixture(scope="module")
+def features_dir(spark, reviewed, tmp_path_factory):
+    folder = str(tmp_path_factory.mktemp("features"))
+    features.fraud_feature_view(spark, reviewed, folder)
+    return folder
+
+
+def test_first_uses_of_devices_and_recipients_are_found_in_small_tasks(spark, reviewed, written):
+    assert features.fraud_feature_view(spark, reviewed).where("new_device").count() == 7 * 13
+    assert_sized(written, "device_id", "recipient_id")
+
+
+def test_training_rows_meet_their_verdicts_in_small_tasks(spark, reviewed, features_dir, written):
+    assert models.fraud_model_scores(spark, reviewed, features_dir=features_dir).count() == 60
+    assert_sized(written, "transaction_id")
