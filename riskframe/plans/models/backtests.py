@@ -13,7 +13,8 @@ from riskframe.errors import OneClassError
 from riskframe.operators.evaluation import curve_areas, false_positive_rate, precision, recall, threshold_sweep
 from riskframe.operators.relational import named, stack
 from riskframe.operators.sampling import SEED
-from riskframe.plans.features.verdicts import labels_from
+from riskframe.operators.skew import shuffles_sized_for
+from riskframe.plans.features.verdicts import labels_from, with_labels
 from riskframe.plans.models import classifier
 from riskframe.plans.models.classifier import CUTOFF, created_in
 from riskframe.session import side_by_side
@@ -46,16 +47,17 @@ def fraud_model_comparison(
     with classifier.training_set(features, verdicts, cutoff) as training:
         models = side_by_side(spark, lambda search: classifier.fit(search, training).bestModel, searches.values())
 
-    scored = created_in(features, since=cutoff).join(labels_from(verdicts), "transaction_id")
+    scored = with_labels(created_in(features, since=cutoff), verdicts)
     scored = scored.withColumn("baseline_score", F.zeroifnull("send_amount"))
     for name, model in zip(searches, models, strict=True):
         scored = classifier.with_score(scored, model, name)
     names = ["baseline_score", *searches]
     scores = scored.select("transaction_id", "is_fraud", *names)
-    stored = replace_table(scores, table_path(folder, "compared_scores")).frame
-    areas = curve_areas(stored.unpivot("is_fraud", names, "score_name", "score"), "score_name", "is_fraud", "score")
-    replace_table(areas, table_path(folder, "model_comparison"))
-    return stored
+    stored = replace_table(scores, table_path(folder, "compared_scores"))
+    by_name = stored.frame.unpivot("is_fraud", names, "score_name", "score")
+    with shuffles_sized_for(spark, stored.rows * len(names)):
+        replace_table(curve_areas(by_name, "score_name", "is_fraud", "score"), table_path(folder, "model_comparison"))
+    return stored.frame
 
 
 def _search(estimator: Estimator, setting: str, values: list[float]) -> TrainValidationSplit:

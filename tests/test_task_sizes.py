@@ -196,3 +196,9 @@ def test_first_uses_of_devices_and_recipients_are_found_in_small_tasks(spark, re
 def test_training_rows_meet_their_verdicts_in_small_tasks(spark, reviewed, features_dir, written):
     assert models.fraud_model_scores(spark, reviewed, features_dir=features_dir).count() == 60
     assert_sized(written, "transaction_id")
+
+
+def test_models_are_compared_in_small_tasks(spark, reviewed, features_dir, written):
+    scores = models.fraud_model_comparison(spark, reviewed, features_dir=features_dir)
+    assert dict(scores.groupBy("is_fraud").count().collect()) == {True: 20, False: 40}
+    assert_sized(written, "transaction_id", "level")
