@@ -86,7 +86,7 @@ def fraud_threshold_curve(
     """
     folder = output_folder(spark, output_dir)
     features, verdicts = classifier.features_and_verdicts(spark, data_dir, folder, features_dir)
-    scored = classifier.score_fraud(features, verdicts, cutoff, folder).join(labels_from(verdicts), "transaction_id")
+    scored = with_labels(classifier.score_fraud(features, verdicts, cutoff, folder), verdicts)
     sweep = threshold_sweep(scored, [], "is_fraud", F.floor(F.col("score") * steps) / steps)
     rates = {"hit_rate": precision(), "fraud_recall": recall(), "false_positive_rate": false_positive_rate()}
     return sweep.select(F.col("level").alias("min_score"), "tp", "fp", *named(rates))

@@ -202,3 +202,9 @@ def test_models_are_compared_in_small_tasks(spark, reviewed, features_dir, writt
     scores = models.fraud_model_comparison(spark, reviewed, features_dir=features_dir)
     assert dict(scores.groupBy("is_fraud").count().collect()) == {True: 20, False: 40}
     assert_sized(written, "transaction_id", "level")
+
+
+def test_the_threshold_curve_meets_its_verdicts_in_small_tasks(spark, reviewed, features_dir, written):
+    curve = models.fraud_threshold_curve(spark, reviewed, features_dir=features_dir)
+    assert_sized(shuffles_of(curve), "transaction_id")
+    assert curve.agg(F.max("tp"), F.max("fp")).first() == (20, 40)
