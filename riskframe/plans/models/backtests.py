@@ -14,7 +14,7 @@ from riskframe.operators.evaluation import curve_areas, false_positive_rate, pre
 from riskframe.operators.relational import named, stack
 from riskframe.operators.sampling import SEED
 from riskframe.operators.skew import shuffles_sized_for
-from riskframe.plans.features.verdicts import labels_from, with_labels
+from riskframe.plans.features.verdicts import with_labels
 from riskframe.plans.models import classifier
 from riskframe.plans.models.classifier import CUTOFF, created_in
 from riskframe.session import side_by_side
@@ -123,11 +123,13 @@ def fraud_walk_forward(
             {"test_month": F.lit(f"{start:%Y-%m}"), "n_available": F.lit(training.rows).cast("long")}
         )
 
-    scored = stack(side_by_side(spark, replay, range(months))).join(labels_from(verdicts), "transaction_id")
+    scored = with_labels(stack(side_by_side(spark, replay, range(months))), verdicts)
     scored = scored.select("transaction_id", "test_month", "is_fraud", "n_available", "score")
-    stored = replace_table(scored, table_path(folder, "monthly_scores")).frame
-    replace_table(curve_areas(stored, "test_month", "is_fraud", "score"), table_path(folder, "monthly_performance"))
-    return stored
+    stored = replace_table(scored, table_path(folder, "monthly_scores"))
+    with shuffles_sized_for(spark, stored.rows):
+        areas = curve_areas(stored.frame, "test_month", "is_fraud", "score")
+        replace_table(areas, table_path(folder, "monthly_performance"))
+    return stored.frame
 
 
 def _month_start(day: date, months_later: int) -> date:

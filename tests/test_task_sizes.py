@@ -208,3 +208,9 @@ def test_the_threshold_curve_meets_its_verdicts_in_small_tasks(spark, reviewed,
     curve = models.fraud_threshold_curve(spark, reviewed, features_dir=features_dir)
     assert_sized(shuffles_of(curve), "transaction_id")
     assert curve.agg(F.max("tp"), F.max("fp")).first() == (20, 40)
+
+
+def test_months_are_replayed_in_small_tasks(spark, reviewed, features_dir, written):
+    scores = models.fraud_walk_forward(spark, reviewed, features_dir=features_dir)
+    assert dict(scores.groupBy("n_available").count().collect()) == {90: 30, 120: 31, 151: 29}
+    assert_sized(written, "transaction_id", "level")
