@@ -214,3 +214,9 @@ def test_months_are_replayed_in_small_tasks(spark, reviewed, features_dir, writt
     scores = models.fraud_walk_forward(spark, reviewed, features_dir=features_dir)
     assert dict(scores.groupBy("n_available").count().collect()) == {90: 30, 120: 31, 151: 29}
     assert_sized(written, "transaction_id", "level")
+
+
+def test_the_explained_model_learns_from_rows_joined_in_small_tasks(spark, reviewed, features_dir, written):
+    reasons = models.model_alert_reasons(spark, reviewed, features_dir=features_dir)
+    assert {row.transaction_id for row in reasons.collect()} == {f"T{n}" for n in range(120, 180, 3)}
+    assert_sized(written, "transaction_id")
