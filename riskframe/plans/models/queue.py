@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from riskframe.operators.ranking import top_per_group, top_ranked
 from riskframe.operators.relational import fan_out
+from riskframe.operators.skew import shuffles_sized_for
 from riskframe.plans.features.view import write_feature_table
 from riskframe.plans.ingest.load import store_payment_tables
 from riskframe.plans.models import classifier
@@ -15,7 +16,7 @@ from riskframe.plans.models.classifier import CUTOFF
 from riskframe.plans.quality.rules import AS_OF
 from riskframe.plans.quality.validation import validation_report
 from riskframe.schemas import FRAUD_LABELS
-from riskframe.session import together
+from riskframe.session import side_by_side, together
 from riskframe.sources.scratch import output_folder
 from riskframe.sources.sinks import replace_table
 from riskframe.sources.tables import read_payment_tables, read_raw, table_path
@@ -60,7 +61,7 @@ def raw_data_to_alert_queue(
     Every stage replaces its own output, so running again after a stop queues no alert twice.
     """
     folder = output_folder(spark, output_dir)
-    tables = store_payment_tables(read_payment_tables(spark, data_dir), f"{folder}/tables")
+    raw = read_payment_tables(spark, data_dir)
 
     def validate() -> DataFrame:
         return replace_table(validation_report(tables, as_of), table_path(folder, "validation_report")).frame
@@ -71,8 +72,10 @@ def raw_data_to_alert_queue(
         alerts = alert_queue(scores, min_score, k).select("transaction_id", "queue_rank", *_ALERT_DETAILS)
         return replace_table(alerts, table_path(folder, "alert_queue")).frame
 
-    # The report is for people and stops nothing, so detection need not wait for it.
-    _, queue = together(spark, validate, detect)
+    with shuffles_sized_for(spark, max(side_by_side(spark, lambda table: table.count(), raw))):
+        tables = store_payment_tables(raw, f"{folder}/tables")
+        # The report is for people and stops nothing, so detection need not wait for it.
+        _, queue = together(spark, validate, detect)
     return queue
 
 

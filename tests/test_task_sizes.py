@@ -220,3 +220,9 @@ def test_the_explained_model_learns_from_rows_joined_in_small_tasks(spark, revie
     reasons = models.model_alert_reasons(spark, reviewed, features_dir=features_dir)
     assert {row.transaction_id for row in reasons.collect()} == {f"T{n}" for n in range(120, 180, 3)}
     assert_sized(written, "transaction_id")
+
+
+def test_keys_and_links_are_validated_in_small_tasks_on_the_way_to_the_queue(spark, reviewed, written):
+    queue = models.raw_data_to_alert_queue(spark, reviewed)
+    assert {row.transaction_id for row in queue.collect()} == {f"T{n}" for n in range(120, 180, 3)}
+    assert_sized(written, "transaction_id", "user_id", "recipient_id")
