@@ -9,6 +9,7 @@ from riskframe.functions.times import DAY, epoch_of
 from riskframe.functions.values import any_of, holds, null_safe_mismatch
 from riskframe.operators.changes import around_changes, newest_versions, not_yet_applied
 from riskframe.operators.relational import named, stack
+from riskframe.operators.skew import shuffles_sized_for
 from riskframe.plans.features import signals
 from riskframe.schemas import LOGIN_EVENTS, TRANSFER_UPDATES, TRANSFERS, USERS
 from riskframe.sources.keyed import KeyedTable
@@ -62,10 +63,12 @@ def refresh_velocity_after_updates(
     transfers = read_table(spark, data_dir, TRANSFERS).withColumn("update_id", F.lit(None).cast("long"))
     initial = _with_velocity(transfers.select(*_VELOCITY_INPUTS))
     table = KeyedTable(spark, f"{output_folder(spark, output_dir)}/velocity", initial.schema, (_KEY,))
-    if table.next_version() == 0:
-        table.replace(initial, 0)
+    feed = read_table(spark, data_dir, TRANSFER_UPDATES)
+    with shuffles_sized_for(spark, transfers.count() + feed.count()):
+        if table.next_version() == 0:
+            table.replace(initial, 0)
+        changes = refresh_velocity(table, feed)
 
-    changes = refresh_velocity(table, read_table(spark, data_dir, TRANSFER_UPDATES))
     old, new = F.col("old_amount"), F.col("new_amount")
     amount_moved = holds(F.abs(new - old) > tolerance) | (old.isNull() != new.isNull())
     return changes.where(null_safe_mismatch("old_count", "new_count") | amount_moved)

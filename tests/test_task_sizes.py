@@ -226,3 +226,9 @@ def test_keys_and_links_are_validated_in_small_tasks_on_the_way_to_the_queue(spa
     queue = models.raw_data_to_alert_queue(spark, reviewed)
     assert {row.transaction_id for row in queue.collect()} == {f"T{n}" for n in range(120, 180, 3)}
     assert_sized(written, "transaction_id", "user_id", "recipient_id")
+
+
+def test_updates_meet_the_stored_velocity_in_small_tasks(spark, awkward, written):
+    changes = features.refresh_velocity_after_updates(spark, awkward)
+    assert_sized(written, "transaction_id", "user_id")
+    assert_matches_sql(changes, awkward, plain_sql.REFRESH_VELOCITY_AFTER_UPDATES)
