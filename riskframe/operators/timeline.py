@@ -24,7 +24,7 @@ from riskframe.functions.times import DAY, period_number
 from riskframe.functions.values import Names, any_of, as_names
 from riskframe.operators.measures import Count, Latest, Measure, Part, Sum
 from riskframe.operators.relational import named, stack
-from riskframe.operators.skew import estimate_load, in_small_tasks
+from riskframe.operators.skew import estimate_load, in_even_tasks, in_small_tasks
 
 BLOCK_SECONDS = 4 * DAY
 
@@ -158,7 +158,7 @@ class History:
         if any(measure.seconds is None for measure in self._measures.values()):
             timeline = stack([timeline, self._carried_totals(timeline)])
         # A second can be in two blocks.
-        timeline = in_small_tasks(timeline, [*self._keys, _BLOCK], 2 * self._busy_rows * self._sorts)
+        timeline = in_even_tasks(timeline, [*self._keys, _BLOCK], 2 * self._busy_rows * self._sorts)
         answer = F.struct(*named(self._values)).alias(_ANSWER)
         measured = timeline.withColumns(self._suffixes).withColumns(self._running)
         return measured.where(_WANTED).select(*self._keys, _SECOND, answer)

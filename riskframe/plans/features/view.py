@@ -89,14 +89,14 @@ def features_from_measures(rows: DataFrame) -> DataFrame:
 
 def write_feature_table(tables: PaymentTables, folder: str) -> DataFrame:
     """Replace the feature table, which is stored by date, check that it has one row per transfer, and read it back."""
-    features, expected, _ = together(
-        tables.transfers.sparkSession,
-        lambda: feature_view(tables),
-        tables.transfers.count,
-        # A repeated account would leave it open whose country or age applies.
-        lambda: enforce_primary_keys((tables.users, USERS.key), (tables.recipients, RECIPIENTS.key)),
-    )
-    with shuffles_sized_for(features.sparkSession, expected):
+    spark, expected = tables.transfers.sparkSession, tables.transfers.count()
+    with shuffles_sized_for(spark, expected):
+        features, _ = together(
+            spark,
+            lambda: feature_view(tables),
+            # A repeated account would leave it open whose country or age applies.
+            lambda: enforce_primary_keys((tables.users, USERS.key), (tables.recipients, RECIPIENTS.key)),
+        )
         stored = replace_by_date(features, table_path(folder, "features"), "created_epoch")
     if stored.rows != expected:
         raise DataError(f"{expected} transfers became {stored.rows} feature rows")

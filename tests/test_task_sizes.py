@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from riskframe import streaming
 from riskframe.functions.times import HOUR
 from riskframe.operators import ranking
+from riskframe.operators.checks import duplicate_keys
 from riskframe.operators.measures import Count, Sum
 from riskframe.operators.skew import BUSY_ROWS_SETTING, TASK_ROWS_SETTING, shuffles_sized_for
-from riskframe.operators.timeline import History
+from riskframe.operators.timeline import BLOCK_SECONDS, History
 from riskframe.plans import features, models, reports
 from riskframe.plans.features import plain_sql
 from riskframe.plans.features.view import FEATURES, feature_view, read_feature_inputs
@@ -45,6 +46,15 @@ def test_a_history_task_holds_a_bounded_number_of_rows(spark, key):
     assert max(sizes) < 10_000
 
 
+def test_large_blocks_of_a_busy_key_never_share_a_task(spark):
+    rows = spark.range(32 * 900).selectExpr("0 AS key", f"id * {BLOCK_SECONDS // 900} AS t")
+    with one_partition(spark, 900), settings(spark, {BUSY_ROWS_SETTING: 100}):
+        answers = History(rows, "key", "t", {"n": Count()})._busy_answers().select("_answer.n")
+        tasks = [row[1] for row in answers.groupBy(F.spark_partition_id()).agg(F.collect_list("n")).collect()]
+    assert sorted(n for task in tasks for n in task) == list(range(32 * 900))
+    assert max(map(len, tasks)) == 900
+
+
 def test_ranks_run_on_across_as_many_ranges_as_the_rows_need(spark):
     with one_partition(spark, 100):
         ranked = ranking.global_rank(spark.range(1000), [F.desc("id")], "rank", n_rows=1000)
@@ -142,6 +152,16 @@ def test_a_sized_block_only_raises_the_partitions_and_restores_them_after_an_err
         assert spark.conf.get(name, None) == own
 
 
+def test_a_sized_shuffle_is_not_merged_back_into_one_task_per_core(spark):
+    n_rows = 8000 * spark.sparkContext.defaultParallelism
+    any_size = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1b"}
+    with one_partition(spark, 1000), settings(spark, any_size), shuffles_sized_for(spark, n_rows):
+        groups = spark.range(n_rows).groupBy(F.col("id").cast("string")).count()
+        sizes = [row[1] for row in groups.groupBy(F.spark_partition_id()).sum("count").collect()]
+    assert sum(sizes) == n_rows
+    assert max(sizes) < 2000
+
+
 def shuffles_of(result):
     """The keys and the number of partitions of each planned shuffle."""
     plan = result._jdf.queryExecution().executedPlan().toString()
@@ -193,6 +213,16 @@ def test_first_uses_of_devices_and_recipients_are_found_in_small_tasks(spark, re
     assert_sized(written, "device_id", "recipient_id")
 
 
+def test_account_keys_are_checked_in_small_tasks(spark, reviewed, monkeypatch):
+    def stop(*keyed):
+        raise FeaturesPlanned([shuffle for table in keyed for shuffle in shuffles_of(duplicate_keys(*table))])
+
+    monkeypatch.setattr("riskframe.plans.features.view.enforce_primary_keys", stop)
+    with one_partition(spark, 60), pytest.raises(FeaturesPlanned) as planned:
+        models.model_alert_reasons(spark, reviewed)
+    assert_sized(*planned.value.args, "user_id", "recipient_id")
+
+
 def test_training_rows_meet_their_verdicts_in_small_tasks(spark, reviewed, features_dir, written):
     assert models.fraud_model_scores(spark, reviewed, features_dir=features_dir).count() == 60
     assert_sized(written, "transaction_id")
